@@ -52,7 +52,8 @@ def csv_fields(line: str, names: Sequence[str]) -> Column:
     # The parser would read a quote that opens at the very end of a line as text, so it is closed.
     repaired = F.expr(
         rf"""
-        CASE WHEN endswith(concat(',', {line}), ',"') AND regexp_count({line}, '"') % 2 = 1
+        CASE WHEN ltrim({line}) = '' THEN ''
+             WHEN endswith(concat(',', {line}), ',"') AND regexp_count({line}, '"') % 2 = 1
              THEN concat({line}, '"') ELSE {line} END"""
     )
     wanted_fields = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}+"

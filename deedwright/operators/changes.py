@@ -24,6 +24,11 @@ def is_valid_change() -> Column:
     return F.expr("transaction_id IS NOT NULL AND (record_status IN ('A', 'C', 'D')) IS TRUE")
 
 
+def leaves_usable_sale() -> Column:
+    """The change is no deletion, and the record that it leaves is usable."""
+    return is_usable() & F.expr("record_status != 'D'")
+
+
 def latest_changes(changes: DataFrame, keys: Sequence[str] = tuple(ID)) -> DataFrame:
     """Reduce changes to the last one per key, with the ``change_count`` that it stands for.
 
@@ -76,9 +81,8 @@ def price_movements(register: DataFrame, changes: DataFrame, releases: Measured)
     ``releases`` numbers each ``published_at`` with a ``step`` from 1. The register's own prices
     enter at step 1.
     """
-    valid = changes.where(is_valid_change()).select(
-        *ID, "change_id", "published_at", F.when(is_usable(), F.col("price")).alias("price")
-    )
+    price = F.when(leaves_usable_sale(), F.col("price")).alias("price")
+    valid = changes.where(is_valid_change()).select(*ID, "change_id", "published_at", price)
     per_release = lookup(latest_changes(valid, [*ID, "published_at"]), releases, ["published_at"])
     # A sale now has at most one row per release. One published after a higher change never counts.
     by_release = "OVER (PARTITION BY transaction_id ORDER BY step)"

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
@@ -16,15 +17,14 @@ from pyspark.sql import functions as F
 
 from deedwright.functions.literals import string_sql
 from deedwright.operators.features import FEATURES, Encoder, Formula
-from deedwright.runtime import checkpoint, collect_bounded, lay_out_for_fit
+from deedwright.operators.tree_inputs import TreeInput
+from deedwright.runtime import Measured, collect_bounded
 from deedwright.schema import SEED
 
 MAX_CLASSES = 1_000
 
 _OUTPUTS = {"predictionCol": "_class", "probabilityCol": "_shares", "rawPredictionCol": "_scores"}
 _LEAF = "_leaf"
-# A heavy example is turned back into single rows in pieces of this size, on many tasks.
-_COPIES_PER_PIECE = 100_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,6 @@ class Learner:
 
     estimator: type[Estimator]
     settings: Mapping[str, object]
-    takes_weights: bool = True
 
 
 def logistic_regression(max_iterations: int = 50) -> Learner:
@@ -48,12 +47,8 @@ def decision_tree(max_depth: int = 5, seed: int = SEED) -> Learner:
 
 
 def random_forest(max_depth: int = 5, trees: int = 20, seed: int = SEED) -> Learner:
-    """Bootstrapped Gini trees whose nodes each try the square root of the feature count.
-
-    MLlib would draw all the rows behind a weighted example together, so a forest gets single rows.
-    """
-    settings = {"maxDepth": max_depth, "numTrees": trees, "seed": seed}
-    return Learner(RandomForestClassifier, settings, takes_weights=False)
+    """Bootstrapped Gini trees whose nodes each try the square root of the feature count."""
+    return Learner(RandomForestClassifier, {"maxDepth": max_depth, "numTrees": trees, "seed": seed})
 
 
 @dataclass(frozen=True)
@@ -96,59 +91,53 @@ class Classifier:
         return cls(PipelineModel(encoding), model, decoder.getLabels())
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Encoded examples that any number of learners can be fitted on.
+    """Encoded examples that any number of learners can be fitted on, also side by side.
 
     The classes are the labels of these examples alone, commonest first, so no model can predict
     a label that it was not shown.
     """
 
-    encoded: DataFrame
-    encoder: Encoder
-    labels: Sequence[str]
-    row_count: int
-
-    @classmethod
-    def of(cls, encoded: DataFrame, encoder: Encoder) -> "TrainingSet":
-        """Count the classes of examples that ``encoder`` has encoded."""
+    def __init__(self, encoded: DataFrame, encoder: Encoder):
         label = encoder.formula.label
         counts = collect_bounded(encoded.groupBy(label).sum("weight"), MAX_CLASSES, "classes")
         if not counts:
             raise ValueError("There are no rows to train on")
-        labels = [name for name, _ in sorted(counts, key=lambda count: (-count[1], count[0]))]
-        return cls(encoded, encoder, labels, sum(weight for _, weight in counts))
+        self.encoded = encoded
+        self.encoder = encoder
+        self.labels = [name for name, _ in sorted(counts, key=lambda count: (-count[1], count[0]))]
+        self.row_count = sum(weight for _, weight in counts)
+        self._tree_input = None
+        self._preparing = Lock()
 
     @classmethod
-    def encode(
-        cls, examples: DataFrame, formula: Formula, drop_rarest: bool = False
-    ) -> "TrainingSet":
+    def encode(cls, examples: Measured, formula: Formula, drop_rarest: bool = False) -> "TrainingSet":
         """Encode examples by their own categories."""
-        encoder = Encoder.learn(examples, formula, drop_rarest)
-        return cls.of(checkpoint(encoder.encode(examples)), encoder)
+        encoder = Encoder.learn(examples.rows, formula, drop_rarest)
+        return cls(encoder.store(examples), encoder)
 
     def fit(self, learner: Learner) -> Classifier:
         """Fit one model."""
+        examples, settings = self.encoded, dict(learner.settings)
+        if learner.estimator in (DecisionTreeClassifier, RandomForestClassifier):
+            prepared = self._for_trees()
+            is_forest = learner.estimator is RandomForestClassifier
+            examples = prepared.forest if is_forest else prepared.tree
+            settings["maxBins"] = prepared.max_bins
         # Declaring the classes spares MLlib a pass to count them; its trees insist on two.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.labels), 2)}}
         class_id = F.expr(
             f"array_position({_array_sql(self.labels)}, {self.encoder.formula.label}) - 1D"
         )
-        examples = self.encoded if learner.takes_weights else self._single_rows()
         data = examples.select(class_id.alias("_label", metadata=classes), FEATURES, "weight")
-        estimator = learner.estimator(
-            labelCol="_label", weightCol="weight", **_OUTPUTS, **learner.settings
-        )
+        estimator = learner.estimator(labelCol="_label", weightCol="weight", **_OUTPUTS, **settings)
         return Classifier(self.encoder.pipeline, estimator.fit(data), self.labels)
 
-    def _single_rows(self) -> DataFrame:
-        keys = [name for name in self.encoded.columns if name != FEATURES]
-        pieces = self.encoded.selectExpr(
-            "*", f"explode(sequence(0, weight - 1, {_COPIES_PER_PIECE})) AS _first_copy"
-        )
-        copies = f"int(least(weight - _first_copy, {_COPIES_PER_PIECE}))"
-        spread = checkpoint(lay_out_for_fit(pieces, self.row_count, [*keys, "_first_copy"]))
-        return spread.withColumn("weight", F.expr(f"explode(array_repeat(1L, {copies}))"))
+    def _for_trees(self) -> TreeInput:
+        with self._preparing:
+            if self._tree_input is None:
+                self._tree_input = TreeInput.of(self.encoded, self.encoder, self.row_count)
+            return self._tree_input
 
 
 def _array_sql(labels: Sequence[str]) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from deedwright.operators.quantiles import histogram
 from deedwright.operators.vocabulary import category_counts
-from deedwright.runtime import collect_bounded, lay_out_for_fit, measure
+from deedwright.runtime import Measured, checkpoint, collect_bounded, lay_out_for_fit, measure
 
 FEATURES = "features"
 # A model keeps numbers for every indicator and is sent whole to every task.
@@ -43,11 +43,9 @@ class Formula:
         return (*self.predictors, self.label)
 
 
-def merge_examples(rows: DataFrame, formula: Formula, tags: Sequence[str] = ()) -> DataFrame:
+def merge_examples(rows: DataFrame, formula: Formula, tags: Sequence[str] = ()) -> Measured:
     """Merge equal rows into stored examples. ``tags``, such as the fold, keep rows apart."""
-    columns = [*formula.columns, *tags]
-    examples = measure(histogram(rows, columns))
-    return lay_out_for_fit(examples.rows, examples.count, columns)
+    return measure(histogram(rows, [*formula.columns, *tags]))
 
 
 def learn_categories(
@@ -112,3 +110,11 @@ class Encoder:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``FEATURES`` vector."""
         return self.pipeline.transform(rows).select(*rows.columns, FEATURES)
+
+    def store(self, examples: Measured, extra_rows: int = 0) -> DataFrame:
+        """Encode examples into a checkpoint laid out for fitting, with room for ``extra_rows``."""
+        spread = lay_out_for_fit(examples.rows, examples.count + extra_rows, examples.rows.columns)
+        # Trees split an indicator the same way as a plain number, but many times more slowly if
+        # its metadata calls it a category.
+        plain = {"ml_attr": {"num_attrs": len(self.terms)}}
+        return checkpoint(self.encode(spread).withMetadata(FEATURES, plain))

@@ -20,7 +20,7 @@ from deedwright.operators.model_tables import loss_history
 from deedwright.operators.quantiles import histogram
 from deedwright.operators.splits import TRAINING
 from deedwright.operators.trials import HOLDOUT, fit_trials
-from deedwright.runtime import concurrently, lay_out_for_fit, literal_table, measure, stash
+from deedwright.runtime import concurrently, literal_table, measure, stash
 
 # A task takes a group whose examples times coefficients stay below this, about 250 MB of doubles.
 MAX_NUMBERS_PER_TASK = 30_000_000
@@ -52,14 +52,14 @@ def evaluate_per_group(
     fit_in_task = _task_fitter(group, formula, max_iterations)
     scored = small.repartition(tasks, group).groupBy(group).applyInPandas(fit_in_task, schema)
 
-    large_groups = groups.rows.where("NOT fits_task").select(group, "group_no", "size").collect()
+    large_groups = groups.rows.where("NOT fits_task").select(group, "group_no").collect()
     if not large_groups:
         return scored
     large = stash(placed.where("NOT fits_task").select(*examples.columns, "group_no"), ["group_no"])
 
-    def fit_on_cluster(large_group: tuple[str, int, int]) -> tuple:
-        name, number, size = large_group
-        own = lay_out_for_fit(large.where(f"group_no = {number}"), size, ["split", *formula.columns])
+    def fit_on_cluster(large_group: tuple[str, int]) -> tuple:
+        name, number = large_group
+        own = measure(large.where(f"group_no = {number}").drop(group, "group_no"))
         [fit] = fit_trials(own, formula, [HOLDOUT], {name: logistic_regression(max_iterations)})
         loss, testing = loss_history(fit.classifier)[-1], fit.score(fit.testing)
         return (name, fit.training.row_count, loss, testing.rows, testing.hits)
@@ -81,7 +81,6 @@ def _size_groups(examples: DataFrame, group: str, formula: Formula, max_numbers:
         .where("trains")
         .selectExpr(
             group,
-            "size",
             "monotonically_increasing_id() AS group_no",
             f"coefficients <= {_MAX_COEFFICIENTS_PER_TASK}"
             f" AND size * coefficients <= {max_numbers} AS fits_task",

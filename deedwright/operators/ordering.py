@@ -34,7 +34,8 @@ def with_spans(
     """
     table = measure(rows)
     if table.is_small:
-        located = table.rows.selectExpr("*", f"spark_partition_id() AS {RANGE}").selectExpr(
+        one_range = table.rows.coalesce(1).withColumn(RANGE, F.spark_partition_id())
+        located = one_range.selectExpr(
             "*", "0L AS _offset", f"sum({weight}) {_over([*keys, RANGE])} AS total"
         )
     else:

@@ -1,0 +1,75 @@
+"""What MLlib's trees are fitted on, so that their cost stops growing with the number of rows.
+
+MLlib keeps a dense copy of every input row's features for the whole fit. A modest training set is
+handed over row by row. A large one is first cut down to what a tree can tell apart: trees split a
+numeric column into ``BINS`` quantile bins only, so the examples within one bin can be merged.
+"""
+
+from dataclasses import dataclass
+from itertools import pairwise
+from math import ceil, isqrt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from deedwright.functions.literals import double_sql
+from deedwright.operators.features import Encoder
+from deedwright.operators.quantiles import covering_values, histogram
+from deedwright.runtime import measure
+
+BINS = 32
+SINGLE_ROWS_SETTING = "spark.deedwright.maxSingleTreeRows"
+MAX_SINGLE_ROWS = 250_000
+
+
+@dataclass(frozen=True)
+class TreeInput:
+    """Encoded examples for a single tree and for a bootstrapped forest. Both hold every row."""
+
+    tree: DataFrame
+    forest: DataFrame
+    max_bins: int
+
+    @classmethod
+    def of(cls, encoded: DataFrame, encoder: Encoder, row_count: int) -> "TreeInput":
+        """Prepare encoded examples that stand for ``row_count`` rows."""
+        limit = int(encoded.sparkSession.conf.get(SINGLE_ROWS_SETTING, str(MAX_SINGLE_ROWS)))
+        if row_count <= limit:
+            rows = _bundles(encoded, 1)
+            return cls(rows, rows, BINS)
+        formula = encoder.formula
+        snapped = encoded.withColumns({name: _snap(encoded, name) for name in formula.numeric})
+        merged = measure(histogram(snapped, formula.columns, "weight"))
+        binned = encoder.store(merged, extra_rows=limit)
+        # MLlib looks for thresholds in a sample of maxBins squared rows, which must miss no bin.
+        max_bins = max(BINS, isqrt(merged.count + limit) + 1)
+        return cls(binned, _bundles(binned, ceil(row_count / limit)), max_bins)
+
+
+def _bundles(encoded: DataFrame, size: int) -> DataFrame:
+    """Split examples into weights of at most ``size``.
+
+    The bootstrap draws an input row with all its weight or not at all, so a heavy example would
+    vanish from a third of the trees.
+    """
+    weights = f"transform(sequence(0, weight - 1, {size}), used -> least(weight - used, {size}))"
+    return encoded.withColumn("weight", F.expr(f"explode({weights})"))
+
+
+def _snap(examples: DataFrame, column: str) -> Column:
+    """The nearest of the column's ``BINS`` quantiles.
+
+    MLlib puts its thresholds midway between neighbouring values, exactly where the nearest
+    quantile changes. A fitted tree thus routes a true value as it routed the snapped one.
+    """
+    percents = [round(100 * (at + 0.5) / BINS) for at in range(BINS)]
+    found = covering_values(histogram(examples, [column], "weight"), column, percents)
+    anchors = sorted({value for _, value in found.collect()})
+    nearest = double_sql(anchors[-1])
+    if len(anchors) > 1:
+        cases = " ".join(
+            f"WHEN {column} <= {double_sql((low + high) / 2)} THEN {double_sql(low)}"
+            for low, high in pairwise(anchors)
+        )
+        nearest = f"CASE {cases} ELSE {nearest} END"
+    return F.expr(nearest)

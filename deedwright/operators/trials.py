@@ -15,7 +15,7 @@ from deedwright.operators.classifiers import Classifier, Learner, TrainingSet
 from deedwright.operators.features import Encoder, Formula, learn_categories
 from deedwright.operators.metrics import confusion_counts
 from deedwright.operators.splits import TESTING, TRAINING
-from deedwright.runtime import checkpoint, concurrently, union_all
+from deedwright.runtime import Measured, checkpoint, concurrently, union_all
 
 FIT_KEYS = ("trial", "learner", "training_count")
 
@@ -78,7 +78,7 @@ class Fit:
 
 
 def fit_trials(
-    examples: DataFrame,
+    examples: Measured,
     formula: Formula,
     trials: Sequence[Trial],
     learners: Mapping[int | str, Learner],
@@ -90,19 +90,19 @@ def fit_trials(
     categories of all examples, less the rarest. The others get an indicator for each category of a
     trial's own training examples.
     """
-    spark = examples.sparkSession
-    shared = learn_categories(examples, encoded_first, drop_rarest=True)
+    spark = examples.rows.sparkSession
+    shared = learn_categories(examples.rows, encoded_first, drop_rarest=True)
     raw = [name for name in formula.categorical if name not in shared]
 
     def encode(training: DataFrame) -> tuple[Encoder, DataFrame]:
-        encoder = Encoder.of(examples, formula, shared | learn_categories(training, raw))
-        return encoder, checkpoint(encoder.encode(examples))
+        encoder = Encoder.of(examples.rows, formula, shared | learn_categories(training, raw))
+        return encoder, encoder.store(examples)
 
-    once = None if raw else encode(examples)
+    once = None if raw else encode(examples.rows)
 
     def divide(trial: Trial) -> tuple[Trial, TrainingSet, DataFrame]:
-        encoder, encoded = once or encode(examples.where(trial.training))
-        training = TrainingSet.of(encoded.where(trial.training), encoder)
+        encoder, encoded = once or encode(examples.rows.where(trial.training))
+        training = TrainingSet(encoded.where(trial.training), encoder)
         return trial, training, encoded.where(trial.testing)
 
     def fit(job: tuple[int | str, tuple[Trial, TrainingSet, DataFrame]]) -> Fit:

@@ -1,5 +1,7 @@
 """The quality of the baseline classifiers, from every angle that applies to a fitted model too."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +29,16 @@ _YEAR_FOLDS = 4
 def predict_by_lookup(register: DataFrame, sales: DataFrame) -> DataFrame:
     """Add ``predicted_type``: the commonest type among the most alike registered sales."""
     counts = measure(histogram(register, [*LOOKUP_LEVELS[0], LABEL])).rows
-    commonest = f"min(struct(-weight, {LABEL})).{LABEL}"
-    guesses, guessed = [], sales
-    for level, keys in enumerate(LOOKUP_LEVELS):
-        guesses.append(f"_guess_{level}")
-        table = counts.groupBy(*keys).agg(F.expr(commonest).alias(guesses[-1]))
-        guessed = lookup(guessed, measure(table), keys)
-    [(overall,)] = counts.selectExpr(commonest).collect()
+
+    def commonest_type(keys: Sequence[str], name: str) -> DataFrame:
+        types = histogram(counts, [*keys, LABEL], "weight")
+        return types.groupBy(*keys).agg(F.expr(f"min(struct(-weight, {LABEL})).{LABEL} AS {name}"))
+
+    guesses = [f"_guess_{level}" for level in range(len(LOOKUP_LEVELS))]
+    guessed = sales
+    for keys, guess in zip(LOOKUP_LEVELS, guesses):
+        guessed = lookup(guessed, measure(commonest_type(keys, guess)), keys)
+    [(overall,)] = commonest_type([], "overall").collect()
     predicted = F.coalesce(*guesses, F.lit(overall))
     return guessed.select(*sales.columns, predicted.alias("predicted_type"))
 

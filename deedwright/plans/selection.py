@@ -139,7 +139,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str, years: int = 3) -> DataF
     """For each of the latest years, the metrics of a model fitted on all the years before it."""
     sales = read_usable_sales(spark, data_dir).withColumn("sale_year", F.year("sale_date"))
     examples = merge_examples(sales, TYPE_FORMULA, ["sale_year"])
-    latest = examples.select("sale_year").distinct().orderBy(F.desc("sale_year")).take(years + 1)
+    latest = examples.rows.select("sale_year").distinct().sort(F.desc("sale_year")).take(years + 1)
     trials = [Trial(year, f"sale_year < {year}", f"sale_year = {year}") for (year,) in latest[:-1]]
     if not trials:
         return literal_table(

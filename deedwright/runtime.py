@@ -26,8 +26,9 @@ SMALL_TABLE_BYTES = 32 * 2**20
 CONCURRENT_FITS_SETTING = "spark.deedwright.concurrentFits"
 CONCURRENT_FITS = 8
 
-# An iterative fit pays for every task on every pass, so its partitions are sized by row count.
-MIN_ROWS_PER_FIT_TASK = 20_000
+# Fewer rows than this are not worth a task of their own.
+MIN_ROWS_PER_TASK = 20_000
+# An iterative fit keeps its input in memory, many times larger than it is on disk.
 MAX_ROWS_PER_FIT_TASK = 250_000
 
 Item = TypeVar("Item")
@@ -94,12 +95,13 @@ def total_bytes(schema: StructType) -> Column:
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint the rows and size them, so that a caller can choose a plan on facts.
 
-    A table that proves small is read as one partition, which spares later steps their shuffles.
+    A table of a few thousand rows is read as one partition, which spares later steps their shuffles.
     """
     stored = checkpoint(rows)
     [(count, size)] = stored.agg(F.expr("count(*)"), total_bytes(stored.schema)).collect()
     table = Measured(stored, count, size)
-    return Measured(stored.coalesce(1), count, size) if table.is_small else table
+    is_tiny = table.is_small and count <= MIN_ROWS_PER_TASK
+    return Measured(stored.coalesce(1), count, size) if is_tiny else table
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -115,7 +117,7 @@ def lay_out_for_fit(rows: DataFrame, row_count: int, keys: Sequence[str]) -> Dat
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(
         1,
-        min(cores, ceil(row_count / MIN_ROWS_PER_FIT_TASK)),
+        min(cores, ceil(row_count / MIN_ROWS_PER_TASK)),
         ceil(row_count / MAX_ROWS_PER_FIT_TASK),
     )
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)

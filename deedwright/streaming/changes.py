@@ -1,10 +1,9 @@
 """Following the stream of register changes, in whatever order they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deedwright.functions.sales import is_usable
-from deedwright.operators.changes import ID, is_valid_change, latest_changes
+from deedwright.operators.changes import ID, is_valid_change, latest_changes, leaves_usable_sale
 from deedwright.operators.lookup import lookup
 from deedwright.operators.quantiles import histogram
 from deedwright.operators.vocabulary import ENTRY, category_counts, stack_categories
@@ -69,7 +68,6 @@ def track_category_counts(
     store = Store(spark, output)
     state = ChangeState(store)
     registered = register.where(is_usable()).select(*ID, *CATEGORY_COLUMNS)
-    is_counted = is_usable() & (F.col("record_status") != "D")
 
     def apply(batch: DataFrame, number: int) -> dict[str, DataFrame]:
         latest = checkpoint(latest_changes(batch))
@@ -97,7 +95,7 @@ def track_category_counts(
     changes = (
         feed.read(spark, CHANGE_SCHEMA)
         .where(is_valid_change())
-        .select(*ID, "change_id", is_counted.alias("is_counted"), *CATEGORY_COLUMNS)
+        .select(*ID, "change_id", leaves_usable_sale().alias("is_counted"), *CATEGORY_COLUMNS)
     )
     feed.consume(changes, store, apply)
     return store.latest("counts")
