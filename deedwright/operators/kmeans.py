@@ -55,18 +55,22 @@ def fit_kmeans(
 
     The k-means|| start can settle in a poor optimum, so the cheapest of several fits is kept.
     """
-    if points.isEmpty():
-        return {k: [] for k in cluster_counts}
+    first_points = points.select(*axes).take(max(cluster_counts) + 1)
     coordinates = F.expr(f"array({', '.join(f'double({axis})' for axis in axes)})")
     vectors = points.select(array_to_vector(coordinates).alias("features"), "weight")
 
     def fit(run: tuple[int, int]) -> tuple[int, float, Centres]:
         k, restart = run
-        model = KMeans(
-            k=k, seed=seed + restart, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight"
-        ).fit(vectors)
-        centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
-        return k, model.summary.trainingCost, sorted(centres, key=lambda centre: centre[::-1])
+        if len(first_points) <= k:
+            # These are all the points there are, and each is a cluster of its own.
+            cost, found = 0.0, first_points
+        else:
+            model = KMeans(
+                k=k, seed=seed + restart, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight"
+            ).fit(vectors)
+            cost, found = model.summary.trainingCost, model.clusterCenters()
+        centres = (tuple(map(float, centre)) for centre in found)
+        return k, cost, sorted(centres, key=lambda centre: centre[::-1])
 
     fits = concurrently(points.sparkSession, fit, product(cluster_counts, range(restarts)))
     return {k: min(fit for fit in fits if fit[0] == k)[2] for k in cluster_counts}
