@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, (job, options) in CSV_JOBS.items():
         added = command(name, job)
-        added.add_argument("source", help="a CSV file, a folder of them, or a .parquet line archive")
+        added.add_argument("source", help="a CSV file or folder, or a .parquet line archive")
         added.add_argument("output", help="the folder to publish the results in")
         for option, settings in options.items():
             added.add_argument(f"--{option}", default=argparse.SUPPRESS, **settings)

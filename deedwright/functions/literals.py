@@ -1,5 +1,7 @@
 """Python values as Spark SQL text, for expressions that are generated from parameters."""
 
+from collections.abc import Iterable
+
 
 def double_sql(value: float | None) -> str:
     """A DOUBLE literal that parses back to exactly the same number."""
@@ -7,6 +9,11 @@ def double_sql(value: float | None) -> str:
 
 
 def string_sql(value: str) -> str:
-    """A STRING literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """A STRING literal. The dollar sign is escaped because Spark expands ``${...}`` in SQL text."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
+
+
+def strings_sql(values: Iterable[str]) -> str:
+    """STRING literals with commas between them."""
+    return ", ".join(map(string_sql, values))

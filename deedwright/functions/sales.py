@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedwright.functions.literals import double_sql, string_sql
+from deedwright.functions.literals import double_sql, string_sql, strings_sql
 from deedwright.schema import (
     PLACE_COLUMNS,
     PROPERTY_TYPES,
@@ -17,6 +17,11 @@ from deedwright.schema import (
 _COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS)
 # Spark orders NaN above infinity, so one comparison rules out both.
 _FINITE_PRICE = "abs(price) < double('inf')"
+_FAULTS = {
+    "price": f"NOT (price > 0 AND {_FINITE_PRICE})",
+    **{name: f"{name} NOT IN ({strings_sql(codes)})" for name, codes in VALID_CODES.items()},
+    **{name: f"ltrim({name}) = ''" for name in PLACE_COLUMNS},
+}
 
 
 def is_complete() -> Column:
@@ -39,14 +44,14 @@ def null_required_columns() -> Column:
     return _names_where({name: f"{name} IS NULL" for name in REQUIRED_COLUMNS})
 
 
+def has_fault() -> Column:
+    """A complete sale has an impossible price, an unknown code or a blank place."""
+    return F.expr(" OR ".join(_FAULTS.values()))
+
+
 def faulty_columns() -> Column:
-    """The names of the columns with an impossible price, an unknown code or a blank place."""
-    faults = {
-        "price": f"NOT (price > 0 AND {_FINITE_PRICE})",
-        **{name: f"{name} NOT IN ({_listed(codes)})" for name, codes in VALID_CODES.items()},
-        **{name: f"trim({name}) = ''" for name in PLACE_COLUMNS},
-    }
-    return _names_where({name: faults[name] for name in SALE_COLUMNS if name in faults})
+    """The names of the columns that ``has_fault`` objects to, in schema order."""
+    return _names_where({name: _FAULTS[name] for name in SALE_COLUMNS if name in _FAULTS})
 
 
 def ordinal_code(column: str, codes: Sequence[str]) -> Column:
@@ -81,10 +86,6 @@ def month_of(column: str) -> Column:
     return F.expr(f"trunc(date({column}), 'MONTH')")
 
 
-def _listed(values: Iterable[str]) -> str:
-    return ", ".join(map(string_sql, values))
-
-
 def _names_where(conditions: Mapping[str, str]) -> Column:
-    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in conditions.items())
-    return F.expr(f"array_compact(array({names}))")
+    names = ", ".join(f"if({test}, '{name}', '')" for name, test in conditions.items())
+    return F.expr(f"array_remove(array({names}), '')")

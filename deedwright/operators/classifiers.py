@@ -1,8 +1,7 @@
 """Fitting, applying and storing MLlib classifiers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
@@ -15,10 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedwright.functions.literals import string_sql
+from deedwright.functions.literals import strings_sql
 from deedwright.operators.features import FEATURES, Encoder, Formula
 from deedwright.operators.tree_inputs import TreeInput
-from deedwright.runtime import Measured, collect_bounded
+from deedwright.runtime import Measured, collect_bounded, once
 from deedwright.schema import SEED
 
 MAX_CLASSES = 1_000
@@ -72,7 +71,7 @@ class Classifier:
         leaf: str | None = None,
     ) -> DataFrame:
         """Add the likeliest label and, if named, its probability and a single tree's leaf."""
-        added = [F.expr(f"{_array_sql(self.labels)}[int(_class)] AS {prediction}")]
+        added = [F.expr(f"array({strings_sql(self.labels)})[int(_class)] AS {prediction}")]
         if probability:
             added.append(F.array_max(vector_to_array(F.col("_shares"))).alias(probability))
         if leaf:
@@ -92,53 +91,46 @@ class Classifier:
 
 
 class TrainingSet:
-    """Encoded examples that any number of learners can be fitted on, also side by side.
+    """Examples that any number of learners can be fitted on, also side by side.
 
     The classes are the labels of these examples alone, commonest first, so no model can predict
     a label that it was not shown.
     """
 
-    def __init__(self, encoded: DataFrame, encoder: Encoder):
+    def __init__(self, examples: DataFrame, encoder: Encoder, encode: Callable[[], DataFrame]):
+        """``encode`` gives the same examples encoded. It is called when a learner needs them."""
         label = encoder.formula.label
-        counts = collect_bounded(encoded.groupBy(label).sum("weight"), MAX_CLASSES, "classes")
+        counts = collect_bounded(examples.groupBy(label).sum("weight"), MAX_CLASSES, "classes")
         if not counts:
             raise ValueError("There are no rows to train on")
-        self.encoded = encoded
         self.encoder = encoder
         self.labels = [name for name, _ in sorted(counts, key=lambda count: (-count[1], count[0]))]
         self.row_count = sum(weight for _, weight in counts)
-        self._tree_input = None
-        self._preparing = Lock()
+        self.encoded = once(encode)
+        self.tree_input = once(
+            lambda: TreeInput.of(examples, self.row_count, encoder, self.encoded)
+        )
 
     @classmethod
-    def encode(cls, examples: Measured, formula: Formula, drop_rarest: bool = False) -> "TrainingSet":
-        """Encode examples by their own categories."""
+    def of(cls, examples: Measured, formula: Formula, drop_rarest: bool = False) -> "TrainingSet":
+        """Examples that are encoded by their own categories."""
         encoder = Encoder.learn(examples.rows, formula, drop_rarest)
-        return cls(encoder.store(examples), encoder)
+        return cls(examples.rows, encoder, lambda: encoder.store(examples))
 
     def fit(self, learner: Learner) -> Classifier:
         """Fit one model."""
-        examples, settings = self.encoded, dict(learner.settings)
+        settings = dict(learner.settings)
         if learner.estimator in (DecisionTreeClassifier, RandomForestClassifier):
-            prepared = self._for_trees()
+            prepared = self.tree_input()
             is_forest = learner.estimator is RandomForestClassifier
             examples = prepared.forest if is_forest else prepared.tree
             settings["maxBins"] = prepared.max_bins
+        else:
+            examples = self.encoded()
         # Declaring the classes spares MLlib a pass to count them; its trees insist on two.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.labels), 2)}}
-        class_id = F.expr(
-            f"array_position({_array_sql(self.labels)}, {self.encoder.formula.label}) - 1D"
-        )
+        label = self.encoder.formula.label
+        class_id = F.expr(f"array_position(array({strings_sql(self.labels)}), {label}) - 1D")
         data = examples.select(class_id.alias("_label", metadata=classes), FEATURES, "weight")
         estimator = learner.estimator(labelCol="_label", weightCol="weight", **_OUTPUTS, **settings)
         return Classifier(self.encoder.pipeline, estimator.fit(data), self.labels)
-
-    def _for_trees(self) -> TreeInput:
-        with self._preparing:
-            if self._tree_input is None:
-                self._tree_input = TreeInput.of(self.encoded, self.encoder, self.row_count)
-            return self._tree_input
-
-
-def _array_sql(labels: Sequence[str]) -> str:
-    return f"array({', '.join(map(string_sql, labels))})"

@@ -75,7 +75,7 @@ class Encoder:
 
     @classmethod
     def of(cls, examples: DataFrame, formula: Formula, categories: Categories) -> "Encoder":
-        """Assemble the MLlib stages. This reads the schema of the examples but none of their rows."""
+        """Assemble the MLlib stages. This reads the schema of the examples, not their rows."""
         columns = [name for name in formula.categorical if categories[name]]
         keys, indices, vectors = (
             [f"_{name}_{stage}" for name in columns] for stage in ("key", "index", "vector")
@@ -83,7 +83,8 @@ class Encoder:
         stages = []
         if columns:
             prefixed = [f"concat('{_PREFIX}', {name}) AS {key}" for name, key in zip(columns, keys)]
-            stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(prefixed)} FROM __THIS__"))
+            statement = f"SELECT *, {', '.join(prefixed)} FROM __THIS__"
+            stages.append(SQLTransformer(statement=statement))
             for name, key, index in zip(columns, keys, indices):
                 labels = [_PREFIX + value for value in categories[name]]
                 stages.append(StringIndexerModel.from_labels(labels, key, index, "keep"))

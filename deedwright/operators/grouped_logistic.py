@@ -20,7 +20,7 @@ from deedwright.operators.model_tables import loss_history
 from deedwright.operators.quantiles import histogram
 from deedwright.operators.splits import TRAINING
 from deedwright.operators.trials import HOLDOUT, fit_trials
-from deedwright.runtime import concurrently, literal_table, measure, stash
+from deedwright.runtime import concurrently, literal_table, measure, shuffle_partitions, stash
 
 # A task takes a group whose examples times coefficients stay below this, about 250 MB of doubles.
 MAX_NUMBERS_PER_TASK = 30_000_000
@@ -48,9 +48,8 @@ def evaluate_per_group(
 
     small = placed.where("fits_task").select(*examples.columns)
     # An explicit count keeps Spark from merging these few but costly rows into one task.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fit_in_task = _task_fitter(group, formula, max_iterations)
-    scored = small.repartition(tasks, group).groupBy(group).applyInPandas(fit_in_task, schema)
+    by_group = small.repartition(shuffle_partitions(spark), group).groupBy(group)
+    scored = by_group.applyInPandas(_task_fitter(group, formula, max_iterations), schema)
 
     large_groups = groups.rows.where("NOT fits_task").select(group, "group_no").collect()
     if not large_groups:

@@ -45,7 +45,8 @@ def fit_softmax(
         else:
             break
         gain = loss - new_loss
-        coefficients, loss, probabilities = coefficients - length * step, new_loss, new_probabilities
+        coefficients -= length * step
+        loss, probabilities = new_loss, new_probabilities
         if gain < _MIN_LOSS_GAIN * length:
             break
     return coefficients, loss

@@ -165,24 +165,27 @@ def refine_per_group(
     large_starts = groups.rows.where("NOT fits_task").select(group, "centres")
     if large_starts.isEmpty():
         return small
-
     large_points = checkpoint(placed.where("NOT fits_task").select(*points.columns))
-    current = column_centres(k, axes)
+    large = measure(large_starts)
+    for _ in range(iterations):
+        assigned = lookup(large_points, large, [group], "inner").withColumn(
+            "cluster_num", nearest_centre(axes, column_centres(k, axes))
+        )
+        large = measure(assigned.groupBy(group).agg(_moved_centres(k, axes)))
+    return small.unionByName(large.rows)
+
+
+def _moved_centres(k: int, axes: Sequence[str]) -> Column:
+    """An aggregate of a group's next ``centres``: each cluster's mean, or its centre if empty."""
     moved = []
-    for cluster, centre in enumerate(current):
+    for cluster, centre in enumerate(column_centres(k, axes)):
         own = f"FILTER (WHERE cluster_num = {cluster})"
         means = [
             f"coalesce(sum(weight * {axis}) {own} / sum(weight) {own}, max({at}))"
             for axis, at in zip(axes, centre)
         ]
         moved.append(f"array({', '.join(means)})")
-    large = measure(large_starts)
-    for _ in range(iterations):
-        assigned = lookup(large_points, large, [group], "inner").withColumn(
-            "cluster_num", nearest_centre(axes, current)
-        )
-        large = measure(assigned.groupBy(group).agg(F.expr(f"array({', '.join(moved)}) AS centres")))
-    return small.unionByName(large.rows)
+    return F.expr(f"array({', '.join(moved)}) AS centres")
 
 
 @dataclass(frozen=True)
@@ -215,4 +218,5 @@ class Standardiser:
 
     def restore(self, centre: Sequence[float]) -> tuple[float, ...]:
         """A standardised centre in the original units."""
-        return tuple(mean + at * unit for at, mean, unit in zip(centre, self.means, self.deviations))
+        scales = zip(centre, self.means, self.deviations)
+        return tuple(mean + at * unit for at, mean, unit in scales)

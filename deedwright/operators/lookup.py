@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedwright.runtime import Measured
+from deedwright.functions.literals import strings_sql
+from deedwright.runtime import Measured, shuffle_partitions
 
 # The least share of the rows that ``freqItems`` can search for.
 _FINEST_SHARE = 1e-4
 _MAX_SALTS = 1024
+MAX_LISTED_KEYS = 5_000
 
 
 def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,7 +24,7 @@ def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "le
     if table.is_small:
         return rows.join(F.broadcast(table.rows), list(keys), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(keys)})"
     hashes = rows.selectExpr(f"{key_hash} AS key_hash")
     [(hot,)] = hashes.freqItems(["key_hash"], max(1 / partitions, _FINEST_SHARE)).collect()
@@ -35,3 +37,15 @@ def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "le
         "_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     )
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def matching(rows: DataFrame, wanted: Measured) -> DataFrame:
+    """The rows whose key is in ``wanted``, a table of one text column without nulls or repeats.
+
+    A few keys are spelled out in a filter, which lets the scan skip the files and pages of others.
+    """
+    [key] = wanted.rows.columns
+    if not wanted.fits_one_task(MAX_LISTED_KEYS):
+        return lookup(rows, wanted, [key], "semi")
+    listed = strings_sql(value for (value,) in wanted.rows.collect())
+    return rows.where(f"{key} IN ({listed})" if listed else "false")

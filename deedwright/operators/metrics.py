@@ -1,4 +1,4 @@
-"""Classification metrics. Rows are reduced to confusion counts once, and the rest follows from those.
+"""Classification metrics. Rows are reduced to confusion counts once, and the rest follows.
 
 A confusion table has the columns ``actual``, ``predicted`` and ``weight`` beside any group keys.
 """
@@ -31,7 +31,9 @@ def class_metrics(confusion: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     A ratio with a zero denominator is 0. ``mistaken_for`` is the commonest wrong prediction for
     the label, the first in code point order on a tie.
     """
-    sides = confusion.selectExpr("*", "stack(2, actual, true, predicted, false) AS (label, is_actual)")
+    sides = confusion.selectExpr(
+        "*", "stack(2, actual, true, predicted, false) AS (label, is_actual)"
+    )
     counts = sides.groupBy(*keys, "label").agg(
         F.expr("sum(if(is_actual, weight, 0)) AS actual_count"),
         F.expr("sum(if(is_actual, 0, weight)) AS predicted_count"),
@@ -108,6 +110,22 @@ def paired_comparison(rows: DataFrame, actual: str, models: Sequence[str]) -> Da
     )
 
 
+def calibration(
+    rows: DataFrame, actual: str, predicted: str, probability: str, bins: int = 10
+) -> DataFrame:
+    """Claimed against achieved accuracy in equal bins of the predicted label's probability."""
+    bin_start = F.expr(f"least(floor({probability} * {bins}), {bins - 1}) / {bins} AS bin_start")
+    return (
+        rows.groupBy(bin_start)
+        .agg(
+            F.expr("count(*) AS sale_count"),
+            F.expr(f"avg({probability}) AS mean_probability"),
+            F.expr(f"avg(double({actual} = {predicted})) AS accuracy"),
+        )
+        .selectExpr("*", "mean_probability - accuracy AS overconfidence")
+    )
+
+
 def bootstrap_intervals(
     confusion: DataFrame, level: float = 0.95, resamples: int = 1000, seed: int = SEED
 ) -> DataFrame:
@@ -135,7 +153,9 @@ def bootstrap_intervals(
     cells = measure(confusion).rows.selectExpr(
         "*", f"xxhash64({seed}L, actual, predicted) AS cell_seed"
     )
-    drawn = cells.mapInPandas(resample, "resample long, actual string, predicted string, weight long")
+    drawn = cells.mapInPandas(
+        resample, "resample bigint, actual string, predicted string, weight bigint"
+    )
     values = weighted_metrics(drawn, ["resample"]).unpivot("resample", METRICS, "metric", "value")
     resampled = "if(resample > 0, value, NULL)"
     return values.groupBy("metric").agg(

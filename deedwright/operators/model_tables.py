@@ -12,7 +12,7 @@ from deedwright.runtime import literal_table, work_folder
 
 
 def coefficient_table(spark: SparkSession, classifier: Classifier, encoder: Encoder) -> DataFrame:
-    """One coefficient per label and term. The softmax of the summed terms gives the probabilities."""
+    """One coefficient per label and term. Probabilities are the softmax of the summed terms."""
     model = classifier.model
     coefficients = np.column_stack([model.interceptVector, model.coefficientMatrix.toArray()])
     if len(classifier.labels) == 1:

@@ -6,14 +6,19 @@ before it. No task sorts more than one range, however the groups are sized.
 """
 
 from collections.abc import Sequence
-from math import inf, nextafter
+from math import ceil, inf, nextafter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedwright.runtime import checkpoint, measure
+from deedwright.runtime import Measured, checkpoint, measure, shuffle_partitions
 
 RANGE = "_range"
+# Short ranges let a search for a few ranks skip most rows. Once there would be too many of them,
+# they grow, up to a size that one task sorts in memory.
+_ROWS_PER_RANGE = 100_000
+_MAX_SHORT_RANGES = 2_000
+_MAX_RANGE_BYTES = 256 * 2**20
 _SKETCH_ACCURACY = 10_000
 
 
@@ -33,13 +38,13 @@ def with_spans(
     hold for any span around a wanted one, because ranges that fail it are skipped unsorted.
     """
     table = measure(rows)
-    if table.is_small:
+    if table.fits_one_task(_ROWS_PER_RANGE):
         one_range = table.rows.coalesce(1).withColumn(RANGE, F.spark_partition_id())
         located = one_range.selectExpr(
             "*", "0L AS _offset", f"sum({weight}) {_over([*keys, RANGE])} AS total"
         )
     else:
-        ranged = into_ranges(table.rows, [*keys, *order])
+        ranged = into_ranges(table, [*keys, *order])
         subtotals = ranged.groupBy(*keys, RANGE).agg(F.expr(f"sum({weight}) AS weight"))
         located = _join_summaries(ranged, range_offsets(subtotals, keys, wanted), keys)
     return spans_within_ranges(located, order, keys, weight).where(wanted)
@@ -67,9 +72,9 @@ def with_previous(
 ) -> DataFrame:
     """Add the value that a never-null column had in the group's previous row, if there is one."""
     table = measure(rows)
-    if table.is_small:
+    if table.fits_one_task(_ROWS_PER_RANGE):
         return table.rows.selectExpr("*", f"lag({column}) {_over(keys, [order])} AS {output}")
-    ranged = into_ranges(table.rows, [*keys, order])
+    ranged = into_ranges(table, [*keys, order])
     carried = (
         ranged.groupBy(*keys, RANGE)
         .agg(F.max_by(column, order).alias("_last"))
@@ -82,12 +87,18 @@ def with_previous(
     )
 
 
-def into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def into_ranges(table: Measured, order: Sequence[str]) -> DataFrame:
     """Number consecutive stretches of the sort order in the ``RANGE`` column.
 
     Spark draws the borders from a sample, so the result is checkpointed to make them final.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+    ranges = max(
+        shuffle_partitions(table.rows.sparkSession),
+        min(ceil(table.count / _ROWS_PER_RANGE), _MAX_SHORT_RANGES),
+        ceil(table.size / _MAX_RANGE_BYTES),
+    )
+    ranged = table.rows.repartitionByRange(ranges, *order)
+    return checkpoint(ranged.withColumn(RANGE, F.spark_partition_id()))
 
 
 def range_offsets(subtotals: DataFrame, keys: Sequence[str], wanted: str) -> DataFrame:
@@ -125,7 +136,9 @@ def _over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "")
 def _join_summaries(
     ranged: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on group and range, with null as a group key like any other."""
+    """Join on group and range, null being a group like any other. No key outgrows a range."""
     twins = {name: f"_summary_{name}" for name in (*keys, RANGE)}
     same = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
-    return ranged.join(summaries.withColumnsRenamed(twins), same, how).drop(*twins.values())
+    table = measure(summaries.withColumnsRenamed(twins))
+    strategy = "broadcast" if table.is_small else "merge"
+    return ranged.join(table.rows.hint(strategy), same, how).drop(*twins.values())

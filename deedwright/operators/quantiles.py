@@ -19,6 +19,7 @@ from deedwright.operators.ordering import (
     spans_within_ranges,
     with_spans,
 )
+from deedwright.runtime import measure
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -52,12 +53,14 @@ def covering_values(counts: DataFrame, column: str, percents: Sequence[int]) ->
 
     Nothing is interpolated, so the column can have any type that sorts.
     """
-    wanted = f"array({', '.join(map(str, percents))})"
-    crosses = "100 * span_start < percent * total AND percent * total <= 100 * span_end"
-    spans = with_spans(counts, [column], (), "weight", f"exists({wanted}, percent -> {crosses})")
+
+    def crosses(percent: int | str) -> str:
+        return f"100 * span_start < {percent} * total AND {percent} * total <= 100 * span_end"
+
+    spans = with_spans(counts, [column], (), "weight", " OR ".join(map(crosses, percents)))
     return (
-        spans.selectExpr("*", f"explode({wanted}) AS percent")
-        .where(crosses)
+        spans.selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS percent")
+        .where(crosses("percent"))
         .select("percent", column)
     )
 
@@ -73,7 +76,7 @@ def running_quantiles(
     which the collection is empty have no row.
     """
     wanted = _touches_a_quantile(probabilities)
-    ranged = into_ranges(histogram(movements, ["step", column], "weight"), [column])
+    ranged = into_ranges(measure(histogram(movements, ["step", column], "weight")), [column])
     in_step_order = f"OVER (PARTITION BY {RANGE} ORDER BY step)"
     range_sizes = (
         histogram(ranged, [RANGE, "step"], "weight")

@@ -46,7 +46,8 @@ def with_silhouette(points: DataFrame, axes: Sequence[str], cluster: Column) ->
     return points.selectExpr(
         "*", f"{by_cluster(to_others_in_own)} AS _own", f"least({', '.join(to_foreign)}) AS _next"
     ).selectExpr(
-        *points.columns, "coalesce(try_divide(_next - _own, greatest(_own, _next)), 0) AS silhouette"
+        *points.columns,
+        "coalesce(try_divide(_next - _own, greatest(_own, _next)), 0) AS silhouette",
     )
 
 

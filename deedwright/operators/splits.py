@@ -57,7 +57,7 @@ def with_fold(rows: DataFrame, draw: Column, folds: int) -> DataFrame:
 
 
 def rotate_folds(dealt: DataFrame, folds: int) -> DataFrame:
-    """Repeat each row per ``round_no``: for testing when its own fold is held out, else training."""
+    """Repeat each row per ``round_no``: for testing when its fold is held out, else training."""
     return (
         dealt.selectExpr("*", f"explode(sequence(1, {folds})) AS round_no")
         .selectExpr("*", f"if(round_no = fold, '{TESTING}', '{TRAINING}') AS split")

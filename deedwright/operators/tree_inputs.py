@@ -5,6 +5,7 @@ handed over row by row. A large one is first cut down to what a tree can tell ap
 numeric column into ``BINS`` quantile bins only, so the examples within one bin can be merged.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil, isqrt
@@ -31,14 +32,20 @@ class TreeInput:
     max_bins: int
 
     @classmethod
-    def of(cls, encoded: DataFrame, encoder: Encoder, row_count: int) -> "TreeInput":
-        """Prepare encoded examples that stand for ``row_count`` rows."""
-        limit = int(encoded.sparkSession.conf.get(SINGLE_ROWS_SETTING, str(MAX_SINGLE_ROWS)))
+    def of(
+        cls,
+        examples: DataFrame,
+        row_count: int,
+        encoder: Encoder,
+        encoded: Callable[[], DataFrame],
+    ) -> "TreeInput":
+        """Prepare examples that stand for ``row_count`` rows; ``encoded`` gives them unbinned."""
+        limit = int(examples.sparkSession.conf.get(SINGLE_ROWS_SETTING, str(MAX_SINGLE_ROWS)))
         if row_count <= limit:
-            rows = _bundles(encoded, 1)
+            rows = _bundles(encoded(), 1)
             return cls(rows, rows, BINS)
         formula = encoder.formula
-        snapped = encoded.withColumns({name: _snap(encoded, name) for name in formula.numeric})
+        snapped = examples.withColumns({name: _snap(examples, name) for name in formula.numeric})
         merged = measure(histogram(snapped, formula.columns, "weight"))
         binned = encoder.store(merged, extra_rows=limit)
         # MLlib looks for thresholds in a sample of maxBins squared rows, which must miss no bin.

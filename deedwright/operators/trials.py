@@ -98,11 +98,12 @@ def fit_trials(
         encoder = Encoder.of(examples.rows, formula, shared | learn_categories(training, raw))
         return encoder, encoder.store(examples)
 
-    once = None if raw else encode(examples.rows)
+    common = None if raw else encode(examples.rows)
 
     def divide(trial: Trial) -> tuple[Trial, TrainingSet, DataFrame]:
-        encoder, encoded = once or encode(examples.rows.where(trial.training))
-        training = TrainingSet(encoded.where(trial.training), encoder)
+        own = examples.rows.where(trial.training)
+        encoder, encoded = common or encode(own)
+        training = TrainingSet(own, encoder, lambda: encoded.where(trial.training))
         return trial, training, encoded.where(trial.testing)
 
     def fit(job: tuple[int | str, tuple[Trial, TrainingSet, DataFrame]]) -> Fit:

@@ -17,7 +17,9 @@ from deedwright.runtime import Measured, checkpoint, measure, total_bytes
 ENTRY = ["column_name", "category"]
 
 
-def stack_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def stack_categories(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per row and column with a value: its ``column_name`` and ``category`` as text."""
     pairs = ", ".join(f"'{name}', string({name})" for name in columns)
     stacked = rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (column_name, category)")
@@ -125,16 +127,17 @@ class Vocabulary:
         The numeric columns come first, then one block of indicators per categorical column. With
         ``drop_rarest`` the last category of each block has no slot.
         """
-        entries = [f"struct({at}, double({name}))" for at, name in enumerate(numeric)]
+        slots = [f"if({name} != 0, {at}, -1)" for at, name in enumerate(numeric)]
+        values = [f"double({name})" for name in numeric]
         width = len(numeric)
         for column in categorical:
-            slots = max(self.size(column) - drop_rarest, 0)
-            entries.append(f"struct({width} + {column}_index, if({column}_index < {slots}, 1D, 0D))")
-            width += slots
-        non_zero = f"filter(array({', '.join(entries)}), entry -> entry.col2 != 0)"
-        return indexed.withColumn("_entries", F.expr(non_zero)).selectExpr(
-            *indexed.columns,
+            length = max(self.size(column) - drop_rarest, 0)
+            slots.append(f"if({column}_index < {length}, {width} + {column}_index, -1)")
+            values.append(f"if({column}_index < {length}, 1D, 0D)")
+            width += length
+        return indexed.selectExpr(
+            "*",
             f"{width} AS width",
-            "_entries.col1 AS slots",
-            "_entries.col2 AS slot_values",
+            f"array_remove(array({', '.join(slots)}), -1) AS slots",
+            f"array_remove(array({', '.join(values)}), 0D) AS slot_values",
         )

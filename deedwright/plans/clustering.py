@@ -52,7 +52,9 @@ class Segmentation:
     centres: Mapping[int, Centres]
 
     @classmethod
-    def fit(cls, points: DataFrame, cluster_counts: Sequence[int] = CLUSTER_COUNTS) -> "Segmentation":
+    def fit(
+        cls, points: DataFrame, cluster_counts: Sequence[int] = CLUSTER_COUNTS
+    ) -> "Segmentation":
         """Cluster the rows of ``as_points`` once for each k."""
         weighted = weighted_points(points, POINT_AXES)
         return cls(weighted, fit_kmeans(weighted, POINT_AXES, cluster_counts))
@@ -81,6 +83,17 @@ class Segmentation:
             " cost double",
         )
 
+    def grid_table(self, bin_width: int = PRICE_BIN_WIDTH) -> DataFrame:
+        """The sales per k, cluster, type code and price bin: all that a scatter plot can show."""
+        labels = ", ".join(f"{k}, cluster_num_k{k}" for k in self.centres)
+        return (
+            self.label(self.points)
+            .withColumn("bin_start", bin_start("price", bin_width))
+            .selectExpr("*", f"stack({len(self.centres)}, {labels}) AS (k, cluster_num)")
+            .groupBy("k", "cluster_num", "property_type_numeric", "bin_start")
+            .agg(F.expr("sum(weight) AS sale_count"))
+        )
+
     def score_table(self) -> DataFrame:
         """One row per k with its centres, total cost and mean silhouette."""
         spark = self.points.sparkSession
@@ -214,6 +227,11 @@ def type_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fitted_cluster_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter of type against price, coloured by fitted cluster, as a grid of counts per k."""
+    return Segmentation.fit(clustering_points(spark, data_dir)).grid_table()
+
+
 def silhouette_of_price_bands(
     spark: SparkSession, data_dir: str, cuts: Sequence[float] = PRICE_BAND_CUTS
 ) -> DataFrame:

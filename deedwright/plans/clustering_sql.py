@@ -2,7 +2,9 @@
 
 from deedwright.plans.shared_sql import DELIVERIES, USABLE_SALES, assigned, points
 
-CLUSTERING_POINTS = f"SELECT transaction_id, property_type_numeric, price FROM {points(USABLE_SALES)}"
+CLUSTERING_POINTS = f"""
+SELECT transaction_id, property_type_numeric, price FROM {points(USABLE_SALES)}
+"""
 
 NEAREST_CENTRES = f"""
 SELECT delivery_id, property_type_numeric, price, cluster_num, sqrt(cost) AS distance
@@ -52,7 +54,8 @@ def _lloyd(sales: str, start: str) -> str:
 
     def members(step: int) -> str:
         return f"""(
-            SELECT area, cluster_num, [avg(property_type_numeric), avg(price)] AS mean, count(*) AS n
+            SELECT area, cluster_num, count(*) AS n,
+                   [avg(property_type_numeric), avg(price)] AS mean
             FROM {assigned(f"(SELECT * FROM sales JOIN step_{step} USING (area))", "centres")}
             GROUP BY area, cluster_num
         )"""

@@ -1,4 +1,4 @@
-"""Category vocabularies, feature vectors, and what the categories say before any model is fitted."""
+"""Category vocabularies, feature vectors, and what the categories say before any fit."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

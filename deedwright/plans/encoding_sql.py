@@ -62,7 +62,9 @@ pairs AS {stacked("sales", (*_PREDICTORS, "price_category"))},
 observed AS (SELECT column_name, category, property_type, count(*) AS n FROM pairs GROUP BY ALL),
 categories AS (SELECT column_name, category, count(*) AS in_category FROM pairs GROUP BY ALL),
 types AS (SELECT property_type, count(*) AS of_type FROM sales GROUP BY ALL),
-grid AS (SELECT *, in_category * of_type / (SELECT count(*) FROM sales) AS e FROM categories, types),
+grid AS (
+    SELECT *, in_category * of_type / (SELECT count(*) FROM sales) AS e FROM categories, types
+),
 sums AS (
     SELECT column_name, count(DISTINCT category) AS r, count(DISTINCT property_type) AS c,
            sum(n) AS total, sum(pow(coalesce(n, 0) - e, 2) / e) AS chi_square

@@ -1,8 +1,8 @@
-"""The quality of the baseline classifiers, from every angle that applies to a fitted model too."""
+"""How good property-type predictions are, and the baselines that a fitted model has to beat."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwright.functions.rules import RULES, rule_prediction
@@ -43,6 +43,20 @@ def predict_by_lookup(register: DataFrame, sales: DataFrame) -> DataFrame:
     return guessed.select(*sales.columns, predicted.alias("predicted_type"))
 
 
+def type_metrics(confusion: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Precision, recall, F1 and the commonest mistake per property type, from confusion counts."""
+    names = {"label": LABEL, "precision": "type_precision", "recall": "type_recall"}
+    return class_metrics(confusion, keys).withColumnsRenamed(names)
+
+
+def area_metrics(sales: DataFrame, predicted: Column) -> DataFrame:
+    """A prediction's metrics per district, and per county as a whole under a null district."""
+    area = ["county", "district"]
+    confusion = confusion_counts(sales, LABEL, predicted, area)
+    at_both_levels = confusion.withColumn("district", F.expr("explode(array(district, NULL))"))
+    return weighted_metrics(at_both_levels, area)
+
+
 def lookup_baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of the lookup baseline on the usable new sales."""
     incoming = read_deliveries(spark, data_dir, is_usable(), [*LOOKUP_LEVELS[0], LABEL])
@@ -51,7 +65,9 @@ def lookup_baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("predicted_type IS NOT NULL")
         .groupBy(F.col(LABEL).alias("actual_type"), "predicted_type")
         .agg(F.expr("count(*) AS sale_count"))
-        .selectExpr("*", "sale_count / sum(sale_count) OVER (PARTITION BY actual_type) actual_share")
+        .selectExpr(
+            "*", "sale_count / sum(sale_count) OVER (PARTITION BY actual_type) AS actual_share"
+        )
     )
 
 
@@ -62,24 +78,12 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price rule's precision, recall and F1 per type, and its commonest mistake."""
-    return class_metrics(_price_rule_confusion(spark, data_dir)).selectExpr(
-        f"label AS {LABEL}",
-        "actual_count",
-        "predicted_count",
-        "hit_count",
-        "precision AS type_precision",
-        "recall AS type_recall",
-        "f1",
-        "mistaken_for",
-    )
+    return type_metrics(_price_rule_confusion(spark, data_dir))
 
 
 def metrics_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price rule's metrics per district, and per county as a whole under a null district."""
-    area = ["county", "district"]
-    confusion = confusion_counts(read_usable_sales(spark, data_dir), LABEL, rule_prediction(), area)
-    at_both_levels = confusion.withColumn("district", F.expr("explode(array(district, NULL))"))
-    return weighted_metrics(at_both_levels, area)
+    """The price rule's metrics by county and district, to find where it fails."""
+    return area_metrics(read_usable_sales(spark, data_dir), rule_prediction())
 
 
 def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ def _commonest_type(condition: str) -> str:
 
 
 _SAME_TENURE = "held.duration = sale.duration"
-_SAME_KIND = f"{_SAME_TENURE} AND held.district = sale.district AND held.new_property = sale.new_property"
+_SAME_KIND = (
+    f"{_SAME_TENURE} AND held.district = sale.district AND held.new_property = sale.new_property"
+)
 
 LOOKUP_BASELINE_CONFUSION = f"""
 SELECT actual_type, predicted_type, count(*) AS sale_count,
@@ -56,7 +58,9 @@ FOLD_MEAN_ACCURACY = f"""
 SELECT model, count(*)::INT AS fold_count, avg(hits / n) AS mean_accuracy,
        min(hits / n) AS min_accuracy, max(hits / n) AS max_accuracy,
        sum(hits) / sum(n) AS pooled_accuracy
-FROM (SELECT model, fold, count(*) AS n, count(*) FILTER (hit) AS hits FROM {_RULE_HITS} GROUP BY ALL)
+FROM (
+    SELECT model, fold, count(*) AS n, count(*) FILTER (hit) AS hits FROM {_RULE_HITS} GROUP BY ALL
+)
 GROUP BY model
 """
 

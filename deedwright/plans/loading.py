@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedwright.functions.parsing import CSV_DIALECT, NUMBER
 from deedwright.functions.sales import is_complete, is_usable
-from deedwright.operators.lookup import lookup
+from deedwright.operators.lookup import matching
 from deedwright.operators.ordering import first_rows
 from deedwright.runtime import checkpoint, literal_table, measure, work_folder
 from deedwright.schema import SALE_COLUMNS
@@ -32,8 +32,6 @@ log = logging.getLogger(__name__)
 
 REGISTER_HEAD_LINES = 200_000
 EXTRACT_HEAD_RECORDS = 1_500_000
-# Up to this many new files are named in a filter, which lets the scan skip all the others.
-_MAX_NAMED_FILES = 1_000
 
 
 def load_register(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -82,11 +80,7 @@ def load_new_files(
     if new_files.count == 0 and store.versions():
         return store.appended("ledger")
 
-    lines = read_lines(spark, source)
-    if new_files.count <= _MAX_NAMED_FILES:
-        lines = lines.where(F.col("file_name").isin([name for (name,) in new_files.rows.collect()]))
-    else:
-        lines = lookup(lines, new_files, ["file_name"], "semi")
+    lines = matching(read_lines(spark, source), new_files)
     with store.new_version() as folder:
         sales = parse_sales(lines, keep=["file_name"]).where(is_usable())
         sales.write.parquet(f"{folder}/sales")
@@ -111,8 +105,8 @@ def cut_extract(
 ) -> DataFrame:
     """Copy the first ``count`` records of CSV with headers, in order, to the folder ``records``."""
     records = extract_csv.record_lines(read_numbered_lines(spark, source, needed=count))
-    fields = extract_csv.text_fields(first_rows(records, "line_id", count), SALE_COLUMNS, ["row_no"])
-    head = checkpoint(fields)
+    numbered = first_rows(records, "line_id", count)
+    head = checkpoint(extract_csv.text_fields(numbered, SALE_COLUMNS, keep=["row_no"]))
     price = NUMBER.read_sql("price")
     # A readable price is written as it was spelled; Spark would give large ones an exponent.
     spelled = head.withColumn("price", F.expr(f"if({price} IS NULL, NULL, price)"))
@@ -198,6 +192,13 @@ def extract_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_extract(spark, table_path(data_dir, "extract_lines"), work_folder(spark, "extract"))
 
 
+def extract_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the archived extracts, under the column names and types found in them."""
+    output = work_folder(spark, "extract")
+    load_extract(spark, table_path(data_dir, "extract_lines"), output)
+    return Store(spark, output).latest("records")
+
+
 def clean_sales_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete registered sales after a trip through a CSV export."""
     return export_complete_sales(read_sales(spark, data_dir), work_folder(spark, "export"))

@@ -14,6 +14,10 @@ from deedwright.plans.shared_sql import (
 
 TYPED_REGISTER = f"SELECT {SALE} FROM {PARSED_REGISTER} WHERE trim(line_text, ' ') != ''"
 
+_NAMES_IF_NULL = ", ".join(
+    f"if(reason = 'blank' OR {name} IS NULL, '{name}', NULL)" for name in REQUIRED
+)
+
 REJECTED_LINES = f"""
 SELECT line_id, file_name, line_text,
        CASE WHEN trim(line_text, ' ') = '' THEN 'blank'
@@ -21,9 +25,7 @@ SELECT line_id, file_name, line_text,
             WHEN price IS NULL AND fields[2] IS NOT NULL THEN 'bad_price'
             WHEN sale_date IS NULL AND fields[3] IS NOT NULL THEN 'bad_date'
             ELSE 'missing_value' END AS reason,
-       [name FOR name IN [
-           {", ".join(f"if(reason = 'blank' OR {name} IS NULL, '{name}', NULL)" for name in REQUIRED)}
-       ] IF name IS NOT NULL] AS null_columns
+       [name FOR name IN [{_NAMES_IF_NULL}] IF name IS NOT NULL] AS null_columns
 FROM {PARSED_REGISTER} WHERE NOT ({COMPLETE})
 """
 
@@ -54,7 +56,9 @@ FROM {_EXTRACT_RECORDS} QUALIFY row_no <= 1500000
 
 EXTRACT_COLUMN_TYPES = f"""
 WITH header AS (SELECT {CSV_FIELDS} AS names FROM extract_lines ORDER BY line_id LIMIT 1),
-named AS (SELECT generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS name FROM header),
+named AS (
+    SELECT generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS name FROM header
+),
 cells AS (SELECT column_no, name, fields[column_no] AS text FROM named, {_EXTRACT_RECORDS})
 SELECT column_no, name AS column_name,
        CASE count(text)

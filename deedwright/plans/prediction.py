@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deedwright.functions.sales import has_finite_price
 from deedwright.operators.classifiers import Classifier, TrainingSet, logistic_regression
 from deedwright.operators.features import FEATURES, merge_examples
+from deedwright.operators.metrics import calibration
 from deedwright.operators.model_tables import (
     coefficient_table,
     importance_table,
@@ -29,7 +30,7 @@ _SCORED_COLUMNS = ("transaction_id", *TYPE_FORMULA.columns)
 
 def training_set(sales: DataFrame, drop_rarest: bool = False) -> TrainingSet:
     """Usable sales, merged and encoded for predicting their type."""
-    return TrainingSet.encode(merge_examples(sales, TYPE_FORMULA), TYPE_FORMULA, drop_rarest)
+    return TrainingSet.of(merge_examples(sales, TYPE_FORMULA), TYPE_FORMULA, drop_rarest)
 
 
 def predict_with_holdout(sales: DataFrame, model: str, **extras: str) -> DataFrame:
@@ -48,7 +49,7 @@ def train_best_model(sales: DataFrame, output: str) -> DataFrame:
     comparison = checkpoint(compare_models(examples))
     winner, accuracy = _winner(comparison)
     log.info("%s wins with a mean accuracy of %.4f", winner, accuracy)
-    classifier = TrainingSet.encode(examples, TYPE_FORMULA).fit(LEARNERS[winner])
+    classifier = TrainingSet.of(examples, TYPE_FORMULA).fit(LEARNERS[winner])
     with Store(sales.sparkSession, output).new_version() as folder:
         comparison.write.parquet(f"{folder}/comparison")
         classifier.save(f"{folder}/model")
@@ -73,6 +74,12 @@ def logistic_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFram
     return predict_with_holdout(read_usable_sales(spark, data_dir), "logistic_regression")
 
 
+def logistic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the logistic regression is right on held-out sales as often as it claims to be."""
+    held_out = logistic_holdout_predictions(spark, data_dir).where(HOLDOUT.testing)
+    return calibration(held_out, LABEL, "predicted_type", "probability")
+
+
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable sale scored by a random forest, with the held-out ones marked."""
     return predict_with_holdout(read_usable_sales(spark, data_dir), "random_forest")

@@ -19,16 +19,16 @@ FIVE_NUMBERS = {"min_price": 0.0, **QUARTILES, "max_price": 1.0}
 _RANK_ACCURACY = 10_000
 
 
-def price_category(sales: DataFrame) -> Column:
+def price_category(sales: DataFrame, weight: str = "1") -> Column:
     """A price's band from 0 to 3 under the exact price quartiles of ``sales``."""
-    return band("price", quartile_cuts(sales, "price"))
+    return band("price", quartile_cuts(sales, "price", weight))
 
 
-def price_statistics() -> list[Column]:
+def price_statistics(weight: str = "1") -> list[Column]:
     """Aggregates for the least, the mean and the greatest price of a group of sales."""
     return [
         F.expr("min(price) AS min_price"),
-        F.expr("avg(price) AS mean_price"),
+        F.expr(f"sum({weight} * price) / sum({weight}) AS mean_price"),
         F.expr("max(price) AS max_price"),
     ]
 
@@ -65,15 +65,15 @@ def price_quartiles_by_county_type(spark: SparkSession, data_dir: str) -> DataFr
 
 def price_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and price range per price category and type, and over all types under a null type."""
-    sales = read_usable_sales(spark, data_dir)
+    prices = checkpoint(histogram(read_usable_sales(spark, data_dir), ["property_type", "price"]))
     return (
-        sales.withColumn("price_category", price_category(sales))
+        prices.withColumn("price_category", price_category(prices, weight="weight"))
         .groupingSets(
             [("price_category", "property_type"), ("price_category",)],
             "price_category",
             "property_type",
         )
-        .agg(F.expr("count(*) AS sale_count"), *price_statistics())
+        .agg(F.expr("sum(weight) AS sale_count"), *price_statistics(weight="weight"))
     )
 
 
@@ -83,7 +83,7 @@ def price_category_within_year(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_id", "price", "year(sale_date) AS sale_year"
     )
     by_year = checkpoint(histogram(sales, ["sale_year", "price"]))
-    overall = band("price", quartile_cuts(by_year, "price", weight="weight"))
+    overall = price_category(by_year, weight="weight")
     yearly_cuts = measure(exact_quantiles(by_year, "price", QUARTILES, ["sale_year"]))
     return lookup(sales, yearly_cuts, ["sale_year"]).select(
         *sales.columns,
@@ -100,7 +100,8 @@ def file_order_profile(spark: SparkSession, data_dir: str, slices: int = 10) ->
         f"span_start = 0 OR ({slices} * (span_start - 1)) DIV total"
         f" < ({slices} * (span_end - 1)) DIV total"
     )
-    openers = sorted(with_spans(lines.select("line_id"), ["line_id"], wanted=opens_a_slice).collect())
+    ranked = with_spans(lines.select("line_id"), ["line_id"], wanted=opens_a_slice)
+    openers = sorted(ranked.collect())
     ends = [opener.span_start for opener in openers[1:]] + [last.total for last in openers[-1:]]
     sizes = literal_table(
         spark,

@@ -8,7 +8,9 @@ from deedwright.plans.shared_sql import (
     price_category,
 )
 
-_FIVE_NUMBERS = f"count(*) AS sale_count, min(price) AS min_price, {QUARTILES}, max(price) AS max_price"
+_FIVE_NUMBERS = (
+    f"count(*) AS sale_count, min(price) AS min_price, {QUARTILES}, max(price) AS max_price"
+)
 
 PRICE_QUARTILES = f"SELECT {_FIVE_NUMBERS} FROM {USABLE_SALES}"
 

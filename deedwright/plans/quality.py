@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedwright.functions.sales import faulty_columns, has_finite_price, is_complete, is_usable
+from deedwright.functions.sales import (
+    faulty_columns,
+    has_fault,
+    has_finite_price,
+    is_complete,
+    is_usable,
+)
 from deedwright.operators.lookup import lookup
 from deedwright.operators.sketches import estimate_cardinalities
 from deedwright.runtime import measure, work_folder
@@ -14,14 +20,10 @@ from deedwright.sources.tables import read_sales, read_usable_sales
 
 def screen_values(sales: DataFrame, output: str) -> DataFrame:
     """Sort the complete sales into sound ``sales`` and a ``quarantine``, which is returned."""
-    judged = sales.where(is_complete()).withColumn("faults", faulty_columns())
+    complete = sales.where(is_complete())
+    faulty = complete.where(has_fault()).withColumn("faults", faulty_columns())
     store = Store(sales.sparkSession, output)
-    store.publish(
-        {
-            "sales": judged.where("size(faults) = 0").drop("faults"),
-            "quarantine": judged.where("size(faults) > 0"),
-        }
-    )
+    store.publish({"sales": complete.where(~has_fault()), "quarantine": faulty})
     return store.latest("quarantine")
 
 

@@ -10,7 +10,8 @@ MISSING_VALUE_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {name in REQUIRED} AS is_required,
            count(*) - count({name}) AS null_count,
-           count(*) FILTER ({name in REQUIRED} AND {name} IS NULL AND {_GAPS} = 1) AS sole_cause_count,
+           count(*) FILTER ({name in REQUIRED} AND {name} IS NULL AND {_GAPS} = 1)
+               AS sole_cause_count,
            count(*) AS total_count, count(*) FILTER ({COMPLETE}) AS complete_count
     FROM property_sales"""
     for name in FIELDS

@@ -7,7 +7,8 @@ WITH deciding AS (
     SELECT * FROM register_changes WHERE {VALID_CHANGE}
     QUALIFY change_id = max(change_id) OVER (PARTITION BY transaction_id)
 )
-SELECT {SALE}, NULL::BIGINT AS change_id FROM property_sales ANTI JOIN deciding USING (transaction_id)
+SELECT {SALE}, NULL::BIGINT AS change_id
+FROM property_sales ANTI JOIN deciding USING (transaction_id)
 UNION ALL
 SELECT {SALE}, change_id FROM deciding WHERE record_status != 'D'
 """

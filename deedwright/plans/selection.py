@@ -22,7 +22,8 @@ from deedwright.operators.trials import (
     fold_trials,
     held_out_confusion,
 )
-from deedwright.runtime import concurrently, literal_table
+from deedwright.plans.evaluation import type_metrics
+from deedwright.runtime import Measured, concurrently, literal_table
 from deedwright.schema import CATEGORICAL_PREDICTORS, LABEL, SEED
 from deedwright.sources.tables import read_deliveries, read_usable_sales
 
@@ -66,22 +67,35 @@ def sweep_iterations(
     )
 
 
-def deal_examples(sales: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def deal_examples(sales: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Measured:
     """Deal the sales into random folds and merge them into examples."""
     dealt = with_fold(sales.select(*TYPE_FORMULA.columns), draw_by_row(seed), folds)
     return merge_examples(dealt, TYPE_FORMULA, ["fold"])
 
 
-def compare_models(
-    examples: DataFrame, folds: int = FOLDS, encoded_first: Sequence[str] = CATEGORICAL_PREDICTORS
+def cross_validate(
+    examples: Measured, folds: int = FOLDS, encoded_first: Sequence[str] = CATEGORICAL_PREDICTORS
 ) -> DataFrame:
-    """Cross-validate the three ``LEARNERS`` on the same folds of dealt examples."""
+    """The held-out confusion counts of the ``LEARNERS`` on dealt examples, by model and fold."""
     fits = fit_trials(examples, TYPE_FORMULA, fold_trials(folds), LEARNERS, encoded_first)
-    confusion = held_out_confusion(fits).withColumnsRenamed({"learner": "model", "trial": "fold"})
+    return held_out_confusion(fits).withColumnsRenamed({"learner": "model", "trial": "fold"})
+
+
+def compare_models(
+    examples: Measured, folds: int = FOLDS, encoded_first: Sequence[str] = CATEGORICAL_PREDICTORS
+) -> DataFrame:
+    """Each model's hits per fold and mean accuracy, with the same folds for all."""
+    confusion = cross_validate(examples, folds, encoded_first)
     accuracies = fold_accuracies(confusion, range(1, folds + 1))
     return accuracies.select("model", "fold_sizes", "fold_hits", "mean_accuracy")
 
 
+def cross_validated_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fitted model's held-out precision and recall per type: which types it never finds."""
+    confusion = cross_validate(deal_examples(read_usable_sales(spark, data_dir)))
+    return type_metrics(confusion, ["model"])
+
+
 def tree_depth_sweep(
     spark: SparkSession, data_dir: str, depths: Sequence[int] = (2, 3, 5, 8, 12)
 ) -> DataFrame:
@@ -91,9 +105,10 @@ def tree_depth_sweep(
     learners = {depth: decision_tree(depth) for depth in depths}
 
     def describe(fit: Fit) -> tuple:
-        training, testing = fit.score(fit.training.encoded), fit.score(fit.testing)
+        training, testing = fit.score(fit.training.encoded()), fit.score(fit.testing)
         leaves = (fit.classifier.model.numNodes + 1) // 2
-        return (fit.learner, training.rows, testing.rows, leaves, training.accuracy, testing.accuracy)
+        sizes = (training.rows, testing.rows, leaves)
+        return (fit.learner, *sizes, training.accuracy, testing.accuracy)
 
     return literal_table(
         spark,
@@ -115,7 +130,7 @@ def training_size_sweep(
     )
     if not tiers:
         raise ValueError("There are no rows to train on")
-    # A registered sale is tagged with the smallest training set that holds it, a new sale with null.
+    # A registered sale's tier is the smallest training set that holds it. A new sale has none.
     tiered = register.selectExpr(*TYPE_FORMULA.columns, f"CASE {tiers} END AS tier")
     tagged = tiered.where("tier IS NOT NULL").unionByName(
         _usable_incoming(spark, data_dir), allowMissingColumns=True

@@ -70,15 +70,16 @@ def vocabulary(sales: str) -> str:
     """The count and the frequency-ordered index of each category of a relation."""
     return f"""(
         SELECT column_name, category, count(*) AS sale_count,
-               (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category) - 1)::INT
-                   AS category_index
+               row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category)::INT
+                   - 1 AS category_index
         FROM {stacked(sales)} GROUP BY column_name, category
     )"""
 
 
 def category_index(column: str) -> str:
     """The index of a row's value in a relation named ``vocabulary``."""
-    return f"(SELECT category_index FROM vocabulary WHERE column_name = '{column}' AND category = {column})"
+    entry = f"column_name = '{column}' AND category = {column}"
+    return f"(SELECT category_index FROM vocabulary WHERE {entry})"
 
 
 def category_count(column: str) -> str:
@@ -92,7 +93,7 @@ def points(sales: str) -> str:
 
 
 def assigned(sales: str, centres: str = "[[2, 100000], [1, 300000], [0, 600000]]") -> str:
-    """The points of a relation with their nearest ``cluster_num`` and squared distance, ``cost``."""
+    """The points of a relation with their nearest ``cluster_num`` and their ``cost`` in it."""
     return f"""(
         SELECT *, list_min(costs) AS cost, list_position(costs, list_min(costs)) - 1 AS cluster_num
         FROM (SELECT *, [pow(property_type_numeric - c[1], 2) + pow(price - c[2], 2)

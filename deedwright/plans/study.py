@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 ENCODINGS = {"encoded": CATEGORICAL_PREDICTORS, "mixed": ("district", "county"), "raw": ()}
 
 _PREPARED_CATEGORIES = ("county", "district", "duration", "new_property")
+_ENCODED_FORMS = ("index", "slot", "vector")
 
 Tables = dict[str, DataFrame]
 
@@ -56,7 +57,9 @@ def run_preparation(spark: SparkSession, source: str, output: str) -> DataFrame:
     return _publish(output, _preparation(sales)).latest("prepared")
 
 
-def run_sweep(spark: SparkSession, source: str, output: str, encoding: str = "encoded") -> DataFrame:
+def run_sweep(
+    spark: SparkSession, source: str, output: str, encoding: str = "encoded"
+) -> DataFrame:
     """Publish and return the ``sweep`` of the iteration limit under one of the ``ENCODINGS``."""
     sales = _load_usable(spark, source, TYPE_FORMULA.columns)
     return _publish(output, _sweep(sales, encoding)).latest("sweep")
@@ -71,7 +74,10 @@ def run_comparison(
 
 
 def run_clustering(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Publish ``centres`` and ``silhouettes`` for k = 2 and 3, and return the labelled ``points``."""
+    """Cluster by type and price for k = 2 and 3, and return the labelled ``points``.
+
+    They are published with the ``centres``, the ``silhouettes`` and a ``grid`` to draw them by.
+    """
     sales = _load_usable(spark, source, ("transaction_id", "property_type", "price"))
     return _publish(output, _clustering(sales)).latest("points")
 
@@ -137,7 +143,7 @@ def _preparation(sales: DataFrame) -> Tables:
     indexed = vocabulary.with_indices(banded, _PREPARED_CATEGORIES)
     prepared = vocabulary.with_one_hot(indexed, _PREPARED_CATEGORIES).select(
         *banded.columns,
-        *(f"{name}_{form}" for name in _PREPARED_CATEGORIES for form in ("index", "slot", "vector")),
+        *(f"{name}_{form}" for name in _PREPARED_CATEGORIES for form in _ENCODED_FORMS),
     )
     quartiles = literal_table(
         sales.sparkSession,
@@ -162,6 +168,7 @@ def _clustering(sales: DataFrame) -> Tables:
         "points": segmentation.label(points),
         "centres": segmentation.centre_table(),
         "silhouettes": segmentation.score_table(),
+        "grid": segmentation.grid_table(),
     }
 
 
@@ -174,12 +181,13 @@ def _summary(store: Store) -> DataFrame:
             f"stack({len(metrics)}, {pairs}) AS (metric, value)",
         )
 
+    centre = ["centre_type", "centre_price"]
     return union_all(
         [
             figures("prepare", "quartiles", "'sales'", ["sale_count", *QUARTILES]),
             figures("sweep", "sweep", "max_iterations", METRICS),
             figures("compare", "comparison", "model", ["mean_accuracy"]),
             figures("cluster", "silhouettes", "k", ["silhouette"]),
-            figures("cluster", "centres", "k", ["centre_type", "centre_price"], "'_' || cluster_num"),
+            figures("cluster", "centres", "k", centre, suffix="'_' || cluster_num"),
         ]
     )

@@ -5,8 +5,9 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from math import ceil
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,10 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-# A table of up to this many bytes may be broadcast, or sorted by one task.
+# A table of up to this many bytes may be broadcast.
 SMALL_TABLE_SETTING = "spark.deedwright.smallTableBytes"
-SMALL_TABLE_BYTES = 32 * 2**20
+SMALL_TABLE_BYTES = 64 * 2**20
 
 # How many model fits are submitted to the cluster at a time.
 CONCURRENT_FITS_SETTING = "spark.deedwright.concurrentFits"
@@ -80,6 +82,9 @@ class Measured:
         limit = self.rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES))
         return self.size <= int(limit)
 
+    def fits_one_task(self, max_rows: int) -> bool:
+        return self.count <= max_rows and self.is_small
+
 
 def total_bytes(schema: StructType) -> Column:
     """An aggregate of the memory that rows take in a hash table or a sort buffer."""
@@ -95,13 +100,19 @@ def total_bytes(schema: StructType) -> Column:
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint the rows and size them, so that a caller can choose a plan on facts.
 
-    A table of a few thousand rows is read as one partition, which spares later steps their shuffles.
+    A table that proves tiny is read as one partition, which spares later steps their shuffles.
     """
     stored = checkpoint(rows)
     [(count, size)] = stored.agg(F.expr("count(*)"), total_bytes(stored.schema)).collect()
     table = Measured(stored, count, size)
-    is_tiny = table.is_small and count <= MIN_ROWS_PER_TASK
-    return Measured(stored.coalesce(1), count, size) if is_tiny else table
+    if table.fits_one_task(MIN_ROWS_PER_TASK):
+        return Measured(stored.coalesce(1), count, size)
+    return table
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -133,6 +144,17 @@ def concurrently(
         return [future.result() for future in running]
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Put off a costly step until its first use, and share the result between threads."""
+    remembered, lock = cache(compute), Lock()
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn model-sized values, such as centres or coefficients, into a DataFrame."""
     schema = StructType.fromDDL(ddl)

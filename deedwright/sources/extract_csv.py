@@ -49,7 +49,8 @@ def text_fields(records: DataFrame, names: Sequence[str], keep: Sequence[str] =
 def infer_columns(records: DataFrame, names: Sequence[str]) -> list[InferredColumn]:
     """Find each column's type in one pass. Every value counts, so a single odd one decides."""
     fields = _positional(names)
-    values = text_fields(records, fields).select(F.posexplode(F.array(*fields)).alias("at", "value"))
+    by_position = F.posexplode(F.array(*fields)).alias("at", "value")
+    values = text_fields(records, fields).select(by_position)
     fits = ", ".join(
         f"'{name}', count({kind.read_sql('value')})" for name, kind in _CANDIDATES.items()
     )

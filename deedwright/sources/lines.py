@@ -42,7 +42,9 @@ def read_numbered_lines(spark: SparkSession, source: str, needed: int | None = N
         text = _leading_splits(text, needed)
     # Positions depend on how a scan happened to be split, so they are written down once.
     placed = stash(text.withColumn("position", F.monotonically_increasing_id()))
-    splits = placed.groupBy(*_SPLIT).agg(F.expr("count(*) AS lines"), F.expr("min(position) AS top"))
+    splits = placed.groupBy(*_SPLIT).agg(
+        F.expr("count(*) AS lines"), F.expr("min(position) AS top")
+    )
     shifts = with_spans(splits, _SPLIT, weight="lines").selectExpr(
         *_SPLIT, "span_start + 1 - top AS shift"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedwright.functions.sales import is_usable
 from deedwright.operators.changes import ID, is_valid_change, latest_changes, leaves_usable_sale
-from deedwright.operators.lookup import lookup
+from deedwright.operators.lookup import matching
 from deedwright.operators.quantiles import histogram
 from deedwright.operators.vocabulary import ENTRY, category_counts, stack_categories
 from deedwright.runtime import Measured, checkpoint, measure, union_all, work_folder
@@ -31,7 +31,7 @@ class ChangeState:
         """The current state of all sales, or of just some ids."""
         newest = max(self._store.versions(), default=0)
         rows = self._store.appended("state", since=newest - newest % self.VERSIONS_PER_SNAPSHOT)
-        return latest_changes(rows if ids is None else lookup(rows, ids, ID, "semi"))
+        return latest_changes(rows if ids is None else matching(rows, ids))
 
     def upsert(self, latest: DataFrame, version: int) -> DataFrame:
         """What a version has to hold so that the state includes a batch's latest changes."""
@@ -63,11 +63,10 @@ def track_category_counts(
 
     The register is counted once. From then on a batch takes back what its sales contributed, be
     it their registered rows or their previous change, and adds what they contribute now.
-    ``register`` has to be the same table on every run.
     """
     store = Store(spark, output)
     state = ChangeState(store)
-    registered = register.where(is_usable()).select(*ID, *CATEGORY_COLUMNS)
+    registered = _starting_point(register, Store(spark, f"{store.root}/_start"))
 
     def apply(batch: DataFrame, number: int) -> dict[str, DataFrame]:
         latest = checkpoint(latest_changes(batch))
@@ -78,7 +77,7 @@ def track_category_counts(
             earlier = checkpoint(state.read(measure(latest.select(*ID))))
         first_changed = measure(latest.join(earlier, ID, "anti").select(*ID))
         contributions = [
-            (lookup(registered, first_changed, ID, "semi"), -1),
+            (matching(registered, first_changed), -1),
             (earlier.where("is_counted"), -1),
             (latest_changes(latest.unionByName(earlier)).where("is_counted"), 1),
         ]
@@ -116,5 +115,18 @@ def stream_latest_sale_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's category frequencies at the end of the replayed changes."""
-    feed, output = replay(spark, data_dir, "register_changes"), work_folder(spark, "category-counts")
+    feed = replay(spark, data_dir, "register_changes")
+    output = work_folder(spark, "category-counts")
     return track_category_counts(spark, feed, output, read_sales(spark, data_dir))
+
+
+def _starting_point(register: DataFrame, store: Store) -> DataFrame:
+    """The categories of the usable sales as the first run found them, sorted for lookups by id."""
+    if not store.versions():
+        narrow = register.where(is_usable()).selectExpr(
+            *ID, *CATEGORY_COLUMNS, "spark_partition_id() AS origin"
+        )
+        # The origin lets the rows of one much-repeated id spread over several files.
+        by_id = narrow.repartitionByRange(*ID, "origin").sortWithinPartitions(*ID)
+        store.publish({"register": by_id.drop("origin")})
+    return store.latest("register")

@@ -19,7 +19,7 @@ from deedwright.streaming.feed import Feed, once_per_delivery, replay
 def prepare_deliveries(
     spark: SparkSession, feed: Feed, output: str, price_cuts: Sequence[float]
 ) -> DataFrame:
-    """Append each usable delivery to ``prepared``, which is returned, and the rest to ``quarantine``."""
+    """Append usable deliveries to ``prepared`` and others to ``quarantine``; return the first."""
     category = band("price", price_cuts)
 
     def sort_out(batch: DataFrame, _: int) -> dict[str, DataFrame]:
@@ -59,6 +59,7 @@ def stream_prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_type_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replayed feed, scored by a logistic regression that was fitted on the register."""
     model = work_folder(spark, "type-model")
-    training_set(read_usable_sales(spark, data_dir)).fit(LEARNERS["logistic_regression"]).save(model)
+    training = training_set(read_usable_sales(spark, data_dir))
+    training.fit(LEARNERS["logistic_regression"]).save(model)
     feed = replay(spark, data_dir, "incoming_sales")
     return score_arrivals(spark, feed, work_folder(spark, "scored-deliveries"), model)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from deedwright.runtime import work_folder
+from deedwright.runtime import PARTITIONS_SETTING, shuffle_partitions, work_folder
 from deedwright.sources.store import Store
 from deedwright.sources.tables import table_path
 
@@ -24,7 +24,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,7 @@ class Feed:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**pace)
         settings = dict(_STATE_SETTINGS)
         if self.state_partitions:
-            settings[_PARTITIONS_SETTING] = str(self.state_partitions)
+            settings[PARTITIONS_SETTING] = str(self.state_partitions)
         with _settings(stream.sparkSession, settings):
             query = writer.start(checkpointLocation=f"{store.root}/_checkpoint")
         try:
@@ -93,7 +92,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY
         path = work_folder(spark, "replay")
         rows.write.option("maxRecordsPerFile", ceil(count / batches)).parquet(path)
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    partitions = min(ceil(count / _ROWS_PER_STATE_PARTITION), int(spark.conf.get(_PARTITIONS_SETTING)))
+    partitions = min(ceil(count / _ROWS_PER_STATE_PARTITION), shuffle_partitions(spark))
     return Feed(path, ceil(files / batches), max(partitions, 2))
 
 

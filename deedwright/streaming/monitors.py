@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from deedwright.functions.geometry import nearest_centre, nearest_squared_distance
 from deedwright.functions.rules import rule_prediction
 from deedwright.functions.sales import is_usable, month_of
+from deedwright.operators.classifiers import Classifier
 from deedwright.operators.lookup import lookup
 from deedwright.operators.metrics import confusion_counts, weighted_metrics
 from deedwright.operators.quantiles import QUARTILES
@@ -55,13 +56,23 @@ def track_monthly_totals(spark: SparkSession, feed: Feed, output: str) -> DataFr
     return _keep_current(feed, totals, output)
 
 
-def track_rule_quality(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
-    """The price rule's metrics over four-week windows of arrival that start every Monday."""
-    sales = usable_arrivals(spark, feed).select(
-        "delivery_id", F.expr("date(received_at) AS day"), LABEL, rule_prediction().alias("guess")
+def track_prediction_quality(
+    spark: SparkSession, feed: Feed, output: str, model: str | None = None
+) -> DataFrame:
+    """Metrics over four-week windows of arrival that start every Monday.
+
+    They are those of the classifier saved at ``model``, or else of the price rule.
+    """
+    sales = usable_arrivals(spark, feed)
+    if model is None:
+        sales = sales.withColumn("guess", rule_prediction())
+    else:
+        sales = Classifier.load(model).predict(sales, "guess")
+    judged = sales.selectExpr("delivery_id", "date(received_at) AS day", LABEL, "guess")
+    mondays = ", ".join(f"date_sub(day, weekday(day) + {7 * ago})" for ago in range(WINDOW_WEEKS))
+    windowed = once_per_delivery(judged).withColumn(
+        "window_start", F.expr(f"explode(array({mondays}))")
     )
-    mondays = ", ".join(f"date_sub(day, weekday(day) + {7 * back})" for back in range(WINDOW_WEEKS))
-    windowed = once_per_delivery(sales).selectExpr("*", f"explode(array({mondays})) AS window_start")
     confusion = confusion_counts(windowed, LABEL, F.col("guess"), ["window_start"])
     return _keep_current(
         feed, confusion, output, lambda counts: weighted_metrics(counts, ["window_start"])
@@ -137,7 +148,7 @@ def stream_monthly_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metrics_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price rule's four-week metrics at the end of the replayed feed."""
     feed = replay(spark, data_dir, "incoming_sales")
-    return track_rule_quality(spark, feed, work_folder(spark, "rule-quality"))
+    return track_prediction_quality(spark, feed, work_folder(spark, "rule-quality"))
 
 
 def stream_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

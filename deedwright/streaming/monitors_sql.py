@@ -30,7 +30,8 @@ WHERE category IS NOT NULL GROUP BY 1, 2
 """
 
 CLUSTER_DRIFT = f"""
-SELECT date_trunc('month', received_at)::DATE AS received_month, cluster_num, count(*) AS sale_count,
+SELECT date_trunc('month', received_at)::DATE AS received_month, cluster_num,
+       count(*) AS sale_count,
        avg(property_type_numeric) AS mean_type, avg(price) AS mean_price, avg(cost) AS mean_cost
 FROM {assigned(USABLE_DELIVERIES)} GROUP BY 1, 2
 """

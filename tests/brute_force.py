@@ -110,5 +110,8 @@ def tree_hits(training: pd.DataFrame, testing: pd.DataFrame, depth: int) -> int:
     if best is None:
         return int((testing[LABEL] == classes.columns[total.argmax()]).sum())
     name, value = best
-    a, b = (rows[name] <= value if name == "price" else rows[name] == value for rows in (training, testing))
-    return sum(tree_hits(training[a == side], testing[b == side], depth - 1) for side in (True, False))
+    goes_left = pd.Series.le if name == "price" else pd.Series.eq
+    a, b = goes_left(training[name], value), goes_left(testing[name], value)
+    return sum(
+        tree_hits(training[a == side], testing[b == side], depth - 1) for side in (True, False)
+    )

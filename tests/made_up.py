@@ -21,7 +21,7 @@ SCHEMAS = {
 ODD_TEXTS = ["", " ", "NA", "NULL", 'THE "OLD", MILL', "9\\", "O'ER", " PAD ", "TŶ", "Ａ", "𝔸"]
 ODD_PRICES = [float("nan"), float("inf"), -float("inf"), -1.0, 0.0, 0.5, 1e6, 1e6 + 1, 2e5, 2.5e7]
 ODD_PRICE_TEXTS = ["POA", "5,000", "£9", "12O", "", "NA", "-1", "007", "1.50"]
-ODD_DATE_TEXTS = ["31/01/1999", "2001-02-30", "2001-02-03", "2001-02-03 04:05:06", "2001-02-03 24:00"]
+ODD_DATE_TEXTS = ["3/1/1999", "2001-02-30", "2001-02-03", "2001-02-03 04:05:06", "2001-02-03 24:00"]
 
 
 def sale(**changed):

@@ -39,7 +39,7 @@ def check_quartiles(found, groups):
 
 def test_estimated_cuts_are_real_prices_near_their_rank(spark, folder, sales):
     found = prices.approx_price_quartiles(spark, folder).collect()
-    assert [(row.quartile, row.sale_count) for row in found] == [(at, len(sales)) for at in (1, 2, 3)]
+    assert [row[:2] for row in found] == [(quartile, len(sales)) for quartile in (1, 2, 3)]
     for row in found:
         assert row.price in set(sales.price)
         assert within_rank_error(sales.price.to_numpy(), row.price, row.quartile / 4, 0.001)
@@ -72,7 +72,8 @@ def test_intervals_match_a_bootstrap_of_whole_resamples(spark, folder, sales):
     resamples = np.random.default_rng(0).multinomial(len(sales), shares, 2000)
     metrics = [weighted_metrics(Counter(dict(zip(pairs, counts)))) for counts in resamples]
     lower, upper = np.percentile(metrics, [2.5, 97.5], axis=0)
-    found = {row.metric: row for row in evaluation.metric_confidence_intervals(spark, folder).collect()}
+    intervals = evaluation.metric_confidence_intervals(spark, folder)
+    found = {row.metric: row for row in intervals.collect()}
     assert set(found) == set(METRICS)
     for metric, estimate, low, high in zip(METRICS, weighted_metrics(pairs), lower, upper):
         assert found[metric].estimate == pytest.approx(estimate)

@@ -18,6 +18,7 @@ from deedwright.schema import CATEGORY_COLUMNS
 from deedwright.sources.lines import read_numbered_lines
 from deedwright.sources.store import Store
 from deedwright.sources.tables import read_changes, read_deliveries, read_sales, read_usable_sales
+from tests.made_up import csv_line
 from tests.support import assert_same_rows, assert_same_table, run_sql, spark_settings
 
 
@@ -33,7 +34,7 @@ def as_files(folder, table, target):
     target.mkdir()
     lines = run_sql(folder, f"FROM {table} ORDER BY line_id").to_pandas()
     for name, rows in lines.groupby("file_name"):
-        (target / name).write_text("".join(f"{line}\n" for line in rows.line_text), encoding="utf-8")
+        (target / name).write_text("\n".join(rows.line_text) + "\n", encoding="utf-8")
     return list(lines.line_text)
 
 
@@ -47,7 +48,7 @@ def test_lines_split_as_the_csv_module_splits_them(spark):
     for _ in range(5000):
         texts = ["".join(rng.choices('"",, \\#aé\t', k=rng.randrange(5))) for _ in range(6)]
         quoted = [
-            '"' + text.replace('"', '""') + '"' if set(text) & set('",') or rng.random() < 0.5 else text
+            csv_line([text]) if set(text) & set('",') or rng.random() < 0.5 else text
             for text in texts
         ]
         lines.append("x," + ",".join(quoted)[: rng.randrange(40)])
@@ -86,7 +87,7 @@ def test_every_line_is_accepted_or_quarantined(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize("count", [0, 3, 333, 10_000])
-def test_the_head_is_written_unchanged_and_in_order(spark, awkward_dir, tmp_path, either_plan, count):
+def test_the_head_is_written_unchanged_in_order(spark, awkward_dir, tmp_path, either_plan, count):
     lines = as_files(awkward_dir, "register_lines", tmp_path / "csv")[:count]
     head = loading.cut_register(spark, str(tmp_path / "csv"), str(tmp_path / "out"), count)
     assert sorted(head.collect()) == list(enumerate(lines, 1))
@@ -100,7 +101,8 @@ def test_an_extract_subset_reads_back_in_order(spark, awkward_dir, tmp_path, eit
     head = loading.cut_extract(spark, str(tmp_path / "csv"), str(tmp_path / "out"), 100)
     assert_same_table(head.toArrow(), expected)
     written = Store(spark, str(tmp_path / "out")).path("records")
-    assert_same_table(loading.cut_extract(spark, written, str(tmp_path / "again")).toArrow(), expected)
+    again = loading.cut_extract(spark, written, str(tmp_path / "again"))
+    assert_same_table(again.toArrow(), expected)
 
 
 def test_one_odd_value_decides_a_column_type(spark, tmp_path):
@@ -123,17 +125,24 @@ def test_one_odd_value_decides_a_column_type(spark, tmp_path):
     assert (-1, 2.5, datetime(2001, 2, 3, 4, 5), "x", None, 1e18, " 1") in records.collect()
 
 
+def test_typed_extract_records_hold_what_their_text_says(spark, data_dir):
+    typed = "* EXCLUDE (row_no) REPLACE (sale_date::TIMESTAMP AS sale_date)"
+    sql = f"SELECT {typed} FROM ({EXTRACT_HEAD})"
+    records = loading.extract_typed_records(spark, data_dir)
+    assert_same_table(records.toArrow(), run_sql(data_dir, sql))
+
+
 def test_a_second_export_replaces_the_first(spark, awkward_dir, tmp_path):
     sales = read_sales(spark, awkward_dir)
     loading.export_complete_sales(sales, str(tmp_path))
     again = loading.export_complete_sales(sales.where("county = 'LONE'"), str(tmp_path))
     assert again.collect() == sales.where("county = 'LONE'").collect()
-    assert part_files(spark, tmp_path, "sales")[0].read_text().startswith('"transaction_id","price"')
+    first_file = part_files(spark, tmp_path, "sales")[0]
+    assert first_file.read_text().startswith('"transaction_id","price"')
 
 
-@pytest.mark.parametrize("named_files", [0, 1000])
-def test_files_load_once_across_stops_and_repeats(spark, awkward_dir, tmp_path, monkeypatch, named_files):
-    monkeypatch.setattr(loading, "_MAX_NAMED_FILES", named_files)
+@pytest.mark.usefixtures("either_plan")
+def test_files_load_once_across_stops_and_repeats(spark, awkward_dir, tmp_path, monkeypatch):
     as_files(awkward_dir, "register_lines", tmp_path / "csv")
     source, output = str(tmp_path / "csv"), str(tmp_path / "out")
     assert loading.load_new_files(spark, source, output, through="a.csv").count() == 2
@@ -171,7 +180,8 @@ def test_changes_can_be_merged_in_ranges_and_twice(spark, awkward_dir, tmp_path)
         register = releases.update_register(register, changes.where(part), str(tmp_path))
     expected = run_sql(awkward_dir, MERGED_REGISTER)
     assert_same_table(register.toArrow(), expected)
-    assert_same_table(releases.update_register(register, changes, str(tmp_path)).toArrow(), expected)
+    twice = releases.update_register(register, changes, str(tmp_path))
+    assert_same_table(twice.toArrow(), expected)
     invalid = run_sql(awkward_dir, f"FROM register_changes WHERE NOT {VALID_CHANGE}")
     assert_same_table(Store(spark, str(tmp_path)).latest("quarantine").toArrow(), invalid)
 
@@ -187,7 +197,8 @@ def test_refreshing_a_vocabulary_never_renumbers(spark, awkward_dir, tmp_path):
     incoming = read_deliveries(spark, awkward_dir, is_usable(), CATEGORY_COLUMNS)
     more = incoming.unionByName(incoming.replace("EAST", "BRAND NEW"))
     first, second, repeated = (
-        encoding.refresh_vocabulary(register, sales, str(tmp_path)) for sales in (incoming, more, more)
+        encoding.refresh_vocabulary(register, sales, str(tmp_path))
+        for sales in (incoming, more, more)
     )
     indices = ["column_name", "category", "category_index"]
     assert set(first.select(indices).collect()) < set(second.select(indices).collect())

@@ -49,7 +49,7 @@ def test_spans_are_running_totals(spark, skewed, either_plan):
         ends = list(accumulate(weight for _, _, weight in rows))
         expected += [(row[1], end - row[2], end, ends[-1]) for row, end in zip(rows, ends)]
     spans = with_spans(shuffled_table(spark, skewed), ["position"], ["key"], "weight")
-    assert_same_rows(spans.select("position", "span_start", "span_end", "total").collect(), expected)
+    assert_same_rows(spans["position", "span_start", "span_end", "total"].collect(), expected)
 
 
 def test_previous_values_cross_range_borders(spark, skewed, either_plan):

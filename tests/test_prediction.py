@@ -9,7 +9,7 @@ from deedwright.functions.sales import has_finite_price
 from deedwright.operators.tree_inputs import SINGLE_ROWS_SETTING
 from deedwright.plans import prediction
 from deedwright.plans.selection import LEARNERS, TYPE_FORMULA
-from deedwright.plans.shared_sql import USABLE_SALES
+from deedwright.plans.shared_sql import DELIVERIES, USABLE_SALES
 from deedwright.schema import CATEGORICAL_PREDICTORS, LABEL, PROPERTY_TYPES
 from deedwright.sources.store import Store
 from deedwright.sources.tables import read_deliveries, read_usable_sales
@@ -68,6 +68,17 @@ def test_logistic_holdout_matches_an_independent_fit(spark, folder):
         assert part.probability.mean() == pytest.approx(confidence, abs=slack)
 
 
+def test_calibration_summarises_the_held_out_predictions(spark, awkward_dir):
+    scored = prediction.logistic_holdout_predictions(spark, awkward_dir).toPandas()
+    testing = scored[scored.split == "testing"]
+    expected = [
+        (tenth / 10, len(rows), rows.probability.mean(), accuracy(rows))
+        for tenth, rows in testing.groupby(np.floor(testing.probability * 10).clip(upper=9))
+    ]
+    found = prediction.logistic_calibration(spark, awkward_dir).collect()
+    assert_same_rows(found, [(*row, row[2] - row[3]) for row in expected])
+
+
 def test_tree_probabilities_are_leaf_shares(spark, folder, either_tree_input):
     scored = prediction.tree_holdout_predictions(spark, folder).toPandas()
     training, testing = check_holdout(scored, usable_in(folder))
@@ -110,7 +121,10 @@ def test_out_of_fold_predictions_match_independent_fits(spark, data_dir, usable)
 
 def test_no_model_sees_the_fold_that_it_predicts(spark, tmp_path):
     # Every sale has a type and a district of its own, so only a leak could predict it rightly.
-    sales = [made_up.sale(property_type=f"'{at}\\", district=f"D{at}") for at in range(24)]
+    # The types are made up to break SQL text that is not properly escaped.
+    sales = [
+        made_up.sale(property_type=f"'{at}${{env:HOME}}\\", district=f"D{at}") for at in range(24)
+    ]
     folder = made_up.write_tables(tmp_path, property_sales=sales)
     scored = prediction.out_of_fold_predictions(spark, folder).toPandas()
     assert len(scored) == len(sales)
@@ -213,7 +227,7 @@ def test_new_sales_are_scored_as_well_as_by_an_independent_fit(
     spark, data_dir, usable_incoming, independent, report
 ):
     scored = report(spark, data_dir).toPandas()
-    priced = run_sql(data_dir, "SELECT DISTINCT delivery_id FROM incoming_sales WHERE isfinite(price)")
+    priced = run_sql(data_dir, f"FROM {DELIVERIES} WHERE isfinite(price)")
     assert sorted(scored.delivery_id) == sorted(priced["delivery_id"].to_pylist())
     assert set(scored.predicted_type) <= set(independent.labels)
     judged = usable_incoming.merge(scored, on="delivery_id")
@@ -226,7 +240,7 @@ def test_a_register_of_one_repeated_sale_still_gives_models(spark, tmp_path):
     for model in LEARNERS:
         scored = prediction.predict_with_holdout(read_usable_sales(spark, folder), model)
         assert {(row.predicted_type, row.probability) for row in scored.collect()} == {("T", 1.0)}
-    assert {row.coefficient for row in prediction.logistic_coefficients(spark, folder).collect()} == {0}
+    assert prediction.logistic_coefficients(spark, folder).where("coefficient != 0").isEmpty()
     assert {row.log_loss for row in prediction.logistic_convergence(spark, folder).collect()} == {0}
     assert prediction.decision_tree_nodes(spark, folder).count() == 1
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedwright.functions.sales import is_usable
 from deedwright.operators.lookup import lookup
 from deedwright.operators.ordering import with_previous, with_spans
-from deedwright.operators.tree_inputs import BINS, SINGLE_ROWS_SETTING, TreeInput
+from deedwright.operators.tree_inputs import BINS, SINGLE_ROWS_SETTING
 from deedwright.plans import clustering, quality, splitting
 from deedwright.plans.prediction import training_set
 from deedwright.runtime import SMALL_TABLE_SETTING, collect_bounded, measure, shared_folder
@@ -77,7 +77,7 @@ def test_one_key_with_all_the_rows_is_spread_over_tasks(spark, operator):
 def test_large_tree_inputs_are_binned_but_keep_every_row(spark, data_dir, usable):
     training = training_set(read_usable_sales(spark, data_dir))
     with spark_settings(spark, {SINGLE_ROWS_SETTING: "5000"}):
-        prepared = TreeInput.of(training.encoded, training.encoder, training.row_count)
+        prepared = training.tree_input()
     for examples in (prepared.tree, prepared.forest):
         [(rows, prices)] = examples.selectExpr("sum(weight)", "count(DISTINCT price)").collect()
         assert (rows, prices) == (len(usable), BINS)

@@ -16,6 +16,16 @@ from tests import made_up
 from tests.brute_force import Softmax, tree_hits, weighted_metrics
 
 
+def test_type_metrics_add_up_to_the_model_comparison(spark, awkward_dir):
+    sales = read_usable_sales(spark, awkward_dir)
+    types = selection.cross_validated_type_metrics(spark, awkward_dir).toPandas()
+    for model in selection.compare_models(selection.deal_examples(sales)).collect():
+        own = types[types.model == model.model].set_index(LABEL)
+        assert own.actual_count.to_dict() == dict(sales.groupBy(LABEL).count().collect())
+        assert own.predicted_count.sum() == sum(model.fold_sizes)
+        assert own.hit_count.sum() == sum(model.fold_hits)
+
+
 def test_deeper_trees_fit_the_training_sales_better(spark, data_dir, usable):
     sweep = selection.tree_depth_sweep(spark, data_dir).toPandas()
     assert list(sweep.max_depth) == [2, 3, 5, 8, 12]

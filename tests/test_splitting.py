@@ -16,7 +16,7 @@ COLUMNS = ["transaction_id", "price", "property_type", "county"]
         (splitting.kfold_partition, "fold", dict.fromkeys([1, 2, 3, 4], 0.25)),
     ],
 )
-def test_ids_stay_together_and_every_group_is_balanced(spark, data_dir, usable, report, column, shares):
+def test_ids_stay_together_and_groups_are_balanced(spark, data_dir, usable, report, column, shares):
     dealt = report(spark, data_dir).toPandas()
     assert_same_rows(dealt[COLUMNS].values, usable[COLUMNS].values)
     assert set(dealt[column]) == set(shares)

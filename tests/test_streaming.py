@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from deedwright.functions.sales import is_usable
 from deedwright.operators.quantiles import quartile_cuts
 from deedwright.operators.vocabulary import category_counts
 from deedwright.plans.prediction import training_set
@@ -39,7 +40,7 @@ def rough_run(spark, awkward_dir, tmp_path):
         for part in (0, 1, 2):
             made_up.write_table(landing / f"{part}.parquet", table, rows[part::5])
         job(spark, feed, str(output), *arguments)
-        # This is what a crash leaves behind if it falls between publishing a batch and Spark's commit.
+        # This is the state after a crash between publishing a batch and Spark's own commit.
         for record in (output / "_checkpoint/commits").glob("*2*"):
             record.unlink()
         for part in (3, 4):
@@ -63,10 +64,11 @@ def test_each_delivery_is_prepared_or_quarantined_once(spark, awkward_dir, rough
 @pytest.mark.parametrize(
     ("job", "definition"),
     [
-        pytest.param(monitors.track_monthly_totals, monitors_sql.MONTHLY_TYPE_TOTALS, id="totals"),
-        pytest.param(monitors.track_rule_quality, monitors_sql.FOUR_WEEK_METRICS, id="quality"),
-        pytest.param(monitors.track_cluster_drift, monitors_sql.CLUSTER_DRIFT, id="drift"),
+        (monitors.track_monthly_totals, monitors_sql.MONTHLY_TYPE_TOTALS),
+        (monitors.track_prediction_quality, monitors_sql.FOUR_WEEK_METRICS),
+        (monitors.track_cluster_drift, monitors_sql.CLUSTER_DRIFT),
     ],
+    ids=["totals", "quality", "drift"],
 )
 def test_monitors_resume_where_they_stopped(awkward_dir, rough_run, job, definition):
     summary, _ = rough_run("incoming_sales", job)
@@ -96,6 +98,11 @@ def test_a_stream_scores_as_a_batch_does(spark, awkward_dir, tmp_path, rough_run
     expected = classifier.predict(priced, "predicted_type", probability="probability")
     assert_same_rows(scored.collect(), expected.select(*scored.columns).collect())
 
+    feed, output = Feed(str(tmp_path / "landing"), state_partitions=2), str(tmp_path / "quality")
+    windows = monitors.track_prediction_quality(spark, feed, output, str(tmp_path / "model"))
+    hits = expected.where(is_usable()).where("predicted_type = property_type").count()
+    assert round(sum(row.accuracy * row.sale_count for row in windows.collect())) == 4 * hits
+
 
 def test_late_changes_neither_overwrite_nor_revive(awkward_dir, rough_run, monkeypatch):
     monkeypatch.setattr(changes.ChangeState, "VERSIONS_PER_SNAPSHOT", 3)

@@ -28,7 +28,8 @@ def independent_accuracy(sales):
     hits = Counter()
     for fold in range(4):
         training, testing = sales[folds != fold], sales[folds == fold]
-        hits["logistic_regression"] += brute_force.Softmax(training).accuracy(testing) * len(testing)
+        logistic = brute_force.Softmax(training)
+        hits["logistic_regression"] += logistic.accuracy(testing) * len(testing)
         hits["decision_tree"] += brute_force.tree_hits(training, testing, depth=5)
     return {model: count / len(sales) for model, count in hits.items()}
 
@@ -70,14 +71,15 @@ def test_the_study_survives_awkward_lines(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("report", [study.iteration_sweep_encoded, study.iteration_sweep_raw])
-def test_sweep_metrics_follow_from_the_confusion(spark, data_dir, sales, independent_accuracy, report):
+def test_sweep_metrics_follow_the_confusion(spark, data_dir, sales, independent_accuracy, report):
     sweep = sorted(report(spark, data_dir).collect())
     assert [row.max_iterations for row in sweep] == [3, 6, 10, 50, 100]
     actual_totals = set()
     for row in sweep:
         pairs = Counter({(cell.actual, cell.predicted): cell.sale_count for cell in row.confusion})
         assert pairs.total() == row.testing_count == len(sales) - row.training_count
-        assert [row[metric] for metric in METRICS] == pytest.approx(brute_force.weighted_metrics(pairs))
+        expected = brute_force.weighted_metrics(pairs)
+        assert [row[metric] for metric in METRICS] == pytest.approx(expected)
         actual_totals.add(frozenset(Counter(actual for actual, _ in pairs.elements()).items()))
     assert len(actual_totals) == 1
     for row in sweep[-2:]:
