@@ -37,15 +37,13 @@ CSV_JOBS = {
 
 
 def find_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` in the job packages, by name."""
+    """Every public function from ``(spark, data_dir)`` to a DataFrame in the job packages."""
     reports = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and leading == ["spark", "data_dir"]:
+                if function.__module__ == found.name and _is_report(function):
                     reports[name] = function
     return reports
 
@@ -96,5 +94,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _is_report(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+    )
+
+
 def _summary(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0].replace("``", "")

@@ -44,10 +44,11 @@ def class_metrics(confusion: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         ),
     )
     return counts.selectExpr(
-        "*",
+        "* EXCEPT (mistaken_for)",
         "coalesce(try_divide(hit_count, predicted_count), 0) AS precision",
         "coalesce(try_divide(hit_count, actual_count), 0) AS recall",
         "coalesce(try_divide(2 * hit_count, actual_count + predicted_count), 0) AS f1",
+        "mistaken_for",
     )
 
 

@@ -1,16 +1,16 @@
 """Feeds of Parquet files, and how a stream over one publishes its results exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from deedwright.runtime import PARTITIONS_SETTING, shuffle_partitions, work_folder
+from deedwright.runtime import PARTITIONS_SETTING, session_settings, shuffle_partitions, work_folder
 from deedwright.sources.store import Store
 from deedwright.sources.tables import table_path
 
@@ -24,6 +24,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,8 @@ class Feed:
         settings = dict(_STATE_SETTINGS)
         if self.state_partitions:
             settings[PARTITIONS_SETTING] = str(self.state_partitions)
-        with _settings(stream.sparkSession, settings):
+        # A stream copies the session's settings as it starts, so they can be put back right after.
+        with _STARTING, session_settings(stream.sparkSession, settings):
             query = writer.start(checkpointLocation=f"{store.root}/_checkpoint")
         try:
             query.awaitTermination()
@@ -109,19 +111,3 @@ def once_per_delivery(deliveries: DataFrame) -> DataFrame:
             yield batch.take(firsts)
 
     return deliveries.mapInArrow(thin, deliveries.schema).dropDuplicates(["delivery_id"])
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back right after."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

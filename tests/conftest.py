@@ -5,17 +5,10 @@ import os
 import pytest
 
 from deedwright.plans.shared_sql import USABLE_DELIVERIES, USABLE_SALES
-from deedwright.runtime import CHECKPOINT_SETTING, SMALL_TABLE_SETTING
+from deedwright.runtime import CHECKPOINT_SETTING, session_settings
 from deedwright.session import session_builder
 from tests import made_up
-from tests.support import run_sql, spark_settings
-
-# These make a few rows take the plans meant for huge tables: no broadcasts, and many ranges.
-AS_IF_LARGE = {
-    SMALL_TABLE_SETTING: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import AS_IF_LARGE, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +30,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(params=["as-small", "as-large"])
 def either_plan(request, spark):
     """Run a test once with the plans for small tables and once with those for large ones."""
-    with spark_settings(spark, AS_IF_LARGE if request.param == "as-large" else {}):
+    with session_settings(spark, AS_IF_LARGE if request.param == "as-large" else {}):
         yield
 
 
@@ -51,6 +44,12 @@ def awkward_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def folder(request):
+    """Run a test once on the ordinary tables and once on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def usable(data_dir):
     """The usable registered sales of the ordinary tables, in pandas."""

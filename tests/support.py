@@ -1,26 +1,19 @@
 """Comparing results, and running SQL over a data folder."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
+from deedwright.runtime import SMALL_TABLE_SETTING
 
-@contextmanager
-def spark_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+# These make a few rows take the plans meant for huge tables: no broadcasts, and many partitions.
+AS_IF_LARGE = {
+    SMALL_TABLE_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def run_sql(data_dir, sql) -> pa.Table:
@@ -34,7 +27,7 @@ def run_sql(data_dir, sql) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table):
     """The same columns and types, and the same rows in any order."""
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 

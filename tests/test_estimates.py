@@ -16,11 +16,6 @@ from tests.brute_force import weighted_metrics, within_rank_error
 from tests.support import run_sql
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def sales(folder):
     sql = f"SELECT *, year(sale_date) AS sale_year, {PRICE_RULE} AS guess FROM {USABLE_SALES}"

@@ -1,5 +1,7 @@
 """Every report with a fixed result equals its definition in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from deedwright.plans import (
@@ -20,6 +22,7 @@ from deedwright.plans import (
     study,
     study_sql,
 )
+from deedwright.runtime import session_settings
 from deedwright.streaming import (
     changes,
     changes_sql,
@@ -29,7 +32,7 @@ from deedwright.streaming import (
     monitors_sql,
 )
 from tests import made_up
-from tests.support import assert_same_table, run_sql, spark_settings
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql
 
 DEFINITIONS = {
     study.prepare_sales: study_sql.PREPARED_SALES,
@@ -80,11 +83,13 @@ DEFINITIONS = {
     changes.stream_latest_sale_state: changes_sql.LATEST_SALE_STATES,
     changes.stream_category_counts: changes_sql.CURRENT_CATEGORY_COUNTS,
 }
-every_report = pytest.mark.parametrize("report", DEFINITIONS, ids=lambda report: report.__name__)
-
-
-def check(spark, report, folder):
-    assert_same_table(report(spark, folder).toArrow(), run_sql(folder, DEFINITIONS[report]))
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Auckland"}
+SITUATIONS = {
+    "ordinary": ("data_dir", {}),
+    "awkward": ("awkward_dir", FAR_FROM_UTC),
+    "awkward-as-large": ("awkward_dir", FAR_FROM_UTC | AS_IF_LARGE),
+    "nothing-usable": ("unusable_dir", {}),
+}
 
 
 @pytest.fixture(scope="module")
@@ -96,17 +101,20 @@ def unusable_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("unusable"), **tables)
 
 
-@every_report
-def test_on_ordinary_tables(spark, data_dir, report):
-    check(spark, report, data_dir)
+@pytest.fixture(scope="module", params=SITUATIONS)
+def situation(request, spark):
+    """A data folder and every report's outcome on it. Small jobs mostly wait, so they overlap."""
+    fixture, settings = SITUATIONS[request.param]
+    tables = request.getfixturevalue(fixture)
 
+    def run(report):
+        return report(spark, tables).toArrow()
 
-@every_report
-def test_on_awkward_tables_far_from_utc(spark, awkward_dir, either_plan, report):
-    with spark_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        check(spark, report, awkward_dir)
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return tables, {report: pool.submit(run, report) for report in DEFINITIONS}
 
 
-@every_report
-def test_without_usable_sales(spark, unusable_dir, report):
-    check(spark, report, unusable_dir)
+@pytest.mark.parametrize("report", DEFINITIONS, ids=lambda report: report.__name__)
+def test_a_report_equals_its_definition(situation, report):
+    tables, outcomes = situation
+    assert_same_table(outcomes[report].result(), run_sql(tables, DEFINITIONS[report]))

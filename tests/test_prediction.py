@@ -10,13 +10,14 @@ from deedwright.operators.tree_inputs import SINGLE_ROWS_SETTING
 from deedwright.plans import prediction
 from deedwright.plans.selection import LEARNERS, TYPE_FORMULA
 from deedwright.plans.shared_sql import DELIVERIES, USABLE_SALES
+from deedwright.runtime import session_settings
 from deedwright.schema import CATEGORICAL_PREDICTORS, LABEL, PROPERTY_TYPES
 from deedwright.sources.store import Store
 from deedwright.sources.tables import read_deliveries, read_usable_sales
 from deedwright.streaming.deliveries import stream_type_scoring
 from tests import made_up
 from tests.brute_force import Softmax, tree_hits
-from tests.support import assert_same_rows, run_sql, spark_settings
+from tests.support import assert_same_rows, run_sql
 
 SCORED = ["transaction_id", *TYPE_FORMULA.columns]
 
@@ -28,15 +29,10 @@ def independent(usable):
 
 @pytest.fixture(params=["single-rows", "binned"])
 def either_tree_input(request, spark):
-    with spark_settings(spark, {SINGLE_ROWS_SETTING: "300"} if request.param == "binned" else {}):
+    with session_settings(spark, {SINGLE_ROWS_SETTING: "300"} if request.param == "binned" else {}):
         yield
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def usable_in(folder):
     return run_sql(folder, f"FROM {USABLE_SALES}").to_pandas()
 

@@ -12,11 +12,16 @@ from deedwright.operators.ordering import with_previous, with_spans
 from deedwright.operators.tree_inputs import BINS, SINGLE_ROWS_SETTING
 from deedwright.plans import clustering, quality, splitting
 from deedwright.plans.prediction import training_set
-from deedwright.runtime import SMALL_TABLE_SETTING, collect_bounded, measure, shared_folder
+from deedwright.runtime import (
+    SMALL_TABLE_SETTING,
+    collect_bounded,
+    measure,
+    session_settings,
+    shared_folder,
+)
 from deedwright.sources.register_csv import read_register
 from deedwright.sources.tables import read_usable_sales, table_path
-from tests.conftest import AS_IF_LARGE
-from tests.support import spark_settings
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture
@@ -56,14 +61,14 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, plan_of):
     rows = spark.range(10)
     table = spark.range(1000).selectExpr("id", "repeat('x', 1000) AS text")
     for limit, is_broadcast in (("2000000", True), ("900000", False)):
-        with spark_settings(spark, {SMALL_TABLE_SETTING: limit}):
+        with session_settings(spark, {SMALL_TABLE_SETTING: limit}):
             assert ("Broadcast" in plan_of(lookup(rows, measure(table), ["id"]))) == is_broadcast
 
 
 @pytest.mark.parametrize("operator", ["lookup", "spans", "previous"])
 def test_one_key_with_all_the_rows_is_spread_over_tasks(spark, operator):
     rows = spark.range(0, 32_000, 1, 32).selectExpr("id", "string(id DIV 32000) AS key")
-    with spark_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
         if operator == "lookup":
             result = lookup(rows, measure(rows.groupBy("key").count()), ["key"])
         elif operator == "spans":
@@ -76,7 +81,7 @@ def test_one_key_with_all_the_rows_is_spread_over_tasks(spark, operator):
 
 def test_large_tree_inputs_are_binned_but_keep_every_row(spark, data_dir, usable):
     training = training_set(read_usable_sales(spark, data_dir))
-    with spark_settings(spark, {SINGLE_ROWS_SETTING: "5000"}):
+    with session_settings(spark, {SINGLE_ROWS_SETTING: "5000"}):
         prepared = training.tree_input()
     for examples in (prepared.tree, prepared.forest):
         [(rows, prices)] = examples.selectExpr("sum(weight)", "count(DISTINCT price)").collect()
