@@ -10,11 +10,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from deedwright import plans, streaming
-from deedwright.plans import loading, study
+from deedwright.operators.quantiles import quartile_cuts
+from deedwright.operators.vocabulary import category_counts
+from deedwright.plans import loading, prediction, releases, study
+from deedwright.schema import CATEGORY_COLUMNS
 from deedwright.session import session_builder
 from deedwright.sources.store import Store
+from deedwright.sources.tables import read_changes, read_sales, read_usable_sales
+from deedwright.streaming import changes, deliveries, monitors, online_kmeans
+from deedwright.streaming.feed import Feed
 
 _SHOWN_ROWS = 40
+_DATA_DIR_HELP = "the folder of the standard Parquet tables"
+_OUTPUT_HELP = "the folder to publish the results in"
 
 _ENCODING = {"encoding": {"choices": study.ENCODINGS, "help": "when the categories are learned"}}
 _FOLDS = {"folds": {"type": int, "help": "how many folds to deal"}}
@@ -35,6 +43,28 @@ CSV_JOBS = {
     "head-extract": (loading.cut_extract, _COUNT),
 }
 
+# The streaming jobs. Some start from a saved model, and some from what the register holds.
+PLAIN_STREAMS = {
+    "monthly-totals": monitors.track_monthly_totals,
+    "quartiles": monitors.track_price_quartiles,
+    "rule-quality": monitors.track_prediction_quality,
+    "cluster-drift": monitors.track_cluster_drift,
+    "sale-states": changes.track_sale_states,
+}
+MODEL_STREAMS = {
+    "score": deliveries.score_arrivals,
+    "model-quality": monitors.track_prediction_quality,
+}
+REGISTER_STREAMS = {
+    "prepare": (deliveries.prepare_deliveries, lambda sales: quartile_cuts(sales, "price")),
+    "unseen-categories": (
+        monitors.track_unseen_categories,
+        lambda sales: category_counts(sales, CATEGORY_COLUMNS),
+    ),
+    "category-counts": (changes.track_category_counts, lambda sales: sales),
+    "centres": (online_kmeans.follow_centres, online_kmeans.starting_centres),
+}
+
 
 def find_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function from ``(spark, data_dir)`` to a DataFrame in the job packages."""
@@ -58,6 +88,40 @@ def run_report(spark: SparkSession, name: str, data_dir: str, output: str | None
     return store.latest(name)
 
 
+def merge(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Publish the register with all its published changes applied."""
+    register = read_sales(spark, data_dir)
+    return releases.update_register(register, read_changes(spark, data_dir), output)
+
+
+def train(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Cross-validate the classifiers on the register, then refit and publish the best."""
+    return prediction.train_best_model(read_usable_sales(spark, data_dir), output)
+
+
+def follow(
+    spark: SparkSession,
+    name: str,
+    landing: str,
+    output: str,
+    data_dir: str | None,
+    trained: str | None,
+    **pace: int | str | None,
+) -> DataFrame:
+    """Run a streaming job over a landing folder, resuming from its last run."""
+    feed = Feed(landing, **pace)
+    if name in PLAIN_STREAMS:
+        return PLAIN_STREAMS[name](spark, feed, output)
+    if name in MODEL_STREAMS:
+        if trained is None:
+            raise SystemExit(f"The {name} stream needs --trained")
+        return MODEL_STREAMS[name](spark, feed, output, Store(spark, trained).path("model"))
+    if data_dir is None:
+        raise SystemExit(f"The {name} stream needs --data-dir")
+    job, derive = REGISTER_STREAMS[name]
+    return job(spark, feed, output, derive(read_usable_sales(spark, data_dir)))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the start of its result."""
     options = vars(_parser().parse_args(arguments))
@@ -83,13 +147,27 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, options) in CSV_JOBS.items():
         added = command(name, job)
         added.add_argument("source", help="a CSV file or folder, or a .parquet line archive")
-        added.add_argument("output", help="the folder to publish the results in")
+        added.add_argument("output", help=_OUTPUT_HELP)
         for option, settings in options.items():
             added.add_argument(f"--{option}", default=argparse.SUPPRESS, **settings)
+    for job in (merge, train):
+        added = command(job.__name__, job)
+        added.add_argument("data_dir", help=_DATA_DIR_HELP)
+        added.add_argument("output", help=_OUTPUT_HELP)
+
+    stream = command("follow", follow)
+    stream.add_argument("name", choices=[*PLAIN_STREAMS, *MODEL_STREAMS, *REGISTER_STREAMS])
+    stream.add_argument("landing", help="the folder in which Parquet files arrive")
+    stream.add_argument("output", help=_OUTPUT_HELP)
+    stream.add_argument("--data-dir", help=f"{_DATA_DIR_HELP}, for {', '.join(REGISTER_STREAMS)}")
+    stream.add_argument("--trained", help=f"the output of train, for {', '.join(MODEL_STREAMS)}")
+    stream.add_argument("--files-per-batch", type=int, help="the most files to take at once")
+    stream.add_argument("--interval", help="keep running and look for files this often")
+
     report = command("report", run_report)
     report.add_argument("name", choices=find_reports(), metavar="name", help="see the reports job")
-    report.add_argument("data_dir", help="the folder of the standard Parquet tables")
-    report.add_argument("output", nargs="?", help="the folder to publish the result in")
+    report.add_argument("data_dir", help=_DATA_DIR_HELP)
+    report.add_argument("output", nargs="?", help=_OUTPUT_HELP)
     command("reports", find_reports, "List the reports.")
     return parser
 

@@ -39,15 +39,14 @@ def logistic_regression(max_iterations: int = 50) -> Learner:
     return Learner(LogisticRegression, {"family": "multinomial", "maxIter": max_iterations})
 
 
-def decision_tree(max_depth: int = 5, seed: int = SEED) -> Learner:
+def decision_tree(max_depth: int = 5) -> Learner:
     """A single Gini tree."""
-    settings = {"maxDepth": max_depth, "seed": seed, "leafCol": _LEAF}
-    return Learner(DecisionTreeClassifier, settings)
+    return Learner(DecisionTreeClassifier, {"maxDepth": max_depth, "leafCol": _LEAF})
 
 
-def random_forest(max_depth: int = 5, trees: int = 20, seed: int = SEED) -> Learner:
+def random_forest(max_depth: int = 5, trees: int = 20) -> Learner:
     """Bootstrapped Gini trees whose nodes each try the square root of the feature count."""
-    return Learner(RandomForestClassifier, {"maxDepth": max_depth, "numTrees": trees, "seed": seed})
+    return Learner(RandomForestClassifier, {"maxDepth": max_depth, "numTrees": trees})
 
 
 @dataclass(frozen=True)
@@ -117,14 +116,14 @@ class TrainingSet:
         encoder = Encoder.learn(examples.rows, formula, drop_rarest)
         return cls(examples.rows, encoder, lambda: encoder.store(examples))
 
-    def fit(self, learner: Learner) -> Classifier:
-        """Fit one model."""
+    def fit(self, learner: Learner, seed: int = SEED) -> Classifier:
+        """Fit one model. Only trees and forests draw on the seed."""
         settings = dict(learner.settings)
         if learner.estimator in (DecisionTreeClassifier, RandomForestClassifier):
             prepared = self.tree_input()
             is_forest = learner.estimator is RandomForestClassifier
             examples = prepared.forest if is_forest else prepared.tree
-            settings["maxBins"] = prepared.max_bins
+            settings |= {"maxBins": prepared.max_bins, "seed": seed}
         else:
             examples = self.encoded()
         # Declaring the classes spares MLlib a pass to count them; its trees insist on two.

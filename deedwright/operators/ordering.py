@@ -2,7 +2,7 @@
 
 A plain window sends each group to one task. Here the sorted rows are cut into ranges, each range
 is summarised in one row per group, and a window over those summaries tells every range what came
-before it. No task sorts more than one range, however the groups are sized.
+before it. No window holds more than one range, however the groups are sized.
 """
 
 from collections.abc import Sequence
@@ -87,14 +87,15 @@ def with_previous(
     )
 
 
-def into_ranges(table: Measured, order: Sequence[str]) -> DataFrame:
+def into_ranges(table: Measured, order: Sequence[str], fan_out: int = 1) -> DataFrame:
     """Number consecutive stretches of the sort order in the ``RANGE`` column.
 
-    Spark draws the borders from a sample, so the result is checkpointed to make them final.
+    A caller that will turn each row into ``fan_out`` rows gets shorter ranges. Spark draws the
+    borders from a sample, so the result is checkpointed to make them final.
     """
     ranges = max(
-        shuffle_partitions(table.rows.sparkSession),
-        min(ceil(table.count / _ROWS_PER_RANGE), _MAX_SHORT_RANGES),
+        1 if table.is_small else shuffle_partitions(table.rows.sparkSession),
+        min(ceil(table.count * fan_out / _ROWS_PER_RANGE), _MAX_SHORT_RANGES),
         ceil(table.size / _MAX_RANGE_BYTES),
     )
     ranged = table.rows.repartitionByRange(ranges, *order)

@@ -76,7 +76,8 @@ def running_quantiles(
     which the collection is empty have no row.
     """
     wanted = _touches_a_quantile(probabilities)
-    ranged = into_ranges(measure(histogram(movements, ["step", column], "weight")), [column])
+    net = measure(histogram(movements, ["step", column], "weight"))
+    ranged = into_ranges(net, [column], fan_out=last_step)
     in_step_order = f"OVER (PARTITION BY {RANGE} ORDER BY step)"
     range_sizes = (
         histogram(ranged, [RANGE, "step"], "weight")

@@ -16,6 +16,7 @@ from deedwright.operators.features import Encoder, Formula, learn_categories
 from deedwright.operators.metrics import confusion_counts
 from deedwright.operators.splits import TESTING, TRAINING
 from deedwright.runtime import Measured, checkpoint, concurrently, union_all
+from deedwright.schema import SEED
 
 FIT_KEYS = ("trial", "learner", "training_count")
 
@@ -83,6 +84,7 @@ def fit_trials(
     trials: Sequence[Trial],
     learners: Mapping[int | str, Learner],
     encoded_first: Sequence[str] = (),
+    seed: int = SEED,
 ) -> list[Fit]:
     """Fit every learner in every trial, side by side.
 
@@ -100,17 +102,21 @@ def fit_trials(
 
     common = None if raw else encode(examples.rows)
 
-    def divide(trial: Trial) -> tuple[Trial, TrainingSet, DataFrame]:
+    def divide(trial: Trial) -> tuple[TrainingSet, DataFrame]:
         own = examples.rows.where(trial.training)
         encoder, encoded = common or encode(own)
         training = TrainingSet(own, encoder, lambda: encoded.where(trial.training))
-        return trial, training, encoded.where(trial.testing)
+        return training, encoded.where(trial.testing)
 
-    def fit(job: tuple[int | str, tuple[Trial, TrainingSet, DataFrame]]) -> Fit:
-        key, (trial, training, testing) = job
-        return Fit(trial, key, training.fit(learners[key]), training, testing)
+    divisions = concurrently(spark, divide, trials)
 
-    return concurrently(spark, fit, product(learners, concurrently(spark, divide, trials)))
+    def fit(job: tuple[int | str, int]) -> Fit:
+        key, at = job
+        training, testing = divisions[at]
+        # Forests with one seed would try the same features, and share their luck in every fold.
+        return Fit(trials[at], key, training.fit(learners[key], seed + at), training, testing)
+
+    return concurrently(spark, fit, product(learners, range(len(trials))))
 
 
 def held_out_confusion(fits: Sequence[Fit]) -> DataFrame:

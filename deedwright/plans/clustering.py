@@ -5,6 +5,7 @@ The axes are not scaled unless a report says so, which makes the clusters price
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,14 +69,18 @@ class Segmentation:
             }
         )
 
+    @cached_property
+    def totals(self) -> dict[int, list[tuple[int, float]]]:
+        """Per k, the sales nearest to each centre and their summed squared distances."""
+        return cluster_totals(self.points, POINT_AXES, self.centres)
+
     def centre_table(self, standardiser: Standardiser | None = None) -> DataFrame:
         """One row per centre, in original units, with its sales and their squared distances."""
-        totals = cluster_totals(self.points, POINT_AXES, self.centres)
         restore = standardiser.restore if standardiser else tuple
         return literal_table(
             self.points.sparkSession,
             (
-                (k, number, *restore(centre), *totals[k][number])
+                (k, number, *restore(centre), *self.totals[k][number])
                 for k, centres in self.centres.items()
                 for number, centre in enumerate(centres)
             ),
@@ -96,8 +101,7 @@ class Segmentation:
 
     def score_table(self) -> DataFrame:
         """One row per k with its centres, total cost and mean silhouette."""
-        spark = self.points.sparkSession
-        totals = cluster_totals(self.points, POINT_AXES, self.centres)
+        spark, totals = self.points.sparkSession, self.totals
 
         def score(k: int) -> tuple:
             centres = self.centres[k]

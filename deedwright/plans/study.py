@@ -190,4 +190,4 @@ def _summary(store: Store) -> DataFrame:
             figures("cluster", "silhouettes", "k", ["silhouette"]),
             figures("cluster", "centres", "k", centre, suffix="'_' || cluster_num"),
         ]
-    )
+    ).orderBy("section", "subject", "metric")

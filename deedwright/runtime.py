@@ -25,9 +25,9 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SMALL_TABLE_SETTING = "spark.deedwright.smallTableBytes"
 SMALL_TABLE_BYTES = 64 * 2**20
 
-# How many model fits are submitted to the cluster at a time.
-CONCURRENT_FITS_SETTING = "spark.deedwright.concurrentFits"
-CONCURRENT_FITS = 8
+# How many independent actions, such as model fits, one step submits at a time.
+CONCURRENT_ACTIONS_SETTING = "spark.deedwright.concurrentActions"
+CONCURRENT_ACTIONS = 8
 
 # Fewer rows than this are not worth a task of their own.
 MIN_ROWS_PER_TASK = 20_000
@@ -155,7 +155,7 @@ def concurrently(
     spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
-    workers = int(spark.conf.get(CONCURRENT_FITS_SETTING, str(CONCURRENT_FITS)))
+    workers = int(spark.conf.get(CONCURRENT_ACTIONS_SETTING, str(CONCURRENT_ACTIONS)))
     with ThreadPoolExecutor(workers) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [future.result() for future in running]

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedwright.runtime import concurrently
+
 
 class Store:
     """The numbered versions of a job's output under one root folder."""
@@ -41,8 +43,11 @@ class Store:
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
         """Write Parquet tables that become visible together."""
         with self.new_version(number) as folder:
-            for name, rows in tables.items():
-                rows.write.parquet(f"{folder}/{name}")
+
+            def write(name: str) -> None:
+                tables[name].write.parquet(f"{folder}/{name}")
+
+            concurrently(self.spark, write, tables)
 
     def path(self, table: str) -> str:
         """Where the newest version of a table lies."""

@@ -95,7 +95,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY
         rows.write.option("maxRecordsPerFile", ceil(count / batches)).parquet(path)
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     partitions = min(ceil(count / _ROWS_PER_STATE_PARTITION), shuffle_partitions(spark))
-    return Feed(path, ceil(files / batches), max(partitions, 2))
+    return Feed(path, max(files // batches, 1), max(partitions, 2))
 
 
 def once_per_delivery(deliveries: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedwright.functions.geometry import nearest_centre
 from deedwright.operators.kmeans import cluster_means
-from deedwright.plans.clustering import Segmentation, as_points, clustering_points
+from deedwright.plans.clustering import Segmentation, as_points
 from deedwright.runtime import literal_table, work_folder
 from deedwright.schema import POINT_AXES
 from deedwright.sources.store import Store
+from deedwright.sources.tables import read_usable_sales
 from deedwright.streaming.feed import Feed, once_per_delivery, replay
 from deedwright.streaming.monitors import usable_arrivals
 
@@ -22,6 +23,12 @@ _CENTRES = (
 )
 
 
+def starting_centres(sales: DataFrame, k: int = 3) -> list[tuple[float, float, float]]:
+    """The k-means centres of usable sales, each weighted by the sales nearest to it."""
+    fitted = Segmentation.fit(as_points(sales), [k])
+    return [(*centre, count) for centre, (count, _) in zip(fitted.centres[k], fitted.totals[k])]
+
+
 def follow_centres(
     spark: SparkSession,
     feed: Feed,
@@ -60,9 +67,8 @@ def follow_centres(
     return store.appended("centres")
 
 
-def stream_online_kmeans(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """The path of the register's k centres through the batches of the replayed feed."""
-    fitted = Segmentation.fit(clustering_points(spark, data_dir), [k]).centre_table()
-    start = fitted.orderBy("cluster_num").select("centre_type", "centre_price", "sale_count")
+def stream_online_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The path of the register's three centres through the batches of the replayed feed."""
+    start = starting_centres(read_usable_sales(spark, data_dir))
     feed = replay(spark, data_dir, "incoming_sales")
-    return follow_centres(spark, feed, work_folder(spark, "online-centres"), start.collect())
+    return follow_centres(spark, feed, work_folder(spark, "online-centres"), start)

@@ -13,19 +13,19 @@ from deedwright.plans import encoding, loading, quality, releases
 from deedwright.plans.loading_sql import EXTRACT_HEAD, LOAD_LEDGER, REJECTED_LINES, TYPED_REGISTER
 from deedwright.plans.releases_sql import MERGED_REGISTER
 from deedwright.plans.shared_sql import COMPLETE, VALID_CHANGE
-from deedwright.runtime import literal_table
+from deedwright.runtime import literal_table, session_settings
 from deedwright.schema import CATEGORY_COLUMNS
 from deedwright.sources.lines import read_numbered_lines
 from deedwright.sources.store import Store
 from deedwright.sources.tables import read_changes, read_deliveries, read_sales, read_usable_sales
 from tests.made_up import csv_line
-from tests.support import assert_same_rows, assert_same_table, run_sql, spark_settings
+from tests.support import assert_same_rows, assert_same_table, run_sql
 
 
 @pytest.fixture(autouse=True)
 def many_splits_per_file(spark):
     sizes = {"spark.sql.files.maxPartitionBytes": "8000", "spark.sql.files.openCostInBytes": "0"}
-    with spark_settings(spark, sizes):
+    with session_settings(spark, sizes):
         yield
 
 

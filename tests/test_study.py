@@ -5,13 +5,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from deedwright import cli
 from deedwright.operators.metrics import METRICS
 from deedwright.plans import study
 from deedwright.plans.shared_sql import PARSED_REGISTER, TYPE_CODE, USABLE
-from deedwright.schema import CATEGORICAL_PREDICTORS, LABEL, POINT_AXES
+from deedwright.schema import LABEL, POINT_AXES
 from deedwright.sources.store import Store
-from tests import brute_force, made_up
+from tests import brute_force
 from tests.support import assert_same_rows, run_sql
 
 
@@ -111,29 +110,3 @@ def test_both_clusterings_label_every_point(spark, data_dir, sales):
         assert list(clusters.mean().sort_values().index) == list(range(k))
         cost = (clusters.var(ddof=0) * clusters.size()).sum()
         assert cost <= 1.1 * brute_force.best_interval_cost(labelled.price.to_numpy(), k)
-
-
-def test_the_command_line_prepares_one_hot_vectors(spark, tmp_path, caplog):
-    counties = ["b", "b", "a", "a", "c", "z", "z", "z"]
-    lines = [made_up.csv_line(made_up.sale(county=county).values()) for county in [*counties, None]]
-    (tmp_path / "sales.csv").write_text("\n".join(lines))
-
-    cli.main(["prepare", str(tmp_path / "sales.csv"), str(tmp_path / "out")])
-
-    assert "8 usable sales remain" in caplog.text
-    prepared = Store(spark, str(tmp_path / "out")).latest("prepared").collect()
-    assert {row.county: list(row.county_vector) for row in prepared} == {
-        "z": [1, 0, 0],
-        "a": [0, 1, 0],
-        "b": [0, 0, 1],
-        "c": [0, 0, 0],
-    }
-    constant = [name for name in CATEGORICAL_PREDICTORS if name != "county"]
-    assert {len(row[f"{name}_vector"]) for row in prepared for name in constant} == {0}
-
-
-def test_the_command_line_lists_and_publishes_reports(spark, data_dir, tmp_path, capsys):
-    cli.main(["reports"])
-    assert "price_quartiles " in capsys.readouterr().out
-    cli.main(["report", "price_quartiles", data_dir, str(tmp_path)])
-    assert Store(spark, str(tmp_path)).latest("price_quartiles").count() == 1
