@@ -71,9 +71,10 @@ def _size_groups(examples: DataFrame, group: str, formula: Formula, max_numbers:
     indicators = [f"count(DISTINCT {name})" for name in formula.categorical]
     terms = " + ".join([str(1 + len(formula.numeric)), *indicators])
     return (
-        examples.groupBy(group)
+        histogram(examples, [group, "split", *formula.categorical, formula.label])
+        .groupBy(group)
         .agg(
-            F.expr("count(*) AS size"),
+            F.expr("sum(weight) AS size"),
             F.expr(f"({terms}) * count(DISTINCT {formula.label}) AS coefficients"),
             F.expr(f"bool_or({HOLDOUT.training}) AS trains"),
         )

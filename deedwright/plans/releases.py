@@ -44,7 +44,7 @@ def change_release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quartiles_after_each_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact price quartiles as they stood after each release, from one scan of the register."""
+    """The exact price quartiles after each release, without rebuilding the register for each."""
     changes = read_changes(spark, data_dir)
     numbered = with_spans(changes.select("published_at").distinct(), ["published_at"])
     releases = measure(numbered.selectExpr("published_at", "span_end AS step"))

@@ -6,6 +6,7 @@ intact and can simply be repeated. Nothing is overwritten, renamed or deleted, w
 object stores. A store expects one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedwright.runtime import concurrently
 
+_MARKER = re.compile(r"/_committed/(\d{10}-[0-9a-f]{12})")
+
 
 class Store:
     """The numbered versions of a job's output under one root folder."""
@@ -28,7 +31,10 @@ class Store:
         """The folder of each committed version by its number, oldest first."""
         if not self._files.exists(self._markers):
             return {}
-        names = sorted(entry.getPath().getName() for entry in self._files.listStatus(self._markers))
+        # A stream leaves thousands of markers, so the listing crosses from the JVM as one text.
+        java = self.spark._jvm
+        paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._markers))
+        names = sorted(_MARKER.findall(java.java.util.Arrays.deepToString(paths)))
         return {int(name.partition("-")[0]): f"{self.root}/{name}" for name in names}
 
     @contextmanager
