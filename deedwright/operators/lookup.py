@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedwright.functions.literals import strings_sql
-from deedwright.runtime import Measured, shuffle_partitions
+from deedwright.runtime import Measured, shuffle_partitions, unused_name
 
 # The least share of the rows that ``freqItems`` can search for.
 _FINEST_SHARE = 1e-4
@@ -31,12 +31,12 @@ def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "le
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
 
     # A row's input partition is the same on every retry, and it tells exact copies apart.
-    salts = min(partitions, _MAX_SALTS)
-    salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
+    salts, salt = min(partitions, _MAX_SALTS), unused_name(rows, "salt")
+    salted = rows.withColumn(salt, F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
     copies = table.rows.withColumn(
-        "_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
+        salt, F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     )
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def matching(rows: DataFrame, wanted: Measured) -> DataFrame:

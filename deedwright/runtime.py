@@ -179,6 +179,15 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the rows' own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Append DataFrames by column name, keeping repeated rows."""
     return reduce(DataFrame.unionByName, parts)
