@@ -183,7 +183,7 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
     taken = {column.lower() for column in rows.columns}
     name = f"_{stem}"
-    while name in taken:
+    while name.lower() in taken:
         name = f"_{name}"
     return name
 
