@@ -4,7 +4,7 @@ Work on a corpus carries only a key: the integer ``id`` and a ``tag`` that hashe
 that share an id but not a text therefore stay apart, and repeated rows get the same finding.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,3 +71,12 @@ def with_findings(
     """Add the columns made from each row's finding, which is null where there is none."""
     joined, found = join_findings(rows, keys, findings)
     return joined.withColumns(dict(outputs(F.col(found)))).drop(found)
+
+
+def sparing(
+    rows: DataFrame, outputs: Sequence[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a step for its effect on the rows: its ``outputs`` go, and columns so named survive."""
+    hidden = {name: unused_name(rows, name) for name in rows.columns if name.lower() in outputs}
+    result = step(rows.withColumnsRenamed(hidden)).drop(*outputs)
+    return result.withColumnsRenamed({spare: name for name, spare in hidden.items()})
