@@ -58,7 +58,8 @@ def first_rows(rows: DataFrame, position: str, count: int) -> DataFrame:
     """
     if count < 0:
         raise ValueError(f"Cannot take {count} rows")
-    share = count / max(rows.count(), 1) + 2 / _SKETCH_ACCURACY
+    total = rows.count()
+    share = count / total + 2 / _SKETCH_ACCURACY if total else 1
     if share < 1:
         [(bound,)] = rows.agg(F.percentile_approx(position, share, _SKETCH_ACCURACY)).collect()
         # The sketch holds doubles, which may round a large position down.

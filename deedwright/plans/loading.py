@@ -9,23 +9,24 @@ from deedwright.functions.parsing import CSV_DIALECT, NUMBER
 from deedwright.functions.sales import is_complete, is_usable
 from deedwright.operators.lookup import matching
 from deedwright.operators.ordering import first_rows
-from deedwright.runtime import checkpoint, literal_table, measure, work_folder
+from deedwright.runtime import checkpoint, literal_table, measure, stash, work_folder
 from deedwright.schema import SALE_COLUMNS
-from deedwright.sources import extract_csv
+from deedwright.sources import any_csv, extract_csv
 from deedwright.sources.lines import (
+    FILE,
+    list_files,
     ordered_writer,
-    read_file_names,
     read_lines,
     read_numbered_lines,
 )
 from deedwright.sources.register_csv import (
+    judge_lines,
     parse_sales,
     read_export,
     read_register,
-    rejected_lines,
     write_export,
 )
-from deedwright.sources.store import Store
+from deedwright.sources.store import Store, replacing
 from deedwright.sources.tables import read_sales, table_path
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,15 @@ def validate_register(spark: SparkSession, source: str, output: str) -> DataFram
     Nothing is published unless the two tables together account for every line.
     """
     lines = read_numbered_lines(spark, source)
-    tables = {"sales": parse_sales(lines).where(is_complete()), "quarantine": rejected_lines(lines)}
+    # Lines are parsed once. Stored by outcome, each table then reads only its own rows and columns.
+    outcomes = judge_lines(lines).selectExpr(
+        "* EXCEPT (line_text)",
+        "if(reason IS NULL, NULL, line_text) AS line_text",
+        "if(reason IS NULL, 'sales', 'quarantine') AS outcome",
+    )
+    judged = stash(outcomes, partition_by=["outcome"])
+    columns = {"sales": SALE_COLUMNS, "quarantine": (*lines.columns, "reason", "null_columns")}
+    tables = {name: judged.where(f"outcome = '{name}'").select(*columns[name]) for name in columns}
     store = Store(spark, output)
     with store.new_version() as folder:
         written = {}
@@ -67,22 +76,23 @@ def load_new_files(
     """Append the usable sales of files not loaded yet to ``sales``, and return the ``ledger``.
 
     A run's sales and ledger entries are committed together, so a file is in both or in neither
-    and a stopped run can be repeated. ``through`` leaves later file names to a later run.
+    and a stopped run can be repeated. A file is known by its whole path. ``through`` leaves later
+    file names to a later run.
     """
     store = Store(spark, output)
-    offered = read_file_names(spark, source)
+    offered = list_files(spark, source)
     if through is not None:
         offered = offered.where(F.col("file_name") <= through)
     if store.versions():
-        offered = offered.join(store.appended("ledger"), "file_name", "anti")
-    new_files = measure(offered)
+        offered = offered.join(store.appended("ledger"), "file_path", "anti")
+    new_files = measure(offered.select("file_path"))
     log.info("%d files are new in %s", new_files.count, source)
     if new_files.count == 0 and store.versions():
         return store.appended("ledger")
 
     lines = matching(read_lines(spark, source), new_files)
     with store.new_version() as folder:
-        sales = parse_sales(lines, keep=["file_name"]).where(is_usable())
+        sales = parse_sales(lines, keep=FILE).where(is_usable())
         sales.write.parquet(f"{folder}/sales")
         loaded = spark.read.schema(sales.schema).parquet(f"{folder}/sales")
         _ledger_entries(lines, loaded).write.parquet(f"{folder}/ledger")
@@ -103,7 +113,7 @@ def cut_register(
 def cut_extract(
     spark: SparkSession, source: str, output: str, count: int = EXTRACT_HEAD_RECORDS
 ) -> DataFrame:
-    """Copy the first ``count`` records of CSV with headers, in order, to the folder ``records``."""
+    """Copy the first ``count`` sales of extracts with headers, in order, to the folder ``records``."""
     records = extract_csv.record_lines(read_numbered_lines(spark, source, needed=count))
     numbered = first_rows(records, "line_id", count)
     head = checkpoint(extract_csv.text_fields(numbered, SALE_COLUMNS, keep=["row_no"]))
@@ -121,6 +131,22 @@ def cut_extract(
     return head.withColumn("price", F.expr(price))
 
 
+def cut_csv(
+    spark: SparkSession, source: str, output: str, count: int = EXTRACT_HEAD_RECORDS
+) -> DataFrame:
+    """Copy the first ``count`` records of any CSV files, under their own header, to ``records``.
+
+    Values are copied as text, and empty or NA ones are written as NA. Returns the copy as it reads
+    back: its place from 1 as ``row_no``, then the header's columns.
+    """
+    names, records = any_csv.read_records(spark, source, needed=count)
+    store = Store(spark, output)
+    with store.new_version() as folder:
+        any_csv.write_records(first_rows(records, "place", count), names, f"{folder}/records")
+    names, written = any_csv.read_records(spark, store.path("records"))
+    return first_rows(written, "place", count).drop("place").toDF("row_no", *names)
+
+
 def load_extract(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load CSV with headers and no schema into typed ``records``; return the ``columns`` found."""
     lines = read_numbered_lines(spark, source)
@@ -141,14 +167,13 @@ def load_extract(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def export_complete_sales(sales: DataFrame, output: str) -> DataFrame:
-    """Publish the complete sales as the CSV folder ``sales``, and return what it reads back as.
+    """Write the complete sales as the CSV folder ``<output>/sales``; return what it reads back as.
 
-    Each run supersedes the one before, whose files stay readable until the new ones are whole.
+    A later run takes over that folder once its own files are whole.
     """
-    store = Store(sales.sparkSession, output)
-    with store.new_version() as folder:
-        write_export(sales.where(is_complete()), f"{folder}/sales")
-    return read_export(sales.sparkSession, store.path("sales"))
+    with replacing(sales.sparkSession, output, "sales") as folder:
+        write_export(sales.where(is_complete()), folder)
+    return read_export(sales.sparkSession, f"{output.rstrip('/')}/sales")
 
 
 def register_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +191,9 @@ def register_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a backfill that tries the oldest file alone and then loads all the rest."""
     source, output = table_path(data_dir, "register_lines"), work_folder(spark, "register-ledger")
-    [(oldest,)] = read_file_names(spark, source).agg(F.min("file_name")).collect()
+    [(oldest,)] = list_files(spark, source).agg(F.min("file_name")).collect()
     load_new_files(spark, source, output, through=oldest)
-    return load_new_files(spark, source, output)
+    return load_new_files(spark, source, output).drop("file_path")
 
 
 def register_head_subset(
@@ -205,11 +230,11 @@ def clean_sales_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger_entries(lines: DataFrame, loaded: DataFrame) -> DataFrame:
-    read = lines.groupBy("file_name").agg(F.expr("count(*) AS line_count"))
-    totals = loaded.groupBy("file_name").agg(
+    read = lines.groupBy(*FILE).agg(F.expr("count(*) AS line_count"))
+    totals = loaded.groupBy(*FILE).agg(
         F.expr("count(*) AS loaded_count"),
         F.expr("sum(price) AS total_price"),
         F.expr("min(sale_date) AS first_sale"),
         F.expr("max(sale_date) AS last_sale"),
     )
-    return read.join(totals, "file_name", "left").fillna(0, ["loaded_count", "total_price"])
+    return read.join(totals, FILE, "left").fillna(0, ["loaded_count", "total_price"])

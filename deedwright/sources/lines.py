@@ -1,10 +1,13 @@
 """Raw text input, line by line.
 
-A source is a text file, a folder or glob of text files with distinct names, or a line archive: a
-path ending in ``.parquet`` that holds the lines of such files with their ``line_id``.
+A source is a text file, a folder or glob of text files, or a line archive: a path
+ending in ``.parquet`` that holds the lines of such files with their ``line_id``.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Callable, Iterator
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from deedwright.functions.parsing import is_blank
@@ -13,44 +16,79 @@ from deedwright.operators.ordering import with_spans
 from deedwright.runtime import measure, stash
 from deedwright.schema import LINE_SCHEMA
 
+FILE = ["file_path", "file_name"]
 _SPLIT = ["file_path", "split_start"]
+_USUAL_RECORD_BYTES = 256
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line, blank ones too, in no particular order."""
-    lines = _archive(spark, source) if _is_archive(source) else _text(spark, source)
-    return lines.select("file_name", "line_text")
+    """The ``FILE`` and ``line_text`` of every line, blank ones too, in no particular order."""
+    if _is_archive(source):
+        return _archive(spark, source).selectExpr("file_name AS file_path", "file_name", "line_text")
+    return _text(spark, source).select(*FILE, "line_text")
+
 
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """The ``file_path`` that tells each file of a source from the others, and its ``file_name``.
 
-def read_file_names(spark: SparkSession, source: str) -> DataFrame:
-    """The ``file_name`` of every file in a source. Text files are listed, not read."""
+    Text files are listed, not read. An archived file has no path but its name.
+    """
     if _is_archive(source):
-        return _archive(spark, source).select("file_name").distinct()
-    return spark.read.format("binaryFile").load(source).select("_metadata.file_name").distinct()
+        return read_lines(spark, source).select(*FILE).distinct()
+    return _listing(spark, source).select(*FILE)
 
 
 def read_numbered_lines(spark: SparkSession, source: str, needed: int | None = None) -> DataFrame:
     """The lines with a ``line_id`` that rises through the files in name order.
 
     A caller that wants only the first ``needed`` records can say so, and text files are then
-    numbered no further than it takes to cover them.
+    read little further than it takes to cover them.
     """
     if _is_archive(source):
         return _archive(spark, source)
     text = _text(spark, source)
     if needed is not None:
-        text = _leading_splits(text, needed)
+        text = leading_part(text, source, needed, _first_splits, ~is_blank("line_text"))
+    return in_file_order(text, "line_id").select("line_id", "file_name", "line_text")
+
+
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add the ``FILE`` of each row of a file scan, and the ``split_start`` within it."""
+    origin = [*FILE, "file_block_start AS split_start"]
+    return scan.selectExpr("*", *(f"_metadata.{field}" for field in origin))
+
+
+def in_file_order(rows: DataFrame, number: str) -> DataFrame:
+    """Number rows that come straight from ``with_origin``, from 1, through the files by name."""
     # Positions depend on how a scan happened to be split, so they are written down once.
-    placed = stash(text.withColumn("position", F.monotonically_increasing_id()))
-    splits = placed.groupBy(*_SPLIT).agg(
-        F.expr("count(*) AS lines"), F.expr("min(position) AS top")
-    )
-    shifts = with_spans(splits, _SPLIT, weight="lines").selectExpr(
+    placed = stash(rows.withColumn("position", F.monotonically_increasing_id()))
+    splits = placed.groupBy(*_SPLIT).agg(F.expr("count(*) AS size"), F.expr("min(position) AS top"))
+    shifts = with_spans(splits, _SPLIT, weight="size").selectExpr(
         *_SPLIT, "span_start + 1 - top AS shift"
     )
-    return lookup(placed, measure(shifts), _SPLIT).selectExpr(
-        "position + shift AS line_id", "file_name", "line_text"
-    )
+    shifted = lookup(placed, measure(shifts), _SPLIT)
+    return shifted.selectExpr(f"position + shift AS {number}", *rows.columns)
+
+
+def leading_part(
+    rows: DataFrame,
+    source: str,
+    needed: int,
+    start_of: Callable[[DataFrame, float], DataFrame],
+    is_record: Column,
+) -> DataFrame:
+    """Enough of a source's first rows to hold ``needed`` records after a header in each file.
+
+    Growing prefixes of the files are tried, so the cost follows ``needed`` and not the source.
+    ``start_of`` narrows the rows of one file to at least a given share of its bytes.
+    """
+    path = F.col("file_path")
+    for last, share in _growing_prefixes(rows.sparkSession, source, needed * _USUAL_RECORD_BYTES):
+        prefix = rows.where(path < last).unionByName(start_of(rows.where(path == last), share))
+        records, headers = prefix.where(is_record).agg(F.count("*"), F.count_distinct(path)).first()
+        if records - headers >= needed:
+            return prefix
+    return rows
 
 
 def ordered_writer(rows: DataFrame, order: str) -> DataFrameWriter:
@@ -67,27 +105,24 @@ def _archive(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _text(spark: SparkSession, source: str) -> DataFrame:
-    return spark.read.text(source).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_block_start + _metadata.file_block_length AS split_end",
-        "value AS line_text",
-    )
+    return with_origin(spark.read.text(source)).withColumnRenamed("value", "line_text")
 
 
-def _leading_splits(text: DataFrame, needed: int) -> DataFrame:
-    """The input splits up to the one that completes ``needed`` records, allowing for headers."""
-    records = text.where(~is_blank("line_text")).groupBy(*_SPLIT, "split_end").count()
-    last = with_spans(
-        records,
-        _SPLIT,
-        weight="count - 1",
-        wanted=f"span_start < {needed} AND span_end >= {needed}",
-    ).first()
-    if last is None:
-        return text
-    path = F.col("file_path")
-    return text.where(path <= last.file_path).where(
-        (path < last.file_path) | (F.col("split_start") < last.split_end)
-    )
+def _listing(spark: SparkSession, source: str) -> DataFrame:
+    return with_origin(spark.read.format("binaryFile").load(source)).select(*FILE, "length")
+
+
+def _growing_prefixes(spark: SparkSession, source: str, size: int) -> Iterator[tuple[str, float]]:
+    """The file in which the first ``size`` bytes end, and their share of it; then four times more."""
+    files = with_spans(_listing(spark, source), ["file_path"], weight="length")
+    while last := files.where(f"span_start <= {size} AND {size} < span_end").first():
+        yield last.file_path, (size + 1 - last.span_start) / last.length
+        size = 4 * size + _USUAL_RECORD_BYTES
+
+
+def _first_splits(one_file: DataFrame, share: float) -> DataFrame:
+    """Leave out a file's later splits. No filter can: Spark would still read them to apply it."""
+    spark, scan = one_file.sparkSession, one_file._jdf.rdd()
+    kept = spark._jvm.PythonUtils.toSeq(list(range(ceil(share * scan.getNumPartitions())))).toSet()
+    pruned = spark._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(scan, kept)
+    return DataFrame(spark._jsparkSession.createDataFrame(pruned, one_file._jdf.schema()), spark)

@@ -42,21 +42,21 @@ def parse_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _with_sale_columns(lines.where(~is_blank("line_text")), keep)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that give no complete sale, with the first ``reason`` and the ``null_columns``."""
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Parse every line. One that gives no complete sale has a ``reason`` and ``null_columns``."""
     parsed = _with_sale_columns(
         lines, [*lines.columns, "price AS price_text", "sale_date AS date_text"]
     )
     reason = (
-        F.when(is_blank("line_text"), "blank")
+        F.when(is_complete(), None)
+        .when(is_blank("line_text"), "blank")
         .when(field_count("line_text") < _FIELDS_OF_A_COMPLETE_SALE, "short")
         .when(F.expr("price IS NULL AND price_text IS NOT NULL"), "bad_price")
         .when(F.expr("sale_date IS NULL AND date_text IS NOT NULL"), "bad_date")
         .otherwise("missing_value")
     )
-    return parsed.where(~is_complete()).select(
-        *lines.columns, reason.alias("reason"), null_required_columns().alias("null_columns")
-    )
+    judged = parsed.withColumns({"reason": reason, "null_columns": null_required_columns()})
+    return judged.drop("price_text", "date_text")
 
 
 def write_export(sales: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from deedwright.runtime import concurrently
@@ -21,15 +22,15 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._markers = spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_committed")
-        self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._markers = _resolve(spark, f"{self.root}/_committed")
 
     def versions(self) -> dict[int, str]:
         """The folder of each committed version by its number, oldest first."""
-        if not self._files.exists(self._markers):
-            return {}
-        names = sorted(entry.getPath().getName() for entry in self._files.listStatus(self._markers))
-        return {int(name.partition("-")[0]): f"{self.root}/{name}" for name in names}
+        return self._marked("*")
+
+    def version(self, number: int) -> str | None:
+        """The folder of one version, if it is committed. The others are not listed to find it."""
+        return self._marked(f"{number:010d}").get(number)
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
@@ -38,7 +39,7 @@ class Store:
             number = max(self.versions(), default=-1) + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
-        self._files.create(self._markers.suffix(f"/{name}"), False).close()
+        self._files.create(self._markers.suffix(f"/{number:010d}/{name}"), False).close()
 
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
         """Write Parquet tables that become visible together."""
@@ -57,12 +58,46 @@ class Store:
         """A table that each version replaces."""
         return self.spark.read.parquet(self.path(table))
 
+    def at(self, table: str, number: int) -> DataFrame:
+        """A table as one committed version holds it."""
+        return self.spark.read.parquet(f"{self.version(number)}/{table}")
+
     def appended(self, table: str, since: int = 0) -> DataFrame:
         """A table that each version adds to, from version ``since`` on."""
         return self.spark.read.parquet(*self._paths(table, since))
 
+    def _marked(self, numbers: str) -> dict[int, str]:
+        markers = self._files.globStatus(self._markers.suffix(f"/{numbers}/*")) or ()
+        names = sorted(marker.getPath().getName() for marker in markers)
+        return {int(name.partition("-")[0]): f"{self.root}/{name}" for name in names}
+
     def _paths(self, table: str, since: int = 0) -> list[str]:
         paths = [f"{at}/{table}" for number, at in self.versions().items() if number >= since]
         if not paths:
             raise FileNotFoundError(f"Nothing has been published in {self.root}")
         return paths
+
+
+@contextmanager
+def replacing(spark: SparkSession, root: str, name: str) -> Iterator[str]:
+    """Lend a fresh folder that becomes ``<root>/<name>`` if the block ends without an error.
+
+    This is for readers that know one fixed path and no markers. What lay there before is kept
+    under ``<root>/_earlier``, which Spark's readers skip.
+    """
+    files, base = _resolve(spark, root)
+    run = uuid.uuid4().hex[:12]
+    current, staged = base.suffix(f"/{name}"), base.suffix(f"/_staged/{run}")
+    yield staged.toString()
+    moves = [(staged, current)]
+    if files.exists(current):
+        files.mkdirs(base.suffix("/_earlier"))
+        moves.insert(0, (current, base.suffix(f"/_earlier/{name}-{run}")))
+    for source, target in moves:
+        if not files.rename(source, target):
+            raise OSError(f"Could not rename {source.toString()} to {target.toString()}")
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

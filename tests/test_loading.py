@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from deedwright.functions.parsing import csv_fields, field_count
 from deedwright.functions.sales import is_usable
@@ -18,7 +19,7 @@ from deedwright.schema import CATEGORY_COLUMNS
 from deedwright.sources.lines import read_numbered_lines
 from deedwright.sources.store import Store
 from deedwright.sources.tables import read_changes, read_deliveries, read_sales, read_usable_sales
-from tests.made_up import csv_line
+from tests.made_up import csv_line, sale
 from tests.support import assert_same_rows, assert_same_table, run_sql
 
 
@@ -137,8 +138,62 @@ def test_a_second_export_replaces_the_first(spark, awkward_dir, tmp_path):
     loading.export_complete_sales(sales, str(tmp_path))
     again = loading.export_complete_sales(sales.where("county = 'LONE'"), str(tmp_path))
     assert again.collect() == sales.where("county = 'LONE'").collect()
-    first_file = part_files(spark, tmp_path, "sales")[0]
-    assert first_file.read_text().startswith('"transaction_id","price"')
+    with pytest.raises(Exception, match="made-up failure"):
+        broken = sales.withColumn("saon", F.expr("string(raise_error('made-up failure'))"))
+        loading.export_complete_sales(broken, str(tmp_path))
+    plain = spark.read.csv(str(tmp_path / "sales"), header=True)
+    assert plain.columns == sales.columns and [row.county for row in plain.collect()] == ["LONE"]
+
+
+def test_files_of_one_name_in_different_folders_are_both_loaded(spark, tmp_path):
+    source, output = str(tmp_path / "land/*/sales.csv"), str(tmp_path / "out")
+    for month in (1, 2):
+        (tmp_path / f"land/0{month}").mkdir(parents=True)
+        line = csv_line(sale(price=month).values())
+        (tmp_path / f"land/0{month}/sales.csv").write_text(f"{line}\n" * month)
+        loading.load_new_files(spark, source, output)
+    ledger = loading.load_new_files(spark, source, output).select("file_name", "loaded_count")
+    assert sorted(ledger.collect()) == [("sales.csv", 1), ("sales.csv", 2)]
+    assert sorted(row.price for row in Store(spark, output).appended("sales").collect()) == [1, 2, 2]
+
+
+@pytest.mark.parametrize("job", [loading.cut_register, loading.cut_extract, loading.cut_csv])
+def test_a_head_reads_neither_later_files_nor_the_rest_of_a_large_one(spark, tmp_path, job):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(entry.getBytesRead() for entry in statistics)
+
+    (tmp_path / "csv").mkdir()
+    # The lines are longer than usual, so that the first guess of how far to read falls short.
+    lines = [f"{number},{'x' * 500}\n" for number in range(120_000)]
+    (tmp_path / "csv/a b.csv").write_text("".join(lines[:100]))
+    (tmp_path / "csv/b.csv").write_text("".join(lines[100:]))
+    (tmp_path / "csv/c.csv.gz").write_text("made up to fail if it is ever opened")
+    before = bytes_read()
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        head = sorted(job(spark, str(tmp_path / "csv"), str(tmp_path / "out"), 1000).collect())
+    assert bytes_read() - before < 0.2 * 500 * len(lines)
+    headers = () if job is loading.cut_register else (0, 100)
+    expected = [number for number in range(1002) if number not in headers][:1000]
+    assert [int(row[1].partition(",")[0]) for row in head] == expected
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_any_csv_keeps_its_own_header_and_values(spark, tmp_path, line_end):
+    names = ["place", "a, b.c", "row_no", "place", ""]
+    values = [" 007 ", 'say "hi"', "a\\", "x\ny", "x\r\ny", "Tŷ,", "NA", "", "#", "1.10"]
+    records = [[values[(row + at) % 10] for at in range(5)] for row in range(12)]
+    (tmp_path / "csv").mkdir()
+    for name, part in {"1.csv": records[:5], "2.csv": [], "3.csv": records[5:]}.items():
+        with open(tmp_path / "csv" / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=line_end).writerows([names, *part])
+    for count in (0, 9, 100):
+        head = loading.cut_csv(spark, str(tmp_path / "csv"), str(tmp_path / "out"), count)
+        kept = [[None if value in ("", "NA") else value for value in row] for row in records[:count]]
+        assert head.columns == ["row_no", *names]
+        assert sorted(map(list, head.collect())) == [[n, *row] for n, row in enumerate(kept, 1)]
+        with open(part_files(spark, tmp_path / "out", "records")[0], encoding="utf-8") as file:
+            assert next(csv.reader(file)) == names
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -156,7 +211,8 @@ def test_files_load_once_across_stops_and_repeats(spark, awkward_dir, tmp_path,
 
     expected = run_sql(awkward_dir, LOAD_LEDGER)
     for _ in range(2):
-        assert_same_table(loading.load_new_files(spark, source, output).toArrow(), expected)
+        ledger = loading.load_new_files(spark, source, output).drop("file_path")
+        assert_same_table(ledger.toArrow(), expected)
         loaded = Store(spark, output).appended("sales").count()
         assert loaded == sum(expected["loaded_count"].to_pylist())
 
