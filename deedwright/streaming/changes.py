@@ -4,55 +4,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedwright.functions.sales import is_usable
 from deedwright.operators.changes import ID, is_valid_change, latest_changes, leaves_usable_sale
-from deedwright.operators.lookup import matching
 from deedwright.operators.quantiles import histogram
-from deedwright.operators.vocabulary import ENTRY, category_counts, stack_categories
-from deedwright.runtime import Measured, checkpoint, measure, union_all, work_folder
+from deedwright.operators.vocabulary import ENTRY, category_counts
+from deedwright.runtime import checkpoint, work_folder
 from deedwright.schema import CATEGORY_COLUMNS, CHANGE_SCHEMA, SALE_COLUMNS
 from deedwright.sources.store import Store
 from deedwright.sources.tables import read_sales
 from deedwright.streaming.feed import Feed, replay
+from deedwright.streaming.retractions import as_retractions
 
 
 class ChangeState:
     """The latest change of every changed sale, as the table ``state`` of a store.
 
-    An upsert writes only the sales of its own batch, and a read lets the highest ``change_id``
-    win. Every few versions hold the whole state, so a read never goes further back than that.
-    Deletions stay as rows, which keeps a late older change from reviving a sale.
+    A batch writes only its own sales, and a read lets the highest ``change_id`` win. Deletions
+    stay as rows, which keeps a late older change from reviving a sale. Snapshots shorten the reads;
+    they are written beside the stream, never by one of its batches.
     """
 
     VERSIONS_PER_SNAPSHOT = 8
 
     def __init__(self, store: Store):
         self._store = store
+        self._snapshots = Store(store.spark, f"{store.root}/_snapshots")
 
-    def read(self, ids: Measured | None = None) -> DataFrame:
-        """The current state of all sales, or of just some ids."""
-        newest = max(self._store.versions(), default=0)
-        rows = self._store.appended("state", since=newest - newest % self.VERSIONS_PER_SNAPSHOT)
-        return latest_changes(rows if ids is None else matching(rows, ids))
+    def read(self) -> DataFrame:
+        """The current state of all sales."""
+        return self._merged(self._recent())
 
-    def upsert(self, latest: DataFrame, version: int) -> DataFrame:
-        """What a version has to hold so that the state includes a batch's latest changes."""
-        if version == 0 or version % self.VERSIONS_PER_SNAPSHOT:
-            return latest
-        return latest_changes(latest.unionByName(self.read()))
+    def compact(self) -> None:
+        """Write a snapshot if enough batches have come since the last. The stream may be running."""
+        if len(recent := self._recent()) >= self.VERSIONS_PER_SNAPSHOT:
+            self._snapshots.publish({"state": self._merged(recent)}, max(recent))
+
+    def _recent(self) -> dict[int, str]:
+        """The newest snapshot, and the batches after it."""
+        snapshot = dict([*self._snapshots.versions().items()][-1:])
+        covered = max(snapshot, default=-1)
+        return snapshot | {n: folder for n, folder in self._store.versions().items() if n > covered}
+
+    def _merged(self, versions: dict[int, str]) -> DataFrame:
+        paths = [f"{folder}/state" for folder in versions.values()]
+        return latest_changes(self._store.spark.read.parquet(*paths))
 
 
 def track_sale_states(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Upsert valid changes into the state, which is returned; the others go to ``quarantine``."""
-    store = Store(spark, output)
-    state = ChangeState(store)
 
-    def apply(batch: DataFrame, number: int) -> dict[str, DataFrame]:
+    def apply(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         valid = batch.where(is_valid_change()).select("change_id", *SALE_COLUMNS)
-        return {
-            "state": state.upsert(latest_changes(valid), number),
-            "quarantine": batch.where(~is_valid_change()),
-        }
+        return {"state": latest_changes(valid), "quarantine": batch.where(~is_valid_change())}
 
-    feed.consume(feed.read(spark, CHANGE_SCHEMA), store, apply)
+    store = Store(spark, output)
+    results = feed.consume(feed.read(spark, CHANGE_SCHEMA), store, apply)
+    if results is not store:
+        return results.latest("state")
+    state = ChangeState(store)
+    state.compact()
     return state.read()
 
 
@@ -61,43 +69,30 @@ def track_category_counts(
 ) -> DataFrame:
     """Publish the changed register's category ``counts`` after each batch; return the last ones.
 
-    The register is counted once. From then on a batch takes back what its sales contributed, be
-    it their registered rows or their previous change, and adds what they contribute now.
+    The first batch loads the register's categories into Spark's state store. From then on a batch
+    reads only the state of its own sales, takes back what they contributed and adds what they
+    contribute now.
     """
     store = Store(spark, output)
-    state = ChangeState(store)
-    registered = _starting_point(register, Store(spark, f"{store.root}/_start"))
-
-    def apply(batch: DataFrame, number: int) -> dict[str, DataFrame]:
-        latest = checkpoint(latest_changes(batch))
-        if number == 0:
-            counts, earlier = category_counts(registered, CATEGORY_COLUMNS), latest.where("false")
-        else:
-            counts = store.latest("counts").withColumnRenamed("sale_count", "weight")
-            earlier = checkpoint(state.read(measure(latest.select(*ID))))
-        first_changed = measure(latest.join(earlier, ID, "anti").select(*ID))
-        contributions = [
-            (matching(registered, first_changed), -1),
-            (earlier.where("is_counted"), -1),
-            (latest_changes(latest.unionByName(earlier)).where("is_counted"), 1),
-        ]
-        moves = [
-            stack_categories(sales, CATEGORY_COLUMNS, keep=[f"{sign}L AS weight"])
-            for sales, sign in contributions
-        ]
-        updated = histogram(union_all([counts, *moves]), ENTRY, "weight").where("weight > 0")
-        return {
-            "state": state.upsert(latest, number),
-            "counts": updated.withColumnRenamed("weight", "sale_count"),
-        }
+    start = _starting_point(register, Store(spark, f"{store.root}/start"))
+
+    def apply(moves: DataFrame, number: int) -> dict[str, DataFrame]:
+        before = store.at("counts", number - 1) if number else start.latest("counts")
+        moved = category_counts(moves, CATEGORY_COLUMNS, weight="weight")
+        both = moved.unionByName(before.withColumnRenamed("sale_count", "weight"))
+        updated = histogram(both, ENTRY, "weight").where("weight > 0")
+        return {"counts": updated.withColumnRenamed("weight", "sale_count")}
 
     changes = (
         feed.read(spark, CHANGE_SCHEMA)
         .where(is_valid_change())
-        .select(*ID, "change_id", leaves_usable_sale().alias("is_counted"), *CATEGORY_COLUMNS)
+        .withColumn("weight", leaves_usable_sale().cast("long"))
+        .select("change_id", *ID, *CATEGORY_COLUMNS, "weight")
     )
-    feed.consume(changes, store, apply)
-    return store.latest("counts")
+    seeds = spark.readStream.schema(changes.schema[1:]).parquet(start.path("register"))
+    [(size,)] = start.latest("size").collect()
+    moves = as_retractions(seeds, changes, *ID, "change_id", CATEGORY_COLUMNS, size)
+    return feed.consume(moves, store, apply).latest("counts")
 
 
 def stream_latest_sale_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,13 +115,11 @@ def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_category_counts(spark, feed, output, read_sales(spark, data_dir))
 
 
-def _starting_point(register: DataFrame, store: Store) -> DataFrame:
-    """The categories of the usable sales as the first run found them, sorted for lookups by id."""
-    if not store.versions():
-        narrow = register.where(is_usable()).selectExpr(
-            *ID, *CATEGORY_COLUMNS, "spark_partition_id() AS origin"
-        )
-        # The origin lets the rows of one much-repeated id spread over several files.
-        by_id = narrow.repartitionByRange(*ID, "origin").sortWithinPartitions(*ID)
-        store.publish({"register": by_id.drop("origin")})
-    return store.latest("register")
+def _starting_point(register: DataFrame, store: Store) -> Store:
+    """The categories of the usable sales as the first run found them: by id, and their counts."""
+    if not store.version(0):
+        held = checkpoint(histogram(register.where(is_usable()), [*ID, *CATEGORY_COLUMNS]))
+        counts = category_counts(held, CATEGORY_COLUMNS, weight="weight")
+        counts = counts.withColumnRenamed("weight", "sale_count")
+        store.publish({"register": held, "size": held.groupBy().count(), "counts": counts})
+    return store

@@ -29,9 +29,8 @@ def prepare_deliveries(
             "quarantine": arrived.where(~is_usable()),
         }
 
-    store = Store(spark, output)
-    feed.consume(once_per_delivery(feed.read(spark, DELIVERY_SCHEMA)), store, sort_out)
-    return store.appended("prepared")
+    deliveries = once_per_delivery(feed.read(spark, DELIVERY_SCHEMA))
+    return feed.consume(deliveries, Store(spark, output), sort_out).appended("prepared")
 
 
 def score_arrivals(spark: SparkSession, feed: Feed, output: str, model: str) -> DataFrame:
@@ -40,13 +39,11 @@ def score_arrivals(spark: SparkSession, feed: Feed, output: str, model: str) ->
     ids = ["delivery_id", "transaction_id"]
     deliveries = once_per_delivery(priced.select(*ids, *TYPE_FORMULA.predictors))
     scored = Classifier.load(model).predict(deliveries, "predicted_type", probability="probability")
-    store = Store(spark, output)
-    feed.consume(
+    return feed.consume(
         scored.select(*ids, "predicted_type", "probability"),
-        store,
+        Store(spark, output),
         lambda batch, _: {"predictions": batch},
-    )
-    return store.appended("predictions")
+    ).appended("predictions")
 
 
 def stream_prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,15 +53,16 @@ class Feed:
         store: Store,
         tables_of: Callable[[DataFrame, int], Mapping[str, DataFrame]],
         output_mode: str = "append",
-    ) -> None:
+    ) -> "Store | NothingYet":
         """Run a stream over this feed, publishing ``tables_of(batch, number)`` for each batch.
 
         The batch number is the version number, so a batch that Spark repeats after a stop is
-        recognised and not published twice. The stream's checkpoint lives in the store too.
+        recognised and not published twice. The stream's checkpoint lives in the store too. Returns
+        where to read the results.
         """
 
         def publish(batch: DataFrame, number: int) -> None:
-            if number in store.versions():
+            if store.version(number):
                 # Stateful operators save their state only when their output is drawn.
                 batch.write.format("noop").mode("append").save()
             else:
@@ -79,6 +80,21 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
+        if store.version(0):
+            return store
+        return NothingYet(tables_of(stream.sparkSession.createDataFrame([], stream.schema), 0))
+
+
+@dataclass(frozen=True)
+class NothingYet:
+    """Stands in for the store of a stream that has had no batch, with empty tables."""
+
+    tables: Mapping[str, DataFrame]
+
+    def latest(self, table: str) -> DataFrame:
+        return self.tables[table].limit(0)
+
+    appended = latest
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> Feed:

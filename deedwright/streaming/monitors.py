@@ -177,5 +177,5 @@ def _keep_current(
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> DataFrame:
     store = Store(aggregate.sparkSession, output)
-    feed.consume(aggregate, store, lambda totals, _: {"summary": finish(totals)}, "complete")
-    return store.latest("summary")
+    results = feed.consume(aggregate, store, lambda rows, _: {"summary": finish(rows)}, "complete")
+    return results.latest("summary")

@@ -1,14 +1,20 @@
 """Segment centres that follow the market, by mini-batch k-means with fading memory."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 from math import dist
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedwright.functions.geometry import nearest_centre
+from deedwright.functions.sales import month_of
 from deedwright.operators.kmeans import cluster_means
+from deedwright.operators.quantiles import histogram
 from deedwright.plans.clustering import Segmentation, as_points
-from deedwright.runtime import literal_table, work_folder
+from deedwright.runtime import literal_table, stash, work_folder
 from deedwright.schema import POINT_AXES
 from deedwright.sources.store import Store
 from deedwright.sources.tables import read_usable_sales
@@ -18,11 +24,41 @@ from deedwright.streaming.monitors import usable_arrivals
 DECAY = 0.5
 
 _CENTRES = (
-    "batch_no int, cluster_num int, centre_type double, centre_price double, weight double,"
-    " batch_sale_count bigint, shift double"
+    "batch_no int, received_month date, cluster_num int, centre_type double, centre_price double,"
+    " weight double, batch_sale_count bigint, shift double, opening array<double>"
 )
 
 
+class _Centre(NamedTuple):
+    """A centre during a month. It began the month at ``opening``, by which sales are assigned."""
+
+    batch_no: int
+    received_month: date | None
+    cluster_num: int
+    centre_type: float
+    centre_price: float
+    weight: float
+    batch_sale_count: int = 0
+    shift: float = 0.0
+    opening: Sequence[float] = ()
+
+    def entering(self, month: date, decay: float) -> "_Centre":
+        place = (self.centre_type, self.centre_price)
+        faded = self.weight * decay
+        return _Centre(self.batch_no + 1, month, self.cluster_num, *place, faded, opening=place)
+
+    def absorbing(self, count: int, mean: Sequence[float]) -> "_Centre":
+        pull, place = count / (self.weight + count), (self.centre_type, self.centre_price)
+        moved = [old + pull * (new - old) for old, new in zip(place, mean)]
+        return self._replace(
+            centre_type=moved[0],
+            centre_price=moved[1],
+            weight=self.weight + count,
+            batch_sale_count=self.batch_sale_count + count,
+            shift=dist(self.opening, moved),
+        )
+
+
 def starting_centres(sales: DataFrame, k: int = 3) -> list[tuple[float, float, float]]:
     """The k-means centres of usable sales, each weighted by the sales nearest to it."""
     fitted = Segmentation.fit(as_points(sales), [k])
@@ -36,39 +72,47 @@ def follow_centres(
     start: Sequence[tuple[float, float, float]],
     decay: float = DECAY,
 ) -> DataFrame:
-    """Move the centres with each batch, and return their ``centres`` history.
+    """Move the centres with each month's arrivals, and return their history.
 
-    ``start`` holds the type code, the price and the weight of each centre. Before a batch, the
-    weight of all earlier sales is multiplied by ``decay``; then each centre becomes the weighted
-    mean of itself and the arriving sales nearest to it. ``shift`` is how far that moved it.
+    ``start`` holds the type code, the price and the weight of each centre. A batch is a month of
+    ``received_at``, however its sales are spread over files. When one begins, the weight of all
+    earlier sales is multiplied by ``decay``; then each centre becomes the weighted mean of itself
+    and the month's sales nearest to it. ``shift`` is how far that moved it. A sale that turns up
+    after a later month has begun counts in the month that is open.
     """
     if not 0 <= decay <= 1:
         raise ValueError(f"The decay must lie between 0 and 1, not at {decay}")
     store = Store(spark, output)
 
     def update(batch: DataFrame, number: int) -> dict[str, DataFrame]:
-        before = start
+        centres = [_Centre(0, None, cluster, *centre) for cluster, centre in enumerate(start)]
         if number > 0:
-            stored = sorted(store.latest("centres").collect(), key=lambda row: row.cluster_num)
-            before = [(row.centre_type, row.centre_price, row.weight) for row in stored]
-        nearest = nearest_centre(POINT_AXES, [centre for *centre, _ in before])
-        arrived = cluster_means(batch.selectExpr("*", "1L AS weight"), POINT_AXES, nearest)
-        rows = []
-        for cluster, (*centre, weight) in enumerate(before):
-            count, mean = arrived.get(cluster, (0, centre))
-            total = weight * decay + count
-            pull = count / total if count else 0.0
-            moved = [old + pull * (new - old) for old, new in zip(centre, mean)]
-            rows.append((number + 1, cluster, *moved, total, count, dist(centre, moved)))
+            stored = sorted(store.at("centres", number - 1).collect())
+            centres = [_Centre(*row) for row in stored[-len(start) :]]
+        points = stash(histogram(batch, ["month", *POINT_AXES]), partition_by=["month"])
+        history = {centres[0].batch_no: centres}
+        for (month,) in sorted(points.select("month").distinct().collect()):
+            if not centres[0].batch_no or month > centres[0].received_month:
+                centres = [centre.entering(month, decay) for centre in centres]
+            nearest = nearest_centre(POINT_AXES, [centre.opening for centre in centres])
+            arrived = cluster_means(points.where(F.col("month") == month), POINT_AXES, nearest)
+            centres = [c.absorbing(*arrived[n]) if n in arrived else c for n, c in enumerate(centres)]
+            history[centres[0].batch_no] = centres
+        rows = [centre for of_month in history.values() for centre in of_month]
         return {"centres": literal_table(spark, rows, _CENTRES)}
 
-    points = once_per_delivery(as_points(usable_arrivals(spark, feed), ["delivery_id"]))
-    feed.consume(points, store, update)
-    return store.appended("centres")
+    arrivals = usable_arrivals(spark, feed).withColumn("month", month_of("received_at"))
+    points = once_per_delivery(as_points(arrivals, ["delivery_id", "month"]))
+    published = feed.consume(points, store, update).appended("centres").drop("opening")
+    # A month that was open over several versions ends as the one with the most sales.
+    fullest = F.max_by(F.struct("*"), "batch_sale_count").alias("centre")
+    by_month = published.where("batch_no > 0").groupBy("batch_no", "cluster_num").agg(fullest)
+    return by_month.select("centre.*")
 
 
 def stream_online_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The path of the register's three centres through the batches of the replayed feed."""
+    """The path of the register's three centres through the months of the feed."""
     start = starting_centres(read_usable_sales(spark, data_dir))
-    feed = replay(spark, data_dir, "incoming_sales")
+    # The table is not stored in order of arrival, so the stream takes all its files at once.
+    feed = replace(replay(spark, data_dir, "incoming_sales"), files_per_batch=None)
     return follow_centres(spark, feed, work_folder(spark, "online-centres"), start)

@@ -1,7 +1,9 @@
 """Streams give the same results whatever the order, the batches, the stops and the restarts."""
 
 import random
+from datetime import date, datetime
 
+import numpy as np
 import pytest
 
 from deedwright.functions.sales import is_usable
@@ -10,7 +12,7 @@ from deedwright.operators.vocabulary import category_counts
 from deedwright.plans.prediction import training_set
 from deedwright.plans.selection import LEARNERS
 from deedwright.plans.shared_sql import DELIVERIES, USABLE, USABLE_DELIVERIES, VALID_CHANGE
-from deedwright.schema import CATEGORY_COLUMNS
+from deedwright.schema import CATEGORY_COLUMNS, PROPERTY_TYPES
 from deedwright.sources.store import Store
 from deedwright.sources.tables import read_sales, read_usable_sales
 from deedwright.streaming import (
@@ -24,6 +26,7 @@ from deedwright.streaming import (
 )
 from deedwright.streaming.feed import Feed, replay
 from tests import made_up
+from tests.brute_force import squared_distances
 from tests.support import assert_same_rows, assert_same_table, run_sql
 
 
@@ -115,38 +118,102 @@ def test_late_changes_neither_overwrite_nor_revive(awkward_dir, rough_run, monke
     assert_same_table(store.appended("quarantine").toArrow(), invalid)
 
 
-def test_category_counts_follow_the_changes(spark, awkward_dir, rough_run, monkeypatch):
-    monkeypatch.setattr(changes.ChangeState, "VERSIONS_PER_SNAPSHOT", 2)
+def test_category_counts_follow_the_changes(spark, awkward_dir, rough_run):
     register = read_sales(spark, awkward_dir)
     counts, _ = rough_run("register_changes", changes.track_category_counts, register)
     assert_same_table(counts.toArrow(), run_sql(awkward_dir, changes_sql.CURRENT_CATEGORY_COUNTS))
 
 
-def test_online_centres_are_fading_means(spark, tmp_path):
+def test_a_later_batch_reads_neither_the_register_nor_the_list_of_versions(
+    spark, tmp_path, monkeypatch
+):
+    folder = made_up.write_tables(tmp_path, property_sales=[made_up.sale()] * 3)
+    (tmp_path / "landing").mkdir()
+    feed, output = Feed(str(tmp_path / "landing"), state_partitions=2), str(tmp_path / "out")
+
+    def counties():
+        counts = changes.track_category_counts(spark, feed, output, read_sales(spark, folder))
+        return [tuple(row[1:]) for row in counts.where("column_name = 'county'").collect()]
+
+    assert counties() == [("UPSHIRE", 3)]
+    stored = list((tmp_path / "out/start").glob("*/register/*.parquet"))
+    for file in stored:
+        file.write_text("made up to fail if it is ever read again")
+    listings, versions = [], Store.versions
+    monkeypatch.setattr(Store, "versions", lambda own: listings.append(own.root) or versions(own))
+    feed = Feed(feed.path, files_per_batch=1)
+    for number in range(3):
+        change = made_up.sale(change_id=number, county=f"COUNTY {number}")
+        made_up.write_table(tmp_path / f"landing/{number}.parquet", "register_changes", [change])
+    assert stored and counties() == [("COUNTY 2", 1)] and listings.count(output) == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments", "column"),
+    [
+        (monitors.track_monthly_totals, (), "late_count"),
+        (monitors.track_price_quartiles, (), "median"),
+        (deliveries.prepare_deliveries, ([1.0],), "price_category"),
+        (changes.track_sale_states, (), "change_count"),
+        (online_kmeans.follow_centres, ([(2.0, 100.0, 4.0)],), "shift"),
+    ],
+)
+def test_an_empty_feed_gives_an_empty_table(spark, tmp_path, job, arguments, column):
+    (tmp_path / "landing").mkdir()
+    result = job(spark, Feed(str(tmp_path / "landing")), str(tmp_path / "out"), *arguments)
+    assert column in result.columns and result.collect() == []
+
+
+def test_online_centres_are_fading_means_by_month(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     feed = Feed(str(tmp_path / "landing"), state_partitions=2)
     start = [(2.0, 100.0, 4.0), (2.0, 9000.0, 8.0)]
-    batches = [[(1, 200.0), (2, 400.0), (2, 400.0), (3, 2e6)], [(1, 200.0), (4, 500.0)]]
-    for number, batch in enumerate(batches):
-        rows = [made_up.sale(delivery_id=key, price=price) for key, price in batch]
+    # July is spread over two files, and its last sale turns up after August has begun.
+    files = [
+        [(1, 7, 200.0), (3, 7, 2e6)],
+        [(2, 7, 400.0), (2, 7, 400.0), (1, 7, 200.0), (4, 8, 500.0)],
+        [(5, 7, 700.0)],
+    ]
+    for number, sales in enumerate(files):
+        rows = [
+            made_up.sale(delivery_id=key, received_at=datetime(2023, month, 9), price=price)
+            for key, month, price in sales
+        ]
         made_up.write_table(tmp_path / f"landing/{number}.parquet", "incoming_sales", rows)
         history = online_kmeans.follow_centres(spark, feed, str(tmp_path / "out"), start, decay=0.5)
     assert_same_rows(
         history.collect(),
         [
-            (1, 0, 2.0, 200.0, 4.0, 2, 100.0),
-            (1, 1, 2.0, 9000.0, 4.0, 0, 0.0),
-            (2, 0, 2.0, 300.0, 3.0, 1, 100.0),
-            (2, 1, 2.0, 9000.0, 2.0, 0, 0.0),
+            (1, date(2023, 7, 1), 0, 2.0, 200.0, 4.0, 2, 100.0),
+            (1, date(2023, 7, 1), 1, 2.0, 9000.0, 4.0, 0, 0.0),
+            (2, date(2023, 8, 1), 0, 2.0, 400.0, 4.0, 2, 200.0),
+            (2, date(2023, 8, 1), 1, 2.0, 9000.0, 2.0, 0, 0.0),
         ],
     )
 
 
-def test_online_centres_take_in_every_new_sale(spark, data_dir, usable_incoming):
-    history = online_kmeans.stream_online_kmeans(spark, data_dir).toPandas()
-    assert history.batch_sale_count.sum() == (usable_incoming.price <= 1e6).sum()
-    cheapest = history[history.cluster_num == 0].sort_values("batch_no").centre_price
-    assert len(cheapest) == 3 and cheapest.is_monotonic_increasing
+def test_online_centres_are_the_same_from_one_file_and_from_five(
+    spark, data_dir, usable_incoming, tmp_path
+):
+    for table, files in (("property_sales", 1), ("incoming_sales", 5)):
+        rows = spark.read.parquet(f"{data_dir}/{table}.parquet").repartition(files)
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+    one, five = (online_kmeans.stream_online_kmeans(spark, f) for f in (data_dir, str(tmp_path)))
+    assert_same_table(five.toArrow(), one.toArrow())
+
+    start = np.array(online_kmeans.starting_centres(read_usable_sales(spark, data_dir)))
+    centres, weights, expected = start[:, :2], start[:, 2], []
+    sales = usable_incoming[usable_incoming.price <= 1e6]
+    for _, month in sales.groupby(sales.received_at.dt.to_period("M")):
+        codes = month.property_type.map(dict(zip(PROPERTY_TYPES, range(5)))).fillna(5)
+        points = np.column_stack([codes, month.price])
+        members = np.eye(3)[squared_distances(points, centres).argmin(axis=1)]
+        sums, weights = centres * weights[:, None] / 2 + members.T @ points, weights / 2
+        weights += members.sum(axis=0)
+        centres = sums / weights[:, None]
+        expected += np.column_stack([centres, members.sum(axis=0)]).tolist()
+    found = one.sort("batch_no", "cluster_num").toPandas()
+    assert np.allclose(found[["centre_type", "centre_price", "batch_sale_count"]], expected)
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, data_dir, tmp_path):
