@@ -19,9 +19,10 @@ from deedwright.operators.ordering import (
     spans_within_ranges,
     with_spans,
 )
-from deedwright.runtime import measure
+from deedwright.runtime import checkpoint, measure
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+_STEPS_PER_TASK = 16
 
 
 def histogram(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
@@ -88,9 +89,15 @@ def running_quantiles(
         )
         .selectExpr(RANGE, "weight", "explode(steps) AS step")
     )
+    # The same few ranges hold the quantiles of most steps, so each span of steps gets its own copy.
+    offsets = range_offsets(range_sizes, ["step"], wanted)
+    offsets = checkpoint(offsets.selectExpr("*", f"step div {_STEPS_PER_TASK} AS _span"))
+    spans_of_range = offsets.groupBy(RANGE).agg(F.collect_set("_span").alias("_spans"))
     so_far = (
         ranged.withColumnRenamed("step", "since")
-        .join(range_offsets(range_sizes, ["step"], wanted), RANGE)
+        .join(spans_of_range, RANGE)
+        .selectExpr("* EXCEPT (_spans)", "explode(_spans) AS _span")
+        .join(offsets.hint("merge"), [RANGE, "_span"])
         .where("since <= step")
     )
     located = histogram(so_far, ["step", RANGE, "_offset", "total", column], "weight")
