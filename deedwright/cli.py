@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedwright import plans, streaming
 from deedwright.operators.quantiles import quartile_cuts
 from deedwright.operators.vocabulary import category_counts
-from deedwright.plans import loading, prediction, releases, study
+from deedwright.plans import loading, prediction, promotion, releases, study
 from deedwright.schema import CATEGORY_COLUMNS
 from deedwright.session import session_builder
 from deedwright.sources.store import Store
@@ -24,23 +24,34 @@ _SHOWN_ROWS = 40
 _DATA_DIR_HELP = "the folder of the standard Parquet tables"
 _OUTPUT_HELP = "the folder to publish the results in"
 
-_ENCODING = {"encoding": {"choices": study.ENCODINGS, "help": "when the categories are learned"}}
+_SEED = {"seed": {"type": int, "help": "what fixes the splits, the folds and the fits"}}
+_MODEL = _SEED | {
+    "label": {"choices": study.CATEGORIES, "metavar": "COLUMN", "help": "what to predict"},
+    "predictors": {"nargs": "+", "metavar": "COLUMN", "help": "what to predict it from"},
+    "encoding": {"choices": study.ENCODINGS, "help": "when the categories are learned"},
+}
+_LIMITS = {"iteration-limits": {"type": int, "nargs": "+", "help": "the limits to sweep"}}
 _FOLDS = {"folds": {"type": int, "help": "how many folds to deal"}}
+_CLUSTERS = _SEED | {
+    "price-cap": {"type": float, "help": "the highest price that is clustered"},
+    "cluster-counts": {"type": int, "nargs": "+", "help": "the values of k"},
+}
 _COUNT = {"count": {"type": int, "help": "how many to keep"}}
 
 # The jobs that read CSV from a source and publish to an output folder, with their options.
 CSV_JOBS = {
-    "study": (study.run_study, {}),
+    "study": (study.run_study, _MODEL | _LIMITS | _FOLDS | _CLUSTERS),
     "prepare": (study.run_preparation, {}),
-    "sweep": (study.run_sweep, _ENCODING),
-    "compare": (study.run_comparison, _ENCODING | _FOLDS),
-    "cluster": (study.run_clustering, {}),
+    "sweep": (study.run_sweep, _MODEL | _LIMITS),
+    "compare": (study.run_comparison, _MODEL | _FOLDS),
+    "cluster": (study.run_clustering, _CLUSTERS),
     "load": (loading.load_register, {}),
     "load-new": (loading.load_new_files, {}),
     "load-extract": (loading.load_extract, {}),
     "validate": (loading.validate_register, {}),
     "head": (loading.cut_register, _COUNT),
-    "head-extract": (loading.cut_extract, _COUNT),
+    "head-extract": (loading.cut_csv, _COUNT),
+    "head-sales": (loading.cut_extract, _COUNT),
 }
 
 # The streaming jobs. Some start from a saved model, and some from what the register holds.
@@ -99,6 +110,11 @@ def train(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return prediction.train_best_model(read_usable_sales(spark, data_dir), output)
 
 
+def retrain(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Retrain on the changed register, and publish the new model if it beats the saved one."""
+    return promotion.retrain_and_promote(spark, data_dir, output)
+
+
 def follow(
     spark: SparkSession,
     name: str,
@@ -150,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("output", help=_OUTPUT_HELP)
         for option, settings in options.items():
             added.add_argument(f"--{option}", default=argparse.SUPPRESS, **settings)
-    for job in (merge, train):
+    for job in (merge, train, retrain):
         added = command(job.__name__, job)
         added.add_argument("data_dir", help=_DATA_DIR_HELP)
         added.add_argument("output", help=_OUTPUT_HELP)

@@ -1,6 +1,6 @@
 """Fitting, applying and storing MLlib classifiers."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -9,19 +9,23 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedwright.functions.literals import strings_sql
-from deedwright.operators.features import FEATURES, Encoder, Formula
-from deedwright.operators.tree_inputs import TreeInput
-from deedwright.runtime import Measured, collect_bounded, once
+from deedwright.operators.features import (
+    FEATURES,
+    Encoder,
+    FitInput,
+    Formula,
+    check_model_size,
+    collect_names,
+)
+from deedwright.runtime import Measured, once
 from deedwright.schema import SEED
 
-MAX_CLASSES = 1_000
-
 _OUTPUTS = {"predictionCol": "_class", "probabilityCol": "_shares", "rawPredictionCol": "_scores"}
 _LEAF = "_leaf"
 
@@ -33,6 +37,10 @@ class Learner:
     estimator: type[Estimator]
     settings: Mapping[str, object]
 
+    def made(self, model: Model) -> bool:
+        """Whether a model is of this kind. It carries the id of the estimator that fitted it."""
+        return model.uid.startswith(self.estimator.__name__)
+
 
 def logistic_regression(max_iterations: int = 50) -> Learner:
     """An unpenalised multinomial logistic regression."""
@@ -57,9 +65,19 @@ class Classifier:
     model: Model
     labels: Sequence[str]
 
-    def predict(self, rows: DataFrame, prediction: str, **extras: str) -> DataFrame:
-        """Encode rows and add their likeliest label; see ``predict_encoded`` for the extras."""
-        encoded = self.encoding.transform(rows).select(*rows.columns, FEATURES)
+    def predict(
+        self, rows: DataFrame, prediction: str, unseen: str | None = None, **extras: str
+    ) -> DataFrame:
+        """Encode rows and add their likeliest label; see ``predict_encoded`` for the extras.
+
+        ``unseen`` names a further column: whether some category of the row has no indicator.
+        """
+        indexers = [s for s in self.encoding.stages if isinstance(s, StringIndexerModel)]
+        flags = []
+        if unseen:
+            misses = [f"{s.getOutputCol()} = {len(s.labels)}" for s in indexers]
+            flags.append(F.expr(" OR ".join(["false", *misses])).alias(unseen))
+        encoded = self.encoding.transform(rows).select(*rows.columns, *flags, FEATURES)
         return self.predict_encoded(encoded, prediction, **extras).drop(FEATURES)
 
     def predict_encoded(
@@ -96,34 +114,33 @@ class TrainingSet:
     a label that it was not shown.
     """
 
-    def __init__(self, examples: DataFrame, encoder: Encoder, encode: Callable[[], DataFrame]):
-        """``encode`` gives the same examples encoded. It is called when a learner needs them."""
-        label = encoder.formula.label
-        counts = collect_bounded(examples.groupBy(label).sum("weight"), MAX_CLASSES, "classes")
+    def __init__(self, source: FitInput, encoder: Encoder, condition: str = "true"):
+        """Those examples of a source that meet a SQL condition."""
+        examples = source.examples.rows.where(condition)
+        counts = collect_names(examples.groupBy(encoder.formula.label).sum("weight"), "classes")
         if not counts:
             raise ValueError("There are no rows to train on")
+        check_model_size(examples.sparkSession, len(encoder.terms), len(counts))
         self.encoder = encoder
         self.labels = [name for name, _ in sorted(counts, key=lambda count: (-count[1], count[0]))]
         self.row_count = sum(weight for _, weight in counts)
-        self.encoded = once(encode)
-        self.tree_input = once(
-            lambda: TreeInput.of(examples, self.row_count, encoder, self.encoded)
-        )
+        self.encoded = once(lambda: source.weighted(encoder).where(condition))
+        self.single_rows = once(lambda: source.single(encoder).where(condition))
 
     @classmethod
     def of(cls, examples: Measured, formula: Formula, drop_rarest: bool = False) -> "TrainingSet":
         """Examples that are encoded by their own categories."""
         encoder = Encoder.learn(examples.rows, formula, drop_rarest)
-        return cls(examples.rows, encoder, lambda: encoder.store(examples))
+        return cls(FitInput(examples, encoder), encoder)
 
     def fit(self, learner: Learner, seed: int = SEED) -> Classifier:
         """Fit one model. Only trees and forests draw on the seed."""
         settings = dict(learner.settings)
         if learner.estimator in (DecisionTreeClassifier, RandomForestClassifier):
-            prepared = self.tree_input()
-            is_forest = learner.estimator is RandomForestClassifier
-            examples = prepared.forest if is_forest else prepared.tree
-            settings |= {"maxBins": prepared.max_bins, "seed": seed}
+            examples, settings["seed"] = self.single_rows(), seed
+            if self.row_count == 1:
+                # MLlib wants as many rows as an indicator has values.
+                examples = examples.withColumn("weight", F.expr("explode(array(0.5D, 0.5D))"))
         else:
             examples = self.encoded()
         # Declaring the classes spares MLlib a pass to count them; its trees insist on two.

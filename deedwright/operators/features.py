@@ -10,15 +10,28 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from deedwright.operators.copies import in_chunks, unfold
 from deedwright.operators.quantiles import histogram
 from deedwright.operators.vocabulary import category_counts
-from deedwright.runtime import Measured, checkpoint, collect_bounded, lay_out_for_fit, measure
+from deedwright.runtime import (
+    Measured,
+    checkpoint,
+    collect_bounded,
+    fit_partitions,
+    lay_out_for_fit,
+    measure,
+    once,
+)
 
 FEATURES = "features"
-# A model keeps numbers for every indicator and is sent whole to every task.
-MAX_INDICATORS = 200_000
+
+# A model is sent whole to every task, so one that is larger than this is refused.
+MODEL_BYTES_SETTING = "spark.deedwright.maxModelBytes"
+MODEL_BYTES = 128 * 2**20
+_NAME_BYTES = 256
 
 # MLlib cannot name an indicator after the empty string, so every category is given a prefix.
 _PREFIX = "="
@@ -43,6 +56,22 @@ class Formula:
         return (*self.predictors, self.label)
 
 
+def check_model_size(spark: SparkSession, terms: int, classes: int) -> None:
+    """Fail plainly, before a fit, if its names and coefficients would not fit in a process."""
+    size = 8 * terms * classes + _NAME_BYTES * (terms + classes)
+    if size > _max_model_bytes(spark):
+        raise ValueError(
+            f"A model of {terms} terms and {classes} classes takes {size} bytes,"
+            f" which is more than {MODEL_BYTES_SETTING}"
+        )
+
+
+def collect_names(rows: DataFrame, what: str) -> list[Row]:
+    """Fetch a model's categories or classes, unless they alone would make it too large."""
+    limit = _max_model_bytes(rows.sparkSession) // _NAME_BYTES
+    return collect_bounded(rows, limit, f"{what}, too many for {MODEL_BYTES_SETTING}")
+
+
 def merge_examples(rows: DataFrame, formula: Formula, tags: Sequence[str] = ()) -> Measured:
     """Merge equal rows into stored examples. ``tags``, such as the fold, keep rows apart."""
     return measure(histogram(rows, [*formula.columns, *tags]))
@@ -55,7 +84,7 @@ def learn_categories(
     if not columns:
         return {}
     counts = category_counts(examples, columns, weight="weight")
-    found = collect_bounded(counts, MAX_INDICATORS, f"categories in {', '.join(columns)}")
+    found = collect_names(counts, f"categories in {', '.join(columns)}")
     categories = {column: [] for column in columns}
     for entry in sorted(found, key=lambda entry: (-entry.weight, entry.category)):
         categories[entry.column_name].append(entry.category)
@@ -112,10 +141,42 @@ class Encoder:
         """Add the ``FEATURES`` vector."""
         return self.pipeline.transform(rows).select(*rows.columns, FEATURES)
 
-    def store(self, examples: Measured, extra_rows: int = 0) -> DataFrame:
-        """Encode examples into a checkpoint laid out for fitting, with room for ``extra_rows``."""
-        spread = lay_out_for_fit(examples.rows, examples.count + extra_rows, examples.rows.columns)
-        # Trees split an indicator the same way as a plain number, but many times more slowly if
-        # its metadata calls it a category.
-        plain = {"ml_attr": {"num_attrs": len(self.terms)}}
-        return checkpoint(self.encode(spread).withMetadata(FEATURES, plain))
+
+class FitInput:
+    """Examples, stored in the layout that a learner needs, once for all the fits that share them.
+
+    If all those fits have a ``common`` encoder, the vectors are stored too.
+    """
+
+    def __init__(self, examples: Measured, common: Encoder | None = None):
+        self.examples = examples
+        self._common = common
+        self._spark = examples.rows.sparkSession
+        self._stored = once(self._store)
+        self._row_count = once(lambda: examples.rows.agg(F.sum("weight")).first()[0])
+
+    def weighted(self, encoder: Encoder) -> DataFrame:
+        """The encoded examples with their weights."""
+        return self._encoded(encoder, fit_partitions(self._spark, self.examples.count))
+
+    def single(self, encoder: Encoder) -> DataFrame:
+        """Every row on its own, as a bootstrap draws them and as a tree samples its thresholds.
+
+        MLlib's trees hold four bytes for every feature of every row, so wide rows get more tasks.
+        """
+        row_bytes = 4 << len(encoder.terms).bit_length()
+        partitions = fit_partitions(self._spark, self._row_count(), row_bytes)
+        return unfold(self._encoded(encoder, partitions)).withColumn("weight", F.lit(1.0))
+
+    def _encoded(self, encoder: Encoder, partitions: int) -> DataFrame:
+        stored = self._stored(partitions)
+        return stored if self._common else encoder.encode(stored)
+
+    def _store(self, partitions: int) -> DataFrame:
+        chunks = in_chunks(self.examples.rows)
+        spread = lay_out_for_fit(chunks, partitions, chunks.columns)
+        return checkpoint(self._common.encode(spread) if self._common else spread)
+
+
+def _max_model_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MODEL_BYTES_SETTING, str(MODEL_BYTES)))

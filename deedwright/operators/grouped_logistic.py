@@ -1,32 +1,37 @@
-"""One logistic regression per group, for groups of any size.
+"""One logistic regression per group, by one solver, for groups of any size.
 
-Thousands of MLlib fits would drown in scheduling, and one task cannot hold a dominant group. So
-the groups are measured first. Each small one is fitted inside a task, all in a single stage, and
-each large one gets a distributed MLlib fit of its own.
+The solver needs only sums over a group's examples (see ``softmax``). A group that is measured to
+fit in a task runs all its rounds there. The others are cut into blocks and advance together, with
+one pass over all their blocks per round, so the number of jobs ignores the number of groups.
 """
 
-from collections.abc import Callable
+import pickle
+import sys
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedwright.operators.classifiers import logistic_regression
-from deedwright.operators.features import Formula
-from deedwright.operators.kernels import fit_softmax
+from deedwright.operators.features import Formula, check_model_size
 from deedwright.operators.lookup import lookup
-from deedwright.operators.model_tables import loss_history
 from deedwright.operators.quantiles import histogram
-from deedwright.operators.splits import TRAINING
-from deedwright.operators.trials import HOLDOUT, fit_trials
-from deedwright.runtime import concurrently, literal_table, measure, shuffle_partitions, stash
+from deedwright.operators.softmax import Block, Solver
+from deedwright.operators.trials import HOLDOUT
+from deedwright.runtime import checkpoint, measure, shuffle_partitions
 
-# A task takes a group whose examples times coefficients stay below this, about 250 MB of doubles.
-MAX_NUMBERS_PER_TASK = 30_000_000
-_MAX_COEFFICIENTS_PER_TASK = 1_000
+# Tasks then carry this code with them, and executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A block's examples times its group's classes stay below this, some tens of MB per array.
+MAX_NUMBERS_PER_TASK = 4_000_000
+_MIN_NUMBERS_PER_EXAMPLE = 10
 
 _SCORES = "training_count bigint, log_loss double, testing_count bigint, hit_count bigint"
+_STATE = "key string, is_done boolean, loss double, point binary, solver binary"
 
 
 def evaluate_per_group(
@@ -40,77 +45,147 @@ def evaluate_per_group(
 
     ``group`` is a never-null text column. Groups without training rows are left out.
     """
-    spark = rows.sparkSession
-    schema = f"{group} string, {_SCORES}"
-    examples = measure(histogram(rows, [group, "split", *formula.columns])).rows
-    groups = measure(_size_groups(examples, group, formula, max_numbers_per_task))
-    placed = lookup(examples, groups, [group], "inner")
-
-    small = placed.where("fits_task").select(*examples.columns)
-    # An explicit count keeps Spark from merging these few but costly rows into one task.
-    by_group = small.repartition(shuffle_partitions(spark), group).groupBy(group)
-    scored = by_group.applyInPandas(_task_fitter(group, formula, max_iterations), schema)
-
-    large_groups = groups.rows.where("NOT fits_task").select(group, "group_no").collect()
-    if not large_groups:
-        return scored
-    large = stash(placed.where("NOT fits_task").select(*examples.columns, "group_no"), ["group_no"])
-
-    def fit_on_cluster(large_group: tuple[str, int]) -> tuple:
-        name, number = large_group
-        own = measure(large.where(f"group_no = {number}").drop(group, "group_no"))
-        [fit] = fit_trials(own, formula, [HOLDOUT], {name: logistic_regression(max_iterations)})
-        loss, testing = loss_history(fit.classifier)[-1], fit.score(fit.testing)
-        return (name, fit.training.row_count, loss, testing.rows, testing.hits)
-
-    fitted = concurrently(spark, fit_on_cluster, large_groups)
-    return scored.unionByName(literal_table(spark, fitted, schema))
-
-
-def _size_groups(examples: DataFrame, group: str, formula: Formula, max_numbers: int) -> DataFrame:
-    indicators = [f"count(DISTINCT {name})" for name in formula.categorical]
-    terms = " + ".join([str(1 + len(formula.numeric)), *indicators])
+    spark, label = rows.sparkSession, formula.label
+    named = rows.selectExpr(f"{group} AS key", f"{HOLDOUT.training} AS trains", *formula.columns)
+    examples = checkpoint(histogram(named, named.columns))
+    sizes = measure(_size_groups(examples, formula, max_numbers_per_task))
+    largest = sizes.rows.orderBy(F.expr("-terms * classes")).first()
+    if largest:
+        check_model_size(spark, largest.terms, largest.classes)
+
+    placed = lookup(examples, sizes, ["key"], "inner").withColumn(
+        "block", F.pmod(F.xxhash64(*named.columns), "blocks")
+    )
+    designs = checkpoint(_designs(placed, formula))
+
+    def per_block(condition: str, function: partial, schema: str) -> DataFrame:
+        copies = designs.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+        # An explicit count keeps Spark from merging these few but costly rows into one task.
+        own, design = (
+            side.toDF(*side.columns)
+            .where(condition)
+            .repartition(shuffle_partitions(spark), "key", "block")
+            .groupBy("key", "block")
+            for side in (placed, copies)
+        )
+        return own.cogroup(design).applyInPandas(lambda a, b: function(a, _design(b)), schema)
+
+    in_task = partial(_fit_in_task, label=label, max_iterations=max_iterations)
+    scores = per_block("blocks = 1", in_task, f"key string, {_SCORES}")
+    large = designs.where("blocks > 1")
+    if not large.isEmpty():
+        schema = "key string, training binary, testing binary"
+        blocks = checkpoint(per_block("blocks > 1", partial(_pack_block, label=label), schema))
+        scores = scores.unionByName(_fit_together(blocks, large, max_iterations))
+    return scores.withColumnRenamed("key", group)
+
+
+def _size_groups(examples: DataFrame, formula: Formula, max_numbers: int) -> DataFrame:
+    def known(column: str) -> str:
+        return f"count(DISTINCT if(trains, {column}, NULL))"
+
+    terms = " + ".join([str(1 + len(formula.numeric)), *map(known, formula.categorical)])
+    numbers = f"size * greatest(classes, {_MIN_NUMBERS_PER_EXAMPLE})"
     return (
-        histogram(examples, [group, "split", *formula.categorical, formula.label])
-        .groupBy(group)
+        histogram(examples, ["key", "trains", *formula.categorical, formula.label])
+        .groupBy("key")
         .agg(
             F.expr("sum(weight) AS size"),
-            F.expr(f"({terms}) * count(DISTINCT {formula.label}) AS coefficients"),
-            F.expr(f"bool_or({HOLDOUT.training}) AS trains"),
+            F.expr(f"{terms} AS terms"),
+            F.expr(f"{known(formula.label)} AS classes"),
         )
-        .where("trains")
-        .selectExpr(
-            group,
-            "monotonically_increasing_id() AS group_no",
-            f"coefficients <= {_MAX_COEFFICIENTS_PER_TASK}"
-            f" AND size * coefficients <= {max_numbers} AS fits_task",
+        .where("classes > 0")
+        .selectExpr("key", "terms", "classes", f"ceil({numbers} / {max_numbers}) AS blocks")
+    )
+
+
+def _designs(placed: DataFrame, formula: Formula) -> DataFrame:
+    """What all the blocks of a group must agree on. ``check_model_size`` has bounded the lists."""
+    scales = [f"'{name}', array(avg({name}), stddev_pop({name}))" for name in formula.numeric]
+    categories = [f"'{name}', sort_array(collect_set({name}))" for name in formula.categorical]
+    return (
+        placed.where("trains")
+        .groupBy("key", "blocks")
+        .agg(
+            F.expr(f"map({', '.join(scales)})::map<string, array<double>> AS scales"),
+            F.expr(f"map({', '.join(categories)})::map<string, array<string>> AS categories"),
+            F.expr(f"sort_array(collect_set({formula.label})) AS labels"),
         )
     )
 
 
-def _task_fitter(
-    group: str, formula: Formula, max_iterations: int
-) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    # The function refers to plain values only, so executors need not import this package.
-    label, numeric, categorical = formula.label, formula.numeric, formula.categorical
-
-    def fit_in_task(own: pd.DataFrame) -> pd.DataFrame:
-        trains = (own["split"] == TRAINING).to_numpy()
-        weights = own["weight"].to_numpy()
-        columns = [np.ones(len(own))]
-        for name in numeric:
-            values = own[name].to_numpy(dtype=float)
-            spread = values[trains].std() if np.ptp(values[trains]) else np.inf
-            columns.append((values - np.median(values[trains])) / spread)
-        for name in categorical:
-            codes, _ = pd.factorize(own[name], sort=True)
-            columns.extend(codes == code for code in np.unique(codes[trains & (codes >= 0)]))
-        design = np.column_stack(columns)
-        labels = own[label].to_numpy()
-        known, classes = np.unique(labels[trains], return_inverse=True)
-        coefficients, loss = fit_softmax(design[trains], classes, weights[trains], max_iterations)
-        hits = ~trains & (known[(design @ coefficients).argmax(axis=1)] == labels)
-        scores = (weights[trains].sum(), loss, weights[~trains].sum(), weights[hits].sum())
-        return pd.DataFrame([(own[group].iat[0], *scores)])
-
-    return fit_in_task
+def _fit_together(blocks: DataFrame, designs: DataFrame, max_iterations: int) -> DataFrame:
+    def start(design: pd.DataFrame) -> pd.DataFrame:
+        return _state(design["key"].iat[0], Solver.of(_design(design), max_iterations))
+
+    states = checkpoint(designs.groupBy("key").applyInPandas(start, _STATE))
+    while (asked := measure(states.where("NOT is_done").select("key", "point"))).count:
+        sums = lookup(blocks, asked, ["key"], "inner").mapInPandas(_sum, "key string, sums binary")
+        both = states.unionByName(sums, allowMissingColumns=True)
+        states = checkpoint(both.groupBy("key").applyInPandas(_advance, _STATE))
+    return (
+        lookup(blocks, measure(states.select("key", "loss", "point")), ["key"])
+        .mapInPandas(_score_blocks, f"key string, {_SCORES}")
+        .groupBy("key", "log_loss")
+        .agg(*(F.sum(name).alias(name) for name in ("training_count", "testing_count", "hit_count")))
+    )
+
+
+def _design(rows: pd.DataFrame) -> dict:
+    return rows.iloc[0].to_dict()
+
+
+def _encode(own: pd.DataFrame, design: dict, label: str) -> list[Block]:
+    return [Block.of(own[own["trains"] == trains], label, design) for trains in (True, False)]
+
+
+def _scores(training: Block, testing: Block, point: np.ndarray, loss: float) -> tuple:
+    return training.weights.sum(), loss, testing.weights.sum(), testing.hits(point)
+
+
+def _fit_in_task(own: pd.DataFrame, design: dict, label: str, max_iterations: int) -> pd.DataFrame:
+    training, testing = _encode(own, design, label)
+    solver = Solver.of(design, max_iterations)
+    while not solver.is_done:
+        solver.advance(training.sums(solver.trial))
+    return pd.DataFrame([(design["key"], *_scores(training, testing, solver.point, solver.loss))])
+
+
+def _pack_block(own: pd.DataFrame, design: dict, label: str) -> pd.DataFrame:
+    packed = (pickle.dumps(vars(block)) for block in _encode(own, design, label))
+    return pd.DataFrame([(design["key"], *packed)])
+
+
+def _state(key: str, solver: Solver) -> pd.DataFrame:
+    point = pickle.dumps(solver.point if solver.is_done else solver.trial)
+    return pd.DataFrame([(key, solver.is_done, solver.loss, point, pickle.dumps(vars(solver)))])
+
+
+def _sum(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        totals: dict[str, np.ndarray] = {}
+        for row in batch.itertuples():
+            sums = Block(**pickle.loads(row.training)).sums(pickle.loads(row.point))
+            totals[row.key] = totals.get(row.key, 0) + sums
+        yield pd.DataFrame({"key": list(totals), "sums": [s.tobytes() for s in totals.values()]})
+
+
+def _advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add up a group's sums as they stream by, and move its solver on."""
+    total = 0
+    for batch in batches:
+        total = sum(map(np.frombuffer, batch["sums"].dropna()), total)
+        for row in batch.dropna(subset="solver").itertuples():
+            key, solver = row.key, Solver(**pickle.loads(row.solver))
+    if not solver.is_done:
+        solver.advance(total)
+    yield _state(key, solver)
+
+
+def _score_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["key", "training_count", "log_loss", "testing_count", "hit_count"]
+    for batch in batches:
+        for row in batch.itertuples():
+            blocks = (Block(**pickle.loads(packed)) for packed in (row.training, row.testing))
+            scores = _scores(*blocks, pickle.loads(row.point), row.loss)
+            yield pd.DataFrame([(row.key, *scores)], columns=names)

@@ -8,49 +8,6 @@ from pyspark import cloudpickle
 # Tasks then carry this code with them, and executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MIN_LOSS_GAIN = 1e-6
-# Keeps Newton steps finite along directions that the data says nothing about.
-_DAMPING = 1e-9
-
-
-def fit_softmax(
-    design: np.ndarray, classes: np.ndarray, weights: np.ndarray, max_iterations: int
-) -> tuple[np.ndarray, float]:
-    """Minimise the weighted mean log loss by Newton's method; return coefficients and loss."""
-    shares = weights / weights.sum()
-    terms, class_count = design.shape[1], classes.max() + 1
-    targets = np.eye(class_count)[classes]
-
-    def evaluate(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = design @ coefficients
-        scores -= scores.max(axis=1, keepdims=True)
-        logs = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return abs(float(shares @ (logs * targets).sum(axis=1))), np.exp(logs)
-
-    coefficients = np.zeros((terms, class_count))
-    loss, probabilities = evaluate(coefficients)
-    rooted = design * np.sqrt(shares)[:, None]
-    for _ in range(max_iterations):
-        gradient = (probabilities - targets).T @ (design * shares[:, None])
-        spread = (probabilities[:, :, None] * rooted[:, None, :]).reshape(len(design), -1)
-        hessian = _DAMPING * np.eye(gradient.size) - spread.T @ spread
-        for start in range(0, gradient.size, terms):
-            block = slice(start, start + terms)
-            hessian[block, block] += spread[:, block].T @ rooted
-        step = np.linalg.solve(hessian, gradient.ravel()).reshape(gradient.shape).T
-        for length in 0.5 ** np.arange(40):
-            new_loss, new_probabilities = evaluate(coefficients - length * step)
-            if new_loss < loss:
-                break
-        else:
-            break
-        gain = loss - new_loss
-        coefficients -= length * step
-        loss, probabilities = new_loss, new_probabilities
-        if gain < _MIN_LOSS_GAIN * length:
-            break
-    return coefficients, loss
-
 
 def move_centres(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterations: int

@@ -24,6 +24,7 @@ from deedwright.operators.quantiles import histogram
 from deedwright.runtime import (
     checkpoint,
     concurrently,
+    fit_partitions,
     lay_out_for_fit,
     measure,
     union_all,
@@ -41,7 +42,8 @@ Centres = list[tuple[float, ...]]
 def weighted_points(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     """The stored histogram of the points, laid out for many passes."""
     points = measure(histogram(rows, axes))
-    return checkpoint(lay_out_for_fit(points.rows, points.count, axes))
+    partitions = fit_partitions(rows.sparkSession, points.count)
+    return checkpoint(lay_out_for_fit(points.rows, partitions, axes))
 
 
 def fit_kmeans(

@@ -1,8 +1,8 @@
 """Random training sets, testing sets and folds, as a column and not as copies of the data.
 
 A draw is a number in [0, 1) per row. It comes from a key where related rows must stay together,
-and from the row's place in the scan where the shares must hold for rows however often a key or a
-whole row repeats.
+and from the row's content and copy number where the shares must hold for rows however often a key
+or a whole row repeats. Either way the seed fixes it, whatever the order or layout of the rows.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedwright.functions.literals import double_sql, string_sql
+from deedwright.operators.copies import each_copy
+from deedwright.operators.quantiles import histogram
 from deedwright.schema import SEED
 
 TRAINING, TESTING = "training", "testing"
@@ -20,19 +22,26 @@ HOLDOUT_WEIGHTS = {TRAINING: 0.8, TESTING: 0.2}
 _MANTISSA_BITS = 53
 
 
-def draw_by_key(key: str, seed: int = SEED) -> Column:
-    """A draw that depends on the key and the seed alone, never on the order or layout of rows."""
-    bits = f"shiftrightunsigned(xxhash64({seed}L, {key}), {64 - _MANTISSA_BITS})"
+def draw_by_key(*keys: str, seed: int = SEED) -> Column:
+    """A draw that depends on the keys and the seed alone."""
+    bits = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(keys)}), {64 - _MANTISSA_BITS})"
     return F.expr(f"{bits} / {2**_MANTISSA_BITS}D")
 
 
-def draw_by_row(seed: int = SEED) -> Column:
-    """An independent draw for every row, which repeats as long as the input splits do.
+def deal_rows(
+    rows: DataFrame, folds: int | None = None, holdout: bool = False, seed: int = SEED
+) -> DataFrame:
+    """Give every row its own draw, and from it a ``fold``, a ``split`` for a hold-out, or both.
 
-    Apply it straight to a scan, where a retried task meets the same rows in the same order, and
-    store the result if more than one action reads it.
+    Equal rows are counted and then numbered, so they are dealt like any others.
     """
-    return F.rand(seed)
+    dealt = each_copy(histogram(rows, rows.columns))
+    draw = draw_by_key(*rows.columns, "copy_no", seed=seed)
+    if folds is not None:
+        dealt = with_fold(dealt, draw, folds)
+    if holdout:
+        dealt = with_split(dealt, draw)
+    return dealt.drop("copy_no")
 
 
 def with_split(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedwright.operators.classifiers import Classifier, Learner, TrainingSet
-from deedwright.operators.features import Encoder, Formula, learn_categories
+from deedwright.operators.features import Encoder, FitInput, Formula, learn_categories
 from deedwright.operators.metrics import confusion_counts
 from deedwright.operators.splits import TESTING, TRAINING
 from deedwright.runtime import Measured, checkpoint, concurrently, union_all
@@ -78,45 +78,41 @@ class Fit:
         return Score(*counts)
 
 
-def fit_trials(
-    examples: Measured,
-    formula: Formula,
-    trials: Sequence[Trial],
-    learners: Mapping[int | str, Learner],
-    encoded_first: Sequence[str] = (),
-    seed: int = SEED,
-) -> list[Fit]:
-    """Fit every learner in every trial, side by side.
+class Experiment:
+    """Examples that are prepared once, for any number of trials and learners.
 
     The columns in ``encoded_first`` are one-hot encoded before the examples are divided: by the
     categories of all examples, less the rarest. The others get an indicator for each category of a
     trial's own training examples.
     """
-    spark = examples.rows.sparkSession
-    shared = learn_categories(examples.rows, encoded_first, drop_rarest=True)
-    raw = [name for name in formula.categorical if name not in shared]
 
-    def encode(training: DataFrame) -> tuple[Encoder, DataFrame]:
-        encoder = Encoder.of(examples.rows, formula, shared | learn_categories(training, raw))
-        return encoder, encoder.store(examples)
-
-    common = None if raw else encode(examples.rows)
-
-    def divide(trial: Trial) -> tuple[TrainingSet, DataFrame]:
-        own = examples.rows.where(trial.training)
-        encoder, encoded = common or encode(own)
-        training = TrainingSet(own, encoder, lambda: encoded.where(trial.training))
-        return training, encoded.where(trial.testing)
-
-    divisions = concurrently(spark, divide, trials)
-
-    def fit(job: tuple[int | str, int]) -> Fit:
-        key, at = job
-        training, testing = divisions[at]
-        # Forests with one seed would try the same features, and share their luck in every fold.
-        return Fit(trials[at], key, training.fit(learners[key], seed + at), training, testing)
-
-    return concurrently(spark, fit, product(learners, range(len(trials))))
+    def __init__(self, examples: Measured, formula: Formula, encoded_first: Sequence[str] = ()):
+        self._rows, self._formula = examples.rows, formula
+        self._shared = learn_categories(examples.rows, encoded_first, drop_rarest=True)
+        self._raw = [name for name in formula.categorical if name not in self._shared]
+        self._common = None if self._raw else Encoder.of(examples.rows, formula, self._shared)
+        self._input = FitInput(examples, self._common)
+
+    def fit(
+        self, trials: Sequence[Trial], learners: Mapping[int | str, Learner], seed: int = SEED
+    ) -> list[Fit]:
+        """Fit every learner in every trial, side by side."""
+        spark = self._rows.sparkSession
+        divisions = concurrently(spark, self._divide, trials)
+
+        def fit(job: tuple[int | str, int]) -> Fit:
+            key, at = job
+            training, testing = divisions[at]
+            # Forests with one seed would try the same features, and share their luck in every fold.
+            return Fit(trials[at], key, training.fit(learners[key], seed + at), training, testing)
+
+        return concurrently(spark, fit, product(learners, range(len(trials))))
+
+    def _divide(self, trial: Trial) -> tuple[TrainingSet, DataFrame]:
+        own = learn_categories(self._rows.where(trial.training), self._raw)
+        encoder = self._common or Encoder.of(self._rows, self._formula, self._shared | own)
+        training = TrainingSet(self._input, encoder, trial.training)
+        return training, self._input.weighted(encoder).where(trial.testing)
 
 
 def held_out_confusion(fits: Sequence[Fit]) -> DataFrame:

@@ -28,7 +28,7 @@ from deedwright.operators.quantiles import exact_quantiles, histogram
 from deedwright.operators.silhouette import MEAN_SILHOUETTE, mean_silhouette, with_silhouette
 from deedwright.plans.prices import price_statistics
 from deedwright.runtime import concurrently, literal_table, measure
-from deedwright.schema import POINT_AXES, PRICE_CAP
+from deedwright.schema import POINT_AXES, PRICE_CAP, SEED
 from deedwright.sources.tables import read_deliveries, read_usable_sales
 
 CLUSTER_COUNTS = (2, 3)
@@ -54,11 +54,11 @@ class Segmentation:
 
     @classmethod
     def fit(
-        cls, points: DataFrame, cluster_counts: Sequence[int] = CLUSTER_COUNTS
+        cls, points: DataFrame, cluster_counts: Sequence[int] = CLUSTER_COUNTS, seed: int = SEED
     ) -> "Segmentation":
         """Cluster the rows of ``as_points`` once for each k."""
         weighted = weighted_points(points, POINT_AXES)
-        return cls(weighted, fit_kmeans(weighted, POINT_AXES, cluster_counts))
+        return cls(weighted, fit_kmeans(weighted, POINT_AXES, cluster_counts, seed))
 
     def label(self, points: DataFrame) -> DataFrame:
         """Put ``cluster_num_k<k>`` for each k beside every point, without a join."""

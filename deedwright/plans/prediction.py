@@ -15,9 +15,16 @@ from deedwright.operators.model_tables import (
     loss_history,
     tree_table,
 )
-from deedwright.operators.splits import draw_by_row, with_fold, with_split
-from deedwright.operators.trials import HOLDOUT, fit_trials, fold_trials
-from deedwright.plans.selection import FOLDS, LEARNERS, TYPE_FORMULA, compare_models, deal_examples
+from deedwright.operators.splits import deal_rows
+from deedwright.operators.trials import HOLDOUT, fold_trials
+from deedwright.plans.selection import (
+    FOLDS,
+    LEARNERS,
+    TYPE_FORMULA,
+    compare_models,
+    deal_examples,
+    type_experiment,
+)
 from deedwright.runtime import checkpoint, literal_table, stash, union_all, work_folder
 from deedwright.schema import LABEL, PROPERTY_TYPES
 from deedwright.sources.store import Store
@@ -35,7 +42,7 @@ def training_set(sales: DataFrame, drop_rarest: bool = False) -> TrainingSet:
 
 def predict_with_holdout(sales: DataFrame, model: str, **extras: str) -> DataFrame:
     """Fit one of the ``LEARNERS`` on a random 80% of the sales and score all of them."""
-    split = stash(with_split(sales.select(*_SCORED_COLUMNS), draw_by_row()))
+    split = stash(deal_rows(sales.select(*_SCORED_COLUMNS), holdout=True))
     classifier = training_set(split.where(HOLDOUT.training)).fit(LEARNERS[model])
     return classifier.predict(split, "predicted_type", probability="probability", **extras)
 
@@ -45,8 +52,8 @@ def train_best_model(sales: DataFrame, output: str) -> DataFrame:
 
     The ``model`` is stored with its vocabularies, beside the ``comparison``, which is returned.
     """
-    examples = deal_examples(sales)
-    comparison = checkpoint(compare_models(examples))
+    examples = deal_examples(sales, folds=FOLDS)
+    comparison = checkpoint(compare_models(type_experiment(examples)))
     winner, accuracy = _winner(comparison)
     log.info("%s wins with a mean accuracy of %.4f", winner, accuracy)
     classifier = TrainingSet.of(examples, TYPE_FORMULA).fit(LEARNERS[winner])
@@ -57,10 +64,10 @@ def train_best_model(sales: DataFrame, output: str) -> DataFrame:
 
 
 def score_deliveries(deliveries: DataFrame, trained: str, output: str) -> DataFrame:
-    """Publish and return the ``predictions`` of the newest model from ``train_best_model``."""
-    models = Store(deliveries.sparkSession, trained)
-    winner, _ = _winner(models.latest("comparison"))
-    scored = Classifier.load(models.path("model")).predict(deliveries, "predicted_type")
+    """Publish and return the ``predictions`` of the newest ``model`` in the store ``trained``."""
+    classifier = Classifier.load(Store(deliveries.sparkSession, trained).path("model"))
+    [winner] = (name for name, learner in LEARNERS.items() if learner.made(classifier.model))
+    scored = classifier.predict(deliveries, "predicted_type")
     predictions = scored.select(
         "delivery_id", "transaction_id", F.lit(winner).alias("model"), "predicted_type"
     )
@@ -93,10 +100,10 @@ def tree_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_fold_predictions(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Every usable sale with the prediction of each model, fitted on the other folds."""
     sales = read_usable_sales(spark, data_dir).select(*_SCORED_COLUMNS)
-    dealt = stash(with_fold(sales, draw_by_row(), folds), partition_by=["fold"])
+    dealt = stash(deal_rows(sales, folds), partition_by=["fold"])
     examples = merge_examples(dealt, TYPE_FORMULA, ["fold"])
     trials = fold_trials(folds)
-    fits = fit_trials(examples, TYPE_FORMULA, trials, LEARNERS, TYPE_FORMULA.categorical)
+    fits = type_experiment(examples).fit(trials, LEARNERS)
     encoded = fits[0].training.encoder.encode(dealt)
     held_out = {trial: encoded.where(trial.testing) for trial in trials}
     for fit in fits:

@@ -12,13 +12,13 @@ from deedwright.operators.features import Formula, merge_examples
 from deedwright.operators.grouped_logistic import evaluate_per_group
 from deedwright.operators.metrics import METRICS, fold_accuracies, weighted_metrics
 from deedwright.operators.quantiles import covering_values, histogram
-from deedwright.operators.splits import TESTING, TRAINING, draw_by_row, with_fold, with_split
+from deedwright.operators.splits import TESTING, TRAINING, deal_rows
 from deedwright.operators.trials import (
     FIT_KEYS,
     HOLDOUT,
+    Experiment,
     Fit,
     Trial,
-    fit_trials,
     fold_trials,
     held_out_confusion,
 )
@@ -39,19 +39,24 @@ FOLDS = 4
 _LOGISTIC = {"logistic_regression": LEARNERS["logistic_regression"]}
 
 
-def sweep_iterations(
+def deal_examples(
     sales: DataFrame,
-    encoded_first: Sequence[str] = CATEGORICAL_PREDICTORS,
-    limits: Sequence[int] = ITERATION_LIMITS,
+    formula: Formula = TYPE_FORMULA,
+    folds: int | None = None,
+    holdout: bool = False,
     seed: int = SEED,
+) -> Measured:
+    """Deal the sales into random folds, an 80/20 split or both, and merge them into examples."""
+    dealt = deal_rows(sales.select(*formula.columns), folds, holdout, seed)
+    return merge_examples(dealt, formula, dealt.drop(*formula.columns).columns)
+
+
+def sweep_iterations(
+    experiment: Experiment, limits: Sequence[int] = ITERATION_LIMITS
 ) -> DataFrame:
     """The held-out metrics of a logistic regression per iteration limit, all on one 80/20 split."""
-    split = with_split(sales.select(*TYPE_FORMULA.columns), draw_by_row(seed))
-    examples = merge_examples(split, TYPE_FORMULA, ["split"])
     learners = {limit: logistic_regression(limit) for limit in limits}
-    confusion = held_out_confusion(
-        fit_trials(examples, TYPE_FORMULA, [HOLDOUT], learners, encoded_first)
-    )
+    confusion = held_out_confusion(experiment.fit([HOLDOUT], learners))
     cells = "sort_array(collect_list(struct(actual, predicted, weight AS sale_count)))"
     matrices = confusion.groupBy("learner").agg(F.expr(f"{cells} AS confusion"))
     return (
@@ -67,32 +72,28 @@ def sweep_iterations(
     )
 
 
-def deal_examples(sales: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Measured:
-    """Deal the sales into random folds and merge them into examples."""
-    dealt = with_fold(sales.select(*TYPE_FORMULA.columns), draw_by_row(seed), folds)
-    return merge_examples(dealt, TYPE_FORMULA, ["fold"])
+def type_experiment(examples: Measured) -> Experiment:
+    """Examples of ``TYPE_FORMULA``, with all their categories encoded before they are divided."""
+    return Experiment(examples, TYPE_FORMULA, TYPE_FORMULA.categorical)
 
 
-def cross_validate(
-    examples: Measured, folds: int = FOLDS, encoded_first: Sequence[str] = CATEGORICAL_PREDICTORS
-) -> DataFrame:
+def cross_validate(experiment: Experiment, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """The held-out confusion counts of the ``LEARNERS`` on dealt examples, by model and fold."""
-    fits = fit_trials(examples, TYPE_FORMULA, fold_trials(folds), LEARNERS, encoded_first)
+    fits = experiment.fit(fold_trials(folds), LEARNERS, seed)
     return held_out_confusion(fits).withColumnsRenamed({"learner": "model", "trial": "fold"})
 
 
-def compare_models(
-    examples: Measured, folds: int = FOLDS, encoded_first: Sequence[str] = CATEGORICAL_PREDICTORS
-) -> DataFrame:
+def compare_models(experiment: Experiment, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Each model's hits per fold and mean accuracy, with the same folds for all."""
-    confusion = cross_validate(examples, folds, encoded_first)
+    confusion = cross_validate(experiment, folds, seed)
     accuracies = fold_accuracies(confusion, range(1, folds + 1))
     return accuracies.select("model", "fold_sizes", "fold_hits", "mean_accuracy")
 
 
 def cross_validated_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fitted model's held-out precision and recall per type: which types it never finds."""
-    confusion = cross_validate(deal_examples(read_usable_sales(spark, data_dir)))
+    examples = deal_examples(read_usable_sales(spark, data_dir), folds=FOLDS)
+    confusion = cross_validate(type_experiment(examples))
     return type_metrics(confusion, ["model"])
 
 
@@ -100,8 +101,7 @@ def tree_depth_sweep(
     spark: SparkSession, data_dir: str, depths: Sequence[int] = (2, 3, 5, 8, 12)
 ) -> DataFrame:
     """A decision tree's size and its training and held-out accuracy per depth limit."""
-    sales = read_usable_sales(spark, data_dir).select(*TYPE_FORMULA.columns)
-    examples = merge_examples(with_split(sales, draw_by_row()), TYPE_FORMULA, ["split"])
+    examples = deal_examples(read_usable_sales(spark, data_dir), holdout=True)
     learners = {depth: decision_tree(depth) for depth in depths}
 
     def describe(fit: Fit) -> tuple:
@@ -112,7 +112,7 @@ def tree_depth_sweep(
 
     return literal_table(
         spark,
-        concurrently(spark, describe, fit_trials(examples, TYPE_FORMULA, [HOLDOUT], learners)),
+        concurrently(spark, describe, Experiment(examples, TYPE_FORMULA).fit([HOLDOUT], learners)),
         "max_depth int, training_count bigint, testing_count bigint, leaf_count int,"
         " training_accuracy double, testing_accuracy double",
     )
@@ -144,7 +144,7 @@ def training_size_sweep(
 
     return literal_table(
         spark,
-        concurrently(spark, describe, fit_trials(examples, TYPE_FORMULA, trials, _LOGISTIC)),
+        concurrently(spark, describe, Experiment(examples, TYPE_FORMULA).fit(trials, _LOGISTIC)),
         "size_percent int, cut_date timestamp_ntz, training_count bigint, testing_count bigint,"
         " accuracy double",
     )
@@ -163,7 +163,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str, years: int = 3) -> DataF
             "test_year int, training_count bigint, testing_count bigint, accuracy double,"
             " weighted_f_measure double",
         )
-    confusion = held_out_confusion(fit_trials(examples, TYPE_FORMULA, trials, _LOGISTIC))
+    confusion = held_out_confusion(Experiment(examples, TYPE_FORMULA).fit(trials, _LOGISTIC))
     return weighted_metrics(confusion, FIT_KEYS).selectExpr(
         "trial AS test_year",
         "training_count",

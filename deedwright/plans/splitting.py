@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedwright.operators.splits import (
     HOLDOUT_WEIGHTS,
+    deal_rows,
     draw_by_key,
-    draw_by_row,
     rotate_folds,
     with_fold,
     with_split,
@@ -26,13 +26,13 @@ def train_test_split(
 ) -> DataFrame:
     """Each sale's ``split``, drawn by its id so that no transaction lands on both sides."""
     sales = read_usable_sales(spark, data_dir).select(*_COLUMNS)
-    return with_split(sales, draw_by_key("transaction_id", seed), weights)
+    return with_split(sales, draw_by_key("transaction_id", seed=seed), weights)
 
 
 def kfold_partition(spark: SparkSession, data_dir: str, k: int = 4, seed: int = SEED) -> DataFrame:
     """Each sale's ``fold``, drawn by its id so that a transaction lies in one fold only."""
     sales = read_usable_sales(spark, data_dir).select(*_COLUMNS)
-    return with_fold(sales, draw_by_key("transaction_id", seed), k)
+    return with_fold(sales, draw_by_key("transaction_id", seed=seed), k)
 
 
 def fold_training_sets(
@@ -40,5 +40,5 @@ def fold_training_sets(
 ) -> DataFrame:
     """The training and the testing set for every held-out fold, from a single scan."""
     sales = read_usable_sales(spark, data_dir).select(*_COLUMNS)
-    dealt = with_fold(sales, draw_by_row(seed), k)
+    dealt = deal_rows(sales, folds=k, seed=seed)
     return rotate_folds(dealt, k).select("round_no", *_COLUMNS, "split")

@@ -5,32 +5,39 @@ Every job here reads a line source, parses it once, and publishes its tables in
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from deedwright.functions.sales import band, is_usable
+from deedwright.operators.features import Formula
 from deedwright.operators.metrics import METRICS
 from deedwright.operators.quantiles import QUARTILES, quartile_cuts
+from deedwright.operators.trials import Experiment
 from deedwright.operators.vocabulary import Vocabulary
-from deedwright.plans.clustering import Segmentation, as_points
+from deedwright.plans.clustering import CLUSTER_COUNTS, Segmentation, as_points
 from deedwright.plans.selection import (
     FOLDS,
+    ITERATION_LIMITS,
     TYPE_FORMULA,
     compare_models,
     deal_examples,
     sweep_iterations,
 )
-from deedwright.runtime import concurrently, literal_table, stash, union_all, work_folder
-from deedwright.schema import CATEGORICAL_PREDICTORS, SALE_COLUMNS
+from deedwright.runtime import concurrently, literal_table, once, stash, union_all, work_folder
+from deedwright.schema import PLACE_COLUMNS, PRICE_CAP, SALE_COLUMNS, SEED, TEXT_COLUMNS
 from deedwright.sources.register_csv import read_register
 from deedwright.sources.store import Store
 from deedwright.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+# What a study can predict, and, beside the price, predict from.
+CATEGORIES = (*TEXT_COLUMNS, "price_category")
 # Which predictors are encoded from all sales, before any are held out. The rest are learned from
 # the training sales of each fit.
-ENCODINGS = {"encoded": CATEGORICAL_PREDICTORS, "mixed": ("district", "county"), "raw": ()}
+ENCODINGS = {"encoded": CATEGORIES, "mixed": PLACE_COLUMNS, "raw": ()}
 
 _PREPARED_CATEGORIES = ("county", "district", "duration", "new_property")
 _ENCODED_FORMS = ("index", "slot", "vector")
@@ -38,13 +45,91 @@ _ENCODED_FORMS = ("index", "slot", "vector")
 Tables = dict[str, DataFrame]
 
 
-def run_study(spark: SparkSession, source: str, output: str) -> DataFrame:
+@dataclass(frozen=True)
+class Settings:
+    """What a study asks. Every job here takes these as keywords.
+
+    The label and the predictors concern only the classifiers, which leave out sales without a
+    label. The price cap concerns only the clustering.
+    """
+
+    label: str = TYPE_FORMULA.label
+    predictors: Sequence[str] = TYPE_FORMULA.predictors
+    encoding: str = "encoded"
+    iteration_limits: Sequence[int] = ITERATION_LIMITS
+    folds: int = FOLDS
+    seed: int = SEED
+    price_cap: float = PRICE_CAP
+    cluster_counts: Sequence[int] = CLUSTER_COUNTS
+
+    def __post_init__(self) -> None:
+        if self.label not in CATEGORIES:
+            raise ValueError(f"The label must be one of {CATEGORIES}, not {self.label}")
+        if not self.predictors or {*self.predictors} - ({*CATEGORIES, "price"} - {self.label}):
+            raise ValueError(f"Cannot predict {self.label} from {self.predictors}")
+        if self.encoding not in ENCODINGS:
+            raise ValueError(f"The encoding must be one of {[*ENCODINGS]}, not {self.encoding}")
+        if min(self.iteration_limits, default=0) < 1 or min(self.cluster_counts, default=0) < 2:
+            raise ValueError("Iteration limits start at 1, and cluster counts at 2")
+
+    @property
+    def formula(self) -> Formula:
+        numeric = ("price",) if "price" in self.predictors else ()
+        categorical = tuple(name for name in dict.fromkeys(self.predictors) if name != "price")
+        return Formula(self.label, numeric, categorical)
+
+
+class _Intake:
+    """The usable sales of a source, parsed and stored once, with only the columns that are needed."""
+
+    def __init__(self, spark: SparkSession, source: str, columns: Sequence[str]):
+        counts = Observation()
+        stored = [name for name in SALE_COLUMNS if name in (*columns, "price")]
+        self.sales = stash(
+            read_register(spark, source)
+            .observe(counts, F.count("*").alias("read"), F.count_if(is_usable()).alias("usable"))
+            .where(is_usable())
+            .select(*stored)
+        )
+        self.record_count, self.count = counts.get["read"], counts.get["usable"]
+        self.cuts = once(lambda: quartile_cuts(self.sales, "price"))
+        log.info("%d usable sales remain of %s", self.count, source)
+
+    def banded(self) -> DataFrame:
+        return self.sales.withColumn("price_category", band("price", self.cuts()))
+
+    def experiment(self, settings: Settings, folds: int | None, holdout: bool) -> Experiment:
+        formula, sales = settings.formula, self.sales
+        if "price_category" in formula.columns:
+            sales = self.banded().withColumn("price_category", F.expr("string(price_category)"))
+        labelled = sales.where(F.col(formula.label).isNotNull())
+        examples = deal_examples(labelled, formula, folds, holdout, settings.seed)
+        first = [name for name in formula.categorical if name in ENCODINGS[settings.encoding]]
+        return Experiment(examples, formula, first)
+
+    def publish(self, output: str, tables: Tables) -> Store:
+        """Publish tables together with the ``intake``: the records read, and the sales left."""
+        spark, counts = self.sales.sparkSession, [(self.record_count, self.count)]
+        intake = literal_table(spark, counts, "record_count bigint, sale_count bigint")
+        store = Store(spark, output)
+        store.publish(tables | {"intake": intake})
+        return store
+
+
+def run_study(spark: SparkSession, source: str, output: str, **options: object) -> DataFrame:
     """Run all four sections on the same sales and return their figures in one long table."""
-    sales = _load_usable(spark, source, SALE_COLUMNS)
-    sections = (_comparison, _sweep, _clustering, _preparation)
-    results = concurrently(spark, lambda section: section(sales), sections)
-    store = _publish(output, {name: rows for tables in results for name, rows in tables.items()})
-    return _summary(store)
+    settings = Settings(**options)
+    intake = _Intake(spark, source, SALE_COLUMNS)
+    experiment = once(lambda: intake.experiment(settings, settings.folds, holdout=True))
+    sections = (
+        lambda: _sweep(experiment(), settings),
+        lambda: _comparison(experiment(), settings),
+        lambda: _clustering(intake.sales, settings),
+        lambda: _preparation(intake),
+    )
+    results = concurrently(spark, lambda section: section(), sections)
+    tables = {name: rows for section in results for name, rows in section.items()}
+    return _summary(intake.publish(output, tables))
 
 
 def run_preparation(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -53,38 +138,56 @@ def run_preparation(spark: SparkSession, source: str, output: str) -> DataFrame:
     Each sale has its price category and, per categorical predictor, an index, a one-hot vector
     and the slot of that vector's 1.
     """
-    sales = _load_usable(spark, source, SALE_COLUMNS)
-    return _publish(output, _preparation(sales)).latest("prepared")
+    intake = _Intake(spark, source, SALE_COLUMNS)
+    return intake.publish(output, _preparation(intake)).latest("prepared")
 
 
-def run_sweep(
-    spark: SparkSession, source: str, output: str, encoding: str = "encoded"
-) -> DataFrame:
-    """Publish and return the ``sweep`` of the iteration limit under one of the ``ENCODINGS``."""
-    sales = _load_usable(spark, source, TYPE_FORMULA.columns)
-    return _publish(output, _sweep(sales, encoding)).latest("sweep")
+def run_sweep(spark: SparkSession, source: str, output: str, **options: object) -> DataFrame:
+    """Publish and return the ``sweep`` of the iteration limit."""
+    settings = Settings(**options)
+    intake = _Intake(spark, source, settings.formula.columns)
+    experiment = intake.experiment(settings, folds=None, holdout=True)
+    return intake.publish(output, _sweep(experiment, settings)).latest("sweep")
 
 
-def run_comparison(
-    spark: SparkSession, source: str, output: str, folds: int = FOLDS, encoding: str = "encoded"
-) -> DataFrame:
-    """Publish and return the cross-validated ``comparison`` under one of the ``ENCODINGS``."""
-    sales = _load_usable(spark, source, TYPE_FORMULA.columns)
-    return _publish(output, _comparison(sales, folds, encoding)).latest("comparison")
+def run_comparison(spark: SparkSession, source: str, output: str, **options: object) -> DataFrame:
+    """Publish and return the cross-validated ``comparison`` of the three classifiers."""
+    settings = Settings(**options)
+    intake = _Intake(spark, source, settings.formula.columns)
+    experiment = intake.experiment(settings, settings.folds, holdout=False)
+    return intake.publish(output, _comparison(experiment, settings)).latest("comparison")
 
 
-def run_clustering(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Cluster by type and price for k = 2 and 3, and return the labelled ``points``.
+def run_clustering(spark: SparkSession, source: str, output: str, **options: object) -> DataFrame:
+    """Cluster by type and price for each k, and return the labelled ``points``.
 
     They are published with the ``centres``, the ``silhouettes`` and a ``grid`` to draw them by.
     """
-    sales = _load_usable(spark, source, ("transaction_id", "property_type", "price"))
-    return _publish(output, _clustering(sales)).latest("points")
+    settings = Settings(**options)
+    intake = _Intake(spark, source, ("transaction_id", "property_type"))
+    return intake.publish(output, _clustering(intake.sales, settings)).latest("points")
 
 
 def full_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the study on the archived register, by section, subject and metric."""
-    return run_study(spark, _register(data_dir), work_folder(spark, "study"))
+    figures = run_study(spark, _register(data_dir), work_folder(spark, "study"))
+    return figures.where("section != 'cluster' OR metric != 'sale_count'")
+
+
+def study_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Another study of the archived register: how well type, newness and county tell the price."""
+    return run_study(
+        spark,
+        _register(data_dir),
+        work_folder(spark, "study"),
+        label="price_category",
+        predictors=("property_type", "new_property", "county"),
+        iteration_limits=(5, 60),
+        folds=3,
+        seed=7,
+        price_cap=500_000,
+        cluster_counts=(2, 4),
+    )
 
 
 def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,21 +227,8 @@ def _register(data_dir: str) -> str:
     return table_path(data_dir, "register_lines")
 
 
-def _load_usable(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
-    sales = stash(read_register(spark, source).where(is_usable()).select(*columns))
-    log.info("%d usable sales remain of %s", sales.count(), source)
-    return sales
-
-
-def _publish(output: str, tables: Tables) -> Store:
-    store = Store(next(iter(tables.values())).sparkSession, output)
-    store.publish(tables)
-    return store
-
-
-def _preparation(sales: DataFrame) -> Tables:
-    cuts = quartile_cuts(sales, "price")
-    banded = sales.withColumn("price_category", band("price", cuts))
+def _preparation(intake: _Intake) -> Tables:
+    sales, banded = intake.sales, intake.banded()
     vocabulary = Vocabulary.learn(sales, _PREPARED_CATEGORIES)
     indexed = vocabulary.with_indices(banded, _PREPARED_CATEGORIES)
     prepared = vocabulary.with_one_hot(indexed, _PREPARED_CATEGORIES).select(
@@ -147,23 +237,23 @@ def _preparation(sales: DataFrame) -> Tables:
     )
     quartiles = literal_table(
         sales.sparkSession,
-        [(sales.count(), *cuts)],
+        [(intake.count, *intake.cuts())],
         "sale_count bigint, " + ", ".join(f"{name} double" for name in QUARTILES),
     )
     return {"prepared": prepared, "quartiles": quartiles}
 
 
-def _sweep(sales: DataFrame, encoding: str = "encoded") -> Tables:
-    return {"sweep": sweep_iterations(sales, ENCODINGS[encoding])}
+def _sweep(experiment: Experiment, settings: Settings) -> Tables:
+    return {"sweep": sweep_iterations(experiment, settings.iteration_limits)}
 
 
-def _comparison(sales: DataFrame, folds: int = FOLDS, encoding: str = "encoded") -> Tables:
-    return {"comparison": compare_models(deal_examples(sales, folds), folds, ENCODINGS[encoding])}
+def _comparison(experiment: Experiment, settings: Settings) -> Tables:
+    return {"comparison": compare_models(experiment, settings.folds, settings.seed)}
 
 
-def _clustering(sales: DataFrame) -> Tables:
-    points = as_points(sales, ["transaction_id"])
-    segmentation = Segmentation.fit(points)
+def _clustering(sales: DataFrame, settings: Settings) -> Tables:
+    points = as_points(sales, ["transaction_id"], settings.price_cap)
+    segmentation = Segmentation.fit(points, settings.cluster_counts, settings.seed)
     return {
         "points": segmentation.label(points),
         "centres": segmentation.centre_table(),
@@ -187,7 +277,7 @@ def _summary(store: Store) -> DataFrame:
             figures("prepare", "quartiles", "'sales'", ["sale_count", *QUARTILES]),
             figures("sweep", "sweep", "max_iterations", METRICS),
             figures("compare", "comparison", "model", ["mean_accuracy"]),
-            figures("cluster", "silhouettes", "k", ["silhouette"]),
+            figures("cluster", "silhouettes", "k", ["sale_count", "silhouette"]),
             figures("cluster", "centres", "k", centre, suffix="'_' || cluster_num"),
         ]
     ).orderBy("section", "subject", "metric")

@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache, reduce
 from math import ceil
-from threading import Lock
+from threading import Lock, Semaphore
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,14 +26,16 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SMALL_TABLE_SETTING = "spark.deedwright.smallTableBytes"
 SMALL_TABLE_BYTES = 64 * 2**20
 
-# How many independent actions, such as model fits, one step submits at a time.
+# How many independent actions, such as model fits, a whole job runs at a time.
 CONCURRENT_ACTIONS_SETTING = "spark.deedwright.concurrentActions"
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 12
+_SEATS: ContextVar[Semaphore | None] = ContextVar("seats", default=None)
 
 # Fewer rows than this are not worth a task of their own.
 MIN_ROWS_PER_TASK = 20_000
 # An iterative fit keeps its input in memory, many times larger than it is on disk.
-MAX_ROWS_PER_FIT_TASK = 250_000
+MAX_BYTES_PER_FIT_TASK = 128 * 2**20
+_SPARSE_ROW_BYTES = 512
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -140,34 +143,54 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
-def lay_out_for_fit(rows: DataFrame, row_count: int, keys: Sequence[str]) -> DataFrame:
-    """Spread and sort rows by unique keys, so that a seeded fit ignores the input's layout."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
+def fit_partitions(spark: SparkSession, row_count: int, row_bytes: int = _SPARSE_ROW_BYTES) -> int:
+    """Enough partitions to use the cores, and to keep each task's part of a fit in memory."""
+    return max(
         1,
-        min(cores, ceil(row_count / MIN_ROWS_PER_TASK)),
-        ceil(row_count / MAX_ROWS_PER_FIT_TASK),
+        min(spark.sparkContext.defaultParallelism, ceil(row_count / MIN_ROWS_PER_TASK)),
+        ceil(row_count * max(row_bytes, _SPARSE_ROW_BYTES) / MAX_BYTES_PER_FIT_TASK),
     )
+
+
+def lay_out_for_fit(rows: DataFrame, partitions: int, keys: Sequence[str]) -> DataFrame:
+    """Spread and sort rows by unique keys, so that a seeded fit ignores the input's layout."""
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def concurrently(
     spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order."""
-    workers = int(spark.conf.get(CONCURRENT_ACTIONS_SETTING, str(CONCURRENT_ACTIONS)))
-    with ThreadPoolExecutor(workers) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
-        return [future.result() for future in running]
+    """Run independent Spark actions side by side and return their results in order.
+
+    Nested calls share one limit: a task that waits for tasks of its own gives up its seat.
+    """
+    limit = int(spark.conf.get(CONCURRENT_ACTIONS_SETTING, str(CONCURRENT_ACTIONS)))
+    held = _SEATS.get()
+    seats = held or Semaphore(limit)
+
+    def seated(item: Item) -> Result:
+        _SEATS.set(seats)
+        with seats:
+            return task(item)
+
+    if held:
+        held.release()
+    try:
+        with ThreadPoolExecutor(limit) as pool:
+            running = [pool.submit(inheritable_thread_target(spark)(seated), at) for at in items]
+            return [future.result() for future in running]
+    finally:
+        if held:
+            held.acquire()
 
 
-def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+def once(compute: Callable[..., Result]) -> Callable[..., Result]:
     """Put off a costly step until its first use, and share the result between threads."""
     remembered, lock = cache(compute), Lock()
 
-    def result() -> Result:
+    def result(*arguments: Hashable) -> Result:
         with lock:
-            return remembered()
+            return remembered(*arguments)
 
     return result
 

@@ -115,3 +115,35 @@ def tree_hits(training: pd.DataFrame, testing: pd.DataFrame, depth: int) -> int:
     return sum(
         tree_hits(training[a == side], testing[b == side], depth - 1) for side in (True, False)
     )
+
+
+def forest_shares(training: pd.DataFrame, scored: pd.DataFrame, trees: int = 20) -> pd.DataFrame:
+    """Each type's mean leaf share in bootstrapped Gini trees of depth 5 with random features."""
+    random = np.random.default_rng(0)
+    both = pd.concat([training, scored])
+    columns = pd.get_dummies(both[["price", *CATEGORICAL_PREDICTORS]]).to_numpy(float)
+    known, asked = np.split(columns[:, columns[: len(training)].any(axis=0)], [len(training)])
+    classes = pd.get_dummies(training[LABEL])
+    counts, shares = classes.to_numpy(int), np.zeros((len(scored), classes.shape[1]))
+    cuts = np.quantile(known[:, 0], np.arange(1, 32) / 32)
+
+    def purity(rows):
+        return (counts[rows].sum(axis=0) ** 2).sum() / max(len(rows), 1)
+
+    def grow(rows, targets, depth):
+        tried = random.permutation(known.shape[1])[: int(np.ceil(known.shape[1] ** 0.5))]
+        splits = [
+            (purity(rows[known[rows, at] <= cut]) + purity(rows[known[rows, at] > cut]), at, cut)
+            for at in (tried if depth else ())
+            for cut in (cuts if at == 0 else [0.5])
+        ]
+        best, at, cut = max(splits, default=(0, 0, 0))
+        if best <= purity(rows) + 1e-9:
+            shares[targets] += counts[rows].mean(axis=0) / trees
+            return
+        for side in (np.less_equal, np.greater):
+            grow(rows[side(known[rows, at], cut)], targets[side(asked[targets, at], cut)], depth - 1)
+
+    for _ in range(trees):
+        grow(random.integers(len(known), size=len(known)), np.arange(len(asked)), 5)
+    return pd.DataFrame(shares, scored.index, classes.columns)

@@ -1,6 +1,8 @@
 """Comparing results, and running SQL over a data folder."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,18 @@ def run_sql(data_dir, sql) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+@contextmanager
+def counting_jobs(spark):
+    """A list that holds the ids of a block's Spark jobs once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table):
     """The same columns and types, and the same rows in any order."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"

@@ -39,6 +39,15 @@ def test_it_prepares_one_hot_vectors(spark, tmp_path, caplog):
     assert {len(row[f"{name}_vector"]) for row in prepared for name in constant} == {0}
 
 
+def test_it_passes_on_a_study_s_settings(spark, tmp_path):
+    lines = [made_up.csv_line(made_up.sale(price=price).values()) for price in range(1, 9)]
+    (tmp_path / "sales.csv").write_text("\n".join(lines))
+    settings = ["--price-cap", "6", "--cluster-counts", "4"]
+    cli.main(["cluster", str(tmp_path / "sales.csv"), str(tmp_path / "out"), *settings])
+    points = Store(spark, str(tmp_path / "out")).latest("points").collect()
+    assert len(points) == 6 and {row.cluster_num_k4 for row in points} == {0, 1, 2, 3}
+
+
 def test_it_lists_and_publishes_reports(spark, data_dir, tmp_path, capsys):
     cli.main(["reports"])
     assert "price_quartiles " in capsys.readouterr().out

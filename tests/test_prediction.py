@@ -4,19 +4,18 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from deedwright.functions.sales import has_finite_price
-from deedwright.operators.tree_inputs import SINGLE_ROWS_SETTING
 from deedwright.plans import prediction
 from deedwright.plans.selection import LEARNERS, TYPE_FORMULA
 from deedwright.plans.shared_sql import DELIVERIES, USABLE_SALES
-from deedwright.runtime import session_settings
 from deedwright.schema import CATEGORICAL_PREDICTORS, LABEL, PROPERTY_TYPES
 from deedwright.sources.store import Store
 from deedwright.sources.tables import read_deliveries, read_usable_sales
 from deedwright.streaming.deliveries import stream_type_scoring
 from tests import made_up
-from tests.brute_force import Softmax, tree_hits
+from tests.brute_force import Softmax, forest_shares, tree_hits
 from tests.support import assert_same_rows, run_sql
 
 SCORED = ["transaction_id", *TYPE_FORMULA.columns]
@@ -27,10 +26,16 @@ def independent(usable):
     return Softmax(usable)
 
 
-@pytest.fixture(params=["single-rows", "binned"])
-def either_tree_input(request, spark):
-    with session_settings(spark, {SINGLE_ROWS_SETTING: "300"} if request.param == "binned" else {}):
-        yield
+@pytest.fixture(scope="module")
+def large_dir(spark, awkward_dir, tmp_path_factory):
+    """The awkward sales, each some 500 times over at slightly different prices."""
+    folder = tmp_path_factory.mktemp("large")
+    step = F.expr("explode(sequence(0, 499))")
+    sales = read_usable_sales(spark, awkward_dir).withColumn("step", step)
+    varied = sales.withColumn("price", F.expr("price + step % 50 * 10")).drop("step")
+    varied.write.parquet(str(folder / "property_sales.parquet"))
+    assert varied.count() > 300_000
+    return str(folder)
 
 
 def usable_in(folder):
@@ -75,7 +80,7 @@ def test_calibration_summarises_the_held_out_predictions(spark, awkward_dir):
     assert_same_rows(found, [(*row, row[2] - row[3]) for row in expected])
 
 
-def test_tree_probabilities_are_leaf_shares(spark, folder, either_tree_input):
+def test_tree_probabilities_are_leaf_shares(spark, folder):
     scored = prediction.tree_holdout_predictions(spark, folder).toPandas()
     training, testing = check_holdout(scored, usable_in(folder))
     assert scored.leaf.nunique() <= 32
@@ -88,10 +93,40 @@ def test_tree_probabilities_are_leaf_shares(spark, folder, either_tree_input):
         assert accuracy(part) == pytest.approx(other, abs=0.03 + len(part) ** -0.5)
 
 
-def test_forest_beats_the_commonest_type(spark, folder, either_tree_input):
+def test_the_forest_matches_an_independent_forest(spark, folder):
     scored = prediction.forest_holdout_predictions(spark, folder).toPandas()
-    for part in check_holdout(scored, usable_in(folder)):
+    parts = check_holdout(scored, usable_in(folder))
+    shares = forest_shares(parts[0], scored)
+    for part in parts:
+        own = shares.loc[part.index]
         assert accuracy(part) > part[LABEL].value_counts(normalize=True).max()
+        assert accuracy(part) == pytest.approx((own.idxmax(axis=1) == part[LABEL]).mean(), abs=0.15)
+        assert part.probability.mean() == pytest.approx(own.max(axis=1).mean(), abs=0.08)
+
+
+def test_a_forest_averages_twenty_trees_that_each_drew_their_own_rows(spark, awkward_dir):
+    training = prediction.training_set(read_usable_sales(spark, awkward_dir))
+    forest = training.fit(LEARNERS["random_forest"])
+    trees = forest.model.trees
+    assert len(trees) == 20 and max(tree.depth for tree in trees) == 5
+    for row in forest.predict_encoded(training.encoded(), "guess", probability="share").take(5):
+        mean = np.mean([tree.predictProbability(row.features) for tree in trees], axis=0)
+        assert (row.guess, row.share) == (forest.labels[mean.argmax()], pytest.approx(mean.max()))
+    # Single rows are drawn Poisson(1) times. Drawing the dominant sale whole would vary far more.
+    drawn = [tree._java_obj.rootNode().impurityStats().count() for tree in trees]
+    assert 0.5 < np.std(drawn) / training.row_count**0.5 < 1.5
+
+
+def test_a_tree_splits_on_categories_too_rare_for_a_sample(spark, tmp_path):
+    rare = [made_up.sale(district=f"RARE {n}", property_type="O") for n in range(5)]
+    folder = made_up.write_tables(tmp_path, property_sales=[made_up.sale()] * 100_000 + rare)
+    nodes = prediction.decision_tree_nodes(spark, folder).collect()
+    assert {node.gini for node in nodes if node.predictor is None} == {0}
+
+    usual = [made_up.sale(district=f"USUAL {n % 20}") for n in range(100_000)]
+    folder = made_up.write_tables(tmp_path, property_sales=usual + rare)
+    used = {node.category for node in prediction.decision_tree_nodes(spark, folder).collect()}
+    assert used == {None, *(sale["district"] for sale in rare)}
 
 
 def test_a_seeded_forest_ignores_the_layout_of_its_rows(spark, awkward_dir):
@@ -151,7 +186,9 @@ def test_loss_falls_from_the_entropy_to_the_optimum(spark, data_dir, usable, ind
     assert history.log_loss[100] == pytest.approx(independent.loss, abs=0.02)
 
 
-def test_routing_sales_through_the_tree_table_gives_its_figures(spark, folder, either_tree_input):
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "large_dir"])
+def test_routing_sales_through_the_tree_table_gives_its_figures(spark, request, tables):
+    folder = request.getfixturevalue(tables)
     sales = usable_in(folder)
     nodes = {node.node_no: node for node in prediction.decision_tree_nodes(spark, folder).collect()}
 
@@ -241,6 +278,12 @@ def test_a_register_of_one_repeated_sale_still_gives_models(spark, tmp_path):
     assert prediction.decision_tree_nodes(spark, folder).count() == 1
 
 
+def test_a_single_sale_still_gives_a_tree(spark, tmp_path):
+    folder = made_up.write_tables(tmp_path, property_sales=[made_up.sale()])
+    [root] = prediction.decision_tree_nodes(spark, folder).collect()
+    assert (root.sale_count, root.predicted_type) == (1, "T")
+
+
 def test_an_empty_register_is_refused_plainly(spark, tmp_path):
     with pytest.raises(ValueError, match="no rows to train on"):
         prediction.logistic_coefficients(spark, made_up.write_tables(tmp_path))

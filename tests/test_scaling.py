@@ -1,26 +1,30 @@
 """The properties that large inputs depend on: pruned scans, spread-out hot keys, size checks."""
 
 import re
+import time
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from deedwright.functions.sales import is_usable
+from deedwright.operators.features import MODEL_BYTES_SETTING
 from deedwright.operators.lookup import lookup
 from deedwright.operators.ordering import with_previous, with_spans
-from deedwright.operators.tree_inputs import BINS, SINGLE_ROWS_SETTING
 from deedwright.plans import clustering, quality, splitting
 from deedwright.plans.prediction import training_set
 from deedwright.runtime import (
     SMALL_TABLE_SETTING,
     collect_bounded,
+    concurrently,
+    fit_partitions,
     measure,
     session_settings,
     shared_folder,
 )
 from deedwright.sources.register_csv import read_register
 from deedwright.sources.tables import read_usable_sales, table_path
+from tests import made_up
 from tests.support import AS_IF_LARGE
 
 
@@ -39,7 +43,6 @@ def plan_of(capsys):
         quality.drop_incomplete_sales,
         splitting.train_test_split,
         splitting.kfold_partition,
-        splitting.fold_training_sets,
         clustering.clustering_points,
     ],
 )
@@ -79,14 +82,40 @@ def test_one_key_with_all_the_rows_is_spread_over_tasks(spark, operator):
     assert len(tasks) == 32_000 and tasks.value_counts().max() < 32_000 / 5
 
 
-def test_large_tree_inputs_are_binned_but_keep_every_row(spark, data_dir, usable):
-    training = training_set(read_usable_sales(spark, data_dir))
-    with session_settings(spark, {SINGLE_ROWS_SETTING: "5000"}):
-        prepared = training.tree_input()
-    for examples in (prepared.tree, prepared.forest):
-        [(rows, prices)] = examples.selectExpr("sum(weight)", "count(DISTINCT price)").collect()
-        assert (rows, prices) == (len(usable), BINS)
-    assert prepared.forest.agg(F.max("weight")).first()[0] == -(-len(usable) // 5000)
+def test_trees_get_every_row_singly_and_a_dominant_sale_is_spread(spark, tmp_path):
+    folder = made_up.write_tables(tmp_path, property_sales=[made_up.sale()])
+    copies = read_usable_sales(spark, folder).withColumn("n", F.expr("explode(sequence(1, 600000))"))
+    rows = training_set(copies).single_rows()
+    tasks = rows.groupBy(F.spark_partition_id(), "weight").count().toPandas()
+    assert set(tasks.weight) == {1} and tasks["count"].sum() == 600_000 > 2 * tasks["count"].max()
+
+
+def test_wider_rows_get_more_tasks(spark):
+    assert fit_partitions(spark, 2**30, 4096) == 4 * fit_partitions(spark, 2**30, 1024)
+
+
+def test_a_model_is_limited_by_its_bytes(spark, data_dir):
+    sales = read_usable_sales(spark, data_dir)
+    terms = len(training_set(sales).encoder.terms)
+    for limit, fault in ((100 * terms, "more than .* categories"), (280 * terms, "takes .* bytes")):
+        with session_settings(spark, {MODEL_BYTES_SETTING: str(limit)}):
+            with pytest.raises(ValueError, match=f"{fault}.*{MODEL_BYTES_SETTING}"):
+                training_set(sales)
+
+
+def test_nested_concurrent_steps_share_one_limit(spark):
+    running, peaks = [], []
+
+    def leaf(number):
+        running.append(number)
+        peaks.append(len(running))
+        time.sleep(0.05)
+        running.pop()
+        return number
+
+    with session_settings(spark, {"spark.deedwright.concurrentActions": "3"}):
+        results = concurrently(spark, lambda _: concurrently(spark, leaf, range(5)), range(4))
+    assert results == [[0, 1, 2, 3, 4]] * 4 and max(peaks) == 3
 
 
 def test_model_sized_data_is_fetched_whole_or_not_at_all(spark):

@@ -14,12 +14,16 @@ from deedwright.schema import LABEL
 from deedwright.sources.tables import read_usable_sales
 from tests import made_up
 from tests.brute_force import Softmax, tree_hits, weighted_metrics
+from tests.support import assert_same_table, counting_jobs
+
+WITHIN_COUNTY = replace(selection.TYPE_FORMULA, categorical=("new_property", "duration", "district"))
 
 
 def test_type_metrics_add_up_to_the_model_comparison(spark, awkward_dir):
     sales = read_usable_sales(spark, awkward_dir)
     types = selection.cross_validated_type_metrics(spark, awkward_dir).toPandas()
-    for model in selection.compare_models(selection.deal_examples(sales)).collect():
+    experiment = selection.type_experiment(selection.deal_examples(sales, folds=4))
+    for model in selection.compare_models(experiment).collect():
         own = types[types.model == model.model].set_index(LABEL)
         assert own.actual_count.to_dict() == dict(sales.groupBy(LABEL).count().collect())
         assert own.predicted_count.sum() == sum(model.fold_sizes)
@@ -101,14 +105,22 @@ def test_degenerate_counties(spark, tmp_path):
     ]
 
 
-def test_large_groups_score_the_same_on_the_cluster_as_in_a_task(spark, data_dir, usable):
-    largest = list(usable.county.value_counts().index[:3])
-    sales = read_usable_sales(spark, data_dir).where(F.col("county").isin(largest))
-    split = with_split(sales, draw_by_key("transaction_id"))
-    formula = replace(selection.TYPE_FORMULA, categorical=("new_property", "duration", "district"))
-    in_task = sorted(evaluate_per_group(split, "county", formula).collect())
-    on_cluster = evaluate_per_group(split, "county", formula, max_numbers_per_task=0).collect()
-    for small, large in zip(in_task, sorted(on_cluster), strict=True):
-        assert small[:2] == large[:2] and small.testing_count == large.testing_count
-        assert large.log_loss == pytest.approx(small.log_loss, abs=0.02)
-        assert abs(large.hit_count - small.hit_count) <= 0.05 * small.testing_count
+def test_a_county_scores_the_same_wherever_its_sums_are_computed(spark, data_dir, usable):
+    largest = list(usable.county.value_counts().index[:4])
+    split = with_split(read_usable_sales(spark, data_dir), draw_by_key("transaction_id"))
+    split = split.where(F.col("county").isin(largest))
+    in_task = evaluate_per_group(split, "county", WITHIN_COUNTY)
+    in_blocks = evaluate_per_group(split, "county", WITHIN_COUNTY, max_numbers_per_task=2000)
+    assert_same_table(in_blocks.toArrow(), in_task.toArrow())
+
+
+def test_large_counties_advance_together(spark, data_dir, usable):
+    split = with_split(read_usable_sales(spark, data_dir), draw_by_key("transaction_id"))
+
+    def jobs_for(count):
+        sales = split.where(F.col("county").isin(list(usable.county.value_counts().index[:count])))
+        with counting_jobs(spark) as jobs:
+            assert evaluate_per_group(sales, "county", WITHIN_COUNTY, 2, 300).count() == count
+        return len(jobs)
+
+    assert jobs_for(30) < 1.5 * jobs_for(2)

@@ -1,8 +1,9 @@
 """Splits and folds are complete, balanced and repeatable."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from deedwright.operators.splits import draw_by_key, with_fold, with_split
+from deedwright.operators.splits import deal_rows, draw_by_key, with_fold, with_split
 from deedwright.plans import splitting
 from tests.support import assert_same_rows
 
@@ -29,7 +30,7 @@ def test_ids_stay_together_and_groups_are_balanced(spark, data_dir, usable, repo
 
 def test_a_keyed_split_depends_on_the_seed_and_not_on_the_layout(spark):
     def parts(rows, seed):
-        return dict(with_split(rows, draw_by_key("id", seed), {"a": 6, "b": 0, "c": 2}).collect())
+        return dict(with_split(rows, draw_by_key("id", seed=seed), {"a": 6, "b": 0, "c": 2}).collect())
 
     rows = spark.range(4000)
     split = parts(rows, 1)
@@ -48,6 +49,22 @@ def test_each_sale_is_tested_once_even_if_a_third_are_copies(spark, awkward_dir)
         assert (rows.split == "testing").mean() == pytest.approx(0.2, abs=0.06)
 
 
+def test_the_seed_fixes_the_folds_in_one_file_or_four(spark, awkward_dir, tmp_path):
+    table = spark.read.parquet(f"{awkward_dir}/property_sales.parquet")
+    table.repartition(4).write.parquet(str(tmp_path / "property_sales.parquet"))
+    one, four = (splitting.fold_training_sets(spark, f) for f in (awkward_dir, str(tmp_path)))
+    assert_same_rows(four.collect(), one.collect())
+    assert not splitting.fold_training_sets(spark, awkward_dir, seed=1).exceptAll(one).isEmpty()
+
+
+def test_the_copies_of_one_row_are_dealt_fairly_and_in_many_tasks(spark):
+    dealt = deal_rows(spark.range(200_000).selectExpr("'same' AS row"), folds=4, holdout=True)
+    rows = dealt.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(rows) == 200_000 and rows.task.value_counts(normalize=True).max() < 0.7
+    assert list(rows.fold.value_counts(normalize=True)) == pytest.approx([0.25] * 4, abs=0.005)
+    assert (rows.split == "testing").mean() == pytest.approx(0.2, abs=0.005)
+
+
 def test_senseless_parameters_are_refused(spark):
     with pytest.raises(ValueError, match="at least 2 folds"):
         with_fold(spark.range(1), draw_by_key("id"), 1)

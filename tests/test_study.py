@@ -5,12 +5,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from deedwright.operators.classifiers import TrainingSet
 from deedwright.operators.metrics import METRICS
 from deedwright.plans import study
 from deedwright.plans.shared_sql import PARSED_REGISTER, TYPE_CODE, USABLE
 from deedwright.schema import LABEL, POINT_AXES
 from deedwright.sources.store import Store
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.support import assert_same_rows, run_sql
 
 
@@ -44,13 +45,15 @@ def test_the_whole_study_runs_from_a_folder_of_csv_files(spark, data_dir, sales,
 
     figures = {tuple(key): value for *key, value in summary}
     sections = Counter(section for section, _, _ in figures)
-    assert sections == {"prepare": 4, "sweep": 20, "compare": 3, "cluster": 12}
+    assert sections == {"prepare": 4, "sweep": 20, "compare": 3, "cluster": 14}
     prepared = [figures["prepare", "sales", name] for name in ("sale_count", "q1", "median", "q3")]
     assert prepared == [len(sales), *sales.price.quantile([0.25, 0.5, 0.75])]
     assert figures["sweep", "50", "accuracy"] == figures["sweep", "50", "weighted_recall"]
     store = Store(spark, str(tmp_path / "study"))
     sizes = {name: store.latest(name).count() for name in ("prepared", "sweep", "comparison")}
     assert sizes == {"prepared": len(sales), "sweep": 5, "comparison": 3}
+    records = (lines.line_text.str.strip(" ") != "").sum()
+    assert store.latest("intake").collect() == [(records, len(sales))]
     labelled = store.latest("points").toPandas()
     points = labelled[list(POINT_AXES)].to_numpy(dtype=float)
     for k in (2, 3):
@@ -110,3 +113,56 @@ def test_both_clusterings_label_every_point(spark, data_dir, sales):
         assert list(clusters.mean().sort_values().index) == list(range(k))
         cost = (clusters.var(ddof=0) * clusters.size()).sum()
         assert cost <= 1.1 * brute_force.best_interval_cost(labelled.price.to_numpy(), k)
+
+
+def test_a_study_follows_its_settings(spark, data_dir, sales):
+    figures = {tuple(key): v for *key, v in study.study_from_settings(spark, data_dir).collect()}
+    assert len(figures) == 31 and figures["prepare", "sales", "sale_count"] == len(sales)
+    assert {subject for section, subject, _ in figures if section == "sweep"} == {"5", "60"}
+    for k in ("2", "4"):
+        assert figures["cluster", k, "sale_count"] == (sales.price <= 500_000).sum()
+
+    # The single-machine models have fixed columns, so the settings' columns take their places.
+    bands = np.searchsorted(sales.price.quantile([0.25, 0.5, 0.75]), sales.price, "right")
+    noise = np.random.default_rng(0).integers(2, size=len(sales))
+    recast = sales.assign(duration=sales[LABEL], district="", price=noise, property_type=bands)
+    training, testing = recast[recast.index % 3 > 0], recast[recast.index % 3 == 0]
+    logistic = brute_force.Softmax(training).accuracy(testing)
+    tree = brute_force.tree_hits(training, testing, depth=5) / len(testing)
+    assert figures["sweep", "60", "accuracy"] == pytest.approx(logistic, abs=0.06)
+    for model, expected in (("logistic_regression", logistic), ("decision_tree", tree)):
+        assert figures["compare", model, "mean_accuracy"] == pytest.approx(expected, abs=0.04)
+
+
+@pytest.mark.parametrize(
+    "options",
+    [{"label": "price"}, {"predictors": [LABEL]}, {"predictors": []}, {"cluster_counts": [1]}],
+)
+def test_senseless_settings_are_refused(options):
+    with pytest.raises(ValueError):
+        study.Settings(**options)
+
+
+@pytest.mark.parametrize(
+    ("job", "encoding", "from_training"),
+    [
+        (study.run_sweep, "encoded", set()),
+        (study.run_sweep, "raw", {"duration", "county"}),
+        (study.run_comparison, "mixed", {"duration"}),
+    ],
+)
+def test_only_encoded_columns_learn_from_held_out_sales(
+    spark, tmp_path, monkeypatch, job, encoding, from_training
+):
+    # Every sale has categories of its own, so their number tells which sales they came from.
+    sales = [made_up.sale(duration=n, county=n, property_type="DS"[n % 2]) for n in range(40)]
+    (tmp_path / "sales.csv").write_text("\n".join(made_up.csv_line(s.values()) for s in sales))
+    fitted, fit = [], TrainingSet.fit
+    monkeypatch.setattr(TrainingSet, "fit", lambda own, *a: fitted.append(own) or fit(own, *a))
+    source, output = str(tmp_path / "sales.csv"), str(tmp_path / "out")
+    job(spark, source, output, encoding=encoding, iteration_limits=[1], folds=2)
+    assert fitted and all(training.row_count < 39 for training in fitted)
+    for training in fitted:
+        for column in ("duration", "county"):
+            expected = training.row_count if column in from_training else len(sales) - 1
+            assert len(training.encoder.categories[column]) == expected
