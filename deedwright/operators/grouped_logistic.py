@@ -123,11 +123,12 @@ def _fit_together(blocks: DataFrame, designs: DataFrame, max_iterations: int) ->
         sums = lookup(blocks, asked, ["key"], "inner").mapInPandas(_sum, "key string, sums binary")
         both = states.unionByName(sums, allowMissingColumns=True)
         states = checkpoint(both.groupBy("key").applyInPandas(_advance, _STATE))
+    counts = ("training_count", "testing_count", "hit_count")
     return (
         lookup(blocks, measure(states.select("key", "loss", "point")), ["key"])
         .mapInPandas(_score_blocks, f"key string, {_SCORES}")
         .groupBy("key", "log_loss")
-        .agg(*(F.sum(name).alias(name) for name in ("training_count", "testing_count", "hit_count")))
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
 
 

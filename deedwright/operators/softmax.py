@@ -54,7 +54,7 @@ class Block:
         return sum(point[:, slots] * values for slots, values in zip(self.slots, self.values))
 
     def hits(self, point: np.ndarray) -> int:
-        """The weight of the examples that are predicted rightly. Near ties go to the first class."""
+        """The weight of the rightly predicted examples. Near ties go to the first class."""
         return int(self.weights[self.scores(point).round(6).argmax(axis=0) == self.classes].sum())
 
     def sums(self, point: np.ndarray) -> np.ndarray:

@@ -113,7 +113,7 @@ def cut_register(
 def cut_extract(
     spark: SparkSession, source: str, output: str, count: int = EXTRACT_HEAD_RECORDS
 ) -> DataFrame:
-    """Copy the first ``count`` sales of extracts with headers, in order, to the folder ``records``."""
+    """Copy the first ``count`` sales of CSV with headers, in order, to the folder ``records``."""
     records = extract_csv.record_lines(read_numbered_lines(spark, source, needed=count))
     numbered = first_rows(records, "line_id", count)
     head = checkpoint(extract_csv.text_fields(numbered, SALE_COLUMNS, keep=["row_no"]))

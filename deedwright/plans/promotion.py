@@ -1,4 +1,4 @@
-"""Retraining the classifier after the register has changed, and keeping whichever model is better."""
+"""Retraining the classifier after the register has changed, and keeping the better model."""
 
 from dataclasses import dataclass
 

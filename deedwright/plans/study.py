@@ -80,7 +80,7 @@ class Settings:
 
 
 class _Intake:
-    """The usable sales of a source, parsed and stored once, with only the columns that are needed."""
+    """The usable sales of a source, parsed and stored once, with only the needed columns."""
 
     def __init__(self, spark: SparkSession, source: str, columns: Sequence[str]):
         counts = Observation()

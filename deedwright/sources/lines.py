@@ -24,7 +24,8 @@ _USUAL_RECORD_BYTES = 256
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """The ``FILE`` and ``line_text`` of every line, blank ones too, in no particular order."""
     if _is_archive(source):
-        return _archive(spark, source).selectExpr("file_name AS file_path", "file_name", "line_text")
+        archive = _archive(spark, source)
+        return archive.selectExpr("file_name AS file_path", "file_name", "line_text")
     return _text(spark, source).select(*FILE, "line_text")
 
 
@@ -113,7 +114,7 @@ def _listing(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _growing_prefixes(spark: SparkSession, source: str, size: int) -> Iterator[tuple[str, float]]:
-    """The file in which the first ``size`` bytes end, and their share of it; then four times more."""
+    """The file where the first ``size`` bytes end, with their share of it; then four times more."""
     files = with_spans(_listing(spark, source), ["file_path"], weight="length")
     while last := files.where(f"span_start <= {size} AND {size} < span_end").first():
         yield last.file_path, (size + 1 - last.span_start) / last.length

@@ -33,7 +33,7 @@ class ChangeState:
         return self._merged(self._recent())
 
     def compact(self) -> None:
-        """Write a snapshot if enough batches have come since the last. The stream may be running."""
+        """Write a snapshot if enough batches have come since the last. The stream can run on."""
         if len(recent := self._recent()) >= self.VERSIONS_PER_SNAPSHOT:
             self._snapshots.publish({"state": self._merged(recent)}, max(recent))
 

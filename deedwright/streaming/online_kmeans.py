@@ -96,7 +96,8 @@ def follow_centres(
                 centres = [centre.entering(month, decay) for centre in centres]
             nearest = nearest_centre(POINT_AXES, [centre.opening for centre in centres])
             arrived = cluster_means(points.where(F.col("month") == month), POINT_AXES, nearest)
-            centres = [c.absorbing(*arrived[n]) if n in arrived else c for n, c in enumerate(centres)]
+            for cluster, (count, mean) in arrived.items():
+                centres[cluster] = centres[cluster].absorbing(count, mean)
             history[centres[0].batch_no] = centres
         rows = [centre for of_month in history.values() for centre in of_month]
         return {"centres": literal_table(spark, rows, _CENTRES)}

@@ -142,7 +142,8 @@ def forest_shares(training: pd.DataFrame, scored: pd.DataFrame, trees: int = 20)
             shares[targets] += counts[rows].mean(axis=0) / trees
             return
         for side in (np.less_equal, np.greater):
-            grow(rows[side(known[rows, at], cut)], targets[side(asked[targets, at], cut)], depth - 1)
+            following = targets[side(asked[targets, at], cut)]
+            grow(rows[side(known[rows, at], cut)], following, depth - 1)
 
     for _ in range(trees):
         grow(random.integers(len(known), size=len(known)), np.arange(len(asked)), 5)

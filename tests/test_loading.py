@@ -154,7 +154,8 @@ def test_files_of_one_name_in_different_folders_are_both_loaded(spark, tmp_path)
         loading.load_new_files(spark, source, output)
     ledger = loading.load_new_files(spark, source, output).select("file_name", "loaded_count")
     assert sorted(ledger.collect()) == [("sales.csv", 1), ("sales.csv", 2)]
-    assert sorted(row.price for row in Store(spark, output).appended("sales").collect()) == [1, 2, 2]
+    loaded = Store(spark, output).appended("sales").collect()
+    assert sorted(row.price for row in loaded) == [1, 2, 2]
 
 
 @pytest.mark.parametrize("job", [loading.cut_register, loading.cut_extract, loading.cut_csv])
@@ -189,7 +190,7 @@ def test_any_csv_keeps_its_own_header_and_values(spark, tmp_path, line_end):
             csv.writer(file, lineterminator=line_end).writerows([names, *part])
     for count in (0, 9, 100):
         head = loading.cut_csv(spark, str(tmp_path / "csv"), str(tmp_path / "out"), count)
-        kept = [[None if value in ("", "NA") else value for value in row] for row in records[:count]]
+        kept = [[None if text in ("", "NA") else text for text in row] for row in records[:count]]
         assert head.columns == ["row_no", *names]
         assert sorted(map(list, head.collect())) == [[n, *row] for n, row in enumerate(kept, 1)]
         with open(part_files(spark, tmp_path / "out", "records")[0], encoding="utf-8") as file:

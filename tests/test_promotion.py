@@ -19,13 +19,14 @@ def test_both_models_match_independent_fits(spark, data_dir, usable, usable_inco
     candidate, current = sorted(promotion.retrain_and_promote(spark, data_dir).collect())
     for row, sales in ((current, usable), (candidate, changed)):
         other, testing = Softmax(sales), usable_incoming
-        seen = pd.concat([testing[name].isin(sales[name]) for name in CATEGORICAL_PREDICTORS], axis=1)
+        seen = [testing[name].isin(sales[name]) for name in CATEGORICAL_PREDICTORS]
         assert (row.training_count, row.testing_count) == (len(sales), len(testing))
-        assert row.unseen_count == (~seen.all(axis=1)).sum() > 0
+        assert row.unseen_count == (~pd.concat(seen, axis=1).all(axis=1)).sum() > 0
         assert row.log_loss == pytest.approx(other.loss, abs=0.02)
         assert row.hit_count / len(testing) == pytest.approx(other.accuracy(testing), abs=0.02)
-    assert current.hit_count - current.sole_hit_count == candidate.hit_count - candidate.sole_hit_count
-    assert candidate.is_published == (candidate.hit_count > current.hit_count) != current.is_published
+    gain = candidate.hit_count - current.hit_count
+    assert gain == candidate.sole_hit_count - current.sole_hit_count
+    assert (candidate.is_published, current.is_published) == (gain > 0, gain <= 0)
 
 
 def test_the_winner_scores_from_then_on_and_keeps_its_place_on_a_tie(spark, tmp_path):

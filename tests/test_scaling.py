@@ -84,7 +84,7 @@ def test_one_key_with_all_the_rows_is_spread_over_tasks(spark, operator):
 
 def test_trees_get_every_row_singly_and_a_dominant_sale_is_spread(spark, tmp_path):
     folder = made_up.write_tables(tmp_path, property_sales=[made_up.sale()])
-    copies = read_usable_sales(spark, folder).withColumn("n", F.expr("explode(sequence(1, 600000))"))
+    copies = read_usable_sales(spark, folder).selectExpr("*", "explode(sequence(1, 600000))")
     rows = training_set(copies).single_rows()
     tasks = rows.groupBy(F.spark_partition_id(), "weight").count().toPandas()
     assert set(tasks.weight) == {1} and tasks["count"].sum() == 600_000 > 2 * tasks["count"].max()

@@ -16,7 +16,7 @@ from tests import made_up
 from tests.brute_force import Softmax, tree_hits, weighted_metrics
 from tests.support import assert_same_table, counting_jobs
 
-WITHIN_COUNTY = replace(selection.TYPE_FORMULA, categorical=("new_property", "duration", "district"))
+WITHIN_COUNTY = replace(selection.TYPE_FORMULA, categorical=selection.TYPE_FORMULA.categorical[:3])
 
 
 def test_type_metrics_add_up_to_the_model_comparison(spark, awkward_dir):

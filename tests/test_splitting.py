@@ -30,7 +30,8 @@ def test_ids_stay_together_and_groups_are_balanced(spark, data_dir, usable, repo
 
 def test_a_keyed_split_depends_on_the_seed_and_not_on_the_layout(spark):
     def parts(rows, seed):
-        return dict(with_split(rows, draw_by_key("id", seed=seed), {"a": 6, "b": 0, "c": 2}).collect())
+        draw = draw_by_key("id", seed=seed)
+        return dict(with_split(rows, draw, {"a": 6, "b": 0, "c": 2}).collect())
 
     rows = spark.range(4000)
     split = parts(rows, 1)
