@@ -22,7 +22,7 @@ FURNITURE_TAGS = frozenset(
     "nav aside footer form dialog menu button select label svg template video audio object".split()
 )
 FURNITURE_NAMES = {
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager skip",
+    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager skip",
     "masthead": "masthead banner topbar toolbar logo brand branding",
     "footer": "footer foot contentinfo copyright legal colophon disclaimer",
     "sidebar": "sidebar side aside rail widget complementary related recommended popular trending",

@@ -96,9 +96,9 @@ def flag_contamination(
     ``changed_slots``, which is above zero for a re-parameterised item. A clean document has none.
 
     Null and empty texts match nothing, on either side. Items with equal texts go by their lowest
-    id. Document ids may be null or repeated, and repeated rows get equal results. An empty benchmark
-    flags nothing, and an empty table stays empty. An input column named ``leaks`` is replaced; all
-    others pass through.
+    id. Document ids may be null or repeated, and repeated rows get equal results. An empty
+    benchmark flags nothing, and an empty table stays empty. An input column named ``leaks`` is
+    replaced; all others pass through.
     """
     items = keyed_texts(benchmark, item_id_col, item_text_col)
     index = measure(

@@ -44,7 +44,7 @@ _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True)
 class Element:
-    """A block-level element: the index of its ``parent``, and the words of its class, id and role."""
+    """A block-level element, with its ``parent``'s index and the words of its class, id or role."""
 
     tag: str
     parent: int

@@ -1,4 +1,4 @@
-"""Extracting the main text of web pages with a recurrent block labeller (Leonhardt et al., 2020)."""
+"""The main text of web pages, found by a recurrent block labeller (Leonhardt et al., 2020)."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,8 +22,8 @@ from deedwright.llm.sampling import bounded_sample
 class Schooling:
     """How a labeller is trained.
 
-    It sees at most ``max_pages`` of the corpus, each of at most ``max_page_bytes``, which bounds the
-    memory of the fit, and ``composed_pages`` further layouts that are made from their words.
+    It sees at most ``max_pages`` of the corpus, each of at most ``max_page_bytes``, which bounds
+    the memory of the fit, and ``composed_pages`` further layouts that are made from their words.
     """
 
     max_pages: int = 200

@@ -42,14 +42,14 @@ def remove_copied_lines(
     diff, and common blocks of at least ``min_block_chars`` go from the later document. Partners
     are read as they were in the input. As in any diff, of two blocks that swapped places one stays.
 
-    Lines end at ``\\n`` and compare without the spaces, tabs and carriage returns around them. Blank
-    lines take no part, and go only from inside a block.
+    Lines end at ``\\n`` and compare without the spaces, tabs and carriage returns around them.
+    Blank lines take no part, and go only from inside a block.
 
     Every row comes back with its text cut, ``removed_blocks`` (line numbers from 0, the end
     exclusive) and ``copied_from`` (the partners' ids). These replace input columns of the same
-    names; all others pass through. Null and empty texts are unchanged, and long ones are read whole.
-    Rows with one id, repeated rows among them, are not earlier than each other. A null id is the
-    latest. An empty table gives an empty table.
+    names; all others pass through. Null and empty texts are unchanged, and long ones are read
+    whole. Rows with one id, repeated rows among them, are not earlier than each other. A null id is
+    the latest. An empty table gives an empty table.
     """
     if min_block_chars < 1:
         raise ValueError(f"A block cannot have {min_block_chars} characters")
@@ -57,7 +57,9 @@ def remove_copied_lines(
     pairs = checkpoint(_find_partners(outlines, min_block_chars))
 
     wanted = pairs.select(F.col("partner").alias("id")).distinct()
-    earlier = outlines.join(wanted, "id", "semi").selectExpr("id AS partner", "lines.hash AS hashes")
+    earlier = outlines.join(wanted, "id", "semi").selectExpr(
+        "id AS partner", "lines.hash AS hashes"
+    )
     later = outlines.join(pairs.select(*KEY).distinct(), list(KEY), "semi").selectExpr(
         *KEY, "lines.hash AS hashes", "lines.number AS numbers", "lines.size AS sizes"
     )

@@ -48,7 +48,8 @@ class BiLstm:
         decay: float = 1e-4,
     ) -> None:
         """Minimise the cross-entropy by Adam, on batches of sequences of about equal length."""
-        random, optimiser, lengths = np.random.default_rng(seed), Adam(self.weights), np.diff(bounds)
+        random, optimiser = np.random.default_rng(seed), Adam(self.weights)
+        lengths = np.diff(bounds)
         for epoch in range(epochs):
             order = np.argsort(lengths * random.uniform(0.5, 1.5, len(lengths)))
             for start in random.permutation(np.arange(0, len(order), batch_size)):
@@ -105,7 +106,9 @@ class BiLstm:
                 tapes[name].append(step)
         return states
 
-    def _unroll(self, name: str, tape: list, to_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _unroll(
+        self, name: str, tape: list, to_states: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         recurrent = self.weights[f"{name}_state"]
         to_gates = np.zeros((len(to_states), recurrent.shape[1]), recurrent.dtype)
         last_states = np.zeros_like(to_states)

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by cosine, through a kd-tree over stable projections.
 
 The tree's top levels are fitted on a sample and deal every vector into a cell; a crowded cell is
-cut into shards by id, and each task grows the rest of the tree for its shard. A query first searches
-one shard of its own cell. What it finds there sets the reach of the stopping test, and it then
-visits only the shards of the cells within that reach.
+cut into shards by id, and each task grows the rest of the tree for its shard. A query first
+searches one shard of its own cell. What it finds there sets the reach of the stopping test, and it
+then visits only the shards of the cells within that reach.
 """
 
 from dataclasses import dataclass
@@ -161,7 +161,9 @@ def _project(values: pa.Array, projection: Projection, ids: np.ndarray | None =
     return projection.apply(pc.list_flatten(values).to_numpy(), ids)
 
 
-def _visit(index: DataFrame, visits: DataFrame, projection: Projection, search: Search) -> DataFrame:
+def _visit(
+    index: DataFrame, visits: DataFrame, projection: Projection, search: Search
+) -> DataFrame:
     """Search each shard for its visitors. A popular shard is copied for every block of them."""
 
     def search_block(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -169,7 +171,8 @@ def _visit(index: DataFrame, visits: DataFrame, projection: Projection, search:
         stored, asked = (
             _project(side["vector"], projection, side["id"].to_numpy()) for side in (shard, block)
         )
-        scores, ids, _ = search_shard(stored, asked, block["floor"].to_numpy(), projection, search.k)
+        floors = block["floor"].to_numpy()
+        scores, ids, _ = search_shard(stored, asked, floors, projection, search.k)
         found = np.nonzero(np.isfinite(scores))
         answers = block.select(_QUERY).take(found[0]).append_column("neighbour_id", [ids[found]])
         return answers.append_column("score", [scores[found]])

@@ -5,11 +5,12 @@ from collections import Counter
 from collections.abc import Hashable, Sequence
 
 Match = tuple[int, int]
+Block = tuple[int, int, int]
 
 
-def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int, int, int]]:
+def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Block]:
     """The aligned stretches as ``(start in left, start in right, length)``, in order."""
-    blocks: list[tuple[int, int, int]] = []
+    blocks: list[Block] = []
     for i, j in sorted(_align(left, right)):
         if blocks and (i - blocks[-1][0], j - blocks[-1][1]) == (blocks[-1][2],) * 2:
             blocks[-1] = (*blocks[-1][:2], blocks[-1][2] + 1)
@@ -19,7 +20,7 @@ def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[t
 
 
 def _align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
-    """Match equal ends, then the longest chain of unique elements, then the gaps in the same way."""
+    """Match equal ends, then the longest chain of unique elements, then likewise in the gaps."""
     matches: list[Match] = []
     gaps = [(range(len(left)), range(len(right)))]
     while gaps:

@@ -50,7 +50,8 @@ def test_the_given_conversations_read_back(spark, data_dir):
 
 def test_control_strings_survive_in_texts_and_roles_across_segments(spark):
     chance = random.Random(0)
-    pieces = ["<", "\\", "/", "turn>", "role>", "</turn>\n", "<turn><role>", "<image/>", "\n", "$1", "😀"]
+    pieces = ["<", "\\", "/", "turn>", "role>", "</turn>\n", "<turn><role>", "<image/>"]
+    pieces += ["\n", "$1", "😀"]
 
     def hostile():
         return "".join(chance.choices(pieces, k=chance.randrange(12)))
@@ -95,8 +96,8 @@ def test_odd_parts(spark):
         {"kind": "audio", "seconds": float("inf")},
         {"kind": "audio", "seconds": float("nan")},
     ]
-    turns = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "a", None), (1, 2, "b", [])], TYPED)
-    [row] = format_conversations(turns).collect()
+    turns = [(1, 0, "user", parts), (1, 1, "a", None), (1, 2, "b", [])]
+    [row] = format_conversations(spark.createDataFrame(turns, TYPED)).collect()
     assert [(a.kind, a.tokens) for a in row.attachments] == [
         (kind, 1) for kind in ("attachment", "image", "image", "audio", "audio")
     ]
@@ -114,8 +115,8 @@ def test_odd_rows(spark):
         (None, 0, None, None),
     ]
     segments = format_conversations(with_clashes(plain(spark, rows))).orderBy("segment")
-    text = F.col("formatted")
-    first, last = segments.select(read_turns(text), read_loss_text(text, F.col("loss_spans"))).collect()
+    text, spans = F.col("formatted"), F.col("loss_spans")
+    first, last = segments.select(read_turns(text), read_loss_text(text, spans)).collect()
     assert first == ([("", ""), *[("assistant", long)] * 2, ("user", "a"), ("user", "b")], long * 2)
     assert last == ([("user", "last")], "")
     assert conversation_digests(format_conversations(plain(spark, []))).collect() == []

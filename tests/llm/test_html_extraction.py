@@ -28,14 +28,17 @@ LAYOUTS = {
         <main><article><header>{TITLE}</header>{BODY}<footer>{OTHER}</footer></article>
         <section id="comments"><h2>Comments</h2><article>{CHAT}</article><article>{CHAT}</article>
         </section></main><aside><p>{OTHER}</p></aside><footer>{OTHER}</footer>""",
-    "named": f"""<div class="cookie-banner">{OTHER}<button>OK</button></div><div id="header">Site</div>
+    "named": f"""<div class="cookie-banner">{OTHER}<button>OK</button></div>
+        <div id="header">Site</div>
         <div class="mainMenu"><ul>{LINKS}</ul></div><div class="post-content">{TITLE}
         <div class="ad-slot">{OTHER}</div>{BODY}<form><label>Mail</label><input></form></div>
         <div class="comment-list"><div>{CHAT}</div></div><div id="footer">{OTHER}</div>""",
-    "wrapped": f"""<form id="page"><div class="has-sidebar"><div class="sidebar"><ul>{LINKS}</ul></div>
+    "wrapped": f"""<form id="page"><div class="has-sidebar">
+        <div class="sidebar"><ul>{LINKS}</ul></div>
         <div role="main">{TITLE}{BODY}<p hidden>{OTHER}</p></div></div></form>""",
     "opaque": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{OTHER}</div>
-        <div class="x3">{TITLE}{BODY}</div><div class="x4"><ul>{LINKS}</ul></div><div>{OTHER}</div>""",
+        <div class="x3">{TITLE}{BODY}</div>
+        <div class="x4"><ul>{LINKS}</ul></div><div>{OTHER}</div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{TITLE}{BODY}<tr><td>&copy; {OTHER}</table>""",
     "bare": TITLE + BODY,
     "bare between furniture": f"<nav><ul>{LINKS}</ul></nav>{TITLE}{BODY}<footer>{OTHER}</footer>",
@@ -54,7 +57,7 @@ def test_the_corpus_report(spark, data_dir):
         blocks = [re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h1)>", article)]
         text = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         expected.append((page_id, url, text, len(text)))
-    assert sorted(map(tuple, reports.page_main_texts(spark, data_dir).collect())) == sorted(expected)
+    assert sorted(reports.page_main_texts(spark, data_dir).collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
@@ -73,12 +76,15 @@ def test_held_out_accuracy(labeller):
 def test_blocks_of_untidy_markup():
     source = """<!DOCTYPE html><head><title>no</title><style>p{}</style><body>
         <script>var t = "</p><p>no";</script><!-- <p>no</p> --><P title="a > b">one <b>t</b>wo
-        &amp;&nbsp;&#x1F600;<br>three<p>1 < 2 &lt;p&gt;</span></div><ul><li>a<li>b</ul>tail<a href="""
+        &amp;&nbsp;&#x1F600;<br>three<p>1 < 2 &lt;p&gt;</span></div>
+        <ul><li>a<li>b</ul>tail<a href="""
     texts = [block.text for block in parse_page(source).blocks]
     assert texts == ["one two & 😀 three", "1 < 2 <p>", "a", "b", "tail"]
 
 
-PIECES = "<p> </p> <div </div> <li> <td> <a href=x> </body> <script> <!-- <![ > ' \" & &#x d é".split()
+PIECES = """
+    <p> </p> <div </div> <li> <td> <a href=x> </body> <script> <!-- <![ > ' " & &#x d é
+""".split()
 
 
 @settings(deadline=None, database=None)

@@ -29,7 +29,8 @@ def cut_by_hand(texts, least):
                 if min(holders[lines[end - 1]]) == doc:
                     break
                 if sum(map(len, lines[start:end])) >= least:
-                    partners.add(min((len(holders[s]), min(holders[s])) for s in lines[start:end])[1])
+                    _, first = min((len(holders[s]), min(holders[s])) for s in lines[start:end])
+                    partners.add(first)
                     break
         for partner in partners:
             for _, start, length in common_blocks([line for _, line in content[partner]], lines):

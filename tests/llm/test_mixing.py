@@ -56,7 +56,8 @@ def test_draws_spend_each_quota_in_block_permutations(spark, either_plan):
         assert max(draws.values()) - min(draws[doc_id] for doc_id in ids) == 1
 
     orders = defaultdict(list)
-    for _, epoch, block in sorted({(r.position, r.epoch, r.block) for r in rows if r.source is None}):
+    reads = {(row.position, row.epoch, row.block) for row in rows if row.source is None}
+    for _, epoch, block in sorted(reads):
         orders[epoch].append(block)
     assert list(orders) == list(range(len(orders)))
     assert sorted(orders[0]) == sorted(orders[1]) and orders[0] != orders[1]

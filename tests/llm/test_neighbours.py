@@ -39,7 +39,8 @@ def test_the_corpus_report(spark, data_dir):
     table = read_table(spark, data_dir, "embeddings").orderBy("vec_id")
     vectors = np.array([row.embedding for row in table.collect()])
     found = reports.embedding_neighbours(spark, data_dir)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert recall(found.collect(), vectors, range(0, len(vectors), 50)) >= 0.9
 
 

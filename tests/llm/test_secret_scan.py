@@ -43,7 +43,7 @@ def plain_spans(text):
         *((*m.span(), 1, 16) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((*m.span(), 2, 32) for m in re.finditer("[0-9a-f]+", text)),
     ]
-    ordered = sorted((start, kind, end) for start, end, kind, least in spans if end - start >= least)
+    ordered = sorted((start, kind, end) for start, end, kind, size in spans if end - start >= size)
     return [(("assign", "access", "hex")[kind], start, end) for start, kind, end in ordered]
 
 
@@ -68,7 +68,7 @@ def test_the_report_at_the_edges_of_the_rules(spark, tmp_path):
     texts = [
         None,
         f"😀 é TOKEN: {'ab12' * 8} and {'f' * 31}",
-        "token=short password=1234567 passwd=12345678 ſecret=12345678 toKen=12345678",
+        "token=short password=1234567 passwd=12345678 \u017fecret=12345678 toKen=12345678",
         f"ApiKey\"='{KEY}' {KEY[:15]} {KEY[:16]}",
         "token=token =12345678",
         f"see {base64.b64encode(ASSIGNMENT.encode()).decode()}",
@@ -102,7 +102,7 @@ def test_compressed_layers(name):
     [
         ("a?api_key%3Dmade%2Dup%2Dvalu%65&b", "made%2Dup%2Dvalu%65"),
         ("a?api_key%25253Dmade-up-value&b", "made-up-value"),
-        ("pass​word=​made-up​-value​ x", "made-up​-value"),
+        ("pass\u200bword=\u200bmade-up\u200b-value\u200b x", "made-up\u200b-value"),
         ("ｔｏｋｅｎ＝ｍａｄｅ－ｕｐ－１２ x", "ｍａｄｅ－ｕｐ－１２"),
         (r"{\"secret\": \"made-up-value\"}", "made-up-value"),
         ("secret&#61;&quot;made-up-value&quot;", "made-up-value"),
@@ -136,7 +136,8 @@ def test_a_bomb_is_reported_and_not_passed(name):
     assert "unopened" in {kind for kind, *_ in find_secrets(text, decoded_chars=1000)}
 
 
-PIECES = ["token", "=", "%3D", "%", "\\x41", "\\u", "&#", ";", "\n", "\0", "ｔ", "x\x9c", "ab12" * 4, KEY]
+PIECES = ["token", "=", "%3D", "%", "\\x41", "\\u", "&#", ";", "\n", "\0", "ｔ", "x\x9c"]
+PIECES += ["ab12" * 4, KEY]
 
 
 @settings(deadline=None, database=None)
@@ -149,7 +150,7 @@ def test_decoding_only_adds_spans_inside_the_text(text):
 
 def test_odd_rows(spark):
     texts = [None, "", KEY, KEY, f"{prose(1, 400_000)} {KEY}", "ｔｏｋｅｎ＝ｍａｄｅ－ｕｐ－１２"]
-    texts += [compress(f"{KEY} ".encode() * 9).decode("latin-1") for compress in COMPRESSORS.values()]
+    texts += [pack(f"{KEY} ".encode() * 9).decode("latin-1") for pack in COMPRESSORS.values()]
     table = documents(spark, [(None, text) for text in texts]).selectExpr("*", "1 AS secrets")
     rows = scan_secrets(with_clashes(table)).collect()
     assert [row.secrets for row in rows] == [find_secrets(text or "") for text in texts]

@@ -37,7 +37,7 @@ def test_the_corpus_report(spark, data_dir):
         )
         for doc, kept in zip(docs, kept_words([doc.text for doc in docs], 35))
     ]
-    assert sorted(map(tuple, reports.repeated_passages(spark, data_dir).collect())) == sorted(expected)
+    assert sorted(reports.repeated_passages(spark, data_dir).collect()) == sorted(expected)
     assert any(0 < removed < words for _, words, removed, _ in expected)
 
 
