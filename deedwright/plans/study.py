@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwright.functions.sales import band, is_usable
@@ -83,15 +83,11 @@ class _Intake:
     """The usable sales of a source, parsed and stored once, with only the needed columns."""
 
     def __init__(self, spark: SparkSession, source: str, columns: Sequence[str]):
-        counts = Observation()
         stored = [name for name in SALE_COLUMNS if name in (*columns, "price")]
-        self.sales = stash(
-            read_register(spark, source)
-            .observe(counts, F.count("*").alias("read"), F.count_if(is_usable()).alias("usable"))
-            .where(is_usable())
-            .select(*stored)
-        )
-        self.record_count, self.count = counts.get["read"], counts.get["usable"]
+        self.sales = stash(read_register(spark, source).where(is_usable()).select(*stored))
+        # This reads only footers. An Observation would leave the session unable to apply MLlib's
+        # two-class models, which Spark 4.1 then fails to serialise.
+        self.count = self.sales.count()
         self.cuts = once(lambda: quartile_cuts(self.sales, "price"))
         log.info("%d usable sales remain of %s", self.count, source)
 
@@ -108,9 +104,9 @@ class _Intake:
         return Experiment(examples, formula, first)
 
     def publish(self, output: str, tables: Tables) -> Store:
-        """Publish tables together with the ``intake``: the records read, and the sales left."""
-        spark, counts = self.sales.sparkSession, [(self.record_count, self.count)]
-        intake = literal_table(spark, counts, "record_count bigint, sale_count bigint")
+        """Publish tables together with the ``intake``: the number of sales that remained."""
+        spark = self.sales.sparkSession
+        intake = literal_table(spark, [(self.count,)], "sale_count bigint")
         store = Store(spark, output)
         store.publish(tables | {"intake": intake})
         return store

@@ -52,8 +52,7 @@ def test_the_whole_study_runs_from_a_folder_of_csv_files(spark, data_dir, sales,
     store = Store(spark, str(tmp_path / "study"))
     sizes = {name: store.latest(name).count() for name in ("prepared", "sweep", "comparison")}
     assert sizes == {"prepared": len(sales), "sweep": 5, "comparison": 3}
-    records = (lines.line_text.str.strip(" ") != "").sum()
-    assert store.latest("intake").collect() == [(records, len(sales))]
+    assert store.latest("intake").collect() == [(len(sales),)]
     labelled = store.latest("points").toPandas()
     points = labelled[list(POINT_AXES)].to_numpy(dtype=float)
     for k in (2, 3):
