@@ -41,7 +41,8 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def settle(rows: DataFrame) -> Measured:
     """Store and measure the rows, and give back the disk that their shuffles took."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return measure(rows)
+        # A DataFrame takes this setting when it is made, so a new one is needed.
+        return measure(rows.select("*"))
 
 
 def with_outputs(rows: DataFrame, result: Column, outputs: Outputs) -> DataFrame:

@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from math import log
 
 import numpy as np
@@ -99,7 +100,7 @@ def label_near_duplicates(
     copied = measure(versions.where("copies > 1").select("digest", "class_id"))
     originals = lookup(texts, copied, ["digest"], "inner").where("id = class_id")
     distinct = lookup(texts, copied, ["digest"], "anti").unionByName(
-        checkpoint(originals.select(texts.columns).distinct())
+        measure(originals.select(texts.columns).distinct()).rows
     )
 
     classes = _link_texts(distinct, count, size or 0, similarity).unionByName(copied.rows)
@@ -159,13 +160,13 @@ def _link_texts(texts: DataFrame, count: int, size: int, similarity: Similarity)
         )
         .withColumn("node", F.monotonically_increasing_id())
     ).rows
-    vectors = measure(sketches.select("node", "total", "shingles", "weights"))
+    vectors = sketches.select("node", "total", "shingles", "weights")
 
     members = _compare_with_pivots(sketches, vectors)
     is_near = F.col("similarity") >= similarity.threshold - _SLACK
     roots = connected_components(members.where(is_near).selectExpr("node AS a", "pivot AS b"))
     undecided = _undecided_pairs(members, roots, similarity.threshold)
-    further = measure(_verify(undecided, vectors).where(is_near).select("a", "b"))
+    further = settle(_verify(undecided, vectors).where(is_near).select("a", "b"))
     if further.count:
         roots = connected_components(further.rows.union(roots.rows))
 
@@ -214,20 +215,22 @@ def _sketch(
                 "total": weights.sum(),
                 "own": weights[~shared].sum(),
                 "shingles": shingles[shared].tobytes(),
-                "weights": weights[shared].tobytes(),
+                "weights": zlib.compress(weights[shared], 1),
                 "buckets": band_keys(sampler.sample(shingles, weights), similarity.bands),
             }
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _compare_with_pivots(sketches: DataFrame, vectors: Measured) -> DataFrame:
+def _compare_with_pivots(sketches: DataFrame, vectors: DataFrame) -> DataFrame:
     """The members of every bucket of several texts, with their ``similarity`` to its ``pivot``."""
     members = sketches.select("node", "total", "own", F.explode("buckets").alias("bucket"))
     pivot = F.min_by("node", F.struct(F.col("own") / F.col("total"), "total", "node"))
-    buckets = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("size"))
-    members = checkpoint(lookup(members, measure(buckets.where("size > 1")), ["bucket"], "inner"))
-    pairs = members.where("node != pivot").selectExpr("node AS a", "pivot AS b")
-    verified = measure(_verify(pairs, vectors).toDF("node", "pivot", "similarity"))
+    parts = F.ceil(F.count("*") / _MEMBERS_PER_TASK).alias("parts")
+    buckets = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("size"), parts)
+    members = lookup(members, measure(buckets.where("size > 1")), ["bucket"], "inner")
+    members = checkpoint(members.withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
+    pairs = members.where("node != pivot").selectExpr("node AS a", "pivot AS b", "part")
+    verified = settle(_verify(pairs, vectors).withColumnsRenamed({"a": "node", "b": "pivot"}))
     return checkpoint(lookup(members, verified, ["node", "pivot"]).fillna({"similarity": 1.0}))
 
 
@@ -243,10 +246,8 @@ def _undecided_pairs(members: DataFrame, roots: Measured, threshold: float) -> D
         (F.min("root") != F.max("root")).alias("is_mixed"),
     )
     mixed = checkpoint(lookup(rooted, measure(buckets.where("is_mixed")), ["bucket"], "inner"))
-    parts = F.ceil(F.col("size") / _MEMBERS_PER_TASK)
-    everyone = mixed.withColumn("part", F.pmod(F.xxhash64("node"), parts)).alias("a")
-    strangers = mixed.where("root != home")
-    strangers = strangers.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("b")
+    every_part = F.expr("explode(sequence(0, parts - 1))")
+    strangers = mixed.where("root != home").withColumn("part", every_part)
     common = "least(a.total - a.own, b.total - b.own)"
     could_link = F.expr(f"""
         a.bucket = b.bucket AND a.part = b.part AND a.node != a.pivot
@@ -254,27 +255,41 @@ def _undecided_pairs(members: DataFrame, roots: Measured, threshold: float) -> D
         AND abs(a.similarity - b.similarity) <= {1 - threshold + _SLACK}D
         AND {common} >= {threshold - _SLACK}D * (a.total + b.total - {common})
     """)
-    return everyone.join(strangers.hint("merge"), could_link).selectExpr(
-        "greatest(a.node, b.node) AS a", "least(a.node, b.node) AS b"
-    )
+    pairs = mixed.alias("a").join(strangers.alias("b").hint("merge"), could_link)
+    return pairs.selectExpr("a.node AS a", "b.node AS b", "a.part")
+
+
+def _verify(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each distinct pair of nodes ``a`` and ``b`` with its exact weighted Jaccard ``similarity``.
 
+    Only vectors that are asked for travel, and that of ``b`` once for each ``part`` of its partners.
+    """
+    wanted = (
+        pairs.groupBy("a", "b")
+        .agg(F.max("part").alias("part"))
+        .selectExpr("b", "part", "explode(array(a, b)) AS node")
+        .distinct()
+    )
+    return (
+        lookup(vectors, measure(wanted), ["node"], "inner")
+        .repartition("b", "part")
+        .sortWithinPartitions("b", "part", F.col("node") != F.col("b"))
+        .select("b", "node", "total", "shingles", "weights")
+        .mapInArrow(_compare_with_first, "a long, b long, similarity double")
+    )
 
-def _verify(pairs: DataFrame, vectors: Measured) -> DataFrame:
-    """Each distinct pair of nodes ``a`` and ``b`` with its exact weighted Jaccard ``similarity``."""
 
-    @F.arrow_udf("double")
-    def common(*columns: pa.Array) -> pa.Array:
-        types = (np.uint64, np.float64) * 2
-        rows = each_row([pa.record_batch(list(columns), list("abcd"))], step=16)
-        return pa.array([common_weight(*map(np.frombuffer, row, types)) for row in rows], "double")
+def _compare_with_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared() -> Iterator[dict]:
+        for b, node, total, shingles, weights in each_row(batches, step=16):
+            vector = np.frombuffer(shingles, np.uint64), np.frombuffer(zlib.decompress(weights))
+            if node == b:
+                first, first_total = vector, total
+            else:
+                common = common_weight(*vector, *first)
+                yield {"a": node, "b": b, "similarity": common / (total + first_total - common)}
 
-    joined = checkpoint(pairs.distinct())
-    for side in "ab":
-        named = vectors.rows.toDF(side, f"{side}_total", f"{side}_shingles", f"{side}_weights")
-        joined = lookup(joined, Measured(named, vectors.count, vectors.size), [side], "inner")
-    return joined.withColumn(
-        "common", common("a_shingles", "a_weights", "b_shingles", "b_weights")
-    ).selectExpr("a", "b", "common / (a_total + b_total - common) AS similarity")
+    yield from map(pa.RecordBatch.from_pylist, batched(compared(), 1024))
 
 
 def _with_root(nodes: DataFrame, roots: Measured) -> DataFrame:
