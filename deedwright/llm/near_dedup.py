@@ -20,8 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from deedwright.llm.batches import bounds_of, each_row, pack, ranges, run_sums, text_chunks
+from deedwright.llm.batches import bounds_of, each_row, ranges, run_sums, text_chunks
 from deedwright.llm.components import connected_components
 from deedwright.llm.documents import (
     KEY,
@@ -32,7 +33,7 @@ from deedwright.llm.documents import (
     text_of,
     with_findings,
 )
-from deedwright.llm.weighted_minhash import WeightedSampler, band_keys, common_weight
+from deedwright.llm.weighted_minhash import WeightedSampler, band_keys, common_weights
 from deedwright.llm.window_counts import CountedChunk, Windows, count_windows
 from deedwright.llm.words import split_words
 from deedwright.operators.lookup import lookup
@@ -41,6 +42,16 @@ from deedwright.runtime import Measured, checkpoint, measure
 # Keeps rounding from deciding a similarity that is exactly at the threshold.
 _SLACK = 1e-9
 _MEMBERS_PER_TASK = 512
+_EXTRA_CODES = 1024
+_COMPARISONS = pa.schema(
+    {
+        "a": pa.int64(),
+        "b": pa.int64(),
+        "similarity": pa.float64(),
+        "common": pa.float64(),
+        "extras": pa.list_(pa.int16()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -223,7 +234,9 @@ def _sketch(
 
 def _compare_with_pivots(sketches: DataFrame, vectors: DataFrame) -> DataFrame:
     """The members of every bucket of several texts, with their ``similarity`` to its ``pivot``."""
-    members = sketches.select("node", "total", "own", F.explode("buckets").alias("bucket"))
+    members = sketches.select("*", F.posexplode("buckets").alias("band", "bucket")).selectExpr(
+        "node", "total", "own", "bucket", "slice(buckets, 1, band) AS earlier"
+    )
     pivot = F.min_by("node", F.struct(F.col("own") / F.col("total"), "total", "node"))
     parts = F.ceil(F.count("*") / _MEMBERS_PER_TASK).alias("parts")
     buckets = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("size"), parts)
@@ -231,29 +244,36 @@ def _compare_with_pivots(sketches: DataFrame, vectors: DataFrame) -> DataFrame:
     members = checkpoint(members.withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
     pairs = members.where("node != pivot").selectExpr("node AS a", "pivot AS b", "part")
     verified = settle(_verify(pairs, vectors).withColumnsRenamed({"a": "node", "b": "pivot"}))
-    return checkpoint(lookup(members, verified, ["node", "pivot"]).fillna({"similarity": 1.0}))
+    return checkpoint(lookup(members, verified, ["node", "pivot"]))
 
 
 def _undecided_pairs(members: DataFrame, roots: Measured, threshold: float) -> DataFrame:
     """The pairs that share a bucket, are in different classes, and could be near duplicates.
 
-    Two bounds rule pairs out. Weighted Jaccard distance is a metric, so near duplicates are about
-    equally far from the pivot. And they have no more in common than either has in shared shingles.
+    A pair is taken from the first bucket that it shares, if no exact bound rules it out. Weighted
+    Jaccard distance is a metric, so near duplicates are about equally far from the pivot. They have
+    no more in common than either has in shared shingles. And unless they depart from the pivot by
+    the same shingle, they have no more in common than either has with the pivot.
     """
     rooted = _with_root(members, roots)
     buckets = rooted.groupBy("bucket").agg(
         F.max(F.when(F.col("node") == F.col("pivot"), F.col("root"))).alias("home"),
         (F.min("root") != F.max("root")).alias("is_mixed"),
     )
-    mixed = checkpoint(lookup(rooted, measure(buckets.where("is_mixed")), ["bucket"], "inner"))
+    mixed = lookup(rooted, measure(buckets.where("is_mixed")), ["bucket"], "inner")
+    mixed = checkpoint(mixed.where("node != pivot"))
     every_part = F.expr("explode(sequence(0, parts - 1))")
     strangers = mixed.where("root != home").withColumn("part", every_part)
-    common = "least(a.total - a.own, b.total - b.own)"
+
+    def could_suffice(common: str) -> str:
+        return f"{common} >= {threshold - _SLACK}D * (a.total + b.total - {common})"
+
     could_link = F.expr(f"""
-        a.bucket = b.bucket AND a.part = b.part AND a.node != a.pivot
-        AND (a.root = a.home OR a.root < b.root)
+        a.bucket = b.bucket AND a.part = b.part AND (a.root = a.home OR a.root < b.root)
         AND abs(a.similarity - b.similarity) <= {1 - threshold + _SLACK}D
-        AND {common} >= {threshold - _SLACK}D * (a.total + b.total - {common})
+        AND {could_suffice("least(a.total - a.own, b.total - b.own)")}
+        AND ({could_suffice("least(a.common, b.common)")} OR arrays_overlap(a.extras, b.extras))
+        AND NOT arrays_overlap(a.earlier, b.earlier)
     """)
     pairs = mixed.alias("a").join(strangers.alias("b").hint("merge"), could_link)
     return pairs.selectExpr("a.node AS a", "b.node AS b", "a.part")
@@ -262,7 +282,9 @@ def _undecided_pairs(members: DataFrame, roots: Measured, threshold: float) -> D
 def _verify(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each distinct pair of nodes ``a`` and ``b`` with its exact weighted Jaccard ``similarity``.
 
-    Only vectors that are asked for travel, and that of ``b`` once for each ``part`` of its partners.
+    ``common`` is the weight that the two share, and ``extras`` are short codes of the shingles that
+    ``a`` shares with other texts but not with ``b``. Only the vectors that are asked for travel,
+    and that of ``b`` once for each ``part`` of its partners.
     """
     wanted = (
         pairs.groupBy("a", "b")
@@ -275,7 +297,7 @@ def _verify(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         .repartition("b", "part")
         .sortWithinPartitions("b", "part", F.col("node") != F.col("b"))
         .select("b", "node", "total", "shingles", "weights")
-        .mapInArrow(_compare_with_first, "a long, b long, similarity double")
+        .mapInArrow(_compare_with_first, from_arrow_schema(_COMPARISONS))
     )
 
 
@@ -285,11 +307,19 @@ def _compare_with_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
             vector = np.frombuffer(shingles, np.uint64), np.frombuffer(zlib.decompress(weights))
             if node == b:
                 first, first_total = vector, total
-            else:
-                common = common_weight(*vector, *first)
-                yield {"a": node, "b": b, "similarity": common / (total + first_total - common)}
+                continue
+            overlap = common_weights(*vector, *first)
+            common = overlap.sum()
+            yield {
+                "a": node,
+                "b": b,
+                "similarity": common / (total + first_total - common),
+                "common": common,
+                "extras": np.unique(vector[0][vector[1] > overlap] % _EXTRA_CODES).astype(np.int16),
+            }
 
-    yield from map(pa.RecordBatch.from_pylist, batched(compared(), 1024))
+    for rows in batched(compared(), 1024):
+        yield pa.RecordBatch.from_pylist(rows, _COMPARISONS)
 
 
 def _with_root(nodes: DataFrame, roots: Measured) -> DataFrame:

@@ -42,9 +42,9 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
     return placed.reshape(bands, -1).sum(axis=1).view(np.int64)
 
 
-def common_weight(
+def common_weights(
     elements: np.ndarray, weights: np.ndarray, others: np.ndarray, other_weights: np.ndarray
-) -> float:
-    """The sum of the smaller weights of the elements that two sorted, non-empty sets both have."""
+) -> np.ndarray:
+    """How much of each element's weight another set, sorted and not empty, has too."""
     places = np.minimum(np.searchsorted(others, elements), len(others) - 1)
-    return float(np.minimum(weights, other_weights[places]) @ (others[places] == elements))
+    return np.minimum(weights, other_weights[places]) * (others[places] == elements)
