@@ -194,12 +194,12 @@ def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iteration_sweep_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The iteration sweep with the categories encoded before the split."""
-    return run_sweep(spark, _register(data_dir), work_folder(spark, "sweep"), "encoded")
+    return run_sweep(spark, _register(data_dir), work_folder(spark, "sweep"), encoding="encoded")
 
 
 def iteration_sweep_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The iteration sweep with the categories learned from the training sales only."""
-    return run_sweep(spark, _register(data_dir), work_folder(spark, "sweep"), "raw")
+    return run_sweep(spark, _register(data_dir), work_folder(spark, "sweep"), encoding="raw")
 
 
 def model_comparison_four_fold(spark: SparkSession, data_dir: str) -> DataFrame:
