@@ -28,6 +28,9 @@ from deedwright.schema import SEED
 
 _OUTPUTS = {"predictionCol": "_class", "probabilityCol": "_shares", "rawPredictionCol": "_scores"}
 _LEAF = "_leaf"
+# An indicator has two values. Given room for six, MLlib orders them and does not try their subsets,
+# which finds the same split three to four times faster.
+_INDICATOR_VALUES = 6
 
 
 @dataclass(frozen=True)
@@ -137,10 +140,7 @@ class TrainingSet:
         """Fit one model. Only trees and forests draw on the seed."""
         settings = dict(learner.settings)
         if learner.estimator in (DecisionTreeClassifier, RandomForestClassifier):
-            examples, settings["seed"] = self.single_rows(), seed
-            if self.row_count == 1:
-                # MLlib wants as many rows as an indicator has values.
-                examples = examples.withColumn("weight", F.expr("explode(array(0.5D, 0.5D))"))
+            examples, settings["seed"] = self._tree_rows(), seed
         else:
             examples = self.encoded()
         # Declaring the classes spares MLlib a pass to count them; its trees insist on two.
@@ -150,3 +150,22 @@ class TrainingSet:
         data = examples.select(class_id.alias("_label", metadata=classes), FEATURES, "weight")
         estimator = learner.estimator(labelCol="_label", weightCol="weight", **_OUTPUTS, **settings)
         return Classifier(self.encoder.pipeline, estimator.fit(data), self.labels)
+
+    def _tree_rows(self) -> DataFrame:
+        """Single rows whose indicators are declared as categories, so that each can be split on.
+
+        Taken for a number, an indicator would get its threshold from a sample that may miss it.
+        """
+        rows = self.single_rows()
+        # MLlib wants at least as many rows as a category has values.
+        if self.row_count == 1:
+            rows = rows.withColumn("weight", F.expr("explode(array(0.5D, 0.5D))"))
+        values = min(_INDICATOR_VALUES, max(self.row_count, 2))
+        slots, numeric = range(len(self.encoder.terms)), len(self.encoder.formula.numeric)
+        attributes = {
+            "numeric": [{"idx": slot} for slot in slots[:numeric]],
+            "nominal": [{"idx": slot, "num_vals": values} for slot in slots[numeric:]],
+        }
+        described = {kind: listed for kind, listed in attributes.items() if listed}
+        metadata = {"ml_attr": {"num_attrs": len(slots), "attrs": described}}
+        return rows.withMetadata(FEATURES, metadata)
