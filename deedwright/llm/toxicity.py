@@ -203,7 +203,7 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _choose_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords most surely tied to toxic texts, by the G-test, and a first salience for each."""
+    """The subwords most surely tied to toxic texts, by the G-test, each with a first salience."""
     holders = checkpoint(
         examples.mapInArrow(_count_holders, "subword long, clean long, toxic long")
         .groupBy("subword")
@@ -236,7 +236,7 @@ def _fit(
     """Train embeddings and softmax together, on a cross-entropy in which both classes weigh alike.
 
     Each embedding is a direction times a learned gain. Penalising both drives the embeddings of
-    chance companions of toxic words to zero, which matters when toxic words are a fiftieth of a text.
+    chance companions of toxic words to zero, which matters when few words of a text are toxic.
     """
     random = np.random.default_rng(training.seed)
     directions = random.normal(0, 0.01, (len(subwords), training.dimensions))

@@ -19,7 +19,7 @@ class WeightedSampler:
         self.phases = random.random(shape, np.float32)
 
     def sample(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each sample, a hash of the winning element and of the level that its weight reached."""
+        """For each sample, a hash of the winning element and the level that its weight reached."""
         columns = np.arange(self.steps.shape[1])
         lowest, winners = np.full(len(columns), np.inf), np.zeros(len(columns), np.uint64)
         log_weights = np.log(weights).astype(np.float32)[:, None]

@@ -30,6 +30,8 @@ from deedwright.llm.words import BASE, OTHER_BASE, rabin_karp
 _CHUNK_BYTES = 4 * 2**20
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _MIN_TEXT_BYTES_PER_BUCKET = 2**20
+# Beyond this many buckets, a task takes several, one after the other.
+_MAX_TASKS = 100_000
 
 _ANSWER_COLUMNS = "chunk long, places binary, counts binary, layout binary"
 _DEALT_COLUMNS = f"{_ANSWER_COLUMNS}, bucket int, fingerprints binary"
@@ -86,8 +88,9 @@ def count_windows(
     return (
         texts.sortWithinPartitions(*KEY)
         .mapInArrow(deal, _DEALT_COLUMNS)
-        .repartitionById(buckets, F.col("bucket"))
-        .mapInArrow(_answer_bucket, _ANSWER_COLUMNS)
+        .repartitionById(min(buckets, _MAX_TASKS), F.col("bucket"))
+        .groupBy("bucket")
+        .applyInArrow(_answer_bucket, _ANSWER_COLUMNS)
         .groupBy("chunk")
         .applyInArrow(lambda answers: summarise(_gather_chunk(answers)), schema)
     )
@@ -137,11 +140,8 @@ def _deal_chunk(
     )
 
 
-def _answer_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer_bucket(rows: pa.Table) -> pa.Table:
     """Narrow each row to the windows that other chunks have too, now with their total counts."""
-    if not (batches := list(batches)):
-        return
-    rows = pa.Table.from_batches(batches)
     fingerprints, bounds = unpack(rows["fingerprints"], np.uint64)
     order = np.argsort(fingerprints)
     runs = equal_runs(fingerprints[order])
@@ -164,7 +164,7 @@ def _answer_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         }
     )
     has_layout = rows["layout"].is_valid().to_numpy()
-    yield from answers.filter(has_layout | (np.diff(kept) > 0)).to_batches()
+    return answers.filter(has_layout | (np.diff(kept) > 0))
 
 
 def _gather_chunk(answers: pa.Table) -> CountedChunk:

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 
 from deedwright.llm import reports, window_counts
-from deedwright.llm.substring_dedup import remove_repeated_passages
+from deedwright.llm.documents import keyed_texts
+from deedwright.llm.substring_dedup import remove_repeated_passages, repeated_intervals
 from deedwright.llm.tables import read_table
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes
 
@@ -43,7 +44,8 @@ def test_the_corpus_report(spark, data_dir):
 
 def test_dense_repeats_over_many_chunks_and_buckets(spark, either_plan, monkeypatch):
     monkeypatch.setattr(window_counts, "_CHUNK_BYTES", 900)
-    monkeypatch.setattr(window_counts, "_TEXT_BYTES_PER_BUCKET", 2000)
+    monkeypatch.setattr(window_counts, "_TEXT_BYTES_PER_BUCKET", 1000)
+    monkeypatch.setattr(window_counts, "_MAX_TASKS", 3)
     chance = random.Random(1)
     texts = [
         "".join(chance.choice("abcé") + chance.choice([" ", "\n", " \t"]) for _ in range(size))
@@ -56,6 +58,13 @@ def test_dense_repeats_over_many_chunks_and_buckets(spark, either_plan, monkeypa
         assert all(a.end < b.start for a, b in zip(row.removed, row.removed[1:]))
 
 
+def test_windows_are_shuffled_once_and_their_answers_once(spark, monkeypatch):
+    monkeypatch.setattr(window_counts, "_TEXT_BYTES_PER_BUCKET", 1)
+    texts = keyed_texts(documents(spark, [(1, "a b"), (2, "c")]), "doc_id", "text")
+    plan = repeated_intervals(texts, 2)._jdf.queryExecution().executedPlan().toString()
+    assert plan[plan.index("FlatMapGroupsInArrow") :].count("Exchange") == 2
+
+
 def test_intervals_and_white_space(spark):
     texts = ["keep\tthis a b c\nd e f  and\nthat", "a b c x d e f", "A b c"]
     rows = sorted(remove_repeated_passages(documents(spark, enumerate(texts)), width=3).collect())
