@@ -41,7 +41,8 @@ from deedwright.runtime import Measured, checkpoint, measure
 
 # Keeps rounding from deciding a similarity that is exactly at the threshold.
 _SLACK = 1e-9
-_MEMBERS_PER_TASK = 512
+# A crowded bucket is verified in parts, and searched for further pairs in tiles of parts.
+_MEMBERS_PER_PART, _PARTS_PER_TILE = 32, 16
 _EXTRA_CODES = 1024
 _COMPARISONS = pa.schema(
     {
@@ -238,7 +239,7 @@ def _compare_with_pivots(sketches: DataFrame, vectors: DataFrame) -> DataFrame:
         "node", "total", "own", "bucket", "slice(buckets, 1, band) AS earlier"
     )
     pivot = F.min_by("node", F.struct(F.col("own") / F.col("total"), "total", "node"))
-    parts = F.ceil(F.count("*") / _MEMBERS_PER_TASK).alias("parts")
+    parts = F.ceil(F.count("*") / _MEMBERS_PER_PART).alias("parts")
     buckets = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("size"), parts)
     members = lookup(members, measure(buckets.where("size > 1")), ["bucket"], "inner")
     members = checkpoint(members.withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
@@ -262,20 +263,21 @@ def _undecided_pairs(members: DataFrame, roots: Measured, threshold: float) -> D
     )
     mixed = lookup(rooted, measure(buckets.where("is_mixed")), ["bucket"], "inner")
     mixed = checkpoint(mixed.where("node != pivot"))
-    every_part = F.expr("explode(sequence(0, parts - 1))")
-    strangers = mixed.where("root != home").withColumn("part", every_part)
+    everyone = mixed.selectExpr("*", f"part div {_PARTS_PER_TILE} AS tile")
+    every_tile = f"explode(sequence(0, (parts - 1) div {_PARTS_PER_TILE})) AS tile"
+    strangers = mixed.where("root != home").selectExpr("*", every_tile)
 
     def could_suffice(common: str) -> str:
         return f"{common} >= {threshold - _SLACK}D * (a.total + b.total - {common})"
 
     could_link = F.expr(f"""
-        a.bucket = b.bucket AND a.part = b.part AND (a.root = a.home OR a.root < b.root)
+        a.bucket = b.bucket AND a.tile = b.tile AND (a.root = a.home OR a.root < b.root)
         AND abs(a.similarity - b.similarity) <= {1 - threshold + _SLACK}D
         AND {could_suffice("least(a.total - a.own, b.total - b.own)")}
         AND ({could_suffice("least(a.common, b.common)")} OR arrays_overlap(a.extras, b.extras))
         AND NOT arrays_overlap(a.earlier, b.earlier)
     """)
-    pairs = mixed.alias("a").join(strangers.alias("b").hint("merge"), could_link)
+    pairs = everyone.alias("a").join(strangers.alias("b").hint("merge"), could_link)
     return pairs.selectExpr("a.node AS a", "b.node AS b", "a.part")
 
 
