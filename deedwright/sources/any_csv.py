@@ -30,9 +30,12 @@ def read_records(
     header = spark.read.options(**options).csv(first)
 
     rows = with_origin(spark.read.options(**options).schema(header.schema).csv(source))
-    if needed is not None:
-        rows = leading_part(rows, source, needed, lambda one, _: one.limit(needed + 1), F.lit(True))
-    numbered = in_file_order(rows, "place")
+    if needed is None:
+        numbered = in_file_order(rows)
+    else:
+        numbered = leading_part(
+            rows, source, needed, lambda one_file, _: one_file.limit(needed + 1), F.lit(True)
+        )
     # Every place is unique, so no key of this join is hot.
     headers = numbered.groupBy("file_path").agg(F.min("place").alias("place"))
     values = [F.nullif(name, F.lit(MISSING)).alias(name) for name in header.columns]

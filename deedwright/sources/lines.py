@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from deedwright.functions.parsing import is_blank
 from deedwright.operators.lookup import lookup
 from deedwright.operators.ordering import with_spans
-from deedwright.runtime import measure, stash
+from deedwright.runtime import measure, session_settings, stash
 from deedwright.schema import LINE_SCHEMA
 
 FILE = ["file_path", "file_name"]
 _SPLIT = ["file_path", "split_start"]
 _USUAL_RECORD_BYTES = 256
+# Spark's default. If opening a file is set to cost nothing, it cannot plan a scan of a few bytes.
+_SPLITTABLE_WHEN_TINY = {"spark.sql.files.openCostInBytes": "4m"}
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -48,9 +50,11 @@ def read_numbered_lines(spark: SparkSession, source: str, needed: int | None = N
     if _is_archive(source):
         return _archive(spark, source)
     text = _text(spark, source)
-    if needed is not None:
-        text = leading_part(text, source, needed, _first_splits, ~is_blank("line_text"))
-    return in_file_order(text, "line_id").select("line_id", "file_name", "line_text")
+    if needed is None:
+        numbered = in_file_order(text)
+    else:
+        numbered = leading_part(text, source, needed, _first_splits, ~is_blank("line_text"))
+    return numbered.selectExpr("place AS line_id", "file_name", "line_text")
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
@@ -59,8 +63,8 @@ def with_origin(scan: DataFrame) -> DataFrame:
     return scan.selectExpr("*", *(f"_metadata.{field}" for field in origin))
 
 
-def in_file_order(rows: DataFrame, number: str) -> DataFrame:
-    """Number rows that come straight from ``with_origin``, from 1, through the files by name."""
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Give rows straight from ``with_origin`` their ``place`` from 1, file by file."""
     # Positions depend on how a scan happened to be split, so they are written down once.
     placed = stash(rows.withColumn("position", F.monotonically_increasing_id()))
     splits = placed.groupBy(*_SPLIT).agg(F.expr("count(*) AS size"), F.expr("min(position) AS top"))
@@ -68,7 +72,7 @@ def in_file_order(rows: DataFrame, number: str) -> DataFrame:
         *_SPLIT, "span_start + 1 - top AS shift"
     )
     shifted = lookup(placed, measure(shifts), _SPLIT)
-    return shifted.selectExpr(f"position + shift AS {number}", *rows.columns)
+    return shifted.selectExpr("position + shift AS place", *rows.columns)
 
 
 def leading_part(
@@ -78,18 +82,19 @@ def leading_part(
     start_of: Callable[[DataFrame, float], DataFrame],
     is_record: Column,
 ) -> DataFrame:
-    """Enough of a source's first rows to hold ``needed`` records after a header in each file.
+    """``in_file_order`` for enough rows to hold ``needed`` records after a header in each file.
 
     Growing prefixes of the files are tried, so the cost follows ``needed`` and not the source.
     ``start_of`` narrows the rows of one file to at least a given share of its bytes.
     """
-    path = F.col("file_path")
-    for last, share in _growing_prefixes(rows.sparkSession, source, needed * _USUAL_RECORD_BYTES):
-        prefix = rows.where(path < last).unionByName(start_of(rows.where(path == last), share))
-        records, headers = prefix.where(is_record).agg(F.count("*"), F.count_distinct(path)).first()
-        if records - headers >= needed:
-            return prefix
-    return rows
+    spark, path = rows.sparkSession, F.col("file_path")
+    with session_settings(spark, _SPLITTABLE_WHEN_TINY):
+        for last, share in _growing_prefixes(spark, source, needed * _USUAL_RECORD_BYTES):
+            prefix = rows.where(path < last).unionByName(start_of(rows.where(path == last), share))
+            beyond_headers = F.count("*") - F.count_distinct(path)
+            if prefix.where(is_record).agg(beyond_headers).first()[0] >= needed:
+                return in_file_order(prefix)
+    return in_file_order(rows)
 
 
 def ordered_writer(rows: DataFrame, order: str) -> DataFrameWriter:
