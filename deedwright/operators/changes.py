@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from deedwright.functions.sales import is_usable
 from deedwright.operators.lookup import lookup
-from deedwright.operators.ordering import with_previous
-from deedwright.runtime import Measured, measure, union_all
+from deedwright.operators.ordering import record_highs, with_previous
+from deedwright.runtime import Measured, checkpoint, measure, union_all
 from deedwright.schema import SALE_COLUMNS
 
 ID = ["transaction_id"]
@@ -85,13 +85,13 @@ def price_movements(register: DataFrame, changes: DataFrame, releases: Measured)
     valid = changes.where(is_valid_change()).select(*ID, "change_id", "published_at", price)
     per_release = lookup(latest_changes(valid, [*ID, "published_at"]), releases, ["published_at"])
     # A sale now has at most one row per release. One published after a higher change never counts.
-    by_release = "OVER (PARTITION BY transaction_id ORDER BY step)"
-    in_force = (
-        per_release.selectExpr("*", f"max(change_id) {by_release} AS deciding")
-        .where("change_id = deciding")
-        .selectExpr(*ID, "step", "price", f"lag(price) {by_release} AS replaced_price")
+    deciding = record_highs(per_release.drop("published_at"), "change_id", ID, "step")
+    states = deciding.selectExpr(*ID, "step", "struct(price) AS state")
+    in_force = checkpoint(
+        with_previous(states, "state", ID, "step", "replaced").selectExpr(
+            *ID, "step", "state.price AS price", "replaced.price AS replaced_price"
+        )
     )
-    in_force = measure(in_force).rows
     first_touch = in_force.groupBy(*ID).agg(F.expr("min(step) AS step"))
     held = lookup(register.where(is_usable()).select(*ID, "price"), measure(first_touch), ID)
     columns = "AS (step, price, weight)"

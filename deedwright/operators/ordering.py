@@ -1,4 +1,4 @@
-"""Running totals, row numbers and lags over groups too large for a window.
+"""Running totals and highs, row numbers and lags over groups too large for a window.
 
 A plain window sends each group to one task. Here the sorted rows are cut into ranges, each range
 is summarised in one row per group, and a window over those summaries tells every range what came
@@ -88,6 +88,26 @@ def with_previous(
     )
 
 
+def record_highs(rows: DataFrame, column: str, keys: Sequence[str], order: str) -> DataFrame:
+    """The rows in which a never-null column is as high as in all earlier rows of their group."""
+    table = measure(rows)
+    if table.fits_one_task(_ROWS_PER_RANGE):
+        located, highest = table.rows, f"max({column}) {_over(keys, [order])}"
+    else:
+        ranged = into_ranges(table, [*keys, order])
+        before = _over(keys, [RANGE], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        carried = (
+            ranged.groupBy(*keys, RANGE)
+            .agg(F.max(column).alias("_top"))
+            .selectExpr(*keys, RANGE, f"max(_top) {before} AS _carried")
+            .where("_carried IS NOT NULL")
+        )
+        located = _join_summaries(ranged, carried, keys, "left")
+        highest = f"greatest(max({column}) {_over([*keys, RANGE], [order])}, _carried)"
+    marked = located.selectExpr(*rows.columns, f"{highest} AS _highest")
+    return marked.where(f"{column} = _highest").drop("_highest")
+
+
 def into_ranges(table: Measured, order: Sequence[str], fan_out: int = 1) -> DataFrame:
     """Number consecutive stretches of the sort order in the ``RANGE`` column.
 

@@ -103,15 +103,17 @@ def unusable_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module", params=SITUATIONS)
 def situation(request, spark):
-    """A data folder and every report's outcome on it. Small jobs mostly wait, so they overlap."""
+    """A data folder and the selected reports' outcomes. Small jobs mostly wait, so they overlap."""
     fixture, settings = SITUATIONS[request.param]
     tables = request.getfixturevalue(fixture)
+    tests = [test for test in request.session.items if "situation" in test.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["report"] for test in tests)
 
     def run(report):
         return report(spark, tables).toArrow()
 
     with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
-        return tables, {report: pool.submit(run, report) for report in DEFINITIONS}
+        return tables, {report: pool.submit(run, report) for report in selected}
 
 
 @pytest.mark.parametrize("report", DEFINITIONS, ids=lambda report: report.__name__)

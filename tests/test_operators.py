@@ -13,7 +13,7 @@ from deedwright.functions.sales import band, bin_start, type_code
 from deedwright.operators.features import Encoder, Formula, merge_examples
 from deedwright.operators.lookup import lookup
 from deedwright.operators.metrics import confusion_counts, fold_accuracies, weighted_metrics
-from deedwright.operators.ordering import first_rows, with_previous, with_spans
+from deedwright.operators.ordering import first_rows, record_highs, with_previous, with_spans
 from deedwright.operators.quantiles import (
     covering_values,
     exact_quantiles,
@@ -61,6 +61,18 @@ def test_previous_values_cross_range_borders(spark, skewed, either_plan):
     assert_same_rows(lagged.collect(), expected)
 
 
+def test_record_highs_cross_range_borders(spark, skewed, either_plan):
+    rng = random.Random(3)
+    rising = [(*row[:2], at + rng.randint(0, 150)) for at, row in enumerate(skewed)]
+    highest, expected = {}, []
+    for key, position, weight in rising:
+        highest[key] = max(highest.get(key, weight), weight)
+        if weight == highest[key]:
+            expected.append((key, position, weight))
+    records = record_highs(shuffled_table(spark, rising), "weight", ["key"], "position")
+    assert_same_rows(records.collect(), expected)
+
+
 @pytest.mark.parametrize("count", [0, 1, 137, 401, 1000])
 def test_first_rows_are_the_lowest_and_never_padded(spark, skewed, either_plan, count):
     head = first_rows(shuffled_table(spark, skewed), "position", count)
