@@ -3,6 +3,9 @@
 Texts and items are read both literally and as templates, and their windows are joined by hash. A
 Bloom filter of bounded size stands before the join, so that only the windows that may match become
 rows. The windows that a document shares with an item are then aligned, and their slots checked.
+
+Many items may share an instruction or a template. One of them stands for all that have the same
+shared part, so a document with that part is not paired with each of them.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +31,14 @@ _MAX_FILTER_CELLS = 2**21
 # Where in a window's hash the four bits that it sets in its cell of the filter are read.
 _FILTER_SHIFTS = (32, 38, 44, 50)
 
+_ITEM = ["item_id", "item_tag"]
+_WINDOW = ["is_template", "hash"]
 _SLOT = np.dtype([("place", "<u4"), ("kind", "u1"), ("value", "<u8")])
 _WINDOW_COLUMNS = (
     "id long, tag long, is_template boolean, hash long, "
     "token long, start long, end long, words long, slots binary"
 )
+_PROFILE_COLUMNS = "item_id long, item_tag long, is_template boolean, profile binary"
 _MATCH_COLUMNS = (
     "id long, tag long, item_id long, matched_words long, item_words long, "
     "consistency double, changed_slots long"
@@ -46,6 +53,9 @@ class Matching:
     ``min_share`` of them if that is fewer, and one substitution must explain ``min_consistency`` of
     their slots. Up to ``max_drift`` tokens may be added or lost between two windows. An item
     shorter than a window must match whole; one under ``min_item_tokens`` says too little to match.
+
+    A window of more than ``max_sharers`` items is stock text. Of items with the same stock text,
+    the lowest id is reported for a document that has nothing else of them.
     """
 
     window: int = 8
@@ -54,13 +64,17 @@ class Matching:
     min_consistency: float = 0.85
     max_drift: int = 3
     min_item_tokens: int = 5
+    max_sharers: int = 16
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_item_tokens <= self.window:
             raise ValueError("The shortest item must have between one token and a window")
 
+    def needed_words(self, item_words: int) -> int:
+        return min(self.min_words, ceil(self.min_share * item_words))
+
     def accepts(self, alignment: dict) -> bool:
-        needed = min(self.min_words, ceil(self.min_share * alignment["item_words"]))
+        needed = self.needed_words(alignment["item_words"])
         is_consistent = alignment["consistency"] >= self.min_consistency
         return is_consistent and alignment["matched_words"] >= needed
 
@@ -118,7 +132,7 @@ def flag_contamination(
         .distinct()
     )
     matches = (
-        lookup(suspects, index, ["is_template", "hash"], "inner")
+        _shared_windows(suspects, index, matching)
         .withColumn("shift", F.col("token") - F.col("item_token"))
         .select(*_Hit._fields)
         .repartition(*KEY, "item_id")
@@ -135,6 +149,62 @@ def flag_contamination(
     )
 
 
+def _shared_windows(suspects: DataFrame, index: Measured, matching: Matching) -> DataFrame:
+    """Join the documents' windows to the items'.
+
+    An item for which another one stands gets its stock windows only from the documents that have
+    one of its other windows.
+    """
+    sharers = index.rows.groupBy(*_WINDOW).agg(F.count_distinct("item_tag").alias("sharers"))
+    stock = measure(sharers.where(F.col("sharers") > matching.max_sharers).select(*_WINDOW))
+    if not stock.count:
+        return lookup(suspects, index, _WINDOW, "inner")
+
+    stock_windows = checkpoint(lookup(index.rows, stock, _WINDOW, "semi"))
+    leaders = measure(
+        stock_windows.repartition(*_ITEM)
+        .sortWithinPartitions(*_ITEM, "is_template", "item_token")
+        .select(*_ITEM, "words", "is_template", "hash", "item_token", "start", "end", "old_slots")
+        .mapInArrow(partial(_profiles, matching=matching), _PROFILE_COLUMNS)
+        .groupBy("is_template", "profile")
+        .agg(F.min(F.struct(*_ITEM)).alias("leader"))
+        .select("leader.*")
+        .distinct()
+    )
+    leading = lookup(stock_windows, leaders, _ITEM, "semi")
+    open_windows = measure(lookup(index.rows, stock, _WINDOW, "anti").unionByName(leading))
+    direct = checkpoint(lookup(suspects, open_windows, _WINDOW, "inner"))
+
+    following = measure(lookup(stock_windows, leaders, _ITEM, "anti"))
+    asked = lookup(direct.select(*KEY, *_ITEM).distinct(), following, _ITEM, "inner")
+    return direct.unionByName(asked.join(suspects.hint("merge"), [*KEY, *_WINDOW]))
+
+
+def _profiles(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    """For each item and reading, a digest of all that decides a match on its stock windows alone.
+
+    That is where the windows lie to each other, which of their slots are equal, and how many words
+    must match. What the slots hold, and what comes before and after the windows, plays no part.
+    """
+
+    def profiles() -> Iterator[dict]:
+        for (item, tag, words, is_template), rows in groupby(each_row(batches), lambda r: r[:4]):
+            digest = xxhash.xxh3_128(str(matching.needed_words(words)))
+            origin, values = None, {}
+            for *_, window, token, start, end, slots in rows:
+                first_token, first_word = origin = origin or (token, start)
+                pattern = [
+                    values.setdefault(value, len(values))
+                    for value in np.frombuffer(slots, _SLOT)["value"].tolist()
+                ]
+                place = token - first_token, start - first_word, end - first_word
+                digest.update(repr((window, place, pattern)))
+            yield dict(item_id=item, item_tag=tag, is_template=is_template, profile=digest.digest())
+
+    for found in batched(profiles(), 1024):
+        yield pa.RecordBatch.from_pylist(found)
+
+
 def _bloom_filter(index: Measured) -> np.ndarray:
     """At most 16 MiB. A larger benchmark only lets more windows through to the exact join."""
     size = min(2 ** (4 * index.count).bit_length(), _MAX_FILTER_CELLS)
