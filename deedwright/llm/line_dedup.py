@@ -6,12 +6,12 @@ from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deedwright.llm.batches import bounds_of, each_row
 from deedwright.llm.documents import KEY, key_of, keyed_texts, settle, with_findings
-from deedwright.llm.patience import common_blocks
+from deedwright.llm.patience import common_blocks, moved_blocks
 from deedwright.operators.lookup import lookup
 from deedwright.runtime import checkpoint, measure
 
@@ -36,11 +36,12 @@ def remove_copied_lines(
 ) -> DataFrame:
     """Delete from each document the blocks of lines that align with a document of lower id.
 
-    Wherever ``min_block_chars`` of consecutive lines all occur in earlier documents, the rarest of
-    those lines names a partner: the first document that has it. So a group of any size costs one
-    pair per member, and no line is too common to be followed. Each pair is aligned by patience
-    diff, and common blocks of at least ``min_block_chars`` go from the later document. Partners
-    are read as they were in the input. As in any diff, of two blocks that swapped places one stays.
+    Wherever ``min_block_chars`` of consecutive lines all occur in other documents, the rarest of
+    those lines names a partner: its other holder or, of several, the first that has it amid the
+    same lines. So a group of any size costs one pair per member, and no line is too common to be
+    followed. Each pair is aligned by patience diff, and common blocks of at least
+    ``min_block_chars`` go from the later document. So does a block that was moved or copied twice,
+    if the partner has one of its lines just once. Partners are read as they were in the input.
 
     Lines end at ``\\n`` and compare without the spaces, tabs and carriage returns around them.
     Blank lines take no part, and go only from inside a block.
@@ -101,7 +102,30 @@ def _outlines(texts: DataFrame) -> DataFrame:
 
 
 def _find_partners(outlines: DataFrame, min_chars: int) -> DataFrame:
-    """Each document's key with the id of every ``partner`` that a locally rarest line names."""
+    """Each document's key with the id of every earlier ``partner`` that a stretch of it names."""
+    stretches = checkpoint(_shared_stretches(outlines, min_chars))
+    disputed = stretches.where("context IS NOT NULL").drop("partner")
+    firsts = measure(
+        disputed.groupBy("context")
+        .agg(F.min("id").alias("partner"), F.max("id").alias("last"))
+        .where("partner < last")
+        .drop("last")
+    )
+    return (
+        stretches.where("context IS NULL")
+        .unionByName(lookup(disputed, firsts, ["context"], "inner"))
+        .where("partner < id")
+        .select(*KEY, "partner")
+        .distinct()
+    )
+
+
+def _shared_stretches(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """The shortest runs of shared lines that could be a block, from and up to each line.
+
+    A run's ``partner`` is the first holder of its rarest line. That may have the line alone, while
+    another holder has the whole run. Where so much is possible, ``context`` hashes all its lines.
+    """
     shared = measure(
         outlines.select("id", F.explode(F.array_distinct("lines.hash")).alias("hash"))
         .groupBy("hash")
@@ -113,18 +137,24 @@ def _find_partners(outlines: DataFrame, min_chars: int) -> DataFrame:
     # Every line left out moves the rest a whole block further, so that no stretch spans a gap.
     gaps = (F.col("pos") - F.row_number().over(in_order)).cast("long")
     offset = F.sum("size").over(in_order) - F.col("size") + gaps * min_chars
-    stretch = Window.partitionBy(*KEY).orderBy("offset").rangeBetween(0, min_chars - 1)
+    onwards = Window.partitionBy(*KEY).orderBy("offset").rangeBetween(0, min_chars - 1)
+    backwards = Window.partitionBy(*KEY).orderBy("end").rangeBetween(1 - min_chars, 0)
+
+    def stretch(frame: WindowSpec) -> Column:
+        return F.struct(
+            F.sum("size").over(frame).alias("chars"),
+            F.min(F.struct("holders", "partner")).over(frame).alias("rarest"),
+            F.collect_list("hash").over(frame).alias("run"),
+        )
+
+    context = F.expr("if(rarest.holders > 2 AND size(run) > 1, xxhash64(run), NULL)")
     return (
         lookup(lines, shared, ["hash"], "inner")
-        .where("partner < id")
-        .withColumn("offset", offset)
-        .select(
-            *KEY,
-            F.sum("size").over(stretch).alias("chars"),
-            F.min(F.struct("holders", "partner")).over(stretch).alias("rarest"),
-        )
+        .withColumns({"offset": offset, "end": offset + F.col("size")})
+        .select(*KEY, F.array(stretch(onwards), stretch(backwards)).alias("stretches"))
+        .select(*KEY, F.inline(F.array_distinct("stretches")))
         .where(F.col("chars") >= min_chars)
-        .select(*KEY, "rarest.partner")
+        .select(*KEY, "rarest.partner", context.alias("context"))
         .distinct()
     )
 
@@ -142,7 +172,8 @@ def _copied_blocks(rows: Iterator[tuple], min_chars: int) -> dict:
     offsets = bounds_of(np.array(sizes))
     is_copied, sources = np.zeros(numbers[-1] + 1, bool), set()
     for _, _, partner, earlier, _, _ in rows:
-        for _, start, length in common_blocks(earlier, hashes):
+        aligned = common_blocks(earlier, hashes)
+        for _, start, length in aligned + moved_blocks(earlier, hashes, aligned):
             if offsets[start + length] - offsets[start] >= min_chars:
                 is_copied[numbers[start] : numbers[start + length - 1] + 1] = True
                 sources.add(partner)

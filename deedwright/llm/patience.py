@@ -19,6 +19,29 @@ def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[B
     return blocks
 
 
+def moved_blocks(
+    left: Sequence[Hashable], right: Sequence[Hashable], aligned: Sequence[Block]
+) -> list[Block]:
+    """The stretches that ``aligned`` had to leave out, because ``right`` moved or repeated them.
+
+    Each grows both ways from an unaligned element that ``left`` has exactly once.
+    """
+    anchors = _unique_places(left, range(len(left)))
+    taken = {j for _, start, length in aligned for j in range(start, start + length)}
+    blocks: list[Block] = []
+    end = 0
+    for j, item in enumerate(right):
+        if j < end or j in taken or item not in anchors:
+            continue
+        shift, start, end = anchors[item] - j, j, j + 1
+        while min(start, start + shift) > 0 and right[start - 1] == left[start + shift - 1]:
+            start -= 1
+        while end < min(len(right), len(left) - shift) and right[end] == left[end + shift]:
+            end += 1
+        blocks.append((start + shift, start, end - start))
+    return blocks
+
+
 def _align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
     """Match equal ends, then the longest chain of unique elements, then likewise in the gaps."""
     matches: list[Match] = []

@@ -1,42 +1,59 @@
 """Patience diff, and the deletion of copied blocks against a search written in plain loops."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deedwright.llm import reports
 from deedwright.llm.line_dedup import remove_copied_lines
-from deedwright.llm.patience import common_blocks
+from deedwright.llm.patience import common_blocks, moved_blocks
 from deedwright.llm.tables import read_table
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes
 
 
 def cut_by_hand(texts, least):
-    content = {
-        doc: [(n, s) for n, line in enumerate(text.split("\n")) if (s := line.strip(" \t\r"))]
-        for doc, text in texts.items()
-    }
-    holders = defaultdict(set)
-    for doc, lines in content.items():
-        for _, line in lines:
-            holders[line].add(doc)
-    for doc, numbered in content.items():
-        lines, partners, gone = [line for _, line in numbered], set(), set()
+    """Align each text with the first holders of its shortest runs of ``least`` characters."""
+    content, first_holders = {}, {}
+    for doc, text in sorted(texts.items()):
+        raw = text.split("\n")
+        numbers = [n for n, line in enumerate(raw) if line.strip(" \t\r")]
+        content[doc] = lines = [raw[n].strip(" \t\r") for n in numbers]
+        partners, gone = set(), set()
+        for at in range(len(lines)):
+            onwards = (lines[at:end] for end in range(at + 1, len(lines) + 1))
+            backwards = (lines[start : at + 1] for start in range(at, -1, -1))
+            for runs in (onwards, backwards):
+                if run := next((run for run in runs if sum(map(len, run)) >= least), None):
+                    partners.add(first_holders.setdefault(tuple(run), doc))
+        for partner in partners - {doc}:
+            aligned = common_blocks(content[partner], lines)
+            for _, start, length in aligned + moved_blocks(content[partner], lines, aligned):
+                if sum(map(len, lines[start : start + length])) >= least:
+                    gone.update(range(numbers[start], numbers[start + length - 1] + 1))
+        yield doc, "\n".join(line for n, line in enumerate(raw) if n not in gone)
+
+
+def cut_every_copied_run(texts, least):
+    """Without any alignment: cut every long enough run of lines that an earlier text has too."""
+    seen = set()
+    for doc, text in sorted(texts.items()):
+        raw = text.split("\n")
+        numbers = [n for n, line in enumerate(raw) if line.strip(" \t\r")]
+        lines = [raw[n].strip(" \t\r") for n in numbers]
+        runs, gone = set(), set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
-                if min(holders[lines[end - 1]]) == doc:
+                run = tuple(lines[start:end])
+                if sum(map(len, run)) >= least:
+                    runs.add(run)
+                    gone.update(range(numbers[start], numbers[end - 1] + 1) if run in seen else [])
+                # Any longer run is covered by the shorter ones inside it.
+                if min(sum(map(len, run[1:])), sum(map(len, run[:-1]))) >= least:
                     break
-                if sum(map(len, lines[start:end])) >= least:
-                    _, first = min((len(holders[s]), min(holders[s])) for s in lines[start:end])
-                    partners.add(first)
-                    break
-        for partner in partners:
-            for _, start, length in common_blocks([line for _, line in content[partner]], lines):
-                if sum(map(len, lines[start : start + length])) >= least:
-                    gone.update(range(numbered[start][0], numbered[start + length - 1][0] + 1))
-        yield doc, "\n".join(s for n, s in enumerate(texts[doc].split("\n")) if n not in gone)
+        seen |= runs
+        yield doc, "\n".join(line for n, line in enumerate(raw) if n not in gone)
 
 
 def test_patience_anchors_on_unique_elements():
@@ -65,10 +82,20 @@ def test_unique_elements_align_as_a_longest_common_subsequence(shuffled):
     assert sum(n for _, _, n in common_blocks(list(range(12)), shuffled)) == max(longest.values())
 
 
+@settings(deadline=None, database=None)
+@given(st.text("abcdefghij", max_size=15), st.text("abcdefghij", max_size=25))
+def test_no_element_that_is_unique_on_the_left_is_lost_by_a_move(left, right):
+    aligned, covered = common_blocks(left, right), set()
+    for i, j, length in aligned + moved_blocks(left, right, aligned):
+        assert min(i, j) >= 0 and left[i : i + length] == right[j : j + length]
+        covered.update(range(j, j + length))
+    assert covered >= {j for j, item in enumerate(right) if left.count(item) == 1}
+
+
 def test_the_corpus_report(spark, data_dir):
     texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
     found = dict(reports.copied_lines(spark, data_dir).select("doc_id", "text").collect())
-    assert found == dict(cut_by_hand(texts, 100)) != texts
+    assert found == dict(cut_by_hand(texts, 100)) == dict(cut_every_copied_run(texts, 100)) != texts
 
 
 def test_random_patchwork(spark, either_plan):
@@ -81,6 +108,14 @@ def test_random_patchwork(spark, either_plan):
     assert {row.doc_id: row.text for row in found} == dict(cut_by_hand(texts, 40))
 
 
+def test_no_copied_run_is_missed_where_no_text_repeats_its_own_lines(spark):
+    chance, pool = random.Random(1), [prose(n, 1 + n % 4) for n in range(150)]
+    patches = [[s for at in chance.sample(range(150), 5) for s in pool[at : at + 6]] for _ in pool]
+    texts = {doc: "\n".join(dict.fromkeys(lines)) for doc, lines in enumerate(patches)}
+    found = remove_copied_lines(documents(spark, texts.items()), min_block_chars=60).collect()
+    assert {row.doc_id: row.text for row in found} == dict(cut_every_copied_run(texts, 60))
+
+
 def test_a_worked_case(spark):
     a, b, c, licence = prose(1, 9), prose(2, 9), prose(3, 30), "Some rights reserved."
     texts = [
@@ -93,6 +128,20 @@ def test_a_worked_case(spark):
     assert rows[2][2:] == ([(2, 5), (6, 7)], [0, 1])
 
 
+def test_a_block_whose_lines_all_came_first_on_their_own(spark, either_plan):
+    lines = [prose(n, 6) for n in range(4)]
+    texts = [*lines, "\n".join(lines), "\n".join(["own", *lines])]
+    rows = sorted(remove_copied_lines(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in rows] == [*texts[:5], "own"] and rows[5].copied_from == [4]
+
+
+def test_blocks_that_were_reordered_or_copied_twice(spark):
+    lines = [prose(n, 25) for n in range(5000)]
+    texts = map("\n".join, [lines, [*lines[::-1], "own"], [lines[7], "own", lines[7]]])
+    rows = sorted(remove_copied_lines(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in rows] == ["\n".join(lines), "own", "own"]
+
+
 def test_a_passage_in_every_document_stays_in_the_first(spark):
     passage = "\n".join(prose(n, 4) for n in range(8))
     docs = spark.range(3000).selectExpr("id AS doc_id", f"concat(id, '\n{passage}') AS text")
