@@ -1,5 +1,7 @@
 """Moving texts and ragged arrays between Arrow and NumPy, a bounded piece at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -11,6 +13,17 @@ CHUNK_BYTES = 2 * 2**20
 _ROW_BYTES = 32
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps Python workers between tasks, and their allocators would hold on to the peak of
+    every earlier task, at the expense of the rest of the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts into runs of at most ``max_bytes``. A longer text is a run of its own."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)
@@ -29,14 +42,17 @@ def text_chunks(
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
+        release_memory()
 
 
 def map_texts(function: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
     """Apply a function that gives one value per text, a chunk at a time."""
     slices = list(text_slices(texts)) or [slice(0, 0)]
-    return pa.concat_arrays(
+    values = pa.concat_arrays(
         [function(texts[rows], *(other[rows] for other in others)) for rows in slices]
     )
+    release_memory()
+    return values
 
 
 def each_row(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[tuple]:
@@ -44,6 +60,7 @@ def each_row(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[tup
     for batch in batches:
         for start in range(0, len(batch), step):
             yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+    release_memory()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
