@@ -38,6 +38,8 @@ _BLANK_WORDS = 50
 # A word that decides a text is about a hundredth of its average, so its vector must be long.
 _EMBEDDING_SCALE = 100.0
 _COUNTING_CHUNK_BYTES = 2**19
+# Running sums count in whole steps of this size, so that no rounding passes from text to text.
+_LOGIT_STEP = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -82,6 +84,25 @@ class ToxicityModel:
         averages = run_sums(self.embeddings[bags.slots] * bags.rates[:, None], bags.bounds)
         return softmax(averages @ self.weights + self.bias)[:, 1]
 
+    def score_worst_passage(self, texts: pa.Array, width: int) -> np.ndarray:
+        """Each text's highest ``score`` of ``width`` consecutive words, or of all if it has fewer.
+
+        The layer is linear, so a passage's logit is the difference of two running sums over words.
+        """
+        terms = split_terms(texts)
+        words, slots = _known_subwords(terms, self.subwords)
+        by_subword = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+        by_word = np.bincount(words, by_subword[slots], len(terms.vocabulary))
+        running = bounds_of(np.rint(by_word / _LOGIT_STEP).astype(np.int64)[terms.codes])
+
+        lengths = np.diff(terms.bounds)
+        widths = np.minimum(lengths, width)
+        passages = lengths - widths + 1
+        starts = ranges(terms.bounds[:-1], passages)
+        sums = running[starts + np.repeat(widths, passages)] - running[starts]
+        worst = np.maximum.reduceat(sums, bounds_of(passages)[:-1]) * _LOGIT_STEP
+        return softmax(np.outer(worst / (widths + _BLANK_WORDS), [0, 1]) + self.bias)[:, 1]
+
 
 def train_toxicity(
     docs: DataFrame,
@@ -135,17 +156,33 @@ def train_toxicity(
     return _fit(subwords, salience, bags, rows["label"].to_numpy(), training)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame,
+    model: ToxicityModel,
+    text_col: str = "text",
+    passage_words: int | None = None,
+) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, judged on each row's whole text and nothing else.
 
+    The average over a long text dilutes one toxic paragraph. With ``passage_words``, every run of
+    so many words is scored and the worst decides. That also gives a long clean text more chances
+    to be flagged, so passages should be about as long as the labelled texts.
+
     A null or empty text gets the score of a text without any known subword. Repeated rows score
     alike, and an empty table stays empty. An input column named ``toxicity`` is replaced; all
     others pass through.
     """
+    if passage_words is not None and passage_words < 1:
+        raise ValueError(f"A passage cannot have {passage_words} words")
+
+    def judge(texts: pa.Array) -> pa.Array:
+        if passage_words is None:
+            return pa.array(model.score(texts))
+        return pa.array(model.score_worst_passage(texts, passage_words))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return map_texts(lambda chunk: pa.array(model.score(chunk)), texts)
+        return map_texts(judge, texts)
 
     return docs.withColumn("toxicity", score(text_of(text_col)))
 
@@ -176,15 +213,20 @@ def _count_by_text(
     return pairs[runs[:-1]] >> 32, pairs[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
 
 
-def _bags(texts: pa.Array, subwords: np.ndarray) -> Bags:
-    terms = split_terms(texts)
+def _known_subwords(terms: Terms, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every place where a word of the vocabulary holds a subword: the word, and the slot."""
     known = pa.array(subwords)
     words, slots = [], []
     for hashes, owners in _subwords(terms.vocabulary):
         found = pc.index_in(hashes, known)
         words.append(owners[pc.indices_nonzero(found.is_valid()).to_numpy()])
         slots.append(found.drop_null().to_numpy())
-    owners, slots, counts = _count_by_text(terms, np.concatenate(words), np.concatenate(slots))
+    return np.concatenate(words), np.concatenate(slots)
+
+
+def _bags(texts: pa.Array, subwords: np.ndarray) -> Bags:
+    terms = split_terms(texts)
+    owners, slots, counts = _count_by_text(terms, *_known_subwords(terms, subwords))
     rates = counts / (np.diff(terms.bounds) + _BLANK_WORDS)[owners]
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
     return Bags(slots.astype(np.int32), rates.astype(np.float32), bounds)

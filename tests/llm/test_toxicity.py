@@ -68,6 +68,28 @@ def test_unseen_misspellings_share_subword_vectors(model):
     assert model.score(pa.array([prose(n, 100) for n in range(1000, 1100)])).max() < 0.5
 
 
+def test_a_toxic_paragraph_in_a_long_text_is_found_by_passage(spark, model):
+    clean = prose(1, 20_000)
+    docs = documents(spark, [(1, clean), (2, f"{clean} {insulting(2, INSULTS[1])} {clean}")])
+    whole, by_passage = (
+        [row.doc_id for row in scored.where("toxicity >= 0.5").collect()]
+        for scored in (score_toxicity(docs, model), score_toxicity(docs, model, passage_words=100))
+    )
+    assert (whole, by_passage) == ([], [2])
+    with pytest.raises(ValueError, match="0 words"):
+        score_toxicity(docs, model, passage_words=0)
+
+
+@pytest.mark.parametrize("width", [1, 40, 500])
+def test_the_worst_passage_equals_scoring_every_passage(model, width):
+    texts = ["", INSULTS[0], prose(1, 39), insulting(2, INSULTS[2], 120), "", prose(3, 90)]
+    expected = []
+    for words in map(str.split, texts):
+        starts = range(max(len(words) - width, 0) + 1)
+        expected.append(model.score(pa.array(" ".join(words[n : n + width]) for n in starts)).max())
+    assert model.score_worst_passage(pa.array(texts), width) == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_sample_is_bounded_and_ignores_the_layout(labelled):
     docs, labels = labelled
     training = Training(max_examples=60, max_subwords=100, steps=50)
@@ -75,14 +97,16 @@ def test_the_sample_is_bounded_and_ignores_the_layout(labelled):
     assert one.embeddings.shape == (100, 16) and np.array_equal(one.embeddings, other.embeddings)
 
 
-def test_odd_rows(spark, model):
+@pytest.mark.parametrize("passage_words", [None, 100])
+def test_odd_rows(spark, model, passage_words):
     late = f"{prose(1, 150_000)} {insulting(2, INSULTS[0], 300_000)}"
     docs = documents(spark, [(1, None), (2, ""), (3, "?!"), (None, late), (None, late)])
-    found = score_toxicity(with_clashes(docs).selectExpr("*", "'x' AS toxicity"), model).collect()
+    docs = with_clashes(docs).selectExpr("*", "'x' AS toxicity")
+    found = score_toxicity(docs, model, passage_words=passage_words).collect()
     null, empty, wordless, long, repeat = (row.toxicity for row in found)
     assert 0 <= null == empty == wordless < 0.5 < long == repeat <= 1
     assert_clashes_survive(found)
-    assert score_toxicity(docs.limit(0), model).collect() == []
+    assert score_toxicity(docs.limit(0), model, passage_words=passage_words).collect() == []
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (1, 0), (2, None), (None, 0), (3, 7), (99, 0)]])
@@ -91,3 +115,4 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
     model = train_toxicity(docs, with_clashes(documents(spark, labels, LABELS)))
     [score] = {row.toxicity for row in score_toxicity(docs, model).collect()}
     assert 0 < score < 0.5
+    assert model.score_worst_passage(pa.array(["some words"]), 1) == pytest.approx([score])
