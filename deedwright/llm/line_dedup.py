@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from deedwright.llm.batches import bounds_of, each_row
 from deedwright.llm.documents import KEY, key_of, keyed_texts, settle, with_findings
-from deedwright.llm.patience import common_blocks, moved_blocks
+from deedwright.llm.patience import Block, common_blocks, moved_blocks, unanchored_blocks
 from deedwright.operators.lookup import lookup
 from deedwright.runtime import checkpoint, measure
 
-MIN_BLOCK_CHARS = 100
+# Fewer characters are a few words, such as "Yes." or "Read more", which texts share by chance.
+MIN_BLOCK_CHARS = 20
 
 _BLOCKS = "array<struct<start: int, end: int>>"
 _DELETIONS = pa.schema(
@@ -41,7 +42,7 @@ def remove_copied_lines(
     same lines. So a group of any size costs one pair per member, and no line is too common to be
     followed. Each pair is aligned by patience diff, and common blocks of at least
     ``min_block_chars`` go from the later document. So does a block that was moved or copied twice,
-    if the partner has one of its lines just once. Partners are read as they were in the input.
+    or whose lines the partner repeats. Partners are read as they were in the input.
 
     Lines end at ``\\n`` and compare without the spaces, tabs and carriage returns around them.
     Blank lines take no part, and go only from inside a block.
@@ -171,17 +172,35 @@ def _copied_blocks(rows: Iterator[tuple], min_chars: int) -> dict:
     identifier, tag, _, hashes, numbers, sizes = next(rows)
     offsets = bounds_of(np.array(sizes))
     is_copied, sources = np.zeros(numbers[-1] + 1, bool), set()
-    for _, _, partner, earlier, _, _ in rows:
-        aligned = common_blocks(earlier, hashes)
-        for _, start, length in aligned + moved_blocks(earlier, hashes, aligned):
+    runs = _shortest_runs(offsets, min_chars)
+
+    def lines(start: int, end: int) -> slice:
+        return slice(numbers[start], numbers[end - 1] + 1)
+
+    def cut(blocks: list[Block], partner: int) -> None:
+        for _, start, length in blocks:
             if offsets[start + length] - offsets[start] >= min_chars:
-                is_copied[numbers[start] : numbers[start + length - 1] + 1] = True
+                is_copied[lines(start, start + length)] = True
                 sources.add(partner)
+
+    for _, _, partner, earlier, _, _ in rows:
+        aligned, held = common_blocks(earlier, hashes), set(earlier)
+        cut(aligned + moved_blocks(earlier, hashes, aligned), partner)
+        left = [run for run in runs if hashes[run[0]] in held and not is_copied[lines(*run)].all()]
+        cut(unanchored_blocks(earlier, hashes, left), partner)
     edges = np.flatnonzero(np.diff(is_copied, prepend=False, append=False)).tolist()
     blocks = list(zip(edges[0::2], edges[1::2]))
     return {"id": identifier, "tag": tag, "blocks": blocks, "sources": sorted(sources)}
 
 
+def _shortest_runs(offsets: np.ndarray, min_chars: int) -> list[tuple[int, int]]:
+    """The start and end of the fewest lines with ``min_chars``, from and up to each line."""
+    ends = np.searchsorted(offsets, offsets + min_chars).tolist()
+    starts = (np.searchsorted(offsets, offsets - min_chars, "right") - 1).tolist()
+    runs = {*enumerate(ends), *zip(starts, range(len(offsets)))}
+    return [(start, end) for start, end in runs if start >= 0 and end < len(offsets)]
+
+
 def _without(text: Column, blocks: Column) -> Column:
     """The lines before, between and after the blocks."""
 

@@ -1,7 +1,7 @@
 """Patience diff: aligning two sequences on the elements that each has exactly once."""
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Sequence
 
 Match = tuple[int, int]
@@ -42,6 +42,21 @@ def moved_blocks(
     return blocks
 
 
+def unanchored_blocks(
+    left: Sequence[Hashable], right: Sequence[Hashable], spans: Sequence[tuple[int, int]]
+) -> list[Block]:
+    """Those ``(start, end)`` spans of ``right`` that ``left`` has too.
+
+    A diff can miss them, because elements that repeat give it nothing to anchor on.
+    """
+    lengths = defaultdict(set)
+    for start, end in spans:
+        lengths[right[start]].add(end - start)
+    held = {tuple(left[i : i + n]): i for i, item in enumerate(left) for n in lengths.get(item, ())}
+    wanted = ((tuple(right[start:end]), start) for start, end in spans)
+    return [(held[run], start, len(run)) for run, start in wanted if run in held]
+
+
 def _align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
     """Match equal ends, then the longest chain of unique elements, then likewise in the gaps."""
     matches: list[Match] = []

@@ -95,6 +95,9 @@ def test_no_element_that_is_unique_on_the_left_is_lost_by_a_move(left, right):
 def test_the_corpus_report(spark, data_dir):
     texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
     found = dict(reports.copied_lines(spark, data_dir).select("doc_id", "text").collect())
+    assert found == dict(cut_every_copied_run(texts, 20)) != texts
+    found = remove_copied_lines(documents(spark, texts.items()), min_block_chars=100)
+    found = dict(found.select("doc_id", "text").collect())
     assert found == dict(cut_by_hand(texts, 100)) == dict(cut_every_copied_run(texts, 100)) != texts
 
 
@@ -123,7 +126,11 @@ def test_a_worked_case(spark):
         f"{c}\nsecond\n{licence}",
         f"third\n\n  {a}\r\n\n{b}\nown\n{c}\nagain\n{a}",
     ]
-    rows = sorted(remove_copied_lines(documents(spark, enumerate(texts))).collect())
+    docs = documents(spark, enumerate(texts))
+    rows = sorted(remove_copied_lines(docs).collect())
+    assert [row.text for row in rows] == [texts[0], f"{c}\nsecond", "third\n\nown\nagain"]
+    assert rows[2][2:] == ([(2, 5), (6, 7), (8, 9)], [0, 1])
+    rows = sorted(remove_copied_lines(docs, min_block_chars=100).collect())
     assert [row.text for row in rows] == [*texts[:2], f"third\n\nown\nagain\n{a}"]
     assert rows[2][2:] == ([(2, 5), (6, 7)], [0, 1])
 
@@ -131,10 +138,28 @@ def test_a_worked_case(spark):
 def test_a_block_whose_lines_all_came_first_on_their_own(spark, either_plan):
     lines = [prose(n, 6) for n in range(4)]
     texts = [*lines, "\n".join(lines), "\n".join(["own", *lines])]
-    rows = sorted(remove_copied_lines(documents(spark, enumerate(texts))).collect())
+    docs = documents(spark, enumerate(texts))
+    assert [row.text for row in sorted(remove_copied_lines(docs).collect())] == [*lines, "", "own"]
+    rows = sorted(remove_copied_lines(docs, min_block_chars=100).collect())
     assert [row.text for row in rows] == [*texts[:5], "own"] and rows[5].copied_from == [4]
 
 
+def test_a_line_of_ordinary_length_goes_and_a_chance_match_stays(spark):
+    line = "The mill shuts at 6."
+    texts = [f"Yes.\nfirst\n{line}", f"Yes.\nsecond\n{line}"]
+    rows = sorted(remove_copied_lines(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in rows] == [texts[0], "Yes.\nsecond"]
+
+
+def test_no_copied_run_is_missed_where_texts_repeat_their_own_lines(spark):
+    chance, pool, long = random.Random(2), [prose(n, 1 + n % 4) for n in range(40)], prose(99, 30)
+    texts = {doc: "\n".join(chance.choices(chance.sample(pool, 5), k=12)) for doc in range(100)}
+    texts |= {100: f"a\n{long}\nb\n{long}\nc", 101: f"d\n{long}\ne"}
+    found = remove_copied_lines(documents(spark, texts.items())).collect()
+    found = {row.doc_id: row.text for row in found}
+    assert found == dict(cut_every_copied_run(texts, 20)) and found[101] == "d\ne"
+
+
 def test_blocks_that_were_reordered_or_copied_twice(spark):
     lines = [prose(n, 25) for n in range(5000)]
     texts = map("\n".join, [lines, [*lines[::-1], "own"], [lines[7], "own", lines[7]]])
