@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,13 @@ _FILTER_SHIFTS = (32, 38, 44, 50)
 
 _ITEM = ["item_id", "item_tag"]
 _WINDOW = ["is_template", "hash"]
+_SHAPE = ["is_template", "width", "is_alone"]
 _SLOT = np.dtype([("place", "<u4"), ("kind", "u1"), ("value", "<u8")])
 _WINDOW_COLUMNS = (
     "id long, tag long, is_template boolean, hash long, "
     "token long, start long, end long, words long, slots binary"
 )
+_INDEX_COLUMNS = f"{_WINDOW_COLUMNS}, width long, is_alone boolean"
 _PROFILE_COLUMNS = "item_id long, item_tag long, is_template boolean, profile binary"
 _MATCH_COLUMNS = (
     "id long, tag long, item_id long, matched_words long, item_words long, "
@@ -52,7 +55,10 @@ class Matching:
     Aligned windows of ``window`` tokens must cover ``min_words`` of an item's words, or
     ``min_share`` of them if that is fewer, and one substitution must explain ``min_consistency`` of
     their slots. Up to ``max_drift`` tokens may be added or lost between two windows. An item
-    shorter than a window must match whole; one under ``min_item_tokens`` says too little to match.
+    shorter than a window must match whole, and one under ``min_item_tokens`` also literally. If its
+    letters and digits then take less than ``min_item_bytes`` of UTF-8, any text could have it by
+    chance, so it matches only a document without other words. Counting bytes gives more weight to
+    the characters of scripts that need few.
 
     A window of more than ``max_sharers`` items is stock text. Of items with the same stock text,
     the lowest id is reported for a document that has nothing else of them.
@@ -65,10 +71,11 @@ class Matching:
     max_drift: int = 3
     min_item_tokens: int = 5
     max_sharers: int = 16
+    min_item_bytes: int = 20
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_item_tokens <= self.window:
-            raise ValueError("The shortest item must have between one token and a window")
+            raise ValueError("The shortest template must have between one token and a window")
 
     def needed_words(self, item_words: int) -> int:
         return min(self.min_words, ceil(self.min_share * item_words))
@@ -109,7 +116,7 @@ def flag_contamination(
     A leak also has its ``matched_words`` out of ``item_words``, its slots' ``consistency``, and
     ``changed_slots``, which is above zero for a re-parameterised item. A clean document has none.
 
-    Null and empty texts match nothing, on either side. Items with equal texts go by their lowest
+    Null and wordless texts match nothing, on either side. Items with equal texts go by their lowest
     id. Document ids may be null or repeated, and repeated rows get equal results. An empty
     benchmark flags nothing, and an empty table stays empty. An input column named ``leaks`` is
     replaced; all others pass through.
@@ -118,16 +125,16 @@ def flag_contamination(
     index = measure(
         items.groupBy("tag", "text")
         .agg(F.min("id").alias("id"))
-        .mapInArrow(partial(_item_windows, matching=matching), f"{_WINDOW_COLUMNS}, width long")
+        .mapInArrow(partial(_item_windows, matching=matching), _INDEX_COLUMNS)
         .withColumnsRenamed(
             {"id": "item_id", "tag": "item_tag", "token": "item_token", "slots": "old_slots"}
         )
     )
-    widths = [width for (width,) in index.rows.select("width").distinct().collect()]
+    shapes = [*map(tuple, index.rows.select(*_SHAPE).distinct().collect())]
     cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index))
     suspects = checkpoint(
         keyed_texts(docs, id_col, text_col)
-        .mapInArrow(lambda batches: _suspect_windows(batches, widths, cells.value), _WINDOW_COLUMNS)
+        .mapInArrow(lambda batches: _suspect_windows(batches, shapes, cells.value), _WINDOW_COLUMNS)
         .select(*KEY, "is_template", "hash", "token", F.col("slots").alias("new_slots"))
         .distinct()
     )
@@ -231,21 +238,31 @@ def _passing(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
 def _item_windows(
     batches: Iterable[pa.RecordBatch], matching: Matching
 ) -> Iterator[pa.RecordBatch]:
+    """The items' windows. One that must be a whole document ``is_alone``, its hash inverted."""
     for chunk, is_template, reading in _readings(batches):
         widths = np.minimum(np.diff(reading.bounds), matching.window)
-        for width in range(matching.min_item_tokens, matching.window + 1):
+        letters = pc.replace_substring_regex(chunk["text"], r"[^\p{L}\p{N}\p{M}]+", "")
+        sizes = pc.binary_length(letters).to_numpy()
+        is_vague = (widths < matching.min_item_tokens) & (sizes < matching.min_item_bytes)
+        for width in range(matching.min_item_tokens if is_template else 1, matching.window + 1):
             starts, hashes = reading.windows(width)
-            fits = (widths[reading.owners(starts)] == width) & reading.is_specific(starts, width)
+            owners = reading.owners(starts)
+            hashes = np.where(is_vague[owners], ~hashes, hashes)
+            fits = (widths[owners] == width) & reading.is_specific(starts, width)
             rows = _window_rows(chunk, is_template, reading, starts[fits], hashes[fits], width)
-            yield rows.append_column("width", np.full(len(rows), width))
+            rows = rows.append_column("width", np.full(len(rows), width))
+            yield rows.append_column("is_alone", is_vague[owners[fits]])
 
 
 def _suspect_windows(
-    batches: Iterable[pa.RecordBatch], widths: Sequence[int], cells: np.ndarray
+    batches: Iterable[pa.RecordBatch], shapes: Sequence[tuple[bool, int, bool]], cells: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for chunk, is_template, reading in _readings(batches):
-        for width in widths:
+        for width, is_alone in (shape[1:] for shape in shapes if shape[0] == is_template):
             starts, hashes = reading.windows(width)
+            if is_alone:
+                is_whole = np.isin(starts, reading.bounds[:-1][np.diff(reading.bounds) == width])
+                starts, hashes = starts[is_whole], ~hashes[is_whole]
             passing = _passing(hashes, cells)
             yield _window_rows(chunk, is_template, reading, starts[passing], hashes[passing], width)
 
