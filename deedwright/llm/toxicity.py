@@ -5,7 +5,9 @@ misspelling or an inflection that was never labelled shares most vectors with on
 """
 
 from collections.abc import Iterable, Iterator
+from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,14 @@ from deedwright.llm.batches import (
     owners_of,
     pack,
     ranges,
+    release_memory,
     run_sums,
     text_chunks,
+    text_slices,
     unpack,
 )
 from deedwright.llm.documents import text_of
-from deedwright.llm.numerics import Adam, softmax
+from deedwright.llm.numerics import Adam, sigmoid, softmax
 from deedwright.llm.words import Terms, hash_spans, split_terms, window_starts
 from deedwright.operators.lookup import lookup
 from deedwright.runtime import checkpoint, measure, union_all
@@ -37,7 +41,11 @@ GRAM_SIZES = (3, 4, 5, 6)
 _BLANK_WORDS = 50
 # A word that decides a text is about a hundredth of its average, so its vector must be long.
 _EMBEDDING_SCALE = 100.0
+# A subword that both classes use alike can still be trained.
+_MIN_SALIENCE = 1e-3
 _COUNTING_CHUNK_BYTES = 2**19
+# The fit sums in this many threads on any machine, so that it always rounds alike.
+_BANDS = 8
 # Running sums count in whole steps of this size, so that no rounding passes from text to text.
 _LOGIT_STEP = 2.0**-24
 
@@ -47,8 +55,9 @@ class Training:
     """How a model is fitted.
 
     At most ``max_examples`` labelled documents are used, half for each class, picked by a hash of
-    their ids. The ``max_subwords`` n-grams that mark toxic texts best get a vector, and all
-    others share the zero vector. Together the two limits bound the memory of the fit.
+    their ids. The ``max_subwords`` n-grams that mark toxic texts best get a vector each, and all
+    others are hashed into ``buckets`` vectors that are trained with them. So the model has a fixed
+    size, and no n-gram is left out. The fit holds the distinct words of each example in memory.
     """
 
     max_examples: int = 12_000
@@ -58,31 +67,66 @@ class Training:
     rate: float = 0.1
     penalty: float = 1e-4
     seed: int = 0
+    buckets: int = 2**20
 
 
 @dataclass(frozen=True)
 class Bags:
-    """Text ``i`` has the subwords ``slots[bounds[i]:bounds[i + 1]]``, so often per word."""
+    """Text ``i`` has ``words[bounds[i]:bounds[i + 1]]`` of the ``vocabulary``, at ``rates``."""
 
-    slots: np.ndarray
+    vocabulary: pa.Array
+    words: np.ndarray
     rates: np.ndarray
     bounds: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Sparse:
+    """A sparse matrix in ``bands`` of rows, each with its columns, row bounds and values."""
+
+    bands: list[tuple[np.ndarray, np.ndarray, np.ndarray | float]]
+    width: int
+
+    def row_sums(self, by_column: np.ndarray, pool: Executor) -> np.ndarray:
+        def sums(band: tuple) -> np.ndarray:
+            columns, bounds, values = band
+            cells = by_column.take(columns)
+            cells *= values
+            return run_sums(cells, bounds)
+
+        return np.concatenate([*pool.map(sums, self.bands)])
+
+    def column_sums(self, by_row: np.ndarray, pool: Executor) -> np.ndarray:
+        def sums(band: tuple, factors: np.ndarray) -> np.ndarray:
+            columns, bounds, values = band
+            cells = np.repeat(factors, np.diff(bounds))
+            cells *= values
+            return np.bincount(columns, cells, self.width)
+
+        cuts = np.cumsum([len(bounds) - 1 for _, bounds, _ in self.bands[:-1]])
+        return sum(pool.map(sums, self.bands, np.split(by_row, cuts)))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the ``subwords``, their ``embeddings``, and the softmax layer."""
+    """The hashes of the ``subwords``, their ``embeddings``, and the softmax layer.
+
+    All other n-grams are hashed into ``buckets``. A softmax of two classes sees a vector only along
+    the difference of its weights, so a bucket's vector is stored as its length in that direction.
+    """
 
     subwords: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    buckets: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        bags = _bags(texts, self.subwords)
-        averages = run_sums(self.embeddings[bags.slots] * bags.rates[:, None], bags.bounds)
-        return softmax(averages @ self.weights + self.bias)[:, 1]
+        terms = split_terms(texts)
+        sums = run_sums(self._logits(terms.vocabulary)[terms.codes], terms.bounds)
+        averages = sums / (np.diff(terms.bounds) + _BLANK_WORDS)
+        return softmax(np.outer(averages, [0, 1]) + self.bias)[:, 1]
 
     def score_worst_passage(self, texts: pa.Array, width: int) -> np.ndarray:
         """Each text's highest ``score`` of ``width`` consecutive words, or of all if it has fewer.
@@ -90,9 +134,7 @@ class ToxicityModel:
         The layer is linear, so a passage's logit is the difference of two running sums over words.
         """
         terms = split_terms(texts)
-        words, slots = _known_subwords(terms, self.subwords)
-        by_subword = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
-        by_word = np.bincount(words, by_subword[slots], len(terms.vocabulary))
+        by_word = self._logits(terms.vocabulary)
         running = bounds_of(np.rint(by_word / _LOGIT_STEP).astype(np.int64)[terms.codes])
 
         lengths = np.diff(terms.bounds)
@@ -103,6 +145,13 @@ class ToxicityModel:
         worst = np.maximum.reduceat(sums, bounds_of(passages)[:-1]) * _LOGIT_STEP
         return softmax(np.outer(worst / (widths + _BLANK_WORDS), [0, 1]) + self.bias)[:, 1]
 
+    def _logits(self, vocabulary: pa.Array) -> np.ndarray:
+        """How far the sum of each word's vectors leans to the toxic class."""
+        axis = self.weights[:, 1] - self.weights[:, 0]
+        by_slot = np.append(self.embeddings @ axis, self.buckets * np.linalg.norm(axis))
+        slots, bounds = _slots(vocabulary, self.subwords, len(self.buckets))
+        return run_sums(by_slot[slots], bounds)
+
 
 def train_toxicity(
     docs: DataFrame,
@@ -136,24 +185,8 @@ def train_toxicity(
         .distinct()
         .repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
     )
-    subwords, salience = _choose_subwords(examples, training.max_subwords)
-
-    def to_bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            bags = _bags(chunk["text"], subwords)
-            slots, rates = pack(bags.slots, bags.bounds), pack(bags.rates, bags.bounds)
-            yield pa.record_batch(
-                {"tag": chunk["tag"], "label": chunk["label"], "slots": slots, "rates": rates}
-            )
-
-    rows = (
-        examples.withColumn("tag", F.xxhash64("text", "label"))
-        .mapInArrow(to_bags, "tag long, label int, slots binary, rates binary")
-        .toArrow()
-        .sort_by("tag")
-    )
-    bags = Bags(unpack(rows["slots"], np.int32)[0], *unpack(rows["rates"], np.float32))
-    return _fit(subwords, salience, bags, rows["label"].to_numpy(), training)
+    subwords, salience = _choose_subwords(examples, training)
+    return _fit(subwords, salience, *_collect_bags(examples), training)
 
 
 def score_toxicity(
@@ -168,7 +201,7 @@ def score_toxicity(
     so many words is scored and the worst decides. That also gives a long clean text more chances
     to be flagged, so passages should be about as long as the labelled texts.
 
-    A null or empty text gets the score of a text without any known subword. Repeated rows score
+    A null or empty text gets the score of a text without any words. Repeated rows score
     alike, and an empty table stays empty. An input column named ``toxicity`` is replaced; all
     others pass through.
     """
@@ -213,23 +246,50 @@ def _count_by_text(
     return pairs[runs[:-1]] >> 32, pairs[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
 
 
-def _known_subwords(terms: Terms, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every place where a word of the vocabulary holds a subword: the word, and the slot."""
-    known = pa.array(subwords)
-    words, slots = [], []
-    for hashes, owners in _subwords(terms.vocabulary):
-        found = pc.index_in(hashes, known)
-        words.append(owners[pc.indices_nonzero(found.is_valid()).to_numpy()])
-        slots.append(found.drop_null().to_numpy())
-    return np.concatenate(words), np.concatenate(slots)
+def _slots(
+    vocabulary: pa.Array, subwords: np.ndarray, buckets: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The vector of every n-gram of the words, and each word's bounds. Buckets follow subwords."""
+    slots, counts = [np.empty(0, np.intp)], [np.empty(0, np.intp)]
+    for part in text_slices(vocabulary, _COUNTING_CHUNK_BYTES):
+        hashes, words = map(np.concatenate, zip(*_subwords(vocabulary[part])))
+        own = pc.index_in(hashes, pa.array(subwords)).fill_null(-1).to_numpy()
+        found = np.where(own < 0, len(subwords) + hashes.view(np.int64) % buckets, own)
+        slots.append(found[np.argsort(words, kind="stable")])
+        counts.append(np.bincount(words, minlength=part.stop - part.start))
+    return np.concatenate(slots), bounds_of(np.concatenate(counts))
+
+
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct words in sorted order, with the share of its average that each has."""
+    for chunk in text_chunks(batches):
+        terms = split_terms(chunk["text"])
+        order = pc.sort_indices(terms.vocabulary).to_numpy().astype(np.intp)
+        owners, ranks, counts = _count_by_text(terms, order, np.arange(len(order)))
+        rates = counts / (np.diff(terms.bounds) + _BLANK_WORDS)[owners]
+        bounds = np.searchsorted(owners, np.arange(len(chunk) + 1))
+        yield pa.record_batch(
+            {
+                "tag": chunk["tag"],
+                "label": chunk["label"],
+                "words": pa.ListArray.from_arrays(bounds, terms.vocabulary.take(order[ranks])),
+                "rates": pack(rates.astype(np.float32), bounds),
+            }
+        )
 
 
-def _bags(texts: pa.Array, subwords: np.ndarray) -> Bags:
-    terms = split_terms(texts)
-    owners, slots, counts = _count_by_text(terms, *_known_subwords(terms, subwords))
-    rates = counts / (np.diff(terms.bounds) + _BLANK_WORDS)[owners]
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return Bags(slots.astype(np.int32), rates.astype(np.float32), bounds)
+def _collect_bags(examples: DataFrame) -> tuple[Bags, np.ndarray]:
+    """The examples' words and labels, in an order that ignores the table's layout."""
+    rows = (
+        examples.withColumn("tag", F.xxhash64("text", "label"))
+        .mapInArrow(_count_words, "tag long, label int, words array<string>, rates binary")
+        .toArrow()
+        .sort_by("tag")
+    )
+    coded = pc.list_flatten(rows["words"]).combine_chunks().dictionary_encode()
+    words = coded.indices.to_numpy().astype(np.intp)
+    bags = Bags(coded.dictionary, words, *unpack(rows["rates"], np.float32))
+    return bags, rows["label"].to_numpy()
 
 
 def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,8 +304,8 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"subword": coded.dictionary, "clean": clean, "toxic": toxic})
 
 
-def _choose_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords most surely tied to toxic texts, by the G-test, each with a first salience."""
+def _choose_subwords(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords most surely tied to toxic texts, by the G-test, and a salience for each slot."""
     holders = checkpoint(
         examples.mapInArrow(_count_holders, "subword long, clean long, toxic long")
         .groupBy("subword")
@@ -265,11 +325,47 @@ def _choose_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
         holders.select("subword", evidence.alias("evidence"), ratio.alias("ratio"))
         .where("ratio > 0")
         .orderBy(F.desc("evidence"), "subword")
-        .limit(limit)
+        .limit(training.max_subwords)
+        .toArrow()
+    )
+    own = examples.sparkSession.createDataFrame(chosen.select(["subword"]))
+    hashed = (
+        holders.join(F.broadcast(own), "subword", "anti")
+        .groupBy(F.pmod("subword", F.lit(training.buckets)).alias("bucket"))
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .select("bucket", ratio.alias("ratio"))
         .toArrow()
     )
-    salience = chosen["ratio"].to_numpy() ** 2
-    return chosen["subword"].to_numpy().view(np.uint64), salience / salience.max(initial=1e-9)
+    salience = np.append(chosen["ratio"].to_numpy() ** 2, np.zeros(training.buckets))
+    salience[len(chosen) + hashed["bucket"].to_numpy()] = hashed["ratio"].to_numpy() ** 2
+    salience = np.maximum(salience / salience.max(initial=1e-9), _MIN_SALIENCE)
+    return chosen["subword"].to_numpy().view(np.uint64), salience
+
+
+def _matrices(
+    bags: Bags, subwords: np.ndarray, buckets: int
+) -> tuple[_Sparse, _Sparse, np.ndarray]:
+    """Texts by words, words by the slots in use, and which those are. The others would stay 0."""
+
+    def bands(rows: int) -> Iterator[tuple[int, int]]:
+        return pairwise(rows * band // _BANDS for band in range(_BANDS + 1))
+
+    texts = []
+    for start, end in bands(len(bags.bounds) - 1):
+        bounds = bags.bounds[start : end + 1]
+        cells = slice(bounds[0], bounds[-1])
+        texts.append((bags.words[cells], bounds - bounds[0], bags.rates[cells]))
+    words = [
+        (*_slots(bags.vocabulary[start:end], subwords, buckets), 1.0)
+        for start, end in bands(len(bags.vocabulary))
+    ]
+    is_used = np.arange(len(subwords) + buckets) < len(subwords)
+    for slots, _, _ in words:
+        is_used[slots] = True
+    numbers = np.cumsum(is_used) - 1
+    for slots, _, _ in words:
+        slots[:] = numbers[slots]
+    return _Sparse(texts, len(bags.vocabulary)), _Sparse(words, is_used.sum()), is_used
 
 
 def _fit(
@@ -283,28 +379,38 @@ def _fit(
     random = np.random.default_rng(training.seed)
     directions = random.normal(0, 0.01, (len(subwords), training.dimensions))
     weights = random.normal(0, 0.3, (training.dimensions, 2))
-    if not len(subwords):
-        return ToxicityModel(subwords, directions, weights, np.array([1.0, -1.0]))
-
-    gains, bias = np.ones((len(subwords), 1)), np.zeros(2)
-    optimiser = Adam({"directions": directions, "gains": gains, "weights": weights, "bias": bias})
-    scales = _EMBEDDING_SCALE * salience[:, None]
-    targets, shares = np.eye(2)[labels], (0.5 / np.bincount(labels))[labels, None]
-    owners, rates = owners_of(bags.bounds), bags.rates[:, None]
-    for step in range(training.steps):
-        embeddings = directions * gains * scales
-        # The layer is linear, so it can be applied before the average, on far fewer numbers.
-        logits = run_sums((embeddings @ weights)[bags.slots] * rates, bags.bounds) + bias
-        errors = (softmax(logits) - targets) * shares
-        by_subword = np.column_stack(
-            [np.bincount(bags.slots, error, len(subwords)) for error in (errors[owners] * rates).T]
-        )
-        by_embedding = by_subword @ weights.T * scales
-        gradients = {
-            "directions": by_embedding * gains + training.penalty * directions,
-            "gains": (by_embedding * directions).sum(1, keepdims=True) + training.penalty * gains,
-            "weights": embeddings.T @ by_subword + training.penalty * weights,
-            "bias": errors.sum(0),
-        }
-        optimiser.step(gradients, training.rate * (1 - step / training.steps))
-    return ToxicityModel(subwords, directions * gains * scales, weights, bias)
+    buckets = np.zeros(training.buckets, np.float32)
+    if not len(salience):
+        return ToxicityModel(subwords, directions, weights, np.array([1.0, -1.0]), buckets)
+
+    own = len(subwords)
+    texts, words, is_used = _matrices(bags, subwords, training.buckets)
+    release_memory()
+    scales = _EMBEDDING_SCALE * salience[is_used]
+    lengths, gains, bias = np.zeros(len(scales) - own), np.ones(len(scales)), np.zeros(2)
+    optimiser = Adam(
+        dict(directions=directions, lengths=lengths, gains=gains, weights=weights, bias=bias)
+    )
+    shares, signs = (0.5 / np.bincount(labels))[labels], np.array([-1.0, 1.0])
+    with ThreadPoolExecutor(_BANDS) as pool:
+        for step in range(training.steps):
+            # The layer is linear, so it can be applied before the average, on far fewer numbers.
+            axis, factors = weights @ signs, gains * scales
+            norm = np.linalg.norm(axis)
+            leanings = np.append(directions @ axis, lengths * norm)
+            logits = texts.row_sums(words.row_sums(leanings * factors, pool), pool) + bias @ signs
+            errors = (sigmoid(logits) - labels) * shares
+            by_slot = words.column_sums(texts.column_sums(errors, pool), pool)
+            by_subword, by_bucket = np.split(by_slot * factors, [own])
+            by_axis = by_subword @ directions + (by_bucket * lengths).sum() * axis / norm
+            gradients = {
+                "directions": np.outer(by_subword, axis) + training.penalty * directions,
+                "lengths": by_bucket * norm + training.penalty * lengths,
+                "gains": by_slot * leanings * scales + training.penalty * gains,
+                "weights": np.outer(by_axis, signs) + training.penalty * weights,
+                "bias": errors.sum() * signs,
+            }
+            optimiser.step(gradients, training.rate * (1 - step / training.steps))
+    factors = gains * scales
+    buckets[is_used[own:]] = lengths * factors[own:]
+    return ToxicityModel(subwords, directions * factors[:own, None], weights, bias, buckets)

@@ -68,6 +68,21 @@ def test_unseen_misspellings_share_subword_vectors(model):
     assert model.score(pa.array([prose(n, 100) for n in range(1000, 1100)])).max() < 0.5
 
 
+def test_rare_insults_count_in_a_vocabulary_too_large_for_a_vector_each(spark):
+    insults, plain = prose("insults", 300).split(), prose("plain", 2000).split()
+
+    def text(seed, insult=""):
+        return " ".join(random.Random(seed).choices(plain, k=60) + [insult] * 3)
+
+    common, rare = insults[:150], insults[150:]
+    marks = common * 8 + rare * 4 + [""] * 1800
+    docs = documents(spark, [(n, text(n, mark)) for n, mark in enumerate(marks)])
+    labels = documents(spark, [(n, int(bool(mark))) for n, mark in enumerate(marks)], LABELS)
+    model = train_toxicity(docs, labels)
+    assert model.score(pa.array([text(insult, insult) for insult in insults])).min() > 0.5
+    assert model.score(pa.array([text(insult) for insult in insults])).max() < 0.5
+
+
 def test_a_toxic_paragraph_in_a_long_text_is_found_by_passage(spark, model):
     clean = prose(1, 20_000)
     docs = documents(spark, [(1, clean), (2, f"{clean} {insulting(2, INSULTS[1])} {clean}")])
