@@ -26,20 +26,22 @@ _DECODED_CHARS_PER_CHAR = 32
 class Rule:
     """A kind of secret: ``group`` of each match of ``pattern``, if it is long enough.
 
-    The pattern is written in what Python and RE2 have in common.
+    The pattern is written in what Python and RE2 have in common. With ``whole_match`` a span also
+    covers what stands around the group, such as the name that a value is assigned to.
     """
 
     kind: str
     pattern: str
     min_length: int
     group: int = 0
+    whole_match: bool = False
 
     def find(self, text: str) -> Iterator[Span]:
         """Matches are leftmost and do not overlap. One that is too short is not tried again."""
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(self.group)
             if end - start >= self.min_length:
-                yield start, end
+                yield match.span() if self.whole_match else (start, end)
 
 
 RULES = (
@@ -85,9 +87,9 @@ def find_secrets(
 ) -> list[tuple[str, int, int, list[str]]]:
     """The ``(kind, start, end, encodings)`` of each secret, by start, then rule, then end.
 
-    A span is the secret value, in code points of ``text`` with the end exclusive. For an encoded
-    secret it is the stretch that has to go, and ``encodings`` lists the layers from the outside
-    in. A secret in plain sight has none.
+    A span is the secret value, or the whole match if its rule says so, in code points of ``text``
+    with the end exclusive. For an encoded secret it is the stretch that has to go, and
+    ``encodings`` lists the layers from the outside in. A secret in plain sight has none.
 
     The layers of a text may add up to ``decoded_chars`` more than 32 times its length. What unfolds
     further, such as a decompression bomb, is reported as ``unopened`` and never passed as clean.

@@ -36,10 +36,11 @@ COMPRESSORS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, assign_group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assigned = [m for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 8]
     spans = [
-        *((*m.span(2), 0, 8) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII)),
+        *((*m.span(assign_group), 0, 8) for m in assigned),
         *((*m.span(), 1, 16) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((*m.span(), 2, 32) for m in re.finditer("[0-9a-f]+", text)),
     ]
@@ -52,7 +53,7 @@ def assert_report(spark, folder):
     rows = reports.secret_spans(spark, folder).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = plain_spans(texts[row.doc_id] or "")
+        spans = plain_spans(texts[row.doc_id] or "", assign_group=0)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row[1:4] == tuple(sum(s[0] == k for s in spans) for k in ("assign", "access", "hex"))
@@ -74,7 +75,15 @@ def test_the_report_at_the_edges_of_the_rules(spark, tmp_path):
         f"see {base64.b64encode(ASSIGNMENT.encode()).decode()}",
     ]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
-    assert max(assert_report(spark, str(tmp_path))).spans == "assign:20:40"
+    assert max(assert_report(spark, str(tmp_path))).spans == "assign:4:40"
+
+
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    texts = [f"é Token = '{'ab12' * 8}'", "password   =   1234567"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found, too_short = sorted(reports.secret_spans(spark, str(tmp_path)).collect())
+    assert (found.spans, too_short.spans) == ("assign:2:43,hex:11:43", "")
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
 
 
 @pytest.mark.parametrize("names", [*product(WRAPPERS), *product(WRAPPERS, repeat=3)])
