@@ -11,7 +11,7 @@ from deedwright.schema import CATEGORY_COLUMNS, CHANGE_SCHEMA, SALE_COLUMNS
 from deedwright.sources.store import Store
 from deedwright.sources.tables import read_sales
 from deedwright.streaming.feed import Feed, replay
-from deedwright.streaming.retractions import as_retractions
+from deedwright.streaming.retractions import PAGE_SETTINGS, as_retractions
 
 
 class ChangeState:
@@ -92,7 +92,7 @@ def track_category_counts(
     seeds = spark.readStream.schema(changes.schema[1:]).parquet(start.path("register"))
     [(size,)] = start.latest("size").collect()
     moves = as_retractions(seeds, changes, *ID, "change_id", CATEGORY_COLUMNS, size)
-    return feed.consume(moves, store, apply).latest("counts")
+    return feed.consume(moves, store, apply, settings=PAGE_SETTINGS).latest("counts")
 
 
 def stream_latest_sale_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,12 +53,13 @@ class Feed:
         store: Store,
         tables_of: Callable[[DataFrame, int], Mapping[str, DataFrame]],
         output_mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> "Store | NothingYet":
         """Run a stream over this feed, publishing ``tables_of(batch, number)`` for each batch.
 
         The batch number is the version number, so a batch that Spark repeats after a stop is
         recognised and not published twice. The stream's checkpoint lives in the store too. Returns
-        where to read the results.
+        where to read the results. ``settings`` apply to this stream alone.
         """
 
         def publish(batch: DataFrame, number: int) -> None:
@@ -70,7 +71,7 @@ class Feed:
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**pace)
-        settings = dict(_STATE_SETTINGS)
+        settings = {**_STATE_SETTINGS, **(settings or {})}
         if self.state_partitions:
             settings[PARTITIONS_SETTING] = str(self.state_partitions)
         # A stream copies the session's settings as it starts, so they can be put back right after.

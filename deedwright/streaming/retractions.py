@@ -19,6 +19,9 @@ _KEYS_PER_PAGE = 128
 # Leaves room for a small table to grow.
 _MIN_PAGES = 512
 
+# Spark sizes the batches to and from Python by their rows, though each row may bring a whole page.
+PAGE_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
 
 def as_retractions(
     seeds: DataFrame, upserts: DataFrame, key: str, order: str, values: Sequence[str], size: int
@@ -28,10 +31,12 @@ def as_retractions(
     Both streams have the key, the values and a ``weight`` of rows, which is 0 for a deletion.
     ``seeds`` must bring the whole starting table in the first batch. An upsert replaces all that
     its key holds, unless one with a higher ``order`` came before it. ``size``, the number of
-    seeds, decides the number of pages and must be the same on every run.
+    seeds, decides the number of pages and must be the same on every run. Start the stream with
+    ``PAGE_SETTINGS``, which bound the pages that a task holds at once.
     """
     # The nested functions refer to plain values only, so executors need not import this package.
     fields, pages = [*values, "weight"], max(size // _KEYS_PER_PAGE, _MIN_PAGES)
+    no_move = pd.DataFrame([(*[None] * len(values), 0)], columns=fields)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A much-changed key shrinks to its newest upsert before the shuffle."""
@@ -59,8 +64,9 @@ def as_retractions(
             moves[tuple(row[:-1])] += row[-1]
             held[name] = [row]
         state.update((pickle.dumps((orders, held)),))
-        if moved := [(*row, weight) for row, weight in moves.items() if weight]:
-            yield pd.DataFrame(moved, columns=fields)
+        moved = [(*row, weight) for row, weight in moves.items() if weight]
+        # Pages leave Python only with a full batch of rows, so silent ones would all pile up there.
+        yield pd.DataFrame(moved, columns=fields) if moved else no_move
 
     both = (
         upserts.mapInArrow(thin, upserts.schema)
@@ -68,6 +74,7 @@ def as_retractions(
         .unionByName(seeds.withColumns({"is_seed": F.lit(True), order: F.lit(0)}))
         .withColumn("page", F.pmod(F.xxhash64(key), F.lit(pages)))
     )
-    return both.groupBy("page").applyInPandasWithState(
+    turned = both.groupBy("page").applyInPandasWithState(
         turn_page, both.select(*fields).schema, "page binary", "append", GroupStateTimeout.NoTimeout
     )
+    return turned.where("weight != 0")

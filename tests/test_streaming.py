@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from deedwright.functions.sales import is_usable
 from deedwright.operators.quantiles import quartile_cuts
@@ -124,6 +125,34 @@ def test_category_counts_follow_the_changes(spark, awkward_dir, rough_run):
     assert_same_table(counts.toArrow(), run_sql(awkward_dir, changes_sql.CURRENT_CATEGORY_COUNTS))
 
 
+def test_pages_that_no_change_touches_do_not_pile_up_in_python(spark, tmp_path, monkeypatch):
+    # Spark sends pages back with each full batch of rows, so every page has to add to a small one.
+    apply, publish, batch_sizes = GroupedData.applyInPandasWithState, Store.publish, []
+
+    def watched(groups, turn_page, *arguments):
+        def turn(*page):
+            frames = list(turn_page(*page))
+            if not sum(map(len, frames)):
+                raise ValueError("A page was left waiting")
+            yield from frames
+
+        return apply(groups, turn, *arguments)
+
+    def noted(store, tables, *number):
+        settings = tables["counts"].sparkSession.conf
+        batch_sizes.append(int(settings.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+        return publish(store, tables, *number)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", watched)
+    monkeypatch.setattr(Store, "publish", noted)
+    sales = [made_up.sale(transaction_id=f"T{number}") for number in range(50)]
+    change = made_up.sale(transaction_id="T0", change_id=1, county="DOWNSHIRE")
+    folder = made_up.write_tables(tmp_path, property_sales=sales, register_changes=[change])
+    counts = changes.stream_category_counts(spark, folder).where("column_name = 'county'")
+    assert {row[1:] for row in counts.collect()} == {("UPSHIRE", 49), ("DOWNSHIRE", 1)}
+    assert batch_sizes[-1] <= 1000
+
+
 def test_a_later_batch_reads_neither_the_register_nor_the_list_of_versions(
     spark, tmp_path, monkeypatch
 ):
