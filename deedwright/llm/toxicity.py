@@ -7,7 +7,7 @@ misspelling or an inflection that was never labelled shares most vectors with on
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +44,12 @@ _EMBEDDING_SCALE = 100.0
 # A subword that both classes use alike can still be trained.
 _MIN_SALIENCE = 1e-3
 _COUNTING_CHUNK_BYTES = 2**19
-# The fit sums in this many threads on any machine, so that it always rounds alike.
+_VOCABULARY_CHUNK_BYTES = 2**17
+# The fit sums in this many bands of rows on any machine, so that it always rounds alike.
 _BANDS = 8
+_THREADS = 4
+# A thread multiplies about this many cells of a sparse matrix at once.
+_CELLS_PER_PIECE = 2**18
 # Running sums count in whole steps of this size, so that no rounding passes from text to text.
 _LOGIT_STEP = 2.0**-24
 
@@ -82,29 +86,48 @@ class Bags:
 
 @dataclass(frozen=True)
 class _Sparse:
-    """A sparse matrix in ``bands`` of rows, each with its columns, row bounds and values."""
+    """A sparse matrix: row ``i`` has ``columns[bounds[i]:bounds[i + 1]]``, with ``values`` or 1.
 
-    bands: list[tuple[np.ndarray, np.ndarray, np.ndarray | float]]
+    Products go through the cells piece by piece, so they need no second array of that length.
+    """
+
+    columns: np.ndarray
+    bounds: np.ndarray
     width: int
+    values: np.ndarray | None = None
 
     def row_sums(self, by_column: np.ndarray, pool: Executor) -> np.ndarray:
-        def sums(band: tuple) -> np.ndarray:
-            columns, bounds, values = band
-            cells = by_column.take(columns)
-            cells *= values
-            return run_sums(cells, bounds)
+        def sums(band: int) -> list[np.ndarray]:
+            return [
+                run_sums(self._scaled(by_column.take(self.columns[cells]), cells), bounds)
+                for _, cells, bounds in self._pieces(band)
+            ]
 
-        return np.concatenate([*pool.map(sums, self.bands)])
+        return np.concatenate([np.empty(0), *chain(*pool.map(sums, range(_BANDS)))])
 
     def column_sums(self, by_row: np.ndarray, pool: Executor) -> np.ndarray:
-        def sums(band: tuple, factors: np.ndarray) -> np.ndarray:
-            columns, bounds, values = band
-            cells = np.repeat(factors, np.diff(bounds))
-            cells *= values
-            return np.bincount(columns, cells, self.width)
-
-        cuts = np.cumsum([len(bounds) - 1 for _, bounds, _ in self.bands[:-1]])
-        return sum(pool.map(sums, self.bands, np.split(by_row, cuts)))
+        def sums(band: int) -> np.ndarray:
+            totals = np.zeros(self.width)
+            for rows, cells, bounds in self._pieces(band):
+                products = self._scaled(np.repeat(by_row[rows], np.diff(bounds)), cells)
+                totals += np.bincount(self.columns[cells], products, self.width)
+            return totals
+
+        return sum(pool.map(sums, range(_BANDS)))
+
+    def _scaled(self, factors: np.ndarray, cells: slice) -> np.ndarray:
+        if self.values is not None:
+            factors *= self.values[cells]
+        return factors
+
+    def _pieces(self, band: int) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """A band's rows, a few at a time, with their cells and their bounds among those."""
+        start, end = ((len(self.bounds) - 1) * edge // _BANDS for edge in (band, band + 1))
+        while start < end:
+            stop = min(np.searchsorted(self.bounds, self.bounds[start] + _CELLS_PER_PIECE), end)
+            bounds = self.bounds[start : stop + 1]
+            yield slice(start, stop), slice(bounds[0], bounds[-1]), bounds - bounds[0]
+            start = stop
 
 
 @dataclass(frozen=True)
@@ -186,7 +209,9 @@ def train_toxicity(
         .repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
     )
     subwords, salience = _choose_subwords(examples, training)
-    return _fit(subwords, salience, *_collect_bags(examples), training)
+    model = _fit(subwords, salience, *_collect_bags(examples), training)
+    release_memory()
+    return model
 
 
 def score_toxicity(
@@ -250,14 +275,16 @@ def _slots(
     vocabulary: pa.Array, subwords: np.ndarray, buckets: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The vector of every n-gram of the words, and each word's bounds. Buckets follow subwords."""
-    slots, counts = [np.empty(0, np.intp)], [np.empty(0, np.intp)]
-    for part in text_slices(vocabulary, _COUNTING_CHUNK_BYTES):
+    lengths = pc.utf8_length(pc.utf8_lower(vocabulary)).to_numpy().astype(np.int64) + len("<>")
+    grams = sum(np.maximum(lengths - size + 1, 0) for size in GRAM_SIZES)
+    bounds = bounds_of(grams + (lengths > max(GRAM_SIZES)))
+    slots = np.empty(bounds[-1], np.min_scalar_type(len(subwords) + buckets))
+    for part in text_slices(vocabulary, _VOCABULARY_CHUNK_BYTES):
         hashes, words = map(np.concatenate, zip(*_subwords(vocabulary[part])))
         own = pc.index_in(hashes, pa.array(subwords)).fill_null(-1).to_numpy()
         found = np.where(own < 0, len(subwords) + hashes.view(np.int64) % buckets, own)
-        slots.append(found[np.argsort(words, kind="stable")])
-        counts.append(np.bincount(words, minlength=part.stop - part.start))
-    return np.concatenate(slots), bounds_of(np.concatenate(counts))
+        slots[bounds[part.start] : bounds[part.stop]] = found[np.argsort(words, kind="stable")]
+    return slots, bounds
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,11 +311,16 @@ def _collect_bags(examples: DataFrame) -> tuple[Bags, np.ndarray]:
         examples.withColumn("tag", F.xxhash64("text", "label"))
         .mapInArrow(_count_words, "tag long, label int, words array<string>, rates binary")
         .toArrow()
-        .sort_by("tag")
     )
-    coded = pc.list_flatten(rows["words"]).combine_chunks().dictionary_encode()
-    words = coded.indices.to_numpy().astype(np.intp)
-    bags = Bags(coded.dictionary, words, *unpack(rows["rates"], np.float32))
+    # Spellings give way to numbers before the sort, which would copy them all.
+    coded = pc.list_flatten(rows["words"]).dictionary_encode().combine_chunks()
+    bounds = bounds_of(pc.list_value_length(rows["words"]).to_numpy())
+    rows = rows.drop_columns("words").append_column("codes", pack(coded.indices.to_numpy(), bounds))
+    release_memory()
+    rows = rows.sort_by("tag")
+    renumbered = pa.array(unpack(rows["codes"], np.int32)[0]).dictionary_encode()
+    vocabulary = coded.dictionary.take(renumbered.dictionary)
+    bags = Bags(vocabulary, renumbered.indices.to_numpy(), *unpack(rows["rates"], np.float32))
     return bags, rows["label"].to_numpy()
 
 
@@ -346,26 +378,16 @@ def _matrices(
     bags: Bags, subwords: np.ndarray, buckets: int
 ) -> tuple[_Sparse, _Sparse, np.ndarray]:
     """Texts by words, words by the slots in use, and which those are. The others would stay 0."""
-
-    def bands(rows: int) -> Iterator[tuple[int, int]]:
-        return pairwise(rows * band // _BANDS for band in range(_BANDS + 1))
-
-    texts = []
-    for start, end in bands(len(bags.bounds) - 1):
-        bounds = bags.bounds[start : end + 1]
-        cells = slice(bounds[0], bounds[-1])
-        texts.append((bags.words[cells], bounds - bounds[0], bags.rates[cells]))
-    words = [
-        (*_slots(bags.vocabulary[start:end], subwords, buckets), 1.0)
-        for start, end in bands(len(bags.vocabulary))
-    ]
+    texts = _Sparse(bags.words, bags.bounds, len(bags.vocabulary), bags.rates)
+    slots, bounds = _slots(bags.vocabulary, subwords, buckets)
+    pieces = np.array_split(slots, len(slots) // _CELLS_PER_PIECE + 1)
     is_used = np.arange(len(subwords) + buckets) < len(subwords)
-    for slots, _, _ in words:
-        is_used[slots] = True
+    for piece in pieces:
+        is_used[piece] = True
     numbers = np.cumsum(is_used) - 1
-    for slots, _, _ in words:
-        slots[:] = numbers[slots]
-    return _Sparse(texts, len(bags.vocabulary)), _Sparse(words, is_used.sum()), is_used
+    for piece in pieces:
+        piece[:] = numbers[piece]
+    return texts, _Sparse(slots, bounds, is_used.sum()), is_used
 
 
 def _fit(
@@ -384,6 +406,7 @@ def _fit(
         return ToxicityModel(subwords, directions, weights, np.array([1.0, -1.0]), buckets)
 
     own = len(subwords)
+    release_memory()
     texts, words, is_used = _matrices(bags, subwords, training.buckets)
     release_memory()
     scales = _EMBEDDING_SCALE * salience[is_used]
@@ -392,7 +415,7 @@ def _fit(
         dict(directions=directions, lengths=lengths, gains=gains, weights=weights, bias=bias)
     )
     shares, signs = (0.5 / np.bincount(labels))[labels], np.array([-1.0, 1.0])
-    with ThreadPoolExecutor(_BANDS) as pool:
+    with ThreadPoolExecutor(_THREADS) as pool:
         for step in range(training.steps):
             # The layer is linear, so it can be applied before the average, on far fewer numbers.
             axis, factors = weights @ signs, gains * scales

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -112,6 +113,20 @@ def test_the_sample_is_bounded_and_ignores_the_layout(labelled):
     assert one.embeddings.shape == (100, 16) and np.array_equal(one.embeddings, other.embeddings)
 
 
+def test_the_fit_takes_only_a_few_bytes_for_each_n_gram(spark):
+    words = "transform(sequence(1, 200), n -> md5(concat(id, ' ', n)))"
+    docs = spark.range(200).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    n_grams = 200 * 200 * 123
+    tracemalloc.start()
+    try:
+        train_toxicity(docs, labels, Training(steps=2, buckets=2**12))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * n_grams + 20 * 2**20
+
+
 @pytest.mark.parametrize("passage_words", [None, 100])
 def test_odd_rows(spark, model, passage_words):
     late = f"{prose(1, 150_000)} {insulting(2, INSULTS[0], 300_000)}"
