@@ -1,7 +1,8 @@
 """Fitting, applying and storing MLlib classifiers."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedwright.functions.literals import strings_sql
+from deedwright.operators.counted_trees import BINS, bins_for, count_cells, fit_forest
 from deedwright.operators.features import (
     FEATURES,
     Encoder,
@@ -23,14 +25,15 @@ from deedwright.operators.features import (
     check_model_size,
     collect_names,
 )
-from deedwright.runtime import Measured, once
+from deedwright.runtime import Measured, checkpoint, fit_partitions, lay_out_for_fit, once
 from deedwright.schema import SEED
 
 _OUTPUTS = {"predictionCol": "_class", "probabilityCol": "_shares", "rawPredictionCol": "_scores"}
 _LEAF = "_leaf"
-# An indicator has two values. Given room for six, MLlib orders them and does not try their subsets,
-# which finds the same split three to four times faster.
-_INDICATOR_VALUES = 6
+
+# Trees whose rows would take more memory than this are grown from counts of the rows.
+SINGLE_ROWS_SETTING = "spark.deedwright.singleRowsBytes"
+SINGLE_ROWS_BYTES = 512 * 2**20
 
 
 @dataclass(frozen=True)
@@ -129,6 +132,9 @@ class TrainingSet:
         self.row_count = sum(weight for _, weight in counts)
         self.encoded = once(lambda: source.weighted(encoder).where(condition))
         self.single_rows = once(lambda: source.single(encoder).where(condition))
+        self._cells = once(lambda seed: self._store_cells(examples, seed))
+        limit = int(examples.sparkSession.conf.get(SINGLE_ROWS_SETTING, str(SINGLE_ROWS_BYTES)))
+        self._holds_single_rows = self.row_count * encoder.tree_row_bytes <= limit
 
     @classmethod
     def of(cls, examples: Measured, formula: Formula, drop_rarest: bool = False) -> "TrainingSet":
@@ -138,29 +144,54 @@ class TrainingSet:
 
     def fit(self, learner: Learner, seed: int = SEED) -> Classifier:
         """Fit one model. Only trees and forests draw on the seed."""
-        settings = dict(learner.settings)
-        if learner.estimator in (DecisionTreeClassifier, RandomForestClassifier):
-            examples, settings["seed"] = self._tree_rows(), seed
+        make = partial(
+            learner.estimator, labelCol="_label", weightCol="weight", **_OUTPUTS, **learner.settings
+        )
+        if learner.estimator not in (DecisionTreeClassifier, RandomForestClassifier):
+            model = make().fit(self._labelled(self.encoded()))
+        elif self._holds_single_rows:
+            model = make(seed=seed).fit(self._labelled(self._tree_rows()))
         else:
-            examples = self.encoded()
+            cells, keys = self._cells(seed), self.encoder.formula.columns
+            bins = bins_for(cells)
+            make = partial(make, seed=seed, maxBins=bins)
+            rows = self._with_categories(cells.rows, cells.count, bins)
+            if learner.estimator is RandomForestClassifier:
+                model = fit_forest(make, self._labelled(rows, *keys), keys)
+            else:
+                model = make().fit(self._labelled(rows))
+        return Classifier(self.encoder.pipeline, model, self.labels)
+
+    def _labelled(self, examples: DataFrame, *kept: str) -> DataFrame:
         # Declaring the classes spares MLlib a pass to count them; its trees insist on two.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.labels), 2)}}
         label = self.encoder.formula.label
         class_id = F.expr(f"array_position(array({strings_sql(self.labels)}), {label}) - 1D")
-        data = examples.select(class_id.alias("_label", metadata=classes), FEATURES, "weight")
-        estimator = learner.estimator(labelCol="_label", weightCol="weight", **_OUTPUTS, **settings)
-        return Classifier(self.encoder.pipeline, estimator.fit(data), self.labels)
+        labels = class_id.alias("_label", metadata=classes)
+        return examples.select(labels, FEATURES, "weight", *kept)
 
-    def _tree_rows(self) -> DataFrame:
-        """Single rows whose indicators are declared as categories, so that each can be split on.
+    def _store_cells(self, examples: DataFrame, seed: int) -> Measured:
+        formula = self.encoder.formula
+        cells = count_cells(examples, formula, self.row_count, self.labels[0], seed)
+        partitions = fit_partitions(examples.sparkSession, cells.count, self.encoder.tree_row_bytes)
+        spread = lay_out_for_fit(cells.rows, partitions, formula.columns)
+        return replace(cells, rows=checkpoint(self.encoder.encode(spread)))
 
-        Taken for a number, an indicator would get its threshold from a sample that may miss it.
-        """
+    def _tree_rows(self) -> DataFrame:
         rows = self.single_rows()
         # MLlib wants at least as many rows as a category has values.
         if self.row_count == 1:
             rows = rows.withColumn("weight", F.expr("explode(array(0.5D, 0.5D))"))
-        values = min(_INDICATOR_VALUES, max(self.row_count, 2))
+        return self._with_categories(rows, max(self.row_count, 2), BINS)
+
+    def _with_categories(self, rows: DataFrame, count: int, bins: int) -> DataFrame:
+        """Declare the indicators as categories, so that each can be split on.
+
+        Taken for a number, an indicator would get its threshold from a sample that may miss it.
+        """
+        # An indicator has two values. Given room for more than the bins could hold subsets of,
+        # MLlib orders them instead, which finds the same split three to four times faster.
+        values = min((bins // 2 + 1).bit_length() + 1, count)
         slots, numeric = range(len(self.encoder.terms)), len(self.encoder.formula.numeric)
         attributes = {
             "numeric": [{"idx": slot} for slot in slots[:numeric]],

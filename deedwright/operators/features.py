@@ -137,6 +137,11 @@ class Encoder:
         ]
         return numeric + indicators
 
+    @property
+    def tree_row_bytes(self) -> int:
+        """What MLlib's trees hold of a row: four bytes for every feature, rounded up."""
+        return 4 << len(self.terms).bit_length()
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``FEATURES`` vector."""
         return self.pipeline.transform(rows).select(*rows.columns, FEATURES)
@@ -164,8 +169,7 @@ class FitInput:
 
         MLlib's trees hold four bytes for every feature of every row, so wide rows get more tasks.
         """
-        row_bytes = 4 << len(encoder.terms).bit_length()
-        partitions = fit_partitions(self._spark, self._row_count(), row_bytes)
+        partitions = fit_partitions(self._spark, self._row_count(), encoder.tree_row_bytes)
         return unfold(self._encoded(encoder, partitions)).withColumn("weight", F.lit(1.0))
 
     def _encoded(self, encoder: Encoder, partitions: int) -> DataFrame:
