@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from deedwright.operators.classifiers import SINGLE_ROWS_SETTING, Classifier
+from deedwright.operators.classifiers import SINGLE_ROWS_SETTING, Classifier, random_forest
 from deedwright.operators.counted_trees import BINS, count_cells
 from deedwright.operators.features import FitInput, Formula
 from deedwright.plans import prediction
@@ -28,6 +28,16 @@ def no_single_rows(monkeypatch):
     monkeypatch.delattr(FitInput, "single")
 
 
+@pytest.fixture
+def small_forest(monkeypatch, no_single_rows):
+    monkeypatch.setitem(LEARNERS, "random_forest", random_forest(trees=2))
+
+
+@pytest.fixture(scope="module")
+def sale_count(spark, awkward_dir):
+    return read_usable_sales(spark, awkward_dir).count()
+
+
 def test_counts_give_the_tree_of_single_rows(spark, awkward_dir):
     counted = prediction.decision_tree_nodes(spark, awkward_dir).collect()
     with session_settings(spark, AS_SINGLE_ROWS):
@@ -65,3 +75,9 @@ def test_one_cell_still_gives_a_tree(spark, tmp_path, no_single_rows):
     folder = made_up.write_tables(tmp_path, property_sales=[made_up.sale()] * 30)
     [root] = prediction.decision_tree_nodes(spark, folder).collect()
     assert (root.sale_count, root.predicted_type) == (30, "T")
+
+
+def test_every_sale_is_predicted_out_of_fold(spark, awkward_dir, sale_count, small_forest):
+    scored = prediction.out_of_fold_predictions(spark, awkward_dir, folds=2).toPandas()
+    assert len(scored) == sale_count
+    assert set(scored[list(LEARNERS)].values.flat) <= set(scored[LABEL])
