@@ -6,10 +6,11 @@ import pytest
 from deedwright.operators.classifiers import SINGLE_ROWS_SETTING, Classifier, random_forest
 from deedwright.operators.counted_trees import BINS, count_cells
 from deedwright.operators.features import FitInput, Formula
-from deedwright.plans import prediction
+from deedwright.plans import prediction, selection
 from deedwright.plans.selection import LEARNERS
 from deedwright.runtime import session_settings
 from deedwright.schema import LABEL
+from deedwright.sources.store import Store
 from deedwright.sources.tables import read_usable_sales
 from tests import made_up
 from tests.brute_force import forest_shares
@@ -81,3 +82,12 @@ def test_every_sale_is_predicted_out_of_fold(spark, awkward_dir, sale_count, sma
     scored = prediction.out_of_fold_predictions(spark, awkward_dir, folds=2).toPandas()
     assert len(scored) == sale_count
     assert set(scored[list(LEARNERS)].values.flat) <= set(scored[LABEL])
+
+
+def test_a_winning_forest_is_refitted_and_saved(
+    spark, awkward_dir, tmp_path, monkeypatch, small_forest
+):
+    monkeypatch.setattr(selection, "LEARNERS", {"random_forest": LEARNERS["random_forest"]})
+    prediction.train_best_model(read_usable_sales(spark, awkward_dir), str(tmp_path))
+    saved = Classifier.load(Store(spark, str(tmp_path)).path("model")).model
+    assert len(saved.trees) == saved.getNumTrees == 2
