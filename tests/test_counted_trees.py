@@ -6,12 +6,12 @@ import pytest
 from deedwright.operators.classifiers import SINGLE_ROWS_SETTING, Classifier, random_forest
 from deedwright.operators.counted_trees import BINS, count_cells
 from deedwright.operators.features import FitInput, Formula
-from deedwright.plans import prediction, selection
+from deedwright.plans import prediction, selection, study
 from deedwright.plans.selection import LEARNERS
 from deedwright.runtime import session_settings
 from deedwright.schema import LABEL
 from deedwright.sources.store import Store
-from deedwright.sources.tables import read_usable_sales
+from deedwright.sources.tables import read_usable_sales, table_path
 from tests import made_up
 from tests.brute_force import forest_shares
 
@@ -91,3 +91,12 @@ def test_a_winning_forest_is_refitted_and_saved(
     prediction.train_best_model(read_usable_sales(spark, awkward_dir), str(tmp_path))
     saved = Classifier.load(Store(spark, str(tmp_path)).path("model")).model
     assert len(saved.trees) == saved.getNumTrees == 2
+
+
+def test_a_study_needs_no_numeric_predictor(spark, awkward_dir, tmp_path, small_forest):
+    source = table_path(awkward_dir, "register_lines")
+    settings = dict(predictors=["duration"], folds=2, iteration_limits=[3], cluster_counts=[2])
+    figures = study.run_study(spark, source, str(tmp_path), **settings)
+    compared = dict(figures.where("section = 'compare'").select("subject", "value").collect())
+    assert set(compared) == set(LEARNERS)
+    assert compared["decision_tree"] == pytest.approx(compared["logistic_regression"], abs=0.03)
