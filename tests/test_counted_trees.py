@@ -100,3 +100,10 @@ def test_a_study_needs_no_numeric_predictor(spark, awkward_dir, tmp_path, small_
     compared = dict(figures.where("section = 'compare'").select("subject", "value").collect())
     assert set(compared) == set(LEARNERS)
     assert compared["decision_tree"] == pytest.approx(compared["logistic_regression"], abs=0.03)
+
+
+def test_counts_give_the_same_sweep_of_depths(spark, awkward_dir, request):
+    with session_settings(spark, AS_SINGLE_ROWS):
+        expected = selection.tree_depth_sweep(spark, awkward_dir).collect()
+    request.getfixturevalue("no_single_rows")
+    assert selection.tree_depth_sweep(spark, awkward_dir).collect() == expected
