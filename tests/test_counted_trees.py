@@ -107,3 +107,15 @@ def test_counts_give_the_same_sweep_of_depths(spark, awkward_dir, request):
         expected = selection.tree_depth_sweep(spark, awkward_dir).collect()
     request.getfixturevalue("no_single_rows")
     assert selection.tree_depth_sweep(spark, awkward_dir).collect() == expected
+
+
+def test_folds_with_their_own_categories_get_the_same_trees(spark, awkward_dir, tmp_path, request):
+    def tree_hits(name):
+        source, output = table_path(awkward_dir, "register_lines"), str(tmp_path / name)
+        compared = study.run_comparison(spark, source, output, folds=2, encoding="mixed")
+        return compared.where("model = 'decision_tree'").first().fold_hits
+
+    with session_settings(spark, AS_SINGLE_ROWS):
+        expected = tree_hits("single")
+    request.getfixturevalue("small_forest")
+    assert tree_hits("counted") == expected
