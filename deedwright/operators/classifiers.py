@@ -12,10 +12,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedwright.functions.literals import strings_sql
+from deedwright.operators.column_models import fit_logistic, predicted_class
 from deedwright.operators.counted_trees import BINS, bins_for, count_cells, fit_forest
 from deedwright.operators.features import (
     FEATURES,
@@ -65,11 +66,15 @@ def random_forest(max_depth: int = 5, trees: int = 20) -> Learner:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model with the encoding it expects and the label of each class id."""
+    """A fitted model with the encoding it expects and the label of each class id.
+
+    A regression that was fitted from columns has no MLlib summary, but its ``losses`` by iteration.
+    """
 
     encoding: PipelineModel
     model: Model
     labels: Sequence[str]
+    losses: Sequence[float] = ()
 
     def predict(
         self, rows: DataFrame, prediction: str, unseen: str | None = None, **extras: str
@@ -101,6 +106,11 @@ class Classifier:
             added.append(F.expr(f"int({_LEAF}) AS {leaf}"))
         return self.model.transform(encoded).select(*encoded.columns, *added)
 
+    def prediction(self, spark: SparkSession, encoder: Encoder) -> Column:
+        """The label that ``predict`` gives, straight from the columns of the model's encoder."""
+        labels = F.expr(f"array({strings_sql(self.labels)})")
+        return labels[predicted_class(spark, self.model, encoder)]
+
     def save(self, path: str) -> None:
         """Store a plain MLlib pipeline, which any Spark application can load and apply."""
         decoder = IndexToString(inputCol="_class", outputCol="predicted", labels=list(self.labels))
@@ -132,6 +142,7 @@ class TrainingSet:
         self.row_count = sum(weight for _, weight in counts)
         self.encoded = once(lambda: source.weighted(encoder).where(condition))
         self.single_rows = once(lambda: source.single(encoder).where(condition))
+        self._examples, self._holds_vectors = examples, source.holds_vectors
         self._cells = once(lambda seed: self._store_cells(examples, seed))
         limit = int(examples.sparkSession.conf.get(SINGLE_ROWS_SETTING, str(SINGLE_ROWS_BYTES)))
         self._holds_single_rows = self.row_count * encoder.tree_row_bytes <= limit
@@ -147,6 +158,9 @@ class TrainingSet:
         make = partial(
             learner.estimator, labelCol="_label", weightCol="weight", **_OUTPUTS, **learner.settings
         )
+        if self._fits_from_columns(learner):
+            model, losses = fit_logistic(make(), self._examples, self.encoder, self.labels)
+            return Classifier(self.encoder.pipeline, model, self.labels, losses)
         if learner.estimator not in (DecisionTreeClassifier, RandomForestClassifier):
             model = make().fit(self._labelled(self.encoded()))
         elif self._holds_single_rows:
@@ -162,6 +176,10 @@ class TrainingSet:
                 model = make().fit(self._labelled(rows))
         return Classifier(self.encoder.pipeline, model, self.labels)
 
+    def _fits_from_columns(self, learner: Learner) -> bool:
+        is_plain_regression = learner == logistic_regression(learner.settings.get("maxIter"))
+        return is_plain_regression and len(self.labels) > 1 and not self._holds_vectors
+
     def _labelled(self, examples: DataFrame, *kept: str) -> DataFrame:
         # Declaring the classes spares MLlib a pass to count them; its trees insist on two.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.labels), 2)}}

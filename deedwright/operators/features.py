@@ -24,6 +24,7 @@ from deedwright.runtime import (
     lay_out_for_fit,
     measure,
     once,
+    stash,
 )
 
 FEATURES = "features"
@@ -33,6 +34,10 @@ MODEL_BYTES_SETTING = "spark.deedwright.maxModelBytes"
 MODEL_BYTES = 128 * 2**20
 _NAME_BYTES = 256
 
+# More examples than this are fitted and scored from their columns, and not turned into vectors.
+VECTOR_EXAMPLES_SETTING = "spark.deedwright.vectorExamples"
+VECTOR_EXAMPLES = 250_000
+
 # MLlib cannot name an indicator after the empty string, so every category is given a prefix.
 _PREFIX = "="
 
@@ -74,7 +79,7 @@ def collect_names(rows: DataFrame, what: str) -> list[Row]:
 
 def merge_examples(rows: DataFrame, formula: Formula, tags: Sequence[str] = ()) -> Measured:
     """Merge equal rows into stored examples. ``tags``, such as the fold, keep rows apart."""
-    return measure(histogram(rows, [*formula.columns, *tags]))
+    return measure(histogram(rows, [*formula.columns, *tags]), stash)
 
 
 def learn_categories(
@@ -157,6 +162,8 @@ class FitInput:
         self.examples = examples
         self._common = common
         self._spark = examples.rows.sparkSession
+        limit = int(self._spark.conf.get(VECTOR_EXAMPLES_SETTING, str(VECTOR_EXAMPLES)))
+        self.holds_vectors = examples.count <= limit
         self._stored = once(self._store)
         self._row_count = once(lambda: examples.rows.agg(F.sum("weight")).first()[0])
 

@@ -35,7 +35,7 @@ def loss_history(classifier: Classifier) -> list[float]:
 
     A fit that converged early keeps its last loss for the remaining iterations.
     """
-    losses = list(classifier.model.summary.objectiveHistory)
+    losses = list(classifier.losses or classifier.model.summary.objectiveHistory)
     length = classifier.model.getMaxIter() + 1
     return (losses + losses[-1:] * length)[:length]
 

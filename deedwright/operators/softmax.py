@@ -108,11 +108,11 @@ class Solver:
             self.iterations_left -= 1
         self.is_done = self.iterations_left <= 0 or self.loss - loss < _MIN_LOSS_GAIN
         self.point, self.gradient, self.loss, self.step = self.trial, gradient, loss, 1.0
-        direction = _quasi_newton(gradient, diagonal + _DAMPING, self.history)
+        direction = quasi_newton(gradient, diagonal + _DAMPING, self.history)
         self.trial = self.point - direction * _MAX_MOVE / max(np.abs(direction).max(), _MAX_MOVE)
 
 
-def _quasi_newton(
+def quasi_newton(
     gradient: np.ndarray, diagonal: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]
 ) -> np.ndarray:
     """The gradient times the inverse Hessian that the past steps suggest (Nocedal, 1980)."""

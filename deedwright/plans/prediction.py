@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedwright.functions.sales import has_finite_price
 from deedwright.operators.classifiers import Classifier, TrainingSet, logistic_regression
-from deedwright.operators.features import FEATURES, merge_examples
+from deedwright.operators.features import merge_examples
 from deedwright.operators.metrics import calibration
 from deedwright.operators.model_tables import (
     coefficient_table,
@@ -25,7 +25,14 @@ from deedwright.plans.selection import (
     deal_examples,
     type_experiment,
 )
-from deedwright.runtime import checkpoint, literal_table, stash, union_all, work_folder
+from deedwright.runtime import (
+    checkpoint,
+    concurrently,
+    literal_table,
+    stash,
+    union_all,
+    work_folder,
+)
 from deedwright.schema import LABEL, PROPERTY_TYPES
 from deedwright.sources.store import Store
 from deedwright.sources.tables import read_deliveries, read_sales, read_usable_sales
@@ -104,11 +111,12 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, folds: int = FOL
     examples = merge_examples(dealt, TYPE_FORMULA, ["fold"])
     trials = fold_trials(folds)
     fits = type_experiment(examples).fit(trials, LEARNERS)
-    encoded = fits[0].training.encoder.encode(dealt)
-    held_out = {trial: encoded.where(trial.testing) for trial in trials}
-    for fit in fits:
-        held_out[fit.trial] = fit.classifier.predict_encoded(held_out[fit.trial], fit.learner)
-    return union_all(scored.drop(FEATURES) for scored in held_out.values())
+    encoder = fits[0].training.encoder
+    columns = concurrently(spark, lambda fit: fit.classifier.prediction(spark, encoder), fits)
+    predictions = {trial: {} for trial in trials}
+    for fit, column in zip(fits, columns):
+        predictions[fit.trial][fit.learner] = column
+    return union_all(dealt.where(trial.testing).withColumns(predictions[trial]) for trial in trials)
 
 
 def fill_missing_property_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,12 +101,12 @@ def total_bytes(schema: StructType) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
 
 
-def measure(rows: DataFrame) -> Measured:
-    """Checkpoint the rows and size them, so that a caller can choose a plan on facts.
+def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
+    """Store the rows and size them, so that a caller can choose a plan on facts.
 
     A table that proves tiny is read as one partition, which spares later steps their shuffles.
     """
-    stored = checkpoint(rows)
+    stored = store(rows)
     [(count, size)] = stored.agg(F.expr("count(*)"), total_bytes(stored.schema)).collect()
     table = Measured(stored, count, size)
     if table.fits_one_task(MIN_ROWS_PER_TASK):
