@@ -141,6 +141,7 @@ class TrainingSet:
         self.labels = [name for name, _ in sorted(counts, key=lambda count: (-count[1], count[0]))]
         self.row_count = sum(weight for _, weight in counts)
         self.encoded = once(lambda: source.weighted(encoder).where(condition))
+        self.for_scoring = once(lambda: source.for_scoring(encoder).where(condition))
         self.single_rows = once(lambda: source.single(encoder).where(condition))
         self._examples, self._holds_vectors = examples, source.holds_vectors
         self._cells = once(lambda seed: self._store_cells(examples, seed))

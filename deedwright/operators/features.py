@@ -171,6 +171,10 @@ class FitInput:
         """The encoded examples with their weights."""
         return self._encoded(encoder, fit_partitions(self._spark, self.examples.count))
 
+    def for_scoring(self, encoder: Encoder) -> DataFrame:
+        """The weighted examples, which are encoded only while they are few."""
+        return self.weighted(encoder) if self.holds_vectors else self.examples.rows
+
     def single(self, encoder: Encoder) -> DataFrame:
         """Every row on its own, as a bootstrap draws them and as a tree samples its thresholds.
 

@@ -6,13 +6,14 @@ condition for the training examples and one for the testing examples.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedwright.operators.classifiers import Classifier, Learner, TrainingSet
-from deedwright.operators.features import Encoder, FitInput, Formula, learn_categories
+from deedwright.operators.features import FEATURES, Encoder, FitInput, Formula, learn_categories
 from deedwright.operators.metrics import confusion_counts
 from deedwright.operators.splits import TESTING, TRAINING
 from deedwright.runtime import Measured, checkpoint, concurrently, union_all
@@ -60,23 +61,32 @@ class Fit:
     training: TrainingSet
     testing: DataFrame
 
-    def confusion(self, encoded: DataFrame) -> DataFrame:
-        """The stored confusion counts on encoded examples, under ``FIT_KEYS``."""
-        scored = self.classifier.predict_encoded(encoded, "predicted")
+    def confusion(self, examples: DataFrame) -> DataFrame:
+        """The stored confusion counts on examples, under ``FIT_KEYS``."""
+        scored = self._scored(examples)
         label = self.training.encoder.formula.label
         counts = checkpoint(confusion_counts(scored, label, F.col("predicted"), weight="weight"))
         keys = (F.lit(self.trial.name), F.lit(self.learner), F.expr(f"{self.training.row_count}L"))
         return counts.withColumns(dict(zip(FIT_KEYS, keys)))
 
-    def score(self, encoded: DataFrame) -> Score:
-        """How many of the rows behind encoded examples are predicted rightly."""
-        scored = self.classifier.predict_encoded(encoded, "predicted")
+    def score(self, examples: DataFrame) -> Score:
+        """How many of the rows behind examples are predicted rightly."""
+        scored = self._scored(examples)
         label = self.training.encoder.formula.label
         [counts] = scored.selectExpr(
             "coalesce(sum(weight), 0)", f"coalesce(sum(if({label} = predicted, weight, 0)), 0)"
         ).collect()
         return Score(*counts)
 
+    def _scored(self, examples: DataFrame) -> DataFrame:
+        if FEATURES in examples.columns:
+            return self.classifier.predict_encoded(examples, "predicted")
+        return examples.withColumn("predicted", self._prediction)
+
+    @cached_property
+    def _prediction(self) -> Column:
+        return self.classifier.prediction(self.testing.sparkSession, self.training.encoder)
+
 
 class Experiment:
     """Examples that are prepared once, for any number of trials and learners.
@@ -112,7 +122,7 @@ class Experiment:
         own = learn_categories(self._rows.where(trial.training), self._raw)
         encoder = self._common or Encoder.of(self._rows, self._formula, self._shared | own)
         training = TrainingSet(self._input, encoder, trial.training)
-        return training, self._input.weighted(encoder).where(trial.testing)
+        return training, self._input.for_scoring(encoder).where(trial.testing)
 
 
 def held_out_confusion(fits: Sequence[Fit]) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from deedwright.operators.classifiers import (
     SINGLE_ROWS_SETTING,
+    Classifier,
     TrainingSet,
     decision_tree,
     logistic_regression,
@@ -16,6 +17,7 @@ from deedwright.plans import prediction
 from deedwright.plans.selection import LEARNERS, TYPE_FORMULA
 from deedwright.runtime import session_settings
 from deedwright.schema import LABEL
+from deedwright.sources.store import Store
 from deedwright.sources.tables import read_usable_sales
 from tests.support import assert_same_rows
 
@@ -84,3 +86,15 @@ def test_out_of_fold_predictions_need_no_vectors(spark, awkward_dir, both_ways):
     assert_same_rows(
         *both_ways(lambda: prediction.out_of_fold_predictions(spark, awkward_dir, 2).collect())
     )
+
+
+def test_the_best_model_is_chosen_and_saved_without_vectors(spark, data_dir, tmp_path, both_ways):
+    def train():
+        sales = read_usable_sales(spark, data_dir)
+        comparison = prediction.train_best_model(sales, str(tmp_path)).collect()
+        saved = Classifier.load(Store(spark, str(tmp_path)).path("model"))
+        assert LEARNERS["logistic_regression"].made(saved.model)
+        return comparison, saved.predict(sales, "guess").select("transaction_id", "guess").collect()
+
+    for found, expected in zip(*both_ways(train)):
+        assert_same_rows(found, expected)
