@@ -13,12 +13,12 @@ from deedwright.operators.classifiers import (
 )
 from deedwright.operators.features import VECTOR_EXAMPLES_SETTING, FitInput, Formula, merge_examples
 from deedwright.operators.model_tables import loss_history
-from deedwright.plans import prediction
+from deedwright.plans import prediction, study
 from deedwright.plans.selection import LEARNERS, TYPE_FORMULA
 from deedwright.runtime import session_settings
 from deedwright.schema import LABEL
 from deedwright.sources.store import Store
-from deedwright.sources.tables import read_usable_sales
+from deedwright.sources.tables import read_usable_sales, table_path
 from tests.support import assert_same_rows
 
 FROM_COLUMNS = {VECTOR_EXAMPLES_SETTING: "0"}
@@ -98,3 +98,11 @@ def test_the_best_model_is_chosen_and_saved_without_vectors(spark, data_dir, tmp
 
     for found, expected in zip(*both_ways(train)):
         assert_same_rows(found, expected)
+
+
+def test_a_whole_study_needs_no_vectors_of_examples(spark, data_dir, tmp_path, both_ways):
+    source = table_path(data_dir, "register_lines")
+    settings = dict(folds=2, iteration_limits=[3], cluster_counts=[2])
+    assert_same_rows(
+        *both_ways(lambda: study.run_study(spark, source, str(tmp_path), **settings).collect())
+    )
