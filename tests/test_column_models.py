@@ -13,7 +13,7 @@ from deedwright.operators.classifiers import (
 )
 from deedwright.operators.features import VECTOR_EXAMPLES_SETTING, FitInput, Formula, merge_examples
 from deedwright.operators.model_tables import loss_history
-from deedwright.plans import prediction, study
+from deedwright.plans import prediction, selection, study
 from deedwright.plans.selection import LEARNERS, TYPE_FORMULA
 from deedwright.runtime import session_settings
 from deedwright.schema import LABEL
@@ -106,3 +106,9 @@ def test_a_whole_study_needs_no_vectors_of_examples(spark, data_dir, tmp_path, b
     assert_same_rows(
         *both_ways(lambda: study.run_study(spark, source, str(tmp_path), **settings).collect())
     )
+
+
+def test_a_sweep_of_depths_is_scored_without_vectors(spark, awkward_dir, both_ways):
+    assert_same_rows(
+        *both_ways(lambda: selection.tree_depth_sweep(spark, awkward_dir, (2, 12)).collect())
+    )
