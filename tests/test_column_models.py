@@ -112,3 +112,10 @@ def test_a_sweep_of_depths_is_scored_without_vectors(spark, awkward_dir, both_wa
     assert_same_rows(
         *both_ways(lambda: selection.tree_depth_sweep(spark, awkward_dir, (2, 12)).collect())
     )
+
+
+def test_folds_with_their_own_categories_need_no_vectors(spark, data_dir, tmp_path, both_ways):
+    source, settings = table_path(data_dir, "register_lines"), dict(folds=2, encoding="mixed")
+    assert_same_rows(
+        *both_ways(lambda: study.run_comparison(spark, source, str(tmp_path), **settings).collect())
+    )
