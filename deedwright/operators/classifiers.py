@@ -26,7 +26,14 @@ from deedwright.operators.features import (
     check_model_size,
     collect_names,
 )
-from deedwright.runtime import Measured, checkpoint, fit_partitions, lay_out_for_fit, once
+from deedwright.runtime import (
+    Measured,
+    checkpoint,
+    concurrently,
+    fit_partitions,
+    lay_out_for_fit,
+    once,
+)
 from deedwright.schema import SEED
 
 _OUTPUTS = {"predictionCol": "_class", "probabilityCol": "_shares", "rawPredictionCol": "_scores"}
@@ -48,6 +55,11 @@ class Learner:
         """Whether a model is of this kind. It carries the id of the estimator that fitted it."""
         return model.uid.startswith(self.estimator.__name__)
 
+    def make(self, **overrides: object) -> Estimator:
+        """An estimator for labelled, weighted examples."""
+        settings = {**self.settings, **overrides}
+        return self.estimator(labelCol="_label", weightCol="weight", **_OUTPUTS, **settings)
+
 
 def logistic_regression(max_iterations: int = 50) -> Learner:
     """An unpenalised multinomial logistic regression."""
@@ -156,12 +168,9 @@ class TrainingSet:
 
     def fit(self, learner: Learner, seed: int = SEED) -> Classifier:
         """Fit one model. Only trees and forests draw on the seed."""
-        make = partial(
-            learner.estimator, labelCol="_label", weightCol="weight", **_OUTPUTS, **learner.settings
-        )
+        make = learner.make
         if self._fits_from_columns(learner):
-            model, losses = fit_logistic(make(), self._examples, self.encoder, self.labels)
-            return Classifier(self.encoder.pipeline, model, self.labels, losses)
+            return self._fit_regressions([learner])[0]
         if learner.estimator not in (DecisionTreeClassifier, RandomForestClassifier):
             model = make().fit(self._labelled(self.encoded()))
         elif self._holds_single_rows:
@@ -177,6 +186,28 @@ class TrainingSet:
                 model = make().fit(self._labelled(rows))
         return Classifier(self.encoder.pipeline, model, self.labels)
 
+    def fit_each(
+        self, learners: Mapping[int | str, Learner], seed: int = SEED
+    ) -> dict[int | str, Classifier]:
+        """Fit several models side by side. Regressions from columns share one descent."""
+        shared = [key for key, learner in learners.items() if self._fits_from_columns(learner)]
+        alone = [key for key in learners if key not in shared]
+        jobs = [
+            partial(self._fit_regressions, [learners[key] for key in shared]),
+            *(partial(self.fit, learners[key], seed) for key in alone),
+        ]
+        regressions, *others = concurrently(self._examples.sparkSession, lambda job: job(), jobs)
+        return dict(zip(shared + alone, regressions + others))
+
+    def _fit_regressions(self, learners: Sequence[Learner]) -> list[Classifier]:
+        if not learners:
+            return []
+        estimators = [learner.make() for learner in learners]
+        return [
+            Classifier(self.encoder.pipeline, model, self.labels, losses)
+            for model, losses in fit_logistic(estimators, self._examples, self.encoder, self.labels)
+        ]
+
     def _fits_from_columns(self, learner: Learner) -> bool:
         is_plain_regression = learner == logistic_regression(learner.settings.get("maxIter"))
         return is_plain_regression and len(self.labels) > 1 and not self._holds_vectors

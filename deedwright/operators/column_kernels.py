@@ -37,13 +37,13 @@ def read_terms(columns: Sequence[pa.Array], levels: Levels) -> tuple[np.ndarray,
 def pack(batches: Iterator[pa.RecordBatch], levels: Levels, classes: int) -> Iterator:
     """From predictors, class id and weight to pickled blocks.
 
-    A block holds *runs* of examples that agree in their slots and class, which it stores once.
+    A block holds *runs* of examples that agree in their slots, which it stores once.
     """
     held, size = [], 0
     for batch in batches:
         *predictors, class_ids, weights = batch.columns
         numbers, slots = read_terms(predictors, levels)
-        held.append((numbers, np.asarray(weights), np.vstack([slots, np.asarray(class_ids)])))
+        held.append((numbers, np.asarray(weights), slots, np.asarray(class_ids)))
         size += len(batch)
         if size >= _SORTED_ROWS:
             yield from _blocks(held, classes)
@@ -56,7 +56,7 @@ def observed_sums(blocks: Iterable[tuple], shape: tuple[int, int]) -> np.ndarray
     """Per class and slot, the weighted total of the slot over the examples of that class."""
     sums = np.zeros(shape)
     for numbers, weights, lengths, slots, class_ids in blocks:
-        is_own = np.arange(len(sums))[:, None] == np.repeat(class_ids, lengths)
+        is_own = np.arange(len(sums))[:, None] == class_ids
         _add(sums, is_own * weights, numbers, lengths, slots)
     return sums
 
@@ -105,16 +105,26 @@ def _leaves(splits: Mapping[int, tuple], numbers: np.ndarray, slots: np.ndarray)
 
 
 def _blocks(parts: Sequence[tuple], classes: int) -> Iterator[pa.RecordBatch]:
-    numbers, weights, keys = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
-    order, size = np.lexsort(keys), max(_SCORES_PER_BLOCK // classes, 1)
-    for rows in np.split(order, range(size, len(order), size)):
-        own = keys[:, rows]
-        starts = np.flatnonzero(np.append(True, np.diff(own).any(axis=0)))
-        runs = (np.diff(starts, append=len(rows)), own[:-1, starts], own[-1, starts])
-        block = (numbers.take(rows, axis=1), weights[rows], *runs)
+    numbers, weights, slots, class_ids = (np.concatenate(own, axis=-1) for own in zip(*parts))
+    class_ids = class_ids.astype(np.min_scalar_type(classes))
+    # Neighbours that only a tag such as their fold kept apart are one example to the fit.
+    firsts = _run_starts([*numbers, *slots, class_ids])
+    weights = np.add.reduceat(weights, firsts)
+    order, size = np.lexsort(slots[:, firsts]), max(_SCORES_PER_BLOCK // classes, 1)
+    for merged in np.split(order, range(size, len(order), size)):
+        rows = firsts[merged]
+        starts = _run_starts(slots[:, rows])
+        runs = (np.diff(starts, append=len(rows)), slots[:, rows[starts]])
+        block = (numbers.take(rows, axis=1), weights[merged], *runs, class_ids[rows])
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
+def _run_starts(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """The rows that differ from the one before them."""
+    differs = np.any([values[1:] != values[:-1] for values in columns], axis=0)
+    return np.flatnonzero(np.append(True, differs))
+
+
 def _add(
     sums: np.ndarray, mass: np.ndarray, numbers: np.ndarray, lengths: np.ndarray, slots: np.ndarray
 ) -> None:

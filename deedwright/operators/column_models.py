@@ -40,11 +40,15 @@ _MIN_EXAMPLES_PER_TASK = 2**21
 
 
 def fit_logistic(
-    estimator: LogisticRegression, examples: DataFrame, encoder: Encoder, labels: Sequence[str]
-) -> tuple[LogisticRegressionModel, list[float]]:
-    """An unpenalised multinomial regression and its loss by iteration.
-
-    It has the estimator's start, standardisation and steps, so it differs only by rounding.
+    estimators: Sequence[LogisticRegression],
+    examples: DataFrame,
+    encoder: Encoder,
+    labels: Sequence[str],
+) -> list[tuple[LogisticRegressionModel, list[float]]]:
+    """Per estimator, an unpenalised multinomial regression and its loss by iteration.
+
+    It has the estimator's start, standardisation and steps, so it differs only by rounding. The
+    estimators may differ in their iteration limit alone, and share their passes over the examples.
     """
     numeric, shape = encoder.formula.numeric, (len(labels), len(encoder.terms) + 2)
     size, total, freedom, centres, squares = _moments(examples, numeric)
@@ -68,13 +72,17 @@ def fit_logistic(
 
         priors = np.log1p(observed[:, INTERCEPT])
         start = np.column_stack([np.zeros((len(labels), len(scales))), priors - priors.mean()])
-        point, losses = minimise(objective, start, estimator.getMaxIter(), estimator.getTol())
+        limits = [estimator.getMaxIter() for estimator in estimators]
+        ends = minimise(objective, start, limits, estimators[0].getTol())
     finally:
         blocks.unpersist()
-    point -= point.mean(axis=0)
-    slopes = point[:, :-1] * scales
-    intercepts = point[:, -1] - slopes @ np.append(centres, counts / total)
-    return _as_model(estimator, slopes, intercepts), losses
+    fitted = []
+    for estimator, (end, losses) in zip(estimators, ends):
+        point = end - end.mean(axis=0)
+        slopes = point[:, :-1] * scales
+        intercepts = point[:, -1] - slopes @ np.append(centres, counts / total)
+        fitted.append((_as_model(estimator, slopes, intercepts), losses))
+    return fitted
 
 
 def predicted_class(spark: SparkSession, model: Model, encoder: Encoder) -> Column:

@@ -4,7 +4,7 @@ The constants are those that MLlib fits with, so an iteration limit means the sa
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +28,16 @@ class _Probe(NamedTuple):
 
 
 def minimise(
-    objective: Objective, point: np.ndarray, max_iterations: int, tolerance: float
-) -> tuple[np.ndarray, list[float]]:
-    """The last point, and the loss at the start and after each iteration."""
+    objective: Objective, point: np.ndarray, limits: Sequence[int], tolerance: float
+) -> list[tuple[np.ndarray, list[float]]]:
+    """Per iteration limit, the last point and the loss at the start and after each iteration.
+
+    No step depends on the limit, so the longest descent passes through the ends of all others.
+    """
     loss, gradient = objective(point)
     losses, history = [float(loss)], deque(maxlen=_CORRECTIONS)
-    while len(losses) <= max_iterations and not _has_converged(losses, gradient, tolerance):
+    ends = dict.fromkeys(limits, point)
+    while len(losses) <= max(limits) and not _has_converged(losses, gradient, tolerance):
         direction = -quasi_newton(gradient, np.ones_like(gradient), history)
         start = _Probe(0.0, losses[-1], (gradient * direction).sum(), gradient)
         step = 1 / np.linalg.norm(direction) if len(losses) == 1 else 1.0
@@ -42,12 +46,13 @@ def minimise(
             moved = found.step * direction
             history.append((moved, found.gradient - gradient))
             point, gradient = point + moved, found.gradient
+            ends |= {limit: point for limit in limits if limit >= len(losses)}
             losses.append(float(found.loss))
         elif history:
             history.clear()
         else:
             break
-    return point, losses
+    return [(ends[limit], losses[: limit + 1]) for limit in limits]
 
 
 def _has_converged(losses: list[float], gradient: np.ndarray, tolerance: float) -> bool:

@@ -110,13 +110,14 @@ class Experiment:
         spark = self._rows.sparkSession
         divisions = concurrently(spark, self._divide, trials)
 
-        def fit(job: tuple[int | str, int]) -> Fit:
-            key, at = job
+        def fit(at: int) -> dict[int | str, Fit]:
             training, testing = divisions[at]
             # Forests with one seed would try the same features, and share their luck in every fold.
-            return Fit(trials[at], key, training.fit(learners[key], seed + at), training, testing)
+            fitted = training.fit_each(learners, seed + at)
+            return {key: Fit(trials[at], key, fitted[key], training, testing) for key in learners}
 
-        return concurrently(spark, fit, product(learners, range(len(trials))))
+        by_trial = concurrently(spark, fit, range(len(trials)))
+        return [fits[key] for key, fits in product(learners, by_trial)]
 
     def _divide(self, trial: Trial) -> tuple[TrainingSet, DataFrame]:
         own = learn_categories(self._rows.where(trial.training), self._raw)

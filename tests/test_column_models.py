@@ -1,8 +1,12 @@
 """Models that are fitted and applied on plain columns equal MLlib's, and need no vectors."""
 
+import pickle
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from deedwright.operators import column_models
 from deedwright.operators.classifiers import (
     SINGLE_ROWS_SETTING,
     Classifier,
@@ -11,6 +15,7 @@ from deedwright.operators.classifiers import (
     logistic_regression,
     random_forest,
 )
+from deedwright.operators.column_kernels import observed_sums, pack
 from deedwright.operators.features import VECTOR_EXAMPLES_SETTING, FitInput, Formula, merge_examples
 from deedwright.operators.model_tables import loss_history
 from deedwright.plans import prediction, selection, study
@@ -119,3 +124,33 @@ def test_folds_with_their_own_categories_need_no_vectors(spark, data_dir, tmp_pa
     assert_same_rows(
         *both_ways(lambda: study.run_comparison(spark, source, str(tmp_path), **settings).collect())
     )
+
+
+def test_a_sweep_of_limits_takes_only_the_passes_of_its_longest_fit(spark, data_dir, monkeypatch):
+    examples = selection.deal_examples(read_usable_sales(spark, data_dir), holdout=True)
+    passes, total = [], column_models._total
+    monkeypatch.setattr(column_models, "_total", lambda *own: passes.append(1) or total(*own))
+
+    def sweep(*limits):
+        passes.clear()
+        rows = selection.sweep_iterations(selection.type_experiment(examples), limits).collect()
+        return rows, len(passes)
+
+    expected, _ = sweep(6, 1, 3)
+    with session_settings(spark, FROM_COLUMNS):
+        (found, together), (_, alone) = sweep(6, 1, 3), sweep(6)
+    assert_same_rows(found, expected)
+    assert together == alone > 6
+
+
+def test_equal_examples_are_packed_as_one():
+    columns = {
+        "size": [2.0, 2.0, 2.0, 2.0, 3.0],
+        "place": ["a", "a", "a", "b", "b"],
+        "class_id": [0, 0, 1, 1, 1],
+        "weight": [1.0, 2.0, 4.0, 8.0, 16.0],
+    }
+    [packed] = pack([pa.record_batch(columns)], [["a", "b"]], classes=2)
+    block = pickle.loads(packed["block"][0].as_py())
+    assert sorted(block[1]) == [3, 4, 8, 16]
+    assert observed_sums([block], (2, 5)).tolist() == [[6, 3, 0, 3, 0], [72, 4, 24, 28, 0]]
