@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from deedwright.functions.literals import strings_sql
 from deedwright.operators.column_models import fit_logistic, predicted_class
-from deedwright.operators.counted_trees import BINS, bins_for, count_cells, fit_forest
+from deedwright.operators.counted_trees import (
+    BINS,
+    Cells,
+    bins_for,
+    count_cells,
+    fit_forest,
+    into_cells,
+)
 from deedwright.operators.features import (
     FEATURES,
     Encoder,
@@ -81,12 +88,14 @@ class Classifier:
     """A fitted model with the encoding it expects and the label of each class id.
 
     A regression that was fitted from columns has no MLlib summary, but its ``losses`` by iteration.
+    Trees that were grown from counts have the encoded ``cells`` of their training examples.
     """
 
     encoding: PipelineModel
     model: Model
     labels: Sequence[str]
     losses: Sequence[float] = ()
+    cells: Cells | None = None
 
     def predict(
         self, rows: DataFrame, prediction: str, unseen: str | None = None, **extras: str
@@ -153,10 +162,11 @@ class TrainingSet:
         self.labels = [name for name, _ in sorted(counts, key=lambda count: (-count[1], count[0]))]
         self.row_count = sum(weight for _, weight in counts)
         self.encoded = once(lambda: source.weighted(encoder).where(condition))
-        self.for_scoring = once(lambda: source.for_scoring(encoder).where(condition))
         self.single_rows = once(lambda: source.single(encoder).where(condition))
         self._examples, self._holds_vectors = examples, source.holds_vectors
+        self._condition, self._scorable = condition, once(lambda: source.for_scoring(encoder))
         self._cells = once(lambda seed: self._store_cells(examples, seed))
+        self._other_cells = once(self._store_other_cells)
         limit = int(examples.sparkSession.conf.get(SINGLE_ROWS_SETTING, str(SINGLE_ROWS_BYTES)))
         self._holds_single_rows = self.row_count * encoder.tree_row_bytes <= limit
 
@@ -168,7 +178,7 @@ class TrainingSet:
 
     def fit(self, learner: Learner, seed: int = SEED) -> Classifier:
         """Fit one model. Only trees and forests draw on the seed."""
-        make = learner.make
+        make, cells = learner.make, None
         if self._fits_from_columns(learner):
             return self._fit_regressions([learner])[0]
         if learner.estimator not in (DecisionTreeClassifier, RandomForestClassifier):
@@ -184,7 +194,7 @@ class TrainingSet:
                 model = fit_forest(make, self._labelled(rows, *keys), keys)
             else:
                 model = make().fit(self._labelled(rows))
-        return Classifier(self.encoder.pipeline, model, self.labels)
+        return Classifier(self.encoder.pipeline, model, self.labels, cells=cells)
 
     def fit_each(
         self, learners: Mapping[int | str, Learner], seed: int = SEED
@@ -199,6 +209,17 @@ class TrainingSet:
         regressions, *others = concurrently(self._examples.sparkSession, lambda job: job(), jobs)
         return dict(zip(shared + alone, regressions + others))
 
+    def for_scoring(self, classifier: Classifier, condition: str) -> DataFrame:
+        """The source's examples that meet a condition, to count a fitted classifier's hits on.
+
+        Trees predict the same for all rows of a cell, so many examples are scored as their cells.
+        """
+        if classifier.cells is None or self._holds_vectors:
+            return self._scorable().where(condition)
+        if condition == self._condition:
+            return classifier.cells.rows.where("weight > 0")
+        return self._other_cells(classifier.cells, condition)
+
     def _fit_regressions(self, learners: Sequence[Learner]) -> list[Classifier]:
         if not learners:
             return []
@@ -220,13 +241,17 @@ class TrainingSet:
         labels = class_id.alias("_label", metadata=classes)
         return examples.select(labels, FEATURES, "weight", *kept)
 
-    def _store_cells(self, examples: DataFrame, seed: int) -> Measured:
+    def _store_cells(self, examples: DataFrame, seed: int) -> Cells:
         formula = self.encoder.formula
         cells = count_cells(examples, formula, self.row_count, self.labels[0], seed)
         partitions = fit_partitions(examples.sparkSession, cells.count, self.encoder.tree_row_bytes)
         spread = lay_out_for_fit(cells.rows, partitions, formula.columns)
         return replace(cells, rows=checkpoint(self.encoder.encode(spread)))
 
+    def _store_other_cells(self, own: Cells, condition: str) -> DataFrame:
+        cells = into_cells(self._scorable().where(condition), self.encoder.formula, own.edges)
+        return checkpoint(self.encoder.encode(cells))
+
     def _tree_rows(self) -> DataFrame:
         rows = self.single_rows()
         # MLlib wants at least as many rows as a category has values.

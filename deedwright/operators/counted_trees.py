@@ -6,7 +6,8 @@ rows. The vocabulary bounds the number of cells, however many rows and distinct
 """
 
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from math import inf, isqrt, nextafter
 
 import numpy as np
@@ -29,10 +30,19 @@ from deedwright.runtime import Measured, checkpoint, concurrently, literal_table
 BINS = 32
 _SAMPLE_ROWS = 10_000
 
+Edges = Mapping[str, Sequence[float]]
+
+
+@dataclass(frozen=True)
+class Cells(Measured):
+    """Stored cells, with the edges of each number's bins."""
+
+    edges: Edges = field(compare=False)
+
 
 def count_cells(
     examples: DataFrame, formula: Formula, row_count: int, any_label: str, seed: int
-) -> Measured:
+) -> Cells:
     """The cells of examples that stand for ``row_count`` rows, each with its ``weight``.
 
     Weightless cells lie just below and above every threshold. MLlib splits midway between
@@ -49,9 +59,15 @@ def count_cells(
         [(any_label, 0, *(own[at % len(own)] for own in edges.values())) for at in range(longest)],
         ", ".join([f"{formula.label} string", "weight long", *(f"{n} double" for n in edges)]),
     )
+    cells = into_cells(examples, formula, edges)
+    stored = measure(cells.unionByName(markers, allowMissingColumns=True))
+    return Cells(stored.rows, stored.count, stored.size, edges)
+
+
+def into_cells(examples: DataFrame, formula: Formula, edges: Edges) -> DataFrame:
+    """Merge the examples of one label that no tree grown on these edges can tell apart."""
     binned = examples.withColumns({name: _edge_of_bin(name, own) for name, own in edges.items()})
-    cells = histogram(binned, formula.columns, "weight")
-    return measure(cells.unionByName(markers, allowMissingColumns=True))
+    return histogram(binned, formula.columns, "weight")
 
 
 def bins_for(cells: Measured) -> int:
@@ -117,11 +133,16 @@ def _thresholds(sample: np.ndarray) -> list[float]:
 
 def _edge_of_bin(column: str, edges: Sequence[float]) -> Column:
     """The upper edge of a number's bin, or the lower edge of the last bin."""
-    cases = [
-        f"if({column} < {double_sql(above)}, {double_sql(below)}, NULL)"
-        for below, above in zip(edges[::2], edges[1::2])
-    ]
-    return F.expr(f"coalesce({', '.join([*cases, double_sql(edges[-1])])})")
+    limits, values = edges[1::2], [*edges[::2], edges[-1]]
+
+    def among(first: int, last: int) -> str:
+        if first == last:
+            return double_sql(values[first])
+        middle = (first + last) // 2
+        halves = f"{among(first, middle)}, {among(middle + 1, last)}"
+        return f"if({column} < {double_sql(limits[middle])}, {halves})"
+
+    return F.expr(among(0, len(limits)))
 
 
 def _as_forest(

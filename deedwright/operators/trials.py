@@ -59,7 +59,16 @@ class Fit:
     learner: int | str
     classifier: Classifier
     training: TrainingSet
-    testing: DataFrame
+
+    @property
+    def trained_on(self) -> DataFrame:
+        """The training examples, ready to be scored."""
+        return self.training.for_scoring(self.classifier, self.trial.training)
+
+    @property
+    def testing(self) -> DataFrame:
+        """The testing examples, ready to be scored."""
+        return self.training.for_scoring(self.classifier, self.trial.testing)
 
     def confusion(self, examples: DataFrame) -> DataFrame:
         """The stored confusion counts on examples, under ``FIT_KEYS``."""
@@ -111,19 +120,18 @@ class Experiment:
         divisions = concurrently(spark, self._divide, trials)
 
         def fit(at: int) -> dict[int | str, Fit]:
-            training, testing = divisions[at]
+            training = divisions[at]
             # Forests with one seed would try the same features, and share their luck in every fold.
             fitted = training.fit_each(learners, seed + at)
-            return {key: Fit(trials[at], key, fitted[key], training, testing) for key in learners}
+            return {key: Fit(trials[at], key, fitted[key], training) for key in learners}
 
         by_trial = concurrently(spark, fit, range(len(trials)))
         return [fits[key] for key, fits in product(learners, by_trial)]
 
-    def _divide(self, trial: Trial) -> tuple[TrainingSet, DataFrame]:
+    def _divide(self, trial: Trial) -> TrainingSet:
         own = learn_categories(self._rows.where(trial.training), self._raw)
         encoder = self._common or Encoder.of(self._rows, self._formula, self._shared | own)
-        training = TrainingSet(self._input, encoder, trial.training)
-        return training, self._input.for_scoring(encoder).where(trial.testing)
+        return TrainingSet(self._input, encoder, trial.training)
 
 
 def held_out_confusion(fits: Sequence[Fit]) -> DataFrame:

@@ -105,7 +105,7 @@ def tree_depth_sweep(
     learners = {depth: decision_tree(depth) for depth in depths}
 
     def describe(fit: Fit) -> tuple:
-        training, testing = fit.score(fit.training.for_scoring()), fit.score(fit.testing)
+        training, testing = fit.score(fit.trained_on), fit.score(fit.testing)
         leaves = (fit.classifier.model.numNodes + 1) // 2
         sizes = (training.rows, testing.rows, leaves)
         return (fit.learner, *sizes, training.accuracy, testing.accuracy)

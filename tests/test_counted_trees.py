@@ -3,9 +3,15 @@
 import numpy as np
 import pytest
 
-from deedwright.operators.classifiers import SINGLE_ROWS_SETTING, Classifier, random_forest
+from deedwright.operators.classifiers import (
+    SINGLE_ROWS_SETTING,
+    Classifier,
+    decision_tree,
+    random_forest,
+)
 from deedwright.operators.counted_trees import BINS, count_cells
-from deedwright.operators.features import FitInput, Formula
+from deedwright.operators.features import VECTOR_EXAMPLES_SETTING, FitInput, Formula
+from deedwright.operators.trials import HOLDOUT, Experiment
 from deedwright.plans import prediction, selection, study
 from deedwright.plans.selection import LEARNERS
 from deedwright.runtime import session_settings
@@ -14,6 +20,7 @@ from deedwright.sources.store import Store
 from deedwright.sources.tables import read_usable_sales, table_path
 from tests import made_up
 from tests.brute_force import forest_shares
+from tests.support import assert_same_rows
 
 AS_SINGLE_ROWS = {SINGLE_ROWS_SETTING: str(2**62)}
 
@@ -119,3 +126,21 @@ def test_folds_with_their_own_categories_get_the_same_trees(spark, awkward_dir,
         expected = tree_hits("single")
     request.getfixturevalue("small_forest")
     assert tree_hits("counted") == expected
+
+
+def test_trees_are_scored_on_few_cells_with_the_counts_of_all_examples(spark):
+    rows = spark.range(30_000).selectExpr(
+        "double(id - 9000) AS size",
+        "nullif(string(id % 3), '2') AS place",
+        "string((id DIV 1700 + id % 3 + int(id % 7 = 0)) % 3) AS kind",
+    )
+    formula = Formula("kind", ("size",), ("place",))
+    examples = selection.deal_examples(rows, formula, holdout=True)
+    learners = {"tree": decision_tree(12), "forest": random_forest(trees=2)}
+    with session_settings(spark, {VECTOR_EXAMPLES_SETTING: "0"}):
+        fits = Experiment(examples, formula).fit([HOLDOUT], learners)
+    for fit in fits:
+        assert fit.testing.count() <= 9 * BINS and fit.trained_on.count() <= 9 * BINS
+        for cells, part in ((fit.testing, HOLDOUT.testing), (fit.trained_on, HOLDOUT.training)):
+            expected = fit.confusion(examples.rows.where(part)).collect()
+            assert_same_rows(fit.confusion(cells).collect(), expected)
