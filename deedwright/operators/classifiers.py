@@ -151,10 +151,20 @@ class TrainingSet:
     a label that it was not shown.
     """
 
-    def __init__(self, source: FitInput, encoder: Encoder, condition: str = "true"):
-        """Those examples of a source that meet a SQL condition."""
+    def __init__(
+        self,
+        source: FitInput,
+        encoder: Encoder,
+        condition: str = "true",
+        tally: DataFrame | None = None,
+    ):
+        """Those examples of a source that meet a SQL condition.
+
+        A ``tally`` of the source spares the pass that counts their classes.
+        """
         examples = source.examples.rows.where(condition)
-        counts = collect_names(examples.groupBy(encoder.formula.label).sum("weight"), "classes")
+        counted = examples if tally is None else tally.where(condition)
+        counts = collect_names(counted.groupBy(encoder.formula.label).sum("weight"), "classes")
         if not counts:
             raise ValueError("There are no rows to train on")
         check_model_size(examples.sparkSession, len(encoder.terms), len(counts))

@@ -82,6 +82,12 @@ def merge_examples(rows: DataFrame, formula: Formula, tags: Sequence[str] = ())
     return measure(histogram(rows, [*formula.columns, *tags]), stash)
 
 
+def tally_examples(examples: DataFrame, formula: Formula) -> DataFrame:
+    """The stored weight per label, categories and tags, which distinct numbers add no rows to."""
+    keys = examples.drop(*formula.numeric, "weight").columns
+    return measure(histogram(examples, keys, "weight")).rows
+
+
 def learn_categories(
     examples: DataFrame, columns: Sequence[str], drop_rarest: bool = False
 ) -> dict[str, list[str]]:

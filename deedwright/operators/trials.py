@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedwright.operators.classifiers import Classifier, Learner, TrainingSet
-from deedwright.operators.features import FEATURES, Encoder, FitInput, Formula, learn_categories
+from deedwright.operators.features import (
+    FEATURES,
+    Encoder,
+    FitInput,
+    Formula,
+    learn_categories,
+    tally_examples,
+)
 from deedwright.operators.metrics import confusion_counts
 from deedwright.operators.splits import TESTING, TRAINING
 from deedwright.runtime import Measured, checkpoint, concurrently, union_all
@@ -102,12 +109,13 @@ class Experiment:
 
     The columns in ``encoded_first`` are one-hot encoded before the examples are divided: by the
     categories of all examples, less the rarest. The others get an indicator for each category of a
-    trial's own training examples.
+    trial's own training examples. One pass counts the categories and classes for all trials.
     """
 
     def __init__(self, examples: Measured, formula: Formula, encoded_first: Sequence[str] = ()):
         self._rows, self._formula = examples.rows, formula
-        self._shared = learn_categories(examples.rows, encoded_first, drop_rarest=True)
+        self._tally = tally_examples(examples.rows, formula)
+        self._shared = learn_categories(self._tally, encoded_first, drop_rarest=True)
         self._raw = [name for name in formula.categorical if name not in self._shared]
         self._common = None if self._raw else Encoder.of(examples.rows, formula, self._shared)
         self._input = FitInput(examples, self._common)
@@ -129,9 +137,9 @@ class Experiment:
         return [fits[key] for key, fits in product(learners, by_trial)]
 
     def _divide(self, trial: Trial) -> TrainingSet:
-        own = learn_categories(self._rows.where(trial.training), self._raw)
+        own = learn_categories(self._tally.where(trial.training), self._raw)
         encoder = self._common or Encoder.of(self._rows, self._formula, self._shared | own)
-        return TrainingSet(self._input, encoder, trial.training)
+        return TrainingSet(self._input, encoder, trial.training, self._tally)
 
 
 def held_out_confusion(fits: Sequence[Fit]) -> DataFrame:

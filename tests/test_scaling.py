@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedwright.functions.sales import is_usable
-from deedwright.operators.features import MODEL_BYTES_SETTING
+from deedwright.operators.features import MODEL_BYTES_SETTING, Formula
 from deedwright.operators.lookup import lookup
 from deedwright.operators.ordering import with_previous, with_spans
+from deedwright.operators.trials import Experiment, fold_trials
 from deedwright.plans import clustering, quality, splitting
 from deedwright.plans.prediction import training_set
 from deedwright.runtime import (
     SMALL_TABLE_SETTING,
+    Measured,
     collect_bounded,
     concurrently,
     fit_partitions,
@@ -90,6 +92,24 @@ def test_trees_get_every_row_singly_and_a_dominant_sale_is_spread(spark, tmp_pat
     assert set(tasks.weight) == {1} and tasks["count"].sum() == 600_000 > 2 * tasks["count"].max()
 
 
+def test_one_pass_counts_the_categories_and_classes_of_all_folds(spark):
+    reads = spark.sparkContext.accumulator(0)
+    rows = spark.range(100).selectExpr(
+        "double(id) AS size",
+        "string(id % 2) AS place",
+        "string(id % 5) AS side",
+        "if(id % 5 = 0, 'a', 'b') AS kind",
+        "id % 5 + 1 AS fold",
+    )
+    watched = rows.withColumn("weight", F.udf(lambda _: reads.add(1) or 2, "long")("size"))
+    formula = Formula("kind", ("size",), ("place", "side"))
+    experiment = Experiment(Measured(watched, 100, 0), formula, ["place"])
+    first, second, *_ = map(experiment._divide, fold_trials(5))
+    assert first.encoder.categories == {"place": ["0"], "side": ["1", "2", "3", "4"]}
+    assert (first.labels, second.labels, second.row_count) == (["b"], ["b", "a"], 160)
+    assert reads.value == 100
+
+
 def test_wider_rows_get_more_tasks(spark):
     assert fit_partitions(spark, 2**30, 4096) == 4 * fit_partitions(spark, 2**30, 1024)
 
